@@ -10,14 +10,23 @@ from hubsync.functions.sql import literal
 
 @dataclass(frozen=True)
 class KeyValueList:
-    """A column of type ``array<struct<KEY string, value string>>``; null counts as empty."""
+    """A column of type ``array<struct<KEY string, value string>>``; null counts as empty.
+
+    ``keys_backwards`` may name a column in which ``backwards`` was computed once for many lookups.
+    """
 
     column: str
     key: str
+    keys_backwards: str | None = None
+
+    @property
+    def backwards(self) -> str:
+        """The keys from last to first."""
+        return self.keys_backwards or f"reverse({self.column}.{self.key})"
 
     def last(self, key: str) -> str:
         """The value of the last entry whose key equals the expression, even if that is null."""
-        place = f"array_position(reverse({self.column}.{self.key}), {key})"
+        place = f"array_position({self.backwards}, {key})"
         return f"get({self.column}, size({self.column}) - CAST({place} AS INT)).value"
 
     def first(self, key: str) -> str:

@@ -27,8 +27,10 @@ def as_date(text: str) -> str:
 
 def iso_text(timestamp: str) -> str:
     """A timestamp as UTC time text with three fraction digits."""
-    utc = f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970-01-01')"
-    return rf"date_format({utc}, 'yyyy-MM-dd\'T\'HH:mm:ss.SSS')"
+    # date_format would go through the session's zone, and skip its daylight-saving gaps.
+    utc = f"timestampadd(SECOND, unix_seconds({timestamp}), TIMESTAMP_NTZ '1970-01-01')"
+    fraction = f"lpad(CAST(pmod(unix_millis({timestamp}), 1000) AS STRING), 3, '0')"
+    return f"concat(replace(CAST({utc} AS STRING), ' ', 'T'), '.', {fraction})"
 
 
 def later_text(text: str) -> str:

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 
 def conform(rows: DataFrame, like: DataFrame) -> DataFrame:
     """The rows with exactly the columns of ``like``; those they lack are typed nulls."""
-    return like.limit(0).unionByName(rows, allowMissingColumns=True).selectExpr(*like.columns)
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in like.dtypes)
+    )
 
 
 def touched_rows(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hubsync.functions.times import as_date
 from hubsync.operators.grouping import summarize
 from hubsync.plans.hub.events import element_values, live_events
+from hubsync.sources.hub import Hub
 
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -18,14 +19,14 @@ COMMON_SHARE = 0.045
 MAX_COMMON_VALUES = 25
 
 
-def people_reached(events: DataFrame) -> DataFrame:
+def people_reached(hub: Hub) -> DataFrame:
     """Events and estimated distinct persons per program and month, year and overall.
 
     Only the months are sketched from events; the longer spans are unions of those sketches.
     """
     month = "replace(left(occurred_at, 7), '-') AS month"
     live = live_events(
-        events,
+        hub,
         ["program", month, "xxhash64(tracked_entity) AS person"],
         f"tracked_entity IS NOT NULL AND {as_date('occurred_at')} IS NOT NULL",
     )
@@ -43,9 +44,9 @@ def people_reached(events: DataFrame) -> DataFrame:
     )
 
 
-def common_answers(events: DataFrame) -> DataFrame:
+def common_answers(hub: Hub) -> DataFrame:
     """The values that make up about 5% or more of an element's answers in a program."""
-    answers = element_values(live_events(events, ["program", "data_values"]), ["program"])
+    answers = element_values(live_events(hub, ["program", "data_values"]), ["program"])
     sketched = summarize(
         answers.where("value IS NOT NULL"),
         ["program", "data_element"],

@@ -12,8 +12,8 @@ from hubsync.plans.extract.snapshots import open_snapshots
 from hubsync.plans.reporting.datasets import FIRST_VALUE_DATE
 from hubsync.plans.sync.grades import grade_lookups, link_grades
 from hubsync.plans.sync.records import accepted
-from hubsync.settings import RUN_DATE, Settings
-from hubsync.sources.hub import open_hub
+from hubsync.settings import RUN_DATE
+from hubsync.sources.hub import folder_settings, open_hub
 
 
 def learning_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def learning_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_uptake_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff followed from enrollment to completion and certificate, per facility and category."""
-    return learning.course_uptake(open_snapshots(spark, data_dir), Settings())
+    return learning.course_uptake(open_snapshots(spark, data_dir), folder_settings(spark, data_dir))
 
 
 def course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_people_reached(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of persons with events, per program and month, year and overall."""
-    return events.people_reached(open_hub(spark, data_dir).events)
+    return events.people_reached(open_hub(spark, data_dir))
 
 
 def approx_common_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common values of every event element, to spot codes that deserve an option."""
-    return events.common_answers(open_hub(spark, data_dir).events)
+    return events.common_answers(open_hub(spark, data_dir))
 
 
 def dataset_completeness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -9,7 +9,7 @@ from hubsync.functions.sql import first_label, literal, one_of
 from hubsync.operators.joins import lookup, with_flag
 from hubsync.operators.numbering import with_neighbours
 from hubsync.plans.extract import snapshots
-from hubsync.plans.hub.events import element_texts, event_per_fact, live_events, with_element_types
+from hubsync.plans.hub.events import event_per_fact, live_events, with_element_types
 from hubsync.sources.exports import TableSource
 from hubsync.sources.hub import Hub
 
@@ -17,12 +17,15 @@ from hubsync.sources.hub import Hub
 def duplicates(hub: Hub) -> DataFrame:
     """The events that share the sync's match key with a more recent one, which is to be kept."""
     settings = hub.settings
-    elements = element_texts(settings, ["user_id", "course_id", "course_stage"])
-    synced = one_of("program", [settings.learning_program, settings.courses_program])
-    columns = ["program", "org_unit", "tracked_entity", "updated_at", *elements]
+    live = live_events(
+        hub,
+        ["program", "org_unit", "tracked_entity", "updated_at"],
+        one_of("program", settings.synced_programs),
+        ["user_id", "course_id", "course_stage"],
+    )
     # One key for both programs, so that the events are read once.
     is_test = f"program = {literal(settings.learning_program)}"
-    facts = with_element_types(live_events(hub.events, columns, synced)).selectExpr(
+    facts = with_element_types(live).selectExpr(
         "*",
         f"IF({is_test}, tracked_entity, CAST(user_id AS STRING)) AS person",
         f"IF({is_test}, course_stage, '') AS stage",
@@ -36,9 +39,8 @@ def duplicates(hub: Hub) -> DataFrame:
 
 def orphans(learning: TableSource, hub: Hub) -> DataFrame:
     """The course events that the learning system no longer backs, with the first reason why."""
-    columns = [*element_texts(hub.settings, ["user_id", "course_id"]), "org_unit"]
-    live = live_events(hub.events, columns, f"program = {literal(hub.settings.courses_program)}")
-    rows = with_element_types(live)
+    in_program = f"program = {literal(hub.settings.courses_program)}"
+    rows = with_element_types(live_events(hub, ["org_unit"], in_program, ["user_id", "course_id"]))
     for snapshot, key, flag in (
         (snapshots.enrollments(learning), ["user_id", "course_id"], "enrolled"),
         (snapshots.users(learning), ["user_id", "org_unit"], "placed"),

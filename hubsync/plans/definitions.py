@@ -15,6 +15,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.parent.rglob("sql/*.sql")}
 
 
+def defined_names() -> set[str]:
+    """The names of all results that have a definition."""
+    return set(_files())
+
+
 def expand(text: str) -> str:
     """The SQL text with the definitions that it names filled in as subqueries."""
     return re.sub(r"\{\{(\w+)\}\}", lambda named: f"(\n{definition(named[1])})", text)

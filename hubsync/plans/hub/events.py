@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from hubsync.functions.keyvalue import DATA_VALUE_LIST
+from hubsync.functions.keyvalue import DATA_VALUE_LIST, KeyValueList
 from hubsync.functions.sql import all_present, literal, one_of
 from hubsync.functions.text import as_flag, as_integer, as_number
 from hubsync.functions.times import as_timestamp
@@ -46,22 +47,55 @@ class UnfitFields(ValueError):
     """Events hold text that doesn't fit the declared type of its field."""
 
 
-def live_events(events: DataFrame, columns: Sequence[str], where: str = "true") -> DataFrame:
-    """``event`` and the given expressions for each current, undeleted copy that meets ``where``.
+def current_events(
+    hub: Hub, columns: Sequence[str], where: str, elements: Sequence[str] = ()
+) -> DataFrame:
+    """Each current copy that meets ``where``: ``event``, the expressions and the elements' texts.
 
     The condition can't run before the current copy is picked, or an outdated copy would come back
     to life. Instead an unwanted copy is cut down to its id and time before the shuffle, and a
-    wanted one to the columns asked for.
+    wanted one to what is asked for.
     """
-    copy = f"IF(deleted IS NOT TRUE AND ({where}), struct({', '.join(columns)}), NULL) AS copy"
+    values = replace(DATA_VALUE_LIST, keys_backwards="element_ids")
+    picked = [*columns, *element_texts(hub.settings, elements, values)]
+    events = hub.events.selectExpr("*", f"({where}) AS wanted")
+    if elements:
+        events = events.selectExpr("*", f"IF(wanted, {DATA_VALUE_LIST.backwards}, NULL) AS element_ids")
+    if hub.events_are_current:
+        return events.where("wanted").selectExpr("event", *picked)
+    copy = f"IF(wanted, struct({', '.join(picked)}), NULL) AS copy"
     copies = events.selectExpr("event", "updated_at", copy)
     current = summarize(copies, ["event"], "max_by(copy, updated_at) AS copy")
     return current.where("copy IS NOT NULL").selectExpr("event", "copy.*")
 
 
-def element_texts(settings: Settings, columns: Sequence[str]) -> list[str]:
+def live_events(
+    hub: Hub, columns: Sequence[str], where: str = "true", elements: Sequence[str] = ()
+) -> DataFrame:
+    """Those of the ``current_events`` that aren't deleted."""
+    return current_events(hub, columns, f"deleted IS NOT TRUE AND ({where})", elements)
+
+
+def events_of(hub: Hub, *programs: str) -> DataFrame:
+    """The whole current copy of each event of the programs, deleted or not."""
+    columns = [column for column in hub.events.columns if column != "event"]
+    return current_events(hub, columns, one_of("program", programs))
+
+
+def event_overview(events: DataFrame) -> DataFrame:
+    """Each event once, deleted ones too, with the number of its copies."""
+    copy = """struct(program, org_unit, tracked_entity, status, occurred_at, updated_at, deleted,
+        coalesce(array_size(data_values), 0) AS value_count) AS copy"""
+    copies = events.selectExpr("event", "updated_at", copy)
+    current = summarize(copies, ["event"], "max_by(copy, updated_at) AS copy", "count(*) AS copies")
+    return current.selectExpr("event", "copy.*", "copies")
+
+
+def element_texts(
+    settings: Settings, columns: Sequence[str], values: KeyValueList = DATA_VALUE_LIST
+) -> list[str]:
     """Expressions that take the named elements out of ``data_values``, as text."""
-    return DATA_VALUE_LIST.to_columns({column: settings.elements[column] for column in columns})
+    return values.to_columns({column: settings.elements[column] for column in columns})
 
 
 def with_element_types(rows: DataFrame) -> DataFrame:
@@ -71,8 +105,8 @@ def with_element_types(rows: DataFrame) -> DataFrame:
 
 
 def _program_events(hub: Hub, program: str, links: list[str], elements: Sequence[str]) -> DataFrame:
-    columns = [*links, "occurred_at", "updated_at", *element_texts(hub.settings, elements)]
-    return with_element_types(live_events(hub.events, columns, f"program = {literal(program)}"))
+    columns = [*links, "occurred_at", "updated_at"]
+    return with_element_types(live_events(hub, columns, f"program = {literal(program)}", elements))
 
 
 def learning_events(hub: Hub) -> DataFrame:
@@ -121,11 +155,8 @@ def unfit_fields(hub: Hub) -> DataFrame:
     settings = hub.settings
     fields = [(name, "timestamp", name) for name in ("occurred_at", "updated_at")]
     fields += [(settings.elements[name], kind, name) for name, kind in ELEMENT_TYPES.items()]
-    events = live_events(
-        hub.events,
-        ["program", "occurred_at", "updated_at", *element_texts(settings, list(ELEMENT_TYPES))],
-        one_of("program", [settings.learning_program, settings.courses_program]),
-    )
+    synced = one_of("program", settings.synced_programs)
+    events = live_events(hub, ["program", "occurred_at", "updated_at"], synced, list(ELEMENT_TYPES))
     findings = ", ".join(
         f"IF({name} IS NOT NULL AND {_READERS[kind](name)} IS NULL,"
         f" struct({literal(field)} AS field, '{kind}' AS expected, {name} AS raw_value), NULL)"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.functions.text import as_unsigned
 from hubsync.functions.times import as_timestamp
-from hubsync.operators.grouping import summarize
 from hubsync.operators.joins import with_flag
 from hubsync.plans.hub import entities, events, metadata
 from hubsync.session import scratch_path
@@ -32,20 +31,11 @@ def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def landed_events(spark: SparkSession, pages_dir: str) -> DataFrame:
-    """Each event of a folder of pages once, deleted ones too, with the number of its copies."""
-    copy = """struct(program, org_unit, tracked_entity, status, occurred_at, updated_at, deleted,
-        coalesce(array_size(data_values), 0) AS value_count) AS copy"""
-    copies = read_pages(spark, pages_dir, EVENTS).selectExpr("event", "updated_at", copy)
-    current = summarize(copies, ["event"], "max_by(copy, updated_at) AS copy", "count(*) AS copies")
-    return current.selectExpr("event", "copy.*", "copies")
-
-
 def read_event_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all events as JSON pages into a new folder, and list what those pages hold."""
     pages_dir = output_dir or scratch_path(spark, "event-pages")
     write_pages(open_hub(spark, data_dir).events, pages_dir, EVENTS, "program")
-    return landed_events(spark, pages_dir)
+    return events.event_overview(read_pages(spark, pages_dir, EVENTS))
 
 
 def read_learning_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +50,7 @@ def read_course_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_event_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All live events in long form, with digits-only values also given as integers."""
-    live = events.live_events(open_hub(spark, data_dir).events, ["program", "data_values"])
+    live = events.live_events(open_hub(spark, data_dir), ["program", "data_values"])
     return events.element_values(live, ["event", "program"]).selectExpr(
         "event",
         "data_element",

@@ -1,7 +1,7 @@
 """Merging import records into the hub's tables. Nothing is ever deleted.
 
 Each merge takes the hub, the records and the time text of the import, and returns the rows to
-commit. Merging the same records again changes no value.
+commit. Merging the same records again changes no value. Only event records may share an id.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from hubsync.functions.keyvalue import ATTRIBUTE_LIST, DATA_VALUE_LIST
 from hubsync.functions.sql import literal
-from hubsync.functions.times import later_text
+from hubsync.functions.times import later_text, now_text
 from hubsync.operators.grouping import latest, summarize
 from hubsync.operators.upsert import touched_rows, upsert
 from hubsync.plans.hub.metadata import names
@@ -79,7 +79,7 @@ def merge_entities(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
     Org unit, owners and unknown attributes stay, and ``updated_at`` never goes back, so an updated
     entity remains its user's latest. One that the sync made and the hub deleted starts afresh.
     """
-    incoming = records.dropDuplicates(["record_id"]).selectExpr(
+    incoming = records.selectExpr(
         "record_id AS tracked_entity",
         "tracked_entity_type",
         *_stamps(imported_at),
@@ -100,7 +100,7 @@ def merge_entities(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
 def merge_enrollments(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
     """Add the new enrollments, and give the known ones the records' values."""
     replaced = ("tracked_entity", *ENROLLMENT_FIELDS)
-    incoming = records.selectExpr("record_id AS enrollment", "program", *replaced).distinct()
+    incoming = records.selectExpr("record_id AS enrollment", "program", *replaced)
     return upsert(hub.enrollments, incoming, "enrollment", {c: f"new.{c}" for c in replaced})
 
 
@@ -121,9 +121,8 @@ def incoming_events(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame
 
 
 def merge_events(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
-    """The new current copy of each event that the records touch; all others are only scanned."""
-    ids = records.selectExpr("record_id AS event").distinct()
-    held = current_copies(hub.events.join(ids, "event", "left_semi"))
+    """The new current copy of each event that the records touch."""
+    held = hub.events if hub.events_are_current else current_copies(hub.events)
     return touched_rows(held, incoming_events(hub, records, imported_at), "event", EVENT_UPDATES)
 
 
@@ -163,14 +162,23 @@ def import_summary(offered: DataFrame, applied: DataFrame) -> dict:
     }
 
 
-def import_records(
-    store: HubStore, target: Target, offered: DataFrame, applied: DataFrame, imported_at: str
+def commit_import(
+    store: HubStore, table: str, merged: DataFrame, offered: DataFrame, applied: DataFrame
 ) -> dict:
-    """Commit the ``applied`` part of the offered records, if there is any, and summarize it."""
+    """Commit what merging the ``applied`` records gives, unless there are none; summarize it."""
     summary = import_summary(offered, applied)
     if summary["skipped"]:
-        log.info("Nothing to import into %s", target.table)
+        log.info("Nothing to import into %s", table)
     else:
-        store.commit(target.table, target.merge(store.hub(), applied, imported_at))
-        log.info("Imported into %s: %s", target.table, summary)
+        store.commit(table, merged)
+        log.info("Imported into %s: %s", table, summary)
     return summary
+
+
+def import_records(
+    store: HubStore, target: Target, records: DataFrame, strategy: str = Strategy.CREATE_AND_UPDATE
+) -> dict:
+    """Import records into the store as it is now, and summarize the import."""
+    applied = applicable(records, strategy)
+    merged = target.merge(store.hub(), applied, now_text())
+    return commit_import(store, target.table, merged, records, applied)

@@ -6,12 +6,11 @@ The single steps see the hub as exported. Imports go to a stored copy under the
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubsync.functions.sql import first_label, literal
+from hubsync.functions.sql import first_label
 from hubsync.functions.times import now_text
 from hubsync.operators.grouping import stack, summarize
 from hubsync.operators.upsert import upsert
@@ -26,8 +25,8 @@ from hubsync.plans.sync.validation import Validation, validate_events
 from hubsync.session import concurrently, report_frame, scratch_path, stage
 from hubsync.sinks import files
 from hubsync.sinks.tables import Table
-from hubsync.sources.exports import TableSource, with_tables
-from hubsync.sources.hub import EVENTS, Hub, open_hub
+from hubsync.sources.exports import TableSource
+from hubsync.sources.hub import Hub, open_hub
 from hubsync.sources.learning import open_learning
 
 
@@ -56,7 +55,7 @@ def _entity_changes(snapshot: DataFrame, hub: Hub) -> DataFrame:
 def _imported(hub: Hub, folder: str, target: imports.Target, records: DataFrame) -> Hub:
     """The stored copy of the hub once all the records are imported."""
     store = HubStore(records.sparkSession, f"{folder}/hub", hub)
-    imports.import_records(store, target, records, records, now_text())
+    imports.import_records(store, target, records)
     return store.hub()
 
 
@@ -309,9 +308,8 @@ def _program_upsert(
 ) -> DataFrame:
     """Keep one program's live events as a table of their own, and merge its changes into it."""
     table = Table(hub.events.sparkSession, f"{folder}/events")
-    columns = [column for column in hub.events.columns if column != "event"]
-    stored = table.replace(events.live_events(hub.events, columns, f"program = {literal(program)}"))
-    hub = replace(hub, table=with_tables(hub.table, **{EVENTS: stored}))
+    stored = table.replace(events.events_of(hub, program).where("deleted IS NOT TRUE"))
+    hub = hub.with_current_events(stored)
     records = stage(changes(hub), "events")
     if not records.isEmpty():
         incoming = imports.incoming_events(hub, records, now_text())
@@ -364,10 +362,7 @@ def import_strategies(
 
     def attempt(strategy: imports.Strategy) -> dict:
         store = HubStore(spark, f"{folder}/{strategy}", hub)
-        applied = imports.applicable(records, strategy)
-        summary = imports.import_records(
-            store, imports.ENTITY_TARGET, records, applied, now_text()
-        )
+        summary = imports.import_records(store, imports.ENTITY_TARGET, records, strategy)
         after = store.hub()
         return summary | {
             "strategy": strategy,
@@ -388,7 +383,7 @@ def import_validation(
     """Report every rule that the hub's live events would break if they were imported again."""
     hub = open_hub(spark, data_dir)
     checked = ["program", "org_unit", "tracked_entity", "enrollment", "occurred_at"]
-    records = events.live_events(hub.events, checked).withColumnRenamed("event", "record_id")
+    records = events.live_events(hub, checked).withColumnRenamed("event", "record_id")
     report = Table(spark, f"{_folder(spark, output_dir)}/errors")
     validate_events(records, hub, Validation.FULL, report)
     return report.read()

@@ -6,7 +6,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -16,18 +16,31 @@ from pyspark.sql import functions as F
 
 from hubsync.sinks.files import hadoop_path
 
-# Without this, Spark leaves a skewed join alone whenever splitting it would cost a shuffle.
-SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SQL_DEFAULTS = {
+    # Otherwise Spark leaves a skewed join alone whenever splitting it would cost a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting where every partition of a join's smaller side is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The inputs compress twentyfold and more, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+# Options that only take effect when a session is built.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A sync generates more classes than the default cache holds, and would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
-_SCRATCH_NAME = f"hubsync-{uuid.uuid4().hex}"
+_scratch_names = [f"hubsync-{uuid.uuid4().hex}"]
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Leave ``master`` unset under spark-submit."""
-    builder = SparkSession.builder.appName("hubsync").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(conf or {})}
-    )
+    builder = SparkSession.builder.appName("hubsync").config(map={**STARTUP_DEFAULTS, **(conf or {})})
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -56,13 +69,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in this process's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{_scratch_names[-1]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Staged frames become unreadable."""
-    filesystem, path = hadoop_path(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
-    filesystem.delete(path, True)
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder and remove it afterwards, staged frames and all."""
+    _scratch_names.append(f"hubsync-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        filesystem, made = hadoop_path(spark, f"{shared_folder(spark)}/{_scratch_names.pop()}")
+        filesystem.delete(made, True)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -85,10 +103,17 @@ def reused(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A way to start actions beside the caller's own. The block ends when all of them have."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent actions side by side, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with background(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -1,8 +1,7 @@
-"""The ids and code lists of one installation. Override them with ``Settings.from_json``."""
+"""The ids and code lists of one installation. A hub folder's ``settings.json`` overrides them."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -86,10 +85,15 @@ class Settings:
     position_codes: Mapping[str, str] = field(default_factory=POSITION_CODES.copy)
     phase_codes: Mapping[str, str] = field(default_factory=PHASE_CODES.copy)
 
+    @property
+    def synced_programs(self) -> tuple[str, str]:
+        """The programs whose events come from the learning system."""
+        return self.learning_program, self.courses_program
+
     @classmethod
-    def from_json(cls, document: str) -> Settings:
-        """Settings from a JSON object. Fields and ids that it leaves out keep their defaults."""
-        given = json.loads(document)
+    def from_dict(cls, overrides: Mapping) -> Settings:
+        """Settings in which the fields and ids that aren't overridden keep their defaults."""
+        given = dict(overrides)
         for name, defaults in (("attributes", ATTRIBUTES), ("elements", ELEMENTS)):
             ids = given.get(name, {})
             if unknown := sorted(ids.keys() - defaults.keys()):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.settings import Settings
 from hubsync.sinks import files
-from hubsync.sources.exports import TableSource, empty_table, open_export, table_path
+from hubsync.sources.exports import TableSource, empty_table, open_export, table_path, with_tables
 from hubsync.sources.schemas import SCHEMAS
 
 METADATA = "hub_metadata"
@@ -20,10 +20,14 @@ VALUES = "facility_values"
 
 @dataclass(frozen=True)
 class Hub:
-    """Read access to a hub, wherever its tables come from."""
+    """Read access to a hub, wherever its tables come from.
+
+    ``events_are_current`` promises one copy per event, which spares readers a shuffle.
+    """
 
     table: TableSource
     settings: Settings = field(default_factory=Settings)
+    events_are_current: bool = False
 
     @property
     def metadata(self) -> DataFrame:
@@ -50,6 +54,10 @@ class Hub:
         """Aggregate facility values; a row may be repeated."""
         return self.table(VALUES)
 
+    def with_current_events(self, events: DataFrame) -> Hub:
+        """The same hub with these events, which hold one copy each."""
+        return Hub(with_tables(self.table, **{EVENTS: events}), self.settings, True)
+
     def without_records(self) -> Hub:
         """A newly set up hub with this one's metadata."""
         metadata = self.metadata
@@ -60,6 +68,11 @@ class Hub:
         return Hub(table, self.settings)
 
 
+def folder_settings(spark: SparkSession, folder: str) -> Settings:
+    """The settings in the folder's ``settings.json``, or the defaults if it has none."""
+    return Settings.from_dict(files.read_note(spark, f"{folder}/settings.json") or {})
+
+
 def open_hub(spark: SparkSession, folder: str, settings: Settings | None = None) -> Hub:
     """The hub of an export. The metadata must be there; an absent table of records is empty."""
     export = open_export(spark, folder)
@@ -68,4 +81,4 @@ def open_hub(spark: SparkSession, folder: str, settings: Settings | None = None)
         present = name == METADATA or files.exists(spark, table_path(folder, name))
         return export(name) if present else empty_table(spark, SCHEMAS[name])
 
-    return Hub(table, settings or Settings())
+    return Hub(table, settings or folder_settings(spark, folder))

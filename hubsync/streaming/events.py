@@ -8,12 +8,14 @@ from hubsync.functions.sql import first_label
 from hubsync.functions.times import as_date
 from hubsync.operators.grouping import summarize
 from hubsync.plans.hub.store import current_copies
+from hubsync.sources.hub import EVENTS
 from hubsync.streaming.base import MergeJob
 
 
 class EventMirror(MergeJob):
     """The hub's live events. A deleted one stays stored, so that no older copy can revive it."""
 
+    inputs = (EVENTS,)
     schema = """event string, program string, org_unit string, tracked_entity string,
         status string, occurred_at string, updated_at string, value_count int, deleted boolean"""
 
@@ -40,6 +42,7 @@ class EventMirror(MergeJob):
 class DailyActivity(MergeJob):
     """Event versions per program and day. The state remembers each, so overlaps count once."""
 
+    inputs = (EVENTS,)
     schema = "program string, day date, creations bigint, edits bigint, deletions bigint"
     _KINDS = ("creations", "edits", "deletions")
 

@@ -38,6 +38,9 @@ class GradeOutbox(StreamJob):
     Grades are compared with the hub as it was when this object took its first batch.
     """
 
+    inputs = ("lms_grades",)
+    needs = ("learning", "hub")
+
     def __init__(self, spark: SparkSession, folder: str, learning: TableSource, hub: Hub):
         super().__init__(spark, folder)
         self.learning = learning
@@ -75,6 +78,8 @@ class GradeOutbox(StreamJob):
 class CompletionStatus(MergeJob):
     """Each learner's best quiz state per course. The stored table is all the state it needs."""
 
+    inputs = ("lms_completions",)
+    needs = ("learning",)
     schema = """user_id bigint, course_id bigint, max_state int, completions bigint,
         last_modified timestamp"""
 
@@ -118,6 +123,7 @@ class StudySessions(MergeJob):
     Spark's own session window would need a watermark, and so drop late rows.
     """
 
+    inputs = ("lms_completions",)
     schema = "user_id bigint, started bigint, ended bigint, completions bigint"
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -140,6 +146,8 @@ class CertificateMatch(StreamJob):
     own stretch of time and the state of a busy user and course is spread out.
     """
 
+    inputs = ("lms_memberships", "lms_certificates")
+    needs = ("learning",)
     _PAIRS = """enrolment_id bigint, certificate_id bigint, user_id bigint, course_id bigint,
         seconds_between bigint"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.session import scratch_path
 from hubsync.sources.exports import open_export
-from hubsync.sources.hub import EVENTS, open_hub
+from hubsync.sources.hub import open_hub
 from hubsync.sources.learning import open_learning
 from hubsync.streaming.base import StreamJob
 from hubsync.streaming.events import DailyActivity, EventMirror
@@ -19,23 +19,22 @@ def _folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_path(spark, "stream")
 
 
-def _replay(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
-    export = open_export(job.spark, data_dir)
-    return replay(job, {table: export(table) for table in tables})
+def _replay(job: StreamJob, data_dir: str) -> DataFrame:
+    return replay(job, open_export(job.spark, data_dir))
 
 
 def stream_event_mirror(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A table of the hub's live events, kept up to date as pages arrive."""
-    return _replay(EventMirror(spark, _folder(spark, output_dir)), data_dir, EVENTS)
+    return _replay(EventMirror(spark, _folder(spark, output_dir)), data_dir)
 
 
 def stream_daily_event_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """How many events are created, edited and deleted per program and day."""
-    return _replay(DailyActivity(spark, _folder(spark, output_dir)), data_dir, EVENTS)
+    return _replay(DailyActivity(spark, _folder(spark, output_dir)), data_dir)
 
 
 def stream_value_transfer(
@@ -43,7 +42,7 @@ def stream_value_transfer(
 ) -> DataFrame:
     """The newest national value per hub key, kept up to date as responses arrive."""
     job = ValueTransfer(spark, _folder(spark, output_dir), open_hub(spark, data_dir))
-    return _replay(job, data_dir, "national_responses")
+    return _replay(job, data_dir)
 
 
 def stream_grade_outbox(
@@ -51,7 +50,7 @@ def stream_grade_outbox(
 ) -> DataFrame:
     """The outbox of change records for the grades that the hub lacks or holds otherwise."""
     sources = open_learning(spark, data_dir), open_hub(spark, data_dir)
-    outbox = _replay(GradeOutbox(spark, _folder(spark, output_dir), *sources), data_dir, "lms_grades")
+    outbox = _replay(GradeOutbox(spark, _folder(spark, output_dir), *sources), data_dir)
     return outbox.drop("record_id", "program", "program_stage", "data_values")
 
 
@@ -60,14 +59,14 @@ def stream_completion_status(
 ) -> DataFrame:
     """Each learner's completion status per course, kept current as quiz completions arrive."""
     job = CompletionStatus(spark, _folder(spark, output_dir), open_learning(spark, data_dir))
-    return _replay(job, data_dir, "lms_completions")
+    return _replay(job, data_dir)
 
 
 def stream_study_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each learner's module completions, grouped into sessions by pauses of half an hour."""
-    return _replay(StudySessions(spark, _folder(spark, output_dir)), data_dir, "lms_completions")
+    return _replay(StudySessions(spark, _folder(spark, output_dir)), data_dir)
 
 
 def stream_certificate_match(
@@ -75,4 +74,4 @@ def stream_certificate_match(
 ) -> DataFrame:
     """Course enrollments paired with the certificates issued for them within 90 days."""
     job = CertificateMatch(spark, _folder(spark, output_dir), open_learning(spark, data_dir))
-    return _replay(job, data_dir, "lms_memberships", "lms_certificates")
+    return _replay(job, data_dir)

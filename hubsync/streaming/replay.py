@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hubsync.session import concurrently
 from hubsync.sinks.files import hadoop_path
+from hubsync.sources.exports import TableSource
 from hubsync.streaming.base import StreamJob, read_arrivals
 
 
@@ -33,7 +33,7 @@ class _Instalments:
 
 
 def replay(
-    job: StreamJob, tables: Mapping[str, DataFrame], batches: int = 3, batches_per_start: int = 2
+    job: StreamJob, source: TableSource, batches: int = 3, batches_per_start: int = 2
 ) -> DataFrame:
     """Run all rows of the input tables through a new job in batches, and return its result.
 
@@ -42,7 +42,7 @@ def replay(
     ``<job folder>/inbox/<table>``.
     """
     inputs = concurrently(
-        job.spark, (partial(_Instalments, job, *table, batches) for table in tables.items())
+        job.spark, (partial(_Instalments, job, name, source(name), batches) for name in job.inputs)
     )
     for first in range(0, batches, batches_per_start):
         query = job.start(*(instalments.stream for instalments in inputs))

@@ -20,6 +20,8 @@ _FAILED = """response_id bigint, country string, fetched_at timestamp, status in
 class ValueTransfer(MergeJob):
     """The newest value per hub key, for any month. Failed responses go to ``quarantine`` once."""
 
+    inputs = ("national_responses",)
+    needs = ("hub",)
     schema = """data_element string, period string, org_unit string, category_option_combo string,
         value string, country string, fetched_at timestamp, response_id bigint, position int"""
 

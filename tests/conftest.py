@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from hubsync.session import build_session
+from hubsync.sources.database import Database
 from tests.support import write_export
 from tests.untidy import untidy_tables
 
@@ -41,3 +42,12 @@ def untidy_dir(tmp_path_factory) -> str:
 def export(tmp_path_factory):
     """Write an export from lists of rows; the tables that aren't given are empty."""
     return lambda **tables: write_export(tmp_path_factory.mktemp("export"), **tables)
+
+
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """An empty Derby database, held in memory inside Spark's own process."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:{tmp_path.name}"
+    spark.read.jdbc(f"{url};create=true", "SYS.SYSTABLES")
+    return Database(url, connections=3, rows_per_request=10)

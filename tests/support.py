@@ -24,7 +24,7 @@ def _arrow_schema(table: str) -> pa.Schema:
         inner, _, rest = tail.partition(">")
         is_array = head.endswith("array")
         columns = f"{head[:-5]}{inner}[]{rest}" if is_array else f"{head}({inner}){rest}"
-    return duckdb.connect().execute(f"CREATE TABLE t ({columns}); FROM t").to_arrow_table().schema
+    return duckdb.connect().sql(f"CREATE TABLE t ({columns}); FROM t").to_arrow_table().schema
 
 
 def write_export(folder: Path, **tables: list[dict]) -> str:
@@ -41,7 +41,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     connection = duckdb.connect()
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection.execute(sql).to_arrow_table()
+    return connection.sql(sql).to_arrow_table()
+
+
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _plain(value):
@@ -59,8 +63,7 @@ def _sort_key(row: tuple) -> tuple:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples in a fixed order, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(map(_plain, table.to_pylist()), key=_sort_key)
+    return sorted(map(_plain, _arrow(result).to_pylist()), key=_sort_key)
 
 
 def _same(left, right) -> bool:
@@ -73,10 +76,9 @@ def _shape(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, column types and rows; row order and last float digits don't count."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _arrow(actual), _arrow(expected)
     assert _shape(found) == _shape(wanted), f"{found.schema}\nis not\n{wanted.schema}"
     for left, right in zip(rows_of(found), rows_of(wanted)):
         assert all(map(_same, left, right)), f"{left}\nis not\n{right}"

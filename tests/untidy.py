@@ -313,7 +313,7 @@ def _facility_values(dice: _Dice) -> list[dict]:
             "category_option_combo": dice.mostly(COMBOS[:1], COMBOS),
         }
         rows[tuple(key.values())] = key | {
-            "value": dice.mostly(["1", "2", "3", "4.5"], [*ODD_NUMBERS[:14], "40"]),
+            "value": dice.mostly(["1", "2", "3", "4.5", "2", "3", "40"], ODD_NUMBERS[:14]),
             "created": dice.mostly(TIMES, [None, *ODD_TIMES]),
             "followup": dice.choice([True, False, None]),
         }
