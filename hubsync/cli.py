@@ -86,6 +86,8 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         run_id=args.run_id,
         stop_after=args.stop_after,
     )
+    if not args.stop_after:
+        run.funnel().sort("flow", "outcome").show(SHOWN_ROWS, truncate=False)
     return run.summary()
 
 

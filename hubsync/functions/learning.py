@@ -16,7 +16,9 @@ PROFILE_LABEL_LENGTH = 100
 
 def course_category(name: str) -> str:
     """MEDICAL, MANAGEMENT or null, ignoring ASCII case only."""
-    return first_label({kind: f"{name} RLIKE '(?i){mark}'" for kind, mark in CATEGORY_MARKS.items()})
+    return first_label(
+        {kind: f"{name} RLIKE '(?i){mark}'" for kind, mark in CATEGORY_MARKS.items()}
+    )
 
 
 def course_stage(item_name: str) -> str:

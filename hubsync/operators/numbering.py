@@ -12,7 +12,9 @@ from hubsync.session import stage
 MAX_WINDOW_ROWS = 100_000
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Number each group's rows from 0 without gaps, in an ``order`` that has no ties.
 
     A window would sort each group in one task. Here the rows are cut into sorted ranges of even
@@ -30,7 +32,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     runs = summarize(ranges, [*group, "_range"], "min(_serial) AS _first", "count(*) AS _rows")
     rows_before = f"sum(_rows) OVER (PARTITION BY {', '.join(group)} ORDER BY _range) - _rows"
     offsets = runs.selectExpr(*group, "_range", f"{rows_before} - _first AS _offset")
-    return ranges.join(offsets, [*group, "_range"]).selectExpr(
+    # Unstaged, the offsets would look as large as their input and cost the rows another shuffle.
+    return ranges.join(stage(offsets, "offsets"), [*group, "_range"]).selectExpr(
         *rows.columns, f"_serial + _offset AS {name}"
     )
 
@@ -54,7 +57,9 @@ def with_neighbours(
     )
 
 
-def _neighbours_by_window(rows: DataFrame, group: Sequence[str], order: str, carry: str) -> DataFrame:
+def _neighbours_by_window(
+    rows: DataFrame, group: Sequence[str], order: str, carry: str
+) -> DataFrame:
     window = f"OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
     distinct = rows.repartition(*group).dropDuplicates([*group, order])
     return distinct.selectExpr(

@@ -11,7 +11,10 @@ def conform(rows: DataFrame, like: DataFrame) -> DataFrame:
     """The rows with exactly the columns of ``like``; those they lack are typed nulls."""
     present = set(rows.columns)
     return rows.selectExpr(
-        *(name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in like.dtypes)
+        *(
+            name if name in present else f"CAST(NULL AS {kind}) AS {name}"
+            for name, kind in like.dtypes
+        )
     )
 
 
@@ -32,7 +35,9 @@ def touched_rows(
     )
 
 
-def upsert(table: DataFrame, incoming: DataFrame, key: str, updates: Mapping[str, str]) -> DataFrame:
+def upsert(
+    table: DataFrame, incoming: DataFrame, key: str, updates: Mapping[str, str]
+) -> DataFrame:
     """The whole table after the upsert: its ``touched_rows``, and all others as they are.
 
     Unlike a full outer join, this doesn't shuffle the table when the incoming keys are few.

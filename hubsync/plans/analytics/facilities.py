@@ -32,7 +32,9 @@ def monthly_amounts(values: DataFrame) -> DataFrame:
 def amount_series(values: DataFrame) -> DataFrame:
     """Each series with its distinct ``points`` of month number and amount, oldest first."""
     point = f"struct({month_number('period')} AS month, amount)"
-    return summarize(monthly_amounts(values), SERIES_KEY, f"sort_array(collect_set({point})) AS points")
+    return summarize(
+        monthly_amounts(values), SERIES_KEY, f"sort_array(collect_set({point})) AS points"
+    )
 
 
 def completeness(hub: Hub, months: Months) -> DataFrame:

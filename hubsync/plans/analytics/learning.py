@@ -52,9 +52,9 @@ def course_uptake(snapshots: TableSource, settings: Settings) -> DataFrame:
         .selectExpr("course_id", "coalesce(category, 'OTHER') AS category")
     )
     pairs = snapshots("enrollments").select("user_id", "course_id").distinct()
-    studies = pairs.join(course_progress(snapshots), pairs.columns, "left").join(courses, "course_id")
+    studies = pairs.join(course_progress(snapshots), pairs.columns, "left")
     per_user = summarize(
-        studies,
+        studies.join(courses, "course_id"),
         ["user_id", "category"],
         "count(*) AS studies",
         "count_if(state <> 0) AS completed",

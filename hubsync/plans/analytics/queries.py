@@ -48,7 +48,9 @@ def approx_common_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.common_answers(open_hub(spark, data_dir))
 
 
-def dataset_completeness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def dataset_completeness(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Reporting rate and timeliness of each data set, for every closed month."""
     months = Months.closed_since(FIRST_VALUE_DATE.year, run_date)
     return facilities.completeness(open_hub(spark, data_dir), months)

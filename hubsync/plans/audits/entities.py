@@ -46,11 +46,12 @@ def _links(people: DataFrame, key: list[str]) -> DataFrame:
     groups = summarize(
         people.where(all_present(key)), key, "min(tracked_entity) AS least", "count(*) AS members"
     )
-    return lookup(people, groups.where("members > 1"), key, "inner").select("tracked_entity", "least")
+    linked = lookup(people, groups.where("members > 1"), key, "inner")
+    return linked.select("tracked_entity", "least")
 
 
 def identity_clusters(hub: Hub) -> DataFrame:
-    """Cluster learners that share a user id, or a name at one facility, over any number of links."""
+    """Cluster learners that share a user id, or a name at one facility, directly or not."""
     people = all_learners(hub).selectExpr(
         "tracked_entity",
         "IF(user_id > 0, user_id, NULL) AS user_id",

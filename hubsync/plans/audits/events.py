@@ -63,7 +63,9 @@ def version_history(events: DataFrame) -> DataFrame:
     """One row per distinct version of an event: when it held, and how many values it changed."""
     copies = events.selectExpr("event", "updated_at", "deleted", "data_values")
     before = KeyValueList("previous_data_values", DATA_VALUE_LIST.key)
-    elements = ", ".join(f"coalesce({v.column}.{v.key}, array())" for v in (DATA_VALUE_LIST, before))
+    elements = ", ".join(
+        f"coalesce({v.column}.{v.key}, array())" for v in (DATA_VALUE_LIST, before)
+    )
     differs = f"NOT ({DATA_VALUE_LIST.last('id')} <=> {before.last('id')})"
     return with_neighbours(copies, ["event"], "updated_at", "data_values").selectExpr(
         "event",

@@ -43,4 +43,5 @@ def linked_learners(hub: Hub) -> DataFrame:
 
 def latest_learners(hub: Hub, *columns: str) -> DataFrame:
     """The one entity that counts for each user, with the further columns asked for."""
-    return latest(linked_learners(hub).selectExpr("user_id", *RECENCY, *columns), ["user_id"], RECENCY)
+    learners = linked_learners(hub).selectExpr("user_id", *RECENCY, *columns)
+    return latest(learners, ["user_id"], RECENCY)

@@ -16,7 +16,9 @@ from hubsync.settings import Settings
 from hubsync.sinks.tables import Table
 from hubsync.sources.hub import Hub
 
-LEARNING_ELEMENTS = ("course_id", "course_stage", "module", "score", "category", "completion_status")
+LEARNING_ELEMENTS = (
+    "course_id", "course_stage", "module", "score", "category", "completion_status"
+)
 COURSE_ELEMENTS = (
     "user_id",
     "first_name",
@@ -60,7 +62,9 @@ def current_events(
     picked = [*columns, *element_texts(hub.settings, elements, values)]
     events = hub.events.selectExpr("*", f"({where}) AS wanted")
     if elements:
-        events = events.selectExpr("*", f"IF(wanted, {DATA_VALUE_LIST.backwards}, NULL) AS element_ids")
+        events = events.selectExpr(
+            "*", f"IF(wanted, {DATA_VALUE_LIST.backwards}, NULL) AS element_ids"
+        )
     if hub.events_are_current:
         return events.where("wanted").selectExpr("event", *picked)
     copy = f"IF(wanted, struct({', '.join(picked)}), NULL) AS copy"
@@ -154,9 +158,10 @@ def unfit_fields(hub: Hub) -> DataFrame:
     """The fields of the two synced programs' live events whose text doesn't fit their type."""
     settings = hub.settings
     fields = [(name, "timestamp", name) for name in ("occurred_at", "updated_at")]
-    fields += [(settings.elements[name], kind, name) for name, kind in ELEMENT_TYPES.items()]
+    numeric = {name: kind for name, kind in ELEMENT_TYPES.items() if kind != "flag"}
+    fields += [(settings.elements[name], kind, name) for name, kind in numeric.items()]
     synced = one_of("program", settings.synced_programs)
-    events = live_events(hub, ["program", "occurred_at", "updated_at"], synced, list(ELEMENT_TYPES))
+    events = live_events(hub, ["program", "occurred_at", "updated_at"], synced, list(numeric))
     findings = ", ".join(
         f"IF({name} IS NOT NULL AND {_READERS[kind](name)} IS NULL,"
         f" struct({literal(field)} AS field, '{kind}' AS expected, {name} AS raw_value), NULL)"

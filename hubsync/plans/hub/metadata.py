@@ -32,7 +32,8 @@ def members(hub: Hub, owner_kind: str, member_kind: str) -> DataFrame:
 
 def program_units(hub: Hub, program: str) -> DataFrame:
     """The org units assigned to one program."""
-    return members(hub, "program", "org_unit").where(f"program = {literal(program)}").drop("program")
+    assigned = members(hub, "program", "org_unit")
+    return assigned.where(f"program = {literal(program)}").drop("program")
 
 
 def assignments(hub: Hub) -> DataFrame:

@@ -31,7 +31,9 @@ def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_event_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_event_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export all events as JSON pages into a new folder, and list what those pages hold."""
     pages_dir = output_dir or scratch_path(spark, "event-pages")
     write_pages(open_hub(spark, data_dir).events, pages_dir, EVENTS, "program")

@@ -31,7 +31,9 @@ def studies(snapshots: TableSource) -> DataFrame:
     signs = [
         snapshots("enrollments"),
         snapshots("certificates").selectExpr(*pair, "true AS certificate"),
-        pre_tests.where("score IS NOT NULL").selectExpr(*pair, "least(greatest(score, 0), 100) AS score"),
+        pre_tests.where("score IS NOT NULL").selectExpr(
+            *pair, "least(greatest(score, 0), 100) AS score"
+        ),
     ]
     found = summarize(
         stack(signs).where("course_id IS NOT NULL"),

@@ -36,6 +36,7 @@ def _histories(values: DataFrame, ahead: Months) -> DataFrame:
     )
     deviation = "log1p(greatest(p.amount, 0)) - centre"
     clipped = f"least(greatest({deviation}, -{MAX_DEVIATION}), {MAX_DEVIATION})"
+    point = f"struct(p.month AS month, {clipped} AS deviation)"
     return (
         series.where(f"size(known) >= {MIN_SERIES_VALUES}")
         .selectExpr("*", "sort_array(known.amount) AS amounts")
@@ -43,7 +44,7 @@ def _histories(values: DataFrame, ahead: Months) -> DataFrame:
         .selectExpr(
             *SERIES_KEY,
             "centre",
-            f"transform(known, p -> struct(p.month AS month, {clipped} AS deviation)) AS deviations",
+            f"transform(known, p -> {point}) AS deviations",
             "element_at(known, -1) AS latest",
             "map_from_entries(later) AS actuals",
         )
@@ -60,7 +61,9 @@ def _seasons(histories: DataFrame) -> DataFrame:
     shared = own.selectExpr("*", "explode(array(-1, 0, 1)) AS shift").selectExpr(
         "*", "pmod(month + shift, 12) AS month_of_year", f"IF(shift = 0, 1D, {NEIGHBOUR_WEIGHT}) AS w"
     )
-    effects = summarize(shared, key, f"sum(w * total) / (sum(w * n) + {SEASON_SHRINKAGE}) AS effect")
+    effects = summarize(
+        shared, key, f"sum(w * total) / (sum(w * n) + {SEASON_SHRINKAGE}) AS effect"
+    )
     season = "map_from_entries(collect_list(struct(month_of_year, effect))) AS season"
     return summarize(effects, ["data_element"], season)
 
@@ -72,7 +75,7 @@ def forecast_values(values: DataFrame, ahead: Months) -> DataFrame:
     weighted = f"{weight} * (p.deviation - season[p.month % 12])"
     drift = f"{sum_of('deviations', 'p', weighted)} / {sum_of('deviations', 'p', weight)}"
     rows = (
-        lookup(histories, _seasons(histories), ["data_element"])
+        lookup(histories, stage(_seasons(histories), "seasons"), ["data_element"])
         .selectExpr("*", f"centre + {drift} AS level")
         .selectExpr("*", f"explode(sequence({ahead.first}, {ahead.last})) AS month")
         .selectExpr("*", f"{month_text('month')} AS period")

@@ -95,7 +95,9 @@ def _candidates(entities: DataFrame, accounts: DataFrame) -> DataFrame:
         time="made",
         value="candidate",
     )
-    described = entities.selectExpr("tracked_entity", "stated_user_id", "teaches", f"{_TRAITS} AS entity")
+    described = entities.selectExpr(
+        "tracked_entity", "stated_user_id", "teaches", f"{_TRAITS} AS entity"
+    )
     pairs = (
         nominated.select("tracked_entity", "candidate")
         .distinct()
@@ -121,9 +123,12 @@ def propose_users(learning: TableSource, hub: Hub, cut_off: date) -> DataFrame:
         ],
     )
     pairs = stage(_candidates(entities, accounts), "candidates")
-    model = fit_classifier(pairs.where("teaches"), list(FEATURES), "is_match", penalty=0.1, slots=2**10)
+    model = fit_classifier(
+        pairs.where("teaches"), list(FEATURES), "is_match", penalty=0.1, slots=2**10
+    )
+    scored = with_probability(model, pairs.where("NOT teaches"))
     best = summarize(
-        with_probability(model, pairs.where("NOT teaches")).where(f"probability >= {MIN_CONFIDENCE}"),
+        scored.where(f"probability >= {MIN_CONFIDENCE}"),
         ["tracked_entity"],
         "max(struct(probability, candidate)).candidate AS proposed_user_id",
         "max(probability) AS confidence",

@@ -24,7 +24,9 @@ def bi_extract_run(
     return run_reporting(spark, open_hub(spark, data_dir), run_date, folder).drop("table_name")
 
 
-def bi_option_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bi_option_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each option set as a lookup table, and return the rows of them all."""
     folder = output_dir or scratch_path(spark, "reporting")
     return store_option_tables(open_hub(spark, data_dir), Table(spark, f"{folder}/option_sets"))
@@ -46,7 +48,9 @@ def bi_program_tables(
 ) -> DataFrame:
     """Store one wide table per program. As they differ in shape, return their cells."""
     folder = output_dir or scratch_path(spark, "reporting")
-    tables = programs.store_program_tables(open_hub(spark, data_dir), run_date, f"{folder}/programs")
+    tables = programs.store_program_tables(
+        open_hub(spark, data_dir), run_date, f"{folder}/programs"
+    )
     return programs.stored_cells(spark, tables)
 
 
@@ -55,5 +59,7 @@ def bi_dataset_tables(
 ) -> DataFrame:
     """Store one table of named values per data set, and return the rows of them all."""
     folder = output_dir or scratch_path(spark, "reporting")
-    family, skipped = (Table(spark, f"{folder}/{name}") for name in ("data_sets", "skipped_data_sets"))
+    family, skipped = (
+        Table(spark, f"{folder}/{name}") for name in ("data_sets", "skipped_data_sets")
+    )
     return store_dataset_tables(open_hub(spark, data_dir), run_date, family, skipped)

@@ -92,7 +92,10 @@ def merge_entities(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
     updates = {
         "attributes": ATTRIBUTE_LIST.overlay("old.attributes", "new.attributes", known),
         "updated_at": "greatest(old.updated_at, new.updated_at)",
-        **{c: f"IF(old.deleted, new.{c}, old.{c})" for c in ("org_unit", "program_owners", "deleted")},
+        **{
+            c: f"IF(old.deleted, new.{c}, old.{c})"
+            for c in ("org_unit", "program_owners", "deleted")
+        },
     }
     return upsert(hub.entities, incoming, "tracked_entity", updates)
 

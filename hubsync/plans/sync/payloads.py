@@ -63,7 +63,8 @@ def event_form(settings: Settings) -> list[str]:
 
 def write_payload(records: DataFrame, members: list[str], folder: str) -> None:
     """Replace the payload in ``folder`` with these records."""
-    Table(records.sparkSession, f"{folder}/payload", format=JSON).replace(records.selectExpr(*members))
+    payload = Table(records.sparkSession, f"{folder}/payload", format=JSON)
+    payload.replace(records.selectExpr(*members))
 
 
 def publish_records(records: DataFrame, members: list[str], folder: str) -> DataFrame:

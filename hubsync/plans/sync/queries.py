@@ -20,7 +20,7 @@ from hubsync.plans.hub import entities, events
 from hubsync.plans.hub.store import HubStore
 from hubsync.plans.sync import courses, grades, imports, options, payloads, reports, resend, users
 from hubsync.plans.sync.job import ImportMode, SyncRun, run_sync
-from hubsync.plans.sync.records import accepted, rejected
+from hubsync.plans.sync.records import rejected
 from hubsync.plans.sync.validation import Validation, validate_events
 from hubsync.session import concurrently, report_frame, scratch_path, stage
 from hubsync.sinks import files
@@ -78,7 +78,9 @@ def _sync_of(
     return partial(run_sync, spark, *folders, seed=seed, validation=Validation.SKIP)
 
 
-def tracker_sync_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tracker_sync_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run and commit the whole sync, and list every record that it sent."""
     sync = _sync_of(spark, data_dir, output_dir, open_hub(spark, data_dir))
     sent = sync().records().withColumnRenamed("code", "option_code")
@@ -129,12 +131,13 @@ def tracker_sync_next_run(
     """
     sync = _sync_of(spark, data_dir, output_dir, open_hub(spark, data_dir))
     sync()
+    resent = sync().records()
     causes = {
         "transferred": "phase = 'entities' AND changed_columns = array('org_unit')",
         "no_match_key": "phase = 'grade_events' AND (course_id IS NULL OR course_stage IS NULL)",
         "shared_event": "phase = 'grade_events' AND existing_id IS NOT NULL",
     }
-    return sync().records().selectExpr("* EXCEPT (code)", f"{first_label(causes, 'other')} AS cause")
+    return resent.selectExpr("* EXCEPT (code)", f"{first_label(causes, 'other')} AS cause")
 
 
 def sync_missing_options(
@@ -391,7 +394,13 @@ def import_validation(
 
 def sync_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every snapshot row: dropped for which reason, matched or new."""
-    return reports.funnel(*_open(spark, data_dir))
+    return reports.funnel(reports.triage_all(*_open(spark, data_dir)))
+
+
+def sync_changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields make the sync update records, to tell real edits from a faulty mapping."""
+    snapshots, hub = _open(spark, data_dir)
+    return reports.changed_fields(reports.triage_all(snapshots, hub), hub.settings)
 
 
 def unassigned_org_unit_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from hubsync.functions.ids import business_key, stable_id
 from hubsync.operators.grouping import stack, summarize
 from hubsync.plans.sync import courses, grades, payloads, users
 from hubsync.session import report_frame, stage
+from hubsync.settings import Settings
 from hubsync.sinks.formats import JSON
 from hubsync.sinks.tables import Table
 from hubsync.sources.exports import TableSource
@@ -16,15 +19,19 @@ from hubsync.sources.hub import Hub
 PREVIEW_SIZE = 10
 
 
-def funnel(snapshots: TableSource, hub: Hub) -> DataFrame:
-    """Every snapshot row counted under one outcome: why it is dropped, or 'matched' or 'new'."""
-    learners = users.triage_users(snapshots("users"), hub)
+def triage_all(snapshots: TableSource, hub: Hub) -> dict[str, DataFrame]:
+    """The triaged rows of each flow against the hub as it is."""
+    learners = stage(users.triage_users(snapshots("users"), hub), "users")
     lookups = grades.grade_lookups(snapshots("courses"), hub)
-    flows = {
+    return {
         "users": learners,
         "grades": grades.triage_grades(snapshots("grades"), lookups),
         "course_enrollments": courses.triage_course_enrollments(snapshots, learners, hub),
     }
+
+
+def funnel(flows: Mapping[str, DataFrame]) -> DataFrame:
+    """Every triaged row counted under one outcome: why it is dropped, or 'matched' or 'new'."""
     outcome = "coalesce(reason, IF(hub IS NULL, 'new', 'matched')) AS outcome"
     outcomes = stack(
         rows.selectExpr(f"'{flow}' AS flow", outcome, "user_id") for flow, rows in flows.items()
@@ -34,6 +41,27 @@ def funnel(snapshots: TableSource, hub: Hub) -> DataFrame:
     )
 
 
+def changed_fields(flows: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
+    """Per flow and field, the updates in which it differs and those in which nothing else does."""
+    changes = {
+        "users": users.entity_changes,
+        "grades": grades.grade_changes,
+        "course_enrollments": courses.course_changes,
+    }
+    updates = stack(
+        changes[flow](rows.where("hub IS NOT NULL"), settings).selectExpr(
+            f"'{flow}' AS flow", "changed_columns"
+        )
+        for flow, rows in flows.items()
+    )
+    return summarize(
+        updates.selectExpr("*", "explode(changed_columns) AS field"),
+        ["flow", "field"],
+        "count(*) AS updates",
+        "count_if(size(changed_columns) = 1) AS sole_cause",
+    )
+
+
 def unassigned_units(snapshots: TableSource, hub: Hub) -> DataFrame:
     """Per flow and program, the org units to assign and the rows skipped for lack of them."""
     learning, uptake = hub.settings.learning_program, hub.settings.courses_program

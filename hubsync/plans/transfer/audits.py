@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from hubsync.functions.ids import is_hub_id
 from hubsync.functions.months import Months
-from hubsync.functions.sql import all_present, first_label, one_of
+from hubsync.functions.sql import all_present, first_label
 from hubsync.operators.grouping import summarize
 from hubsync.operators.joins import with_flag
 from hubsync.operators.numbering import with_neighbours
 from hubsync.plans.hub.metadata import ID_LISTS, names, objects
 from hubsync.plans.transfer.values import hub_combo, listed
-from hubsync.session import report_frame, stage
+from hubsync.session import stage
 from hubsync.sources.hub import Hub
 from hubsync.sources.responses import ARRIVAL_ORDER, read_values
 from hubsync.sources.schemas import VALUE_KEY
@@ -74,7 +74,9 @@ def revisions(responses: DataFrame) -> DataFrame:
     sightings = (
         read_values(responses, [*VALUE_KEY, "value", "deleted"])
         .where(_KEYED)
-        .selectExpr("country", *VALUE_KEY, f"struct({', '.join(ARRIVAL_ORDER)}) AS arrival", "value")
+        .selectExpr(
+            "country", *VALUE_KEY, f"struct({', '.join(ARRIVAL_ORDER)}) AS arrival", "value"
+        )
     )
     key = ["country", *VALUE_KEY]
     ordered = with_neighbours(stage(sightings, "sightings"), key, "arrival", "value")
@@ -103,29 +105,30 @@ def overlap(responses: DataFrame, hub: Hub, sketch_bits: int = SKETCH_BITS) -> D
     estimates = responses.sparkSession.sql(
         f"""SELECT country, value_count,
             least(theta_sketch_estimate(keys), value_count) AS distinct_keys,
-            least(theta_sketch_estimate(theta_intersection(keys, hub)), distinct_keys) AS known_keys,
+            least(theta_sketch_estimate(theta_intersection(keys, hub)), distinct_keys)
+                AS known_keys,
             theta_sketch_estimate(hub) AS hub_keys
         FROM (SELECT *, (SELECT {sketch} FROM {{held}}) AS hub FROM {{countries}})""",
         held=held,
         countries=summarize(offered, ["country"], "count(*) AS value_count", f"{sketch} AS keys"),
     )
-    lines = {row.country: row.asDict() for row in estimates.collect()}
+    estimates = stage(estimates, "overlap")
     kept = 2**sketch_bits
-    unsure = [
-        country
-        for country, line in lines.items()
-        if line["hub_keys"] > max(kept, line["distinct_keys"] * kept / MIN_SKETCHED_KEYS)
-    ]
-    if unsure:
-        keys = offered.where(one_of("country", unsure)).distinct()
-        known = held.join(keys, "key", "left_semi").distinct()
-        exact = summarize(
-            with_flag(keys, known, ["key"], "known"),
-            ["country"],
-            "count(*) AS distinct_keys",
-            "count_if(known) AS known_keys",
-        )
-        for row in exact.collect():
-            lines[row.country] |= row.asDict()
-    schema = "country string, value_count bigint, distinct_keys bigint, known_keys bigint"
-    return report_frame(responses.sparkSession, lines.values(), schema)
+    trusted = f"hub_keys <= greatest({kept}, distinct_keys * {kept / MIN_SKETCHED_KEYS})"
+    unsure = estimates.where(f"NOT ({trusted})")
+    if unsure.isEmpty():
+        return estimates.drop("hub_keys")
+    exact = _exact_overlap(offered.join(unsure, "country", "left_semi"), held)
+    return estimates.where(trusted).drop("hub_keys").unionByName(exact)
+
+
+def _exact_overlap(offered: DataFrame, held: DataFrame) -> DataFrame:
+    keys = stage(summarize(offered, ["country", "key"], "count(*) AS sightings"), "keys")
+    known = held.join(keys, "key", "left_semi").distinct()
+    return summarize(
+        with_flag(keys, known, ["key"], "known"),
+        ["country"],
+        "sum(sightings) AS value_count",
+        "count(*) AS distinct_keys",
+        "count_if(known) AS known_keys",
+    )

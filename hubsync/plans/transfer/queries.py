@@ -76,6 +76,15 @@ def value_transfer_backfill(
     return run.delivered_values()
 
 
+def value_transfer_summed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The six-month transfer with a response's values on one hub key added up, not overwritten."""
+    folder = output_dir or scratch_path(spark, "transfer")
+    run = run_transfer(*_open(spark, data_dir), folder, run_date, on_conflict=values.OnConflict.SUM)
+    return run.delivered_values()
+
+
 def value_transfer_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -95,7 +104,9 @@ def value_transfer_resume(
     )
 
 
-def value_transfer_funnel(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def value_transfer_funnel(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Account for every response and value of the six-month transfer: sent, or why not."""
     return summarize(
         _recent(spark, data_dir, run_date),
@@ -116,16 +127,13 @@ def value_upsert(
     return merged.selectExpr(*VALUE_KEY, "value", "previous_value", "action")
 
 
-def value_remap_conflicts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def value_remap_conflicts(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The hub keys that several values of one response land on, with the last and the sum."""
     keys = values.per_hub_key(values.values_to_send(_recent(spark, data_dir, run_date)))
     return keys.where("value_count > 1").selectExpr(
-        "response_id",
-        *VALUE_KEY,
-        "value_count",
-        "source_combos",
-        "last_value",
-        "CAST(value_sum AS DOUBLE) AS value_sum",
+        "response_id", *VALUE_KEY, "value_count", "source_combos", "last_value", "value_sum"
     )
 
 

@@ -40,13 +40,17 @@ _scratch_names = [f"hubsync-{uuid.uuid4().hex}"]
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Leave ``master`` unset under spark-submit."""
-    builder = SparkSession.builder.appName("hubsync").config(map={**STARTUP_DEFAULTS, **(conf or {})})
+    options = {**STARTUP_DEFAULTS, **(conf or {})}
+    builder = SparkSession.builder.appName("hubsync").config(map=options)
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> SparkSession:
     """Set the options that the session leaves open; explicit choices are kept."""
-    for key, value in defaults.items():
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    partitions = cores if context.master.startswith("local") else max(200, 4 * cores)
+    for key, value in {"spark.sql.shuffle.partitions": str(partitions), **defaults}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

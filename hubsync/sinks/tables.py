@@ -47,10 +47,13 @@ class _NumberedFolders:
             reader = reader.schema(self.schema)
         elif not folders:
             raise FileNotFoundError(f"No complete table at {self.path}")
-        return reader.load(list(folders))
+        return reader.load(list(folders)) if folders else reader.load([]).limit(0)
 
     def _write(self, number: int, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex[:8]}"
+        if partition_by:
+            # Without rows, a partitioned write leaves no file to take the columns from.
+            files.write_note(self.spark, f"{folder}.schema.json", rows.schema.jsonValue())
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **self.format.write}
         rows.write.save(folder, self.format.name, partitionBy=list(partition_by) or None, **options)
         return folder
@@ -65,7 +68,11 @@ class Table(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """The present content."""
-        return self.read_folders(list(self.folders().values())[-1:])
+        location = self.location()
+        if location and self.schema is None:
+            note = files.read_note(self.spark, f"{location}.schema.json")
+            self.schema = note and StructType.fromJson(note)
+        return self.read_folders([location] if location else [])
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the content, and return them as stored."""
@@ -131,9 +138,8 @@ class MergeTable:
         folders = [folder for number, folder in self._changes.folders().items() if number > folded]
         if base:
             return self._changes.read_folders([base, *folders])
-        if self._seed is None:
-            return self._changes.read_folders(folders)
-        return self._seed.unionByName(self._changes.read_folders(folders)) if folders else self._seed
+        changes = self._changes.read_folders(folders)
+        return changes if self._seed is None else self._seed.unionByName(changes)
 
     def read(self) -> DataFrame:
         """The present content, one row per key."""

@@ -60,10 +60,10 @@ class Hub:
 
     def without_records(self) -> Hub:
         """A newly set up hub with this one's metadata."""
-        metadata = self.metadata
+        spark = self.metadata.sparkSession
 
         def table(name: str) -> DataFrame:
-            return metadata if name == METADATA else empty_table(metadata.sparkSession, SCHEMAS[name])
+            return self.metadata if name == METADATA else empty_table(spark, SCHEMAS[name])
 
         return Hub(table, self.settings)
 

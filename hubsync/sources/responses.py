@@ -62,7 +62,7 @@ def parse_responses(responses: DataFrame, columns: Sequence[str] = tuple(MEMBERS
 
 
 def unfold_responses(responses: DataFrame, columns: Sequence[str] = tuple(MEMBERS)) -> DataFrame:
-    """A row per reported value with its ``position`` from 0, and one without per failed response."""
+    """A row per reported value with its ``position`` from 0, and one per failed response."""
     # An inner explode would also make Spark parse each body again to test for an empty list.
     rows = parse_responses(responses, columns).selectExpr(
         "* EXCEPT (entries)", "posexplode_outer(entries) AS (position, entry)"

@@ -14,12 +14,15 @@ from hubsync.sources.schemas import SCHEMAS
 # Bounds a batch, and with it the share that a hot key can send to one task.
 MAX_BATCH_BYTES = 64 * 2**30
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # State that never expires belongs on disk rather than on the heap.
-_STORE = "spark.sql.streaming.stateStore"
 STREAM_DEFAULTS = {
     **SQL_DEFAULTS,
-    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    STATE_STORE: ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

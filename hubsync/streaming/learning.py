@@ -14,13 +14,13 @@ from hubsync.operators.intervals import merge_intervals
 from hubsync.plans.extract import snapshots
 from hubsync.plans.sync import grades
 from hubsync.plans.sync.records import rejected
-from hubsync.session import concurrently, reused, stage
+from hubsync.session import apply_defaults, concurrently, reused, stage
 from hubsync.sinks.formats import JSON
 from hubsync.sinks.tables import Log
 from hubsync.sources.exports import TableSource, with_tables
 from hubsync.sources.hub import Hub
 from hubsync.sources.learning import unstack
-from hubsync.streaming.base import MergeJob, StreamJob
+from hubsync.streaming.base import ROCKSDB, STATE_STORE, MergeJob, StreamJob
 
 SESSION_GAP_SECONDS = 1800
 CERTIFICATE_WINDOW_SECONDS = 90 * 86_400
@@ -154,6 +154,9 @@ class CertificateMatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, learning: TableSource):
         super().__init__(spark, folder)
         self.learning = learning
+        if spark.conf.get(STATE_STORE) == ROCKSDB:
+            # One RocksDB instance per partition for the join's state, instead of four.
+            apply_defaults(spark, {"spark.sql.streaming.join.stateFormatVersion": "3"})
 
     def writer(self, memberships: DataFrame, certificates: DataFrame) -> DataStreamWriter:
         window = CERTIFICATE_WINDOW_SECONDS
@@ -164,7 +167,9 @@ class CertificateMatch(StreamJob):
             "timecreated AS enrolled",
             f"explode(array({slot}, {slot} + 1)) AS slot",
         ).drop("enrollment_date")
-        issued = certificates.selectExpr("id", "userid", "courseid", "timecreated", f"{slot} AS due")
+        issued = certificates.selectExpr(
+            "id", "userid", "courseid", "timecreated", f"{slot} AS due"
+        )
         fits = f"""user_id = userid AND course_id = courseid AND slot = due
             AND timecreated - enrolled BETWEEN 0 AND {window}"""
         pairs = enrolments.join(issued, F.expr(fits)).selectExpr(

@@ -10,7 +10,12 @@ from hubsync.sources.hub import open_hub
 from hubsync.sources.learning import open_learning
 from hubsync.streaming.base import StreamJob
 from hubsync.streaming.events import DailyActivity, EventMirror
-from hubsync.streaming.learning import CertificateMatch, CompletionStatus, GradeOutbox, StudySessions
+from hubsync.streaming.learning import (
+    CertificateMatch,
+    CompletionStatus,
+    GradeOutbox,
+    StudySessions,
+)
 from hubsync.streaming.replay import replay
 from hubsync.streaming.values import ValueTransfer
 

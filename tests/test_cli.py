@@ -27,8 +27,9 @@ def test_extract_sync_and_report_build_on_each_other(spark, export, tmp_path):
 
 
 def test_transfer_merges_the_chosen_countries(spark, untidy_dir, tmp_path, capsys):
-    inputs = f"--responses {untidy_dir} --hub {untidy_dir} --countries BREVANA --run-date 2025-03-31"
-    main(f"transfer {inputs} --store {tmp_path}/hub --output {tmp_path}/run".split())
+    inputs = f"--responses {untidy_dir} --hub {untidy_dir}"
+    choices = "--countries BREVANA --run-date 2025-03-31"
+    main(f"transfer {inputs} {choices} --store {tmp_path}/hub --output {tmp_path}/run".split())
     assert "BREVANA" in capsys.readouterr().out
     counts = Table(spark, f"{tmp_path}/run/import_counts").read()
     assert rows_of(counts.select("country")) == [("BREVANA",)]
@@ -43,7 +44,8 @@ def test_a_stream_takes_the_files_that_have_landed(spark, untidy_dir, tmp_path,
 
 
 def test_a_query_stores_its_result(spark, untidy_dir, tmp_path):
-    main(f"query transfer_period_coverage --data {untidy_dir} --run-date 2025-01-01 --output {tmp_path}".split())
+    folders = f"--data {untidy_dir} --output {tmp_path}"
+    main(f"query transfer_period_coverage {folders} --run-date 2025-01-01".split())
     assert Table(spark, f"{tmp_path}/result").read().select("period").distinct().count() == 12
 
 

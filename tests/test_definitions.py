@@ -21,7 +21,7 @@ CASES += [(name, "sample_dir") for name in DEFINED if name not in UNTIDY_ONLY]
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected cases, started side by side: on small inputs one alone leaves most cores idle."""
+    """The selected cases, started side by side: one alone would leave most cores idle."""
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items

@@ -19,7 +19,8 @@ from tests.support import rows_of, run_sql
 @pytest.fixture(params=["untidy", "large"])
 def data_dir(request, untidy_dir) -> str:
     """The large input is the one that makes the sketches drop items."""
-    return untidy_dir if request.param == "untidy" else str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    large = Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return untidy_dir if request.param == "untidy" else str(large)
 
 
 def test_people_are_within_five_percent(spark, data_dir):
@@ -48,7 +49,8 @@ def test_quantiles_are_scores_within_one_percent_of_their_rank(spark, data_dir):
 def test_answers_from_five_percent_are_found_and_none_below_four(spark, data_dir):
     counted = """SELECT program, data_element, value, count(*) AS n,
             sum(n) OVER (PARTITION BY program, data_element)::BIGINT AS total
-        FROM {{read_event_values}} WHERE value IS NOT NULL GROUP BY 1, 2, 3 QUALIFY n >= 0.04 * total"""
+        FROM {{read_event_values}} WHERE value IS NOT NULL GROUP BY 1, 2, 3
+        QUALIFY n >= 0.04 * total"""
     allowed = {row[:3]: row[3:] for row in rows_of(run_sql(expand(counted), data_dir))}
     found = {row[:3]: row[3:] for row in rows_of(queries.approx_common_answers(spark, data_dir))}
     assert {key for key, (n, total) in allowed.items() if n >= 0.05 * total} <= found.keys()

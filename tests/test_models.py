@@ -9,7 +9,11 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from hubsync.plans.definitions import expand
-from hubsync.plans.models.queries import certificate_prediction, entity_user_matching, value_forecast
+from hubsync.plans.models.queries import (
+    certificate_prediction,
+    entity_user_matching,
+    value_forecast,
+)
 from tests.support import assert_same, run_sql
 from tests.untidy import untidy_tables
 
@@ -36,14 +40,18 @@ def test_predictions_cover_all_later_studies_and_ignore_their_certificates(spark
     pairs = {(row.user_id, row.course_id) for row in found.where("certified").collect()}
     assert pairs and found.where("(probability BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
     tables = untidy_tables(seed=1)
-    kept = [row for row in tables["lms_certificates"] if (row["userid"], row["courseid"]) not in pairs]
+    kept = [
+        row for row in tables["lms_certificates"] if (row["userid"], row["courseid"]) not in pairs
+    ]
     blind = certificate_prediction(spark, export(**tables | {"lms_certificates": kept}))
     assert_same(blind.drop("certified"), found.drop("certified"))
 
 
 def test_the_forecast_beats_repeating_the_last_value(spark, sample_dir, tmp_path):
     rows = value_forecast(spark, sample_dir, str(tmp_path)).where("actual IS NOT NULL").collect()
-    error, naive = (sum(abs(row[c] - row.actual) for row in rows) for c in ("forecast", "last_known"))
+    error, naive = (
+        sum(abs(row[c] - row.actual) for row in rows) for c in ("forecast", "last_known")
+    )
     assert error <= 0.8 * naive
     reported = {"compared": len(rows), "forecast_error": error, "last_known_error": naive}
     assert quality(tmp_path) == pytest.approx(reported)
@@ -52,10 +60,12 @@ def test_the_forecast_beats_repeating_the_last_value(spark, sample_dir, tmp_path
 def test_forecasts_cover_all_long_series_and_ignore_later_values(spark, untidy_dir, export):
     expected = """SELECT data_element, period, org_unit, category_option_combo, last_known,
             amount AS actual
-        FROM (SELECT data_element, org_unit, category_option_combo, max_by(amount, period) AS last_known
+        FROM (SELECT data_element, org_unit, category_option_combo,
+                max_by(amount, period) AS last_known
             FROM {{monthly_amounts}} WHERE period <= '202409' GROUP BY ALL HAVING count(*) >= 12)
         CROSS JOIN unnest(['202410', '202411', '202412']) AS ahead(period)
-        LEFT JOIN {{monthly_amounts}} USING (data_element, period, org_unit, category_option_combo)"""
+        LEFT JOIN {{monthly_amounts}}
+            USING (data_element, period, org_unit, category_option_combo)"""
     found = value_forecast(spark, untidy_dir)
     assert_same(found.drop("forecast"), run_sql(expand(expected), untidy_dir))
     assert all(0 <= row.forecast < math.inf for row in found.collect())
@@ -67,7 +77,9 @@ def test_forecasts_cover_all_long_series_and_ignore_later_values(spark, untidy_d
 def test_proposed_users_are_nearly_always_the_stated_ones(spark, sample_dir, tmp_path):
     users = set(run_sql("SELECT id FROM lms_users", sample_dir)["id"].to_pylist())
     rows = entity_user_matching(spark, sample_dir, str(tmp_path)).collect()
-    right = [row.proposed_user_id == row.stated_user_id for row in rows if row.stated_user_id in users]
+    right = [
+        row.proposed_user_id == row.stated_user_id for row in rows if row.stated_user_id in users
+    ]
     assert sum(right) >= 0.95 * len(right) > 100
     assert quality(tmp_path)["share_right"] == pytest.approx(sum(right) / len(right))
     assert all((row.confidence is None) == (row.proposed_user_id is None) for row in rows)
@@ -78,7 +90,9 @@ def test_proposals_cover_all_open_entities_and_ignore_their_user_ids(spark, unti
         FROM {{learner_attributes}} LEFT JOIN {{read_entities}} e USING (tracked_entity)
         WHERE (e.created_at < '2024-01-01') IS NOT TRUE"""
     found = entity_user_matching(spark, untidy_dir)
-    assert_same(found.select("tracked_entity", "stated_user_id"), run_sql(expand(expected), untidy_dir))
+    assert_same(
+        found.select("tracked_entity", "stated_user_id"), run_sql(expand(expected), untidy_dir)
+    )
     tables, open_cases = untidy_tables(seed=1), {row.tracked_entity for row in found.collect()}
     for entity in tables["tracked_entities"]:
         if entity["tracked_entity"] in open_cases and entity["attributes"]:

@@ -32,7 +32,8 @@ def test_pages_may_be_indented_overlap_and_hold_unknown_members(spark, tmp_path)
     (tmp_path / "1.json").write_text(json.dumps({"pager": {}, "events": [first]}, indent=2))
     (tmp_path / "2.json").write_text(json.dumps({"instances": [first, second]}))
     found = event_overview(read_pages(spark, str(tmp_path), EVENTS))
-    assert rows_of(found.select("event", "status", "value_count", "copies")) == [("Ev1", None, 1, 3)]
+    described = found.select("event", "status", "value_count", "copies")
+    assert rows_of(described) == [("Ev1", None, 1, 3)]
 
 
 def test_no_pages_give_no_rows_but_a_broken_page_fails(spark, tmp_path):
@@ -57,7 +58,8 @@ def test_metadata_documents_are_stacked_by_kind(spark, tmp_path):
 
 
 def test_absent_tables_are_empty_and_absent_columns_null(spark, tmp_path):
-    spark.sql("SELECT 'En1' AS enrollment, 1 AS extra").write.parquet(f"{tmp_path}/{ENROLLMENTS}.parquet")
+    sparse = spark.sql("SELECT 'En1' AS enrollment, 1 AS extra")
+    sparse.write.parquet(f"{tmp_path}/{ENROLLMENTS}.parquet")
     (tmp_path / "settings.json").write_text('{"learner_type": "Staff"}')
     hub = open_hub(spark, str(tmp_path))
     assert rows_of(hub.enrollments) == [("En1", None, None, None, None, None)]
@@ -88,7 +90,9 @@ def test_a_response_gives_all_its_values_or_a_reason(spark, export):
     )
     reasons = dict(response_quarantine(spark, folder).select("response_id", "reason").collect())
     assert [reasons.get(number) for number in range(len(answers))] == list(answers.values())
-    values = read_value_responses(spark, folder).select("response_id", "position", "value", "deleted")
+    values = read_value_responses(spark, folder).select(
+        "response_id", "position", "value", "deleted"
+    )
     assert rows_of(values) == [(0, 0, "é\n", False), (0, 1, None, None)]
 
 

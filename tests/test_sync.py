@@ -47,11 +47,19 @@ def clinic_tables() -> dict[str, list[dict]]:
     account = {"lastname": "L", "timecreated": 0, "lastaccess": 0, "deleted": 0}
     grade = {"rawgrade": 8.0, "rawgrademax": 10.0, "timemodified": 60}
     held = {"DeCourseId0": "5", "DeStage0000": "PRE_TEST", "DeScore0000": "10", "DeComplete0": "1"}
-    links = {"tracked_entity": "Te2", "org_unit": "Clinic", "program": "PrgLearning", "enrollment": "En2"}
+    links = {
+        "tracked_entity": "Te2",
+        "org_unit": "Clinic",
+        "program": "PrgLearning",
+        "enrollment": "En2",
+    }
     return {
         "lms_users": [{"id": user, "firstname": f"F{user}", **account} for user in (1, 2, 3)],
         "lms_memberships": [
-            *({"id": n, "kind": "cohort", "userid": n, "cohortid": 1, "timecreated": 0} for n in (1, 2, 3)),
+            *(
+                {"id": n, "kind": "cohort", "userid": n, "cohortid": 1, "timecreated": 0}
+                for n in (1, 2, 3)
+            ),
             {"id": 1, "kind": "enrolment", "userid": 1, "enrolid": 1, "timecreated": 0},
         ],
         "lms_grades": [
@@ -82,7 +90,9 @@ def clinic_tables() -> dict[str, list[dict]]:
                 "program_stage": "StgLearning",
                 "created_at": EPOCH,
                 "updated_at": FUTURE,
-                "data_values": [{"data_element": key, "value": value} for key, value in held.items()],
+                "data_values": [
+                    {"data_element": key, "value": value} for key, value in held.items()
+                ],
             }
         ],
     }
@@ -132,8 +142,22 @@ def test_a_run_reports_each_phase(clinic, unbroken):
     }
 
 
+def test_a_run_accounts_for_every_row(clinic, unbroken):
+    assert rows_of(clinic.sync(unbroken).funnel().drop("users")) == [
+        ("course_enrollments", "new", 1),
+        ("enrollments", "matched", 1),
+        ("enrollments", "new", 2),
+        ("grades", "matched", 1),
+        ("grades", "new", 1),
+        ("users", "matched", 3),
+    ]
+
+
 def test_a_new_user_gets_entity_enrollment_and_events_in_one_run(spark, clinic, unbroken):
-    ids = {(kind, key): found for kind, key, found in queries.stable_record_ids(spark, clinic.export).collect()}
+    ids = {
+        (kind, key): found
+        for kind, key, found in queries.stable_record_ids(spark, clinic.export).collect()
+    }
     hub = clinic.store(unbroken).hub()
     links = learning_events(hub).where("event <> 'Ev2'").select("tracked_entity", "enrollment")
     assert rows_of(links) == [(ids["entity", "1"], ids["enrollment", "1"])]
@@ -163,15 +187,21 @@ def test_payloads_have_the_form_of_the_web_api(unbroken):
         "enrollment": "En2",
         "enrollmentStatus": "ACTIVE",
         "occurredAt": "1970-01-01T00:01:00.000",
-        "dataValues": [{"dataElement": k, "value": v, "storedBy": "hubsync"} for k, v in sent.items()],
+        "dataValues": [
+            {"dataElement": k, "value": v, "storedBy": "hubsync"} for k, v in sent.items()
+        ],
     }
     for record in json_lines(unbroken / "run/entities/payload"):
         assert list(record) == ["trackedEntity", "trackedEntityType", "orgUnit", "attributes"]
-    assert [r["enrolledAt"] for r in json_lines(unbroken / "run/enrollments/payload")] == [EPOCH] * 2
+    assert [
+        r["enrolledAt"] for r in json_lines(unbroken / "run/enrollments/payload")
+    ] == [EPOCH] * 2
     assert "enrollment" not in json_lines(unbroken / "run/course_events/payload")[0]
 
 
-def test_a_run_cut_short_after_a_commit_ends_like_an_unbroken_one(clinic, unbroken, tmp_path, monkeypatch):
+def test_a_run_cut_short_after_a_commit_ends_like_an_unbroken_one(
+    clinic, unbroken, tmp_path, monkeypatch
+):
     write_note = files.write_note
     for phase in ("entities", "grade_events"):
 
@@ -207,7 +237,8 @@ def test_the_next_run_resends_only_what_cannot_settle_and_adds_nothing(spark, cl
     resent = queries.tracker_sync_next_run(spark, clinic.export, str(tmp_path))
     assert rows_of(resent.select("user_id", "cause")) == [(1, "no_match_key"), (3, "transferred")]
     hub = clinic.store(tmp_path).hub()
-    assert (hub.entities.count(), hub.enrollments.count(), learning_events(hub).count()) == (3, 3, 2)
+    tables = hub.entities, hub.enrollments, learning_events(hub)
+    assert [table.count() for table in tables] == [3, 3, 2]
 
 
 def test_a_rehearsal_of_updates_only_commits_nothing(clinic, tmp_path):
@@ -220,7 +251,8 @@ def test_a_rehearsal_of_updates_only_commits_nothing(clinic, tmp_path):
     }
     assert not (tmp_path / "hub").exists()
     run = clinic.sync(tmp_path, mode="VALIDATE", strategy="UPDATE")
-    assert rows_of(run.prepared("grades", "rejected").select("user_id", "reason")) == [(1, "no_entity")]
+    rejects = run.prepared("grades", "rejected")
+    assert rows_of(rejects.select("user_id", "reason")) == [(1, "no_entity")]
 
 
 @pytest.mark.parametrize("choice", ["mode", "strategy", "validation", "stop_after"])
@@ -279,7 +311,8 @@ def test_the_preview_is_one_bundle(spark, clinic, tmp_path):
 
 def test_a_full_resend_warns_of_org_units_outside_the_program(spark, untidy_dir, tmp_path, caplog):
     records = queries.full_resend_entities(spark, untidy_dir, str(tmp_path))
-    outside = "SELECT DISTINCT org_unit FROM {{user_outcomes}} WHERE NOT in_learning AND org_unit <> ''"
+    outside = """SELECT DISTINCT org_unit FROM {{user_outcomes}}
+        WHERE NOT in_learning AND org_unit <> ''"""
     units = sorted(run_sql(expand(outside), untidy_dir)["org_unit"].to_pylist())
     assert units and caplog.messages[0].endswith(": " + ", ".join(map(repr, units)))
     assert len(json_lines(tmp_path)) == records.count()

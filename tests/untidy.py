@@ -31,7 +31,8 @@ TIMES = [
     "2025-04-01T00:00:00.000",
     "2099-01-01T00:00:00.5",
 ]
-ODD_TIMES = ["", "soon", "2023-02-29T08:00:00.000", "2024-01-01T24:00:00.000", "2024-01-01T08:00:00"]
+ODD_TIMES = ["", "soon", "2023-02-29T08:00:00.000", "2024-01-01T24:00:00.000"]
+ODD_TIMES += ["2024-01-01T08:00:00"]
 ODD_TIMES += ["2024-01-01 08:00:00.000", "2024-01-01T08:00:00.000\n", "2024-01-01T08:00:00.1234567"]
 ODD_NUMBERS = [None, "", " 7", "7\n", "-5", "007", "1.5", "1,5", "1.", "+1", "1e3", "²", "٣", "NaN"]
 ODD_NUMBERS += ["9" * 18, "9223372036854775807", "9223372036854775808", "0" * 25 + "1"]
@@ -80,7 +81,9 @@ class _Dice(Random):
 
     def entries(self, key: str, values: dict) -> list[dict] | None:
         """A key/value list with some entries missing, repeated, null or unknown."""
-        found = [{key: name, "value": text} for name, text in values.items() if self.random() < 0.93]
+        found = [
+            {key: name, "value": text} for name, text in values.items() if self.random() < 0.93
+        ]
         for _ in range(self.mostly([0], [1, 3])):
             name = self.choice([*values, *ODD_QUESTIONS])
             extra = self.mostly([{key: name, "value": self.choice(ODD_NUMBERS)}], [None])
@@ -116,11 +119,17 @@ def _catalog(dice: _Dice) -> list[dict]:
         "template": [{"name": "Gold"}, {"name": None}],
         "quiz": [{"name": "Quiz"}, {"name": None}],
         "course_module": [
-            {"courseid": course, "module": dice.mostly([18], [3, None]), "instance": dice.randint(1, 3)}
+            {
+                "courseid": course,
+                "module": dice.mostly([18], [3, None]),
+                "instance": dice.randint(1, 3),
+            }
             for course in [*COURSES, *COURSES, None]
         ],
     }
-    listed = [{"id": n, "kind": kind, **row} for kind in rows for n, row in enumerate(rows[kind], 1)]
+    listed = [
+        {"id": n, "kind": kind, **row} for kind in rows for n, row in enumerate(rows[kind], 1)
+    ]
     return [*listed, {"id": 54, "kind": "category", "name": "Trials"}]
 
 
@@ -135,7 +144,9 @@ def _learning(dice: _Dice) -> dict[str, list[dict]]:
             "deleted": dice.mostly([0], [0, 1, 2]),
             "gender": dice.mostly(["1"], ["2", None, "F", " 1"]),
             "cadre": dice.mostly(["In-Charge"], [None, "unassigned", "Nurse ", "😀" * 101, ""]),
-            "program_stage": dice.mostly(["Intensive"], ["Certified", "unassigned", None, "Active"]),
+            "program_stage": dice.mostly(
+                ["Intensive"], ["Certified", "unassigned", None, "Active"]
+            ),
             "is_sister": dice.mostly([0], [1, 2, None]),
         }
         for user in USERS
@@ -199,7 +210,12 @@ def _entity(dice: _Dice, number: int, user: int) -> dict:
         "phase": "ACTIVE",
         "is_sister": "NO",
     }
-    owners = [[], [None], [{"org_unit": None}], [{"org_unit": dice.unit()}, {"org_unit": _home(user)}]]
+    owners = [
+        [],
+        [None],
+        [{"org_unit": None}],
+        [{"org_unit": dice.unit()}, {"org_unit": _home(user)}],
+    ]
     return {
         "tracked_entity": f"Te{number}",
         "tracked_entity_type": dice.mostly(["TypeLearner"], ["TypeLearner", "TypePatient"]),
@@ -337,7 +353,9 @@ def _metadata() -> list[dict]:
     some_units, all_questions = [*UNITS[:3], UNITS[0], None, ""], QUESTIONS + ODD_QUESTIONS
     with_people = {"program_type": "WITH_REGISTRATION"}
     objects = {
-        "org_unit": {unit: {"name": f"Unit / {unit}", "parent": up} for unit, up in parents.items()},
+        "org_unit": {
+            unit: {"name": f"Unit / {unit}", "parent": up} for unit, up in parents.items()
+        },
         "data_element": {question: {"name": title} for question, title in zip(QUESTIONS, titles)},
         "combo": {"CocDefault0": {}},
         "program": {
