@@ -23,6 +23,7 @@ from hubsync.plans.transfer.job import import_values, run_transfer
 from hubsync.plans.transfer.values import DEFAULT_START, OnConflict
 from hubsync.session import build_session, own_scratch
 from hubsync.settings import Settings
+from hubsync.sinks.files import new_run_id
 from hubsync.sinks.tables import Table
 from hubsync.sources.database import Database
 from hubsync.sources.exports import open_export
@@ -100,11 +101,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _transfer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Deliver national values in batches, and merge them if a store is given."""
+    """Deliver national values in batches, and then merge them if a store is given."""
+    folder = f"{args.output}/{args.run_id or new_run_id()}"
     run = run_transfer(
         open_export(spark, args.responses)("national_responses"),
         _hub(spark, args),
-        args.output,
+        folder,
         args.run_date,
         start_date=args.start_date,
         countries=args.countries,
@@ -112,9 +114,9 @@ def _transfer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         any_field=args.any_field,
         max_batches=args.max_batches,
     )
-    if args.store:
+    if args.store and run.due().isEmpty():
         store = HubStore(spark, args.store, _seed(spark, args))
-        import_values(store, run.sent(), Table(spark, f"{args.output}/import_counts"))
+        import_values(store, run.sent(), Table(spark, f"{folder}/import_counts"))
     return run.report()
 
 
@@ -149,12 +151,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=job)
         return added
 
-    hub, store, dated = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    hub, store, dated, named = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     hub.add_argument("--hub", required=True, help="export or landed pages of the hub")
     hub.add_argument("--hub-format", choices=_HUB_READERS, default="parquet")
     hub.add_argument("--settings", type=_settings, help="JSON file with the installation's ids")
     store.add_argument("--store", help="folder with the imports made since the hub was exported")
     dated.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
+    named.add_argument("--run-id", help="name of the run; an unfinished one is resumed")
     database = {"type": _database, "help": "JSON file with the JDBC url and options"}
 
     extract = command(_extract)
@@ -164,18 +167,17 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--table-prefix", default="mdl_")
     extract.add_argument("--on-shrink", choices=list(OnShrink), default=OnShrink.WARN)
 
-    sync = command(_sync, hub)
+    sync = command(_sync, hub, named)
     sync.add_argument("--snapshots", required=True, help="output folder of the extract")
     sync.add_argument("--store", required=True, help="folder that imports are committed to")
     sync.add_argument("--mode", choices=list(ImportMode), default=ImportMode.COMMIT)
     sync.add_argument("--strategy", choices=list(Strategy), default=Strategy.CREATE_AND_UPDATE)
     sync.add_argument("--validation", choices=list(Validation), default=Validation.FAIL_FAST)
-    sync.add_argument("--run-id", help="name of the run; an unfinished one is resumed")
     sync.add_argument("--stop-after", choices=PHASES)
 
     command(_report, hub, store, dated).add_argument("--database", **database)
 
-    transfer = command(_transfer, hub, store, dated)
+    transfer = command(_transfer, hub, store, dated, named)
     transfer.add_argument("--responses", required=True, help="export with the national responses")
     transfer.add_argument("--start-date", type=date.fromisoformat, default=DEFAULT_START)
     transfer.add_argument("--countries", nargs="+")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from hubsync.session import stage
 
-_DOUBLINGS_PER_PASS = 3
+# Sixteen levels in the first pass, which is enough for most hierarchies.
+_DOUBLINGS_PER_PASS = 4
 
 
 def parent_chains(nodes: DataFrame) -> DataFrame:

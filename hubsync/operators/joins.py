@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubsync.functions.sql import all_present
+from hubsync.sinks import files
+
+MAX_BROADCAST_FILES = 32
+MAX_BROADCAST_BYTES = 4 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +30,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(keyed, condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if the files behind it are small; it must not outgrow them.
+
+    Spark sizes a join's result as the product of its inputs. So it would shuffle a large table
+    before noticing that the other side, made of two lookup tables, is tiny.
+    """
+    sources = table.inputFiles()
+    if not 0 < len(sources) <= MAX_BROADCAST_FILES:
+        return table
+    total = sum(files.size(table.sparkSession, unquote(source)) for source in sources)
+    return F.broadcast(table) if total <= MAX_BROADCAST_BYTES else table
+
+
 def with_flag(rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a boolean column that says whether the row's key is among the distinct ``members``."""
     flagged = lookup(rows, members.selectExpr(*keys, f"true AS {name}"), keys)

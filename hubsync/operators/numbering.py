@@ -39,7 +39,11 @@ def number_rows(
 
 
 def with_neighbours(
-    rows: DataFrame, group: Sequence[str], order: str, carry: str, max_window_rows: int = MAX_WINDOW_ROWS
+    rows: DataFrame,
+    group: Sequence[str],
+    order: str,
+    carry: str,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``place`` (from 0), ``previous_<carry>`` and ``next_<order>`` within each group.
 

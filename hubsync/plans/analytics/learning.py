@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hubsync.functions.sql import all_present
 from hubsync.operators.grouping import summarize
+from hubsync.operators.joins import broadcast_if_small
 from hubsync.plans.sync.courses import course_progress
 from hubsync.session import reused, stage
 from hubsync.settings import Settings
@@ -54,7 +55,7 @@ def course_uptake(snapshots: TableSource, settings: Settings) -> DataFrame:
     pairs = snapshots("enrollments").select("user_id", "course_id").distinct()
     studies = pairs.join(course_progress(snapshots), pairs.columns, "left")
     per_user = summarize(
-        studies.join(courses, "course_id"),
+        studies.join(broadcast_if_small(courses), "course_id"),
         ["user_id", "category"],
         "count(*) AS studies",
         "count_if(state <> 0) AS completed",

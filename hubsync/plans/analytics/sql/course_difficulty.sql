@@ -13,7 +13,8 @@ WITH RECURSIVE scored AS MATERIALIZED (
   ) USING (user_id)
   GROUP BY sweep, course_id
 )
-SELECT course_id, count(*) AS grades, avg(score) AS mean_score, min(overall + effect) AS adjusted_score
+SELECT course_id, count(*) AS grades, avg(score) AS mean_score,
+  min(overall + effect) AS adjusted_score
 FROM scored JOIN effects USING (course_id)
 WHERE sweep = 10
 GROUP BY course_id

@@ -6,7 +6,8 @@ WITH listed AS (
     '^\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}\.\d{1,6}$') AS TIMESTAMP) AS created
   FROM facility_values v
   JOIN listed e ON e.member_kind = 'data_element' AND e.member_id = v.data_element
-  JOIN listed u ON u.member_kind = 'org_unit' AND u.member_id = v.org_unit AND u.owner_id = e.owner_id
+  JOIN listed u ON u.member_kind = 'org_unit' AND u.member_id = v.org_unit
+    AND u.owner_id = e.owner_id
   WHERE v.value <> ''
 ), due AS (
   SELECT owner_id, count(*) AS expected,

@@ -8,7 +8,8 @@ WITH counted AS (
   FROM counted a JOIN counted b USING (user_id, course_id)
   WHERE a.course_stage = 'PRE_TEST' AND b.course_stage = 'POST_TEST'
 )
-SELECT scope, course_id, org_unit, count(*) AS learners, avg(pre) AS mean_pre, avg(post) AS mean_post,
+SELECT scope, course_id, org_unit, count(*) AS learners, avg(pre) AS mean_pre,
+  avg(post) AS mean_post,
   count(*) FILTER (post > pre) AS improved
 FROM learners
 GROUP BY ALL

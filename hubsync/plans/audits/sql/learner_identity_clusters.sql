@@ -17,4 +17,5 @@ WITH RECURSIVE people AS (
 SELECT tracked_entity, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size,
   count(DISTINCT user_id) OVER (PARTITION BY cluster_id) AS user_ids
 FROM people
-JOIN (SELECT tracked_entity, min(other) AS cluster_id FROM reach GROUP BY ALL) USING (tracked_entity)
+JOIN (SELECT tracked_entity, min(other) AS cluster_id FROM reach GROUP BY ALL)
+  USING (tracked_entity)

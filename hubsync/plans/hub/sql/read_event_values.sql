@@ -5,7 +5,8 @@ SELECT event, data_element, program, texts[-1] AS value,
 FROM (
   SELECT event, entry.data_element, program, list(entry.value ORDER BY place) AS texts
   FROM (
-    SELECT event, program, unnest(data_values) AS entry, generate_subscripts(data_values, 1) AS place
+    SELECT event, program, unnest(data_values) AS entry,
+      generate_subscripts(data_values, 1) AS place
     FROM {{live_events}}
   )
   WHERE entry.data_element IS NOT NULL

@@ -35,9 +35,9 @@ class HubStore:
         return Hub(cache(self._read), self._seed.settings)
 
     def commit(self, name: str, rows: DataFrame) -> None:
-        """Make a table's new content, or new copies of events, visible in one step."""
+        """Make a table's new content, or a new copy of some events, visible in one step."""
         if name == EVENTS:
-            self._events().merge(rows)
+            self._events().merge_reduced(rows)
         else:
             self.replace(name, rows)
 

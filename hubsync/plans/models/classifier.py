@@ -15,6 +15,9 @@ from hubsync.session import report_frame, stage
 
 MAX_ITERATIONS = 25
 
+# Every iteration is a job, so smaller tasks would spend their time on being scheduled.
+EXAMPLES_PER_TASK = 100_000
+
 
 def fit_classifier(
     examples: DataFrame, features: Sequence[str], label: str, penalty: float, slots: int
@@ -29,16 +32,18 @@ def fit_classifier(
     blanks = [{label: outcome, "weight": 1} for outcome in (False, True)]
     prior = report_frame(examples.sparkSession, blanks, f"{label} boolean, weight bigint")
     weighted = stage(stack([counted, prior]).selectExpr("*", f"int({label}) AS label"), "examples")
+    distinct, total = weighted.selectExpr("count(*)", "sum(weight)").first()
     regression = LogisticRegression(
         weightCol="weight",
         probabilityCol="chances",
-        regParam=penalty / weighted.selectExpr("sum(weight)").first()[0],
+        regParam=penalty / total,
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
-    return Pipeline(stages=[hasher, regression]).fit(weighted)
+    tasks = distinct // EXAMPLES_PER_TASK + 1
+    return Pipeline(stages=[hasher, regression]).fit(weighted.coalesce(tasks))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def _seasons(histories: DataFrame) -> DataFrame:
         points, ["data_element", "month % 12 AS month"], "sum(deviation) AS total", "count(*) AS n"
     )
     shared = own.selectExpr("*", "explode(array(-1, 0, 1)) AS shift").selectExpr(
-        "*", "pmod(month + shift, 12) AS month_of_year", f"IF(shift = 0, 1D, {NEIGHBOUR_WEIGHT}) AS w"
+        "*",
+        "pmod(month + shift, 12) AS month_of_year",
+        f"IF(shift = 0, 1D, {NEIGHBOUR_WEIGHT}) AS w",
     )
     effects = summarize(
         shared, key, f"sum(w * total) / (sum(w * n) + {SEASON_SHRINKAGE}) AS effect"

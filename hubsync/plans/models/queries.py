@@ -30,7 +30,10 @@ def certificate_prediction(
 
 
 def value_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, ahead: Months = FORECAST_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ahead: Months = FORECAST_MONTHS,
 ) -> DataFrame:
     """Expected values for three months, to stand in for missing reports or to question odd ones."""
     folder = output_dir or scratch_path(spark, "forecast")

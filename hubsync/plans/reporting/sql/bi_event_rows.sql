@@ -8,7 +8,8 @@ WITH dated AS (
 )
 SELECT v.event AS event_id, v.program AS program_id,
   row_number() OVER (PARTITION BY v.program ORDER BY v.created_at, v.event) - 1 AS id,
-  v.org_unit AS ou_id, v.org_unit_name AS ou_name, v.occurred AS occurred_at, v.updated AS updated_at,
+  v.org_unit AS ou_id, v.org_unit_name AS ou_name, v.occurred AS occurred_at,
+    v.updated AS updated_at,
   IF(p.program_type = 'WITH_REGISTRATION', v.tracked_entity, NULL) AS tracked_entity,
   e.user_id, e.first_name, e.last_name, e.gender, e.position, e.phase
 FROM dated v

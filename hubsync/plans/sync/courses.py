@@ -11,7 +11,7 @@ from hubsync.functions.sql import first_label, literal
 from hubsync.functions.times import iso_text
 from hubsync.operators.changes import changed_rows
 from hubsync.operators.grouping import stack, summarize
-from hubsync.operators.joins import lookup
+from hubsync.operators.joins import broadcast_if_small, lookup
 from hubsync.plans.hub.events import COURSE_KEY, course_events, event_per_fact
 from hubsync.plans.sync.records import accepted, data_values, id_columns
 from hubsync.settings import Settings
@@ -57,7 +57,8 @@ def triage_course_enrollments(
     )
     courses = snapshots("courses").selectExpr("course_id", "category_id AS module", "category")
     rows = lookup(snapshots("enrollments"), course_progress(snapshots), ["user_id", "course_id"])
-    rows = lookup(rows, learners, ["user_id"]).join(courses, "course_id", "left")
+    rows = lookup(rows, learners, ["user_id"])
+    rows = rows.join(broadcast_if_small(courses), "course_id", "left")
     rows = lookup(rows, event_per_fact(course_events(hub), match_on, COMPARED), match_on)
     reason = first_label(
         {

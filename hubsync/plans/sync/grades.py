@@ -12,7 +12,7 @@ from hubsync.functions.learning import course_stage
 from hubsync.functions.sql import all_present, first_label, literal
 from hubsync.functions.times import iso_text
 from hubsync.operators.changes import changed_rows
-from hubsync.operators.joins import lookup, with_flag
+from hubsync.operators.joins import broadcast_if_small, lookup, with_flag
 from hubsync.plans.hub.entities import latest_learners
 from hubsync.plans.hub.events import LEARNING_KEY, event_per_fact, learning_events
 from hubsync.plans.hub.metadata import program_units
@@ -59,7 +59,8 @@ def link_grades(grades: DataFrame, lookups: GradeLookups) -> DataFrame:
         f"{iso_text('time_modified')} AS occurred_at",
         f"{course_stage('item_name')} AS course_stage",
     )
-    rows = lookup(rows.join(lookups.courses, "course_id", "left"), lookups.learners, ["user_id"])
+    rows = rows.join(broadcast_if_small(lookups.courses), "course_id", "left")
+    rows = lookup(rows, lookups.learners, ["user_id"])
     reason = first_label(
         {
             "no_entity": "tracked_entity IS NULL",

@@ -63,7 +63,9 @@ def _stamps(imported_at: str) -> list[str]:
 def merge_options(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
     """Append the options to their sets, creating a set that is missing."""
     additions = summarize(
-        records, ["option_set"], "array_sort(collect_list(struct(record_id AS id, code, name))) AS options"
+        records,
+        ["option_set"],
+        "array_sort(collect_list(struct(record_id AS id, code, name))) AS options",
     )
     incoming = additions.selectExpr(
         "option_set AS id", "'option_set' AS kind", "option_set AS name", "options"

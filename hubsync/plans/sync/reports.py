@@ -83,7 +83,10 @@ def unassigned_units(snapshots: TableSource, hub: Hub) -> DataFrame:
     )
     per_unit = summarize(skipped, ["reason", "org_unit"], "count(*) AS skipped")
     per_reason = summarize(
-        per_unit, ["reason"], "sum(skipped) AS skipped", "sort_array(collect_list(org_unit)) AS units"
+        per_unit,
+        ["reason"],
+        "sum(skipped) AS skipped",
+        "sort_array(collect_list(org_unit)) AS units",
     )
     return lines.join(per_reason, "reason", "left").selectExpr(
         "flow",

@@ -17,7 +17,8 @@ UNION ALL
 SELECT 'PrgCourses1', n.user_id, n.tracked_entity, n.org_unit, n.course_id, NULL, n.occurred_at,
   v.event,
   coalesce(v.event, regexp_extract(translate(to_base64(unhex(sha256(
-    'course_event:' || concat_ws('|', n.user_id, n.course_id, epoch(n.occurred_at::TIMESTAMP)::BIGINT)
+    'course_event:' || concat_ws('|', n.user_id, n.course_id,
+      epoch(n.occurred_at::TIMESTAMP)::BIGINT)
   ))), '+/', ''), '[A-Za-z][A-Za-z0-9]{10}')),
   IF(n.category IS NULL, 7, 8)
 FROM {{sync_prepare_course_enrollments}} n

@@ -9,7 +9,8 @@ FROM (
   SELECT u.*, n.enrollment,
     n.status = 'ACTIVE' AND n.org_unit = u.org_unit AND n.enrolled_at = u.time_created AS in_step
   FROM {{sync_prepare_users}} u
-  LEFT JOIN tracker_enrollments n ON n.program = 'PrgLearning' AND n.tracked_entity = u.tracked_entity
+  LEFT JOIN tracker_enrollments n ON n.program = 'PrgLearning'
+    AND n.tracked_entity = u.tracked_entity
   WHERE u.tracked_entity <> '' AND u.org_unit <> ''
   QUALIFY count(*) OVER (PARTITION BY u.user_id) = 1
 )

@@ -5,7 +5,8 @@ FROM (
     user_id
   FROM {{user_outcomes}}
   UNION ALL SELECT 'grades', reason, user_id FROM {{grade_outcomes}}
-  UNION ALL SELECT 'grades', IF(event IS NULL, 'new', 'matched'), user_id FROM {{sync_prepare_grades}}
+  UNION ALL SELECT 'grades', IF(event IS NULL, 'new', 'matched'), user_id
+    FROM {{sync_prepare_grades}}
   UNION ALL SELECT 'course_enrollments', reason, user_id FROM {{course_enrollment_outcomes}}
   UNION ALL SELECT 'course_enrollments', IF(event IS NULL, 'new', 'matched'), user_id
   FROM {{sync_prepare_course_enrollments}}

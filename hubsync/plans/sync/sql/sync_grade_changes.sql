@@ -9,7 +9,8 @@ SELECT g.user_id, g.event AS existing_id,
   g.course_id, g.course_stage, g.module, g.score, g.category,
   [name FOR name IN [
     IF(coalesce(g.course_id <> v.course_id, g.course_id IS NOT NULL), 'course_id', NULL),
-    IF(coalesce(g.course_stage <> v.course_stage, g.course_stage IS NOT NULL), 'course_stage', NULL),
+    IF(coalesce(g.course_stage <> v.course_stage, g.course_stage IS NOT NULL), 'course_stage',
+      NULL),
     IF(coalesce(g.module <> v.module, g.module IS NOT NULL), 'module', NULL),
     IF(coalesce(g.score <> v.score, g.score IS NOT NULL), 'score', NULL),
     IF(coalesce(g.category <> v.category, g.category IS NOT NULL), 'category', NULL)

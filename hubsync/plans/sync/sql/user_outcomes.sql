@@ -11,7 +11,8 @@ SELECT u.*, e.tracked_entity, e.owner_org_unit,
   CASE WHEN u.org_unit IS NULL THEN 'no_org_unit'
     WHEN NOT in_learning THEN 'not_in_learning'
     WHEN NOT in_courses THEN 'not_in_courses'
-    WHEN count_if(in_learning AND in_courses) OVER (PARTITION BY u.user_id) > 1 THEN 'duplicate_user'
+    WHEN count_if(in_learning AND in_courses) OVER (PARTITION BY u.user_id) > 1
+      THEN 'duplicate_user'
     WHEN e.owner_org_unit <> u.org_unit THEN 'moved' END AS reason
 FROM placed u
 LEFT JOIN {{read_entities}} e ON e.is_latest AND e.user_id = u.user_id

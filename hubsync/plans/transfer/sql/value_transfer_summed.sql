@@ -3,7 +3,8 @@ WITH settled AS (
   SELECT country, fetched_at, response_id, max(position) AS position,
     data_element, period, org_unit, category_option_combo, last(value ORDER BY position) AS latest,
     IF(count(*) > 1,
-      sum(TRY_CAST(regexp_extract(value, '^-?\d{1,18}(\.\d+)?$') AS DECIMAL(36, 12))), NULL) AS total
+      sum(TRY_CAST(regexp_extract(value, '^-?\d{1,18}(\.\d+)?$') AS DECIMAL(36, 12))),
+        NULL) AS total
   FROM {{listed_values}}
   WHERE period BETWEEN '202409' AND '202502'
   GROUP BY country, fetched_at, response_id, data_element, period, org_unit, category_option_combo,

@@ -37,20 +37,20 @@ ELEMENTS = {
 
 # The job titles that the hub has an option for. An option's code is the title in upper case.
 POSITIONS = (
-    "Accountant",
-    "Administrator",
-    "Cashier",
-    "Clinical Officer",
-    "Counsellor",
+    "Nurse",
+    "Midwife",
     "Doctor",
-    "HUMC",
-    "In-Charge",
     "Lab Technician",
-    "Midwife",
-    "Nurse",
-    "Pharmacist",
+    "Clinical Officer",
+    "Cashier",
+    "Accountant",
     "Records",
     "Stores",
+    "Pharmacist",
+    "Counsellor",
+    "Administrator",
+    "In-Charge",
+    "HUMC",
 )
 POSITION_CODES = {title: title.upper().replace(" ", "_").replace("-", "_") for title in POSITIONS}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The length of a file in bytes."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.getFileStatus(path).getLen()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, sorted."""
     filesystem, path = hadoop_path(spark, pattern)
@@ -52,6 +59,11 @@ def read_note(spark: SparkSession, location: str) -> dict | None:
         stream.close()
 
 
+def new_run_id() -> str:
+    """A name for a run's folder that is unique and sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+
+
 def agree_on_terms(
     spark: SparkSession, location: str, choices: Mapping, fixed: Mapping | None = None
 ) -> dict:

@@ -125,10 +125,14 @@ class MergeTable:
         self._seed = seed
         self._fold_after = fold_after
 
-    def merge(self, rows: DataFrame, number: int | None = None) -> None:
+    def merge(self, rows: DataFrame, number: int) -> None:
         """Merge a batch. A number that was merged before is skipped, so retries are harmless."""
+        self.merge_reduced(self._combine(rows), number)
+
+    def merge_reduced(self, rows: DataFrame, number: int | None = None) -> None:
+        """Merge a batch that has one row per key already, by default under the next number."""
         number = self._changes.next_number() if number is None else number
-        self._changes.append(number, self._combine(rows))
+        self._changes.append(number, rows)
         if number - max(self._bases.folders(), default=0) >= self._fold_after:
             self._bases.append(max(self._changes.folders()), self.read())
 

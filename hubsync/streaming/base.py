@@ -37,11 +37,12 @@ def read_arrivals(
 class StreamJob(ABC):
     """A job that keeps its progress and its outputs in ``folder``.
 
-    ``inputs`` names the tables that it reads as streams, and ``needs`` the fixed sources that its
-    constructor takes.
+    ``inputs`` names the tables that it reads as streams, ``columns`` what it uses of them, and
+    ``needs`` the fixed sources that its constructor takes.
     """
 
     inputs: tuple[str, ...]
+    columns: tuple[str, ...] = ("*",)
     needs: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -43,6 +43,7 @@ class DailyActivity(MergeJob):
     """Event versions per program and day. The state remembers each, so overlaps count once."""
 
     inputs = (EVENTS,)
+    columns = ("event", "program", "created_at", "updated_at", "deleted")
     schema = "program string, day date, creations bigint, edits bigint, deletions bigint"
     _KINDS = ("creations", "edits", "deletions")
 

@@ -128,7 +128,10 @@ class StudySessions(MergeJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(
-            "userid AS user_id", "timemodified AS started", "timemodified AS ended", "1L AS completions"
+            "userid AS user_id",
+            "timemodified AS started",
+            "timemodified AS ended",
+            "1L AS completions",
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ class _Instalments:
         self.spark = job.spark
         self.inbox = f"{job.folder}/inbox/{table}"
         self.waiting = f"{job.folder}/history/{table}"
-        parts = rows.selectExpr("*", f"monotonically_increasing_id() % {count} AS part")
+        parts = rows.selectExpr(*job.columns, f"monotonically_increasing_id() % {count} AS part")
         parts.write.partitionBy("part").parquet(self.waiting)
         filesystem, inbox = hadoop_path(self.spark, self.inbox)
         filesystem.mkdirs(inbox)
@@ -44,12 +44,18 @@ def replay(
     inputs = concurrently(
         job.spark, (partial(_Instalments, job, name, source(name), batches) for name in job.inputs)
     )
+
+    def land(number: int) -> None:
+        for instalments in inputs:
+            instalments.land(number)
+
     for first in range(0, batches, batches_per_start):
+        land(first)
         query = job.start(*(instalments.stream for instalments in inputs))
         try:
-            for number in range(first, min(first + batches_per_start, batches)):
-                for instalments in inputs:
-                    instalments.land(number)
+            query.processAllAvailable()
+            for number in range(first + 1, min(first + batches_per_start, batches)):
+                land(number)
                 query.processAllAvailable()
         finally:
             query.stop()

@@ -28,8 +28,8 @@ def test_extract_sync_and_report_build_on_each_other(spark, export, tmp_path):
 
 def test_transfer_merges_the_chosen_countries(spark, untidy_dir, tmp_path, capsys):
     inputs = f"--responses {untidy_dir} --hub {untidy_dir}"
-    choices = "--countries BREVANA --run-date 2025-03-31"
-    main(f"transfer {inputs} {choices} --store {tmp_path}/hub --output {tmp_path}/run".split())
+    choices = "--countries BREVANA --run-date 2025-03-31 --run-id run"
+    main(f"transfer {inputs} {choices} --store {tmp_path}/hub --output {tmp_path}".split())
     assert "BREVANA" in capsys.readouterr().out
     counts = Table(spark, f"{tmp_path}/run/import_counts").read()
     assert rows_of(counts.select("country")) == [("BREVANA",)]

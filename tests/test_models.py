@@ -32,7 +32,7 @@ def test_certified_studies_are_ranked_higher(spark, sample_dir, tmp_path):
     assert PipelineModel.load(str(tmp_path / "model")).stages
 
 
-def test_predictions_cover_all_later_studies_and_ignore_their_certificates(spark, untidy_dir, export):
+def test_predictions_cover_later_studies_and_ignore_their_certificates(spark, untidy_dir, export):
     later = """SELECT user_id, course_id FROM {{extract_enrollments}} WHERE course_id IS NOT NULL
         GROUP BY ALL HAVING min(enrollment_date) >= '2024-01-01'"""
     found = certificate_prediction(spark, untidy_dir)

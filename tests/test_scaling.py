@@ -91,6 +91,15 @@ def test_no_plan_gathers_a_group_pairs_all_rows_or_calls_python(spark, sample_di
     assert not re.findall("Window|SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
+def test_grades_are_not_shuffled_by_course_unless_the_catalog_is_large(
+    spark, sample_dir, monkeypatch
+):
+    by_course = re.compile(r"hashpartitioning\(course_id#\w+, \d")
+    assert not by_course.search(plan_of(QUERIES["learning_gain"](spark, sample_dir)))
+    monkeypatch.setattr("hubsync.operators.joins.MAX_BROADCAST_BYTES", 1)
+    assert by_course.search(plan_of(QUERIES["learning_gain"](spark, sample_dir)))
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["dataset_completeness"](spark, sample_dir))

@@ -44,9 +44,10 @@ def test_no_pages_give_no_rows_but_a_broken_page_fails(spark, tmp_path):
 
 
 def test_metadata_documents_are_stacked_by_kind(spark, tmp_path):
+    elements = [{"dataElement": {"id": "a"}}]
     document = {
         "organisationUnits": [{"id": "Ou1", "name": "Clinic", "parent": {"id": "Top"}}],
-        "dataSets": [{"id": "Set1", "name": "Form", "dataSetElements": [{"dataElement": {"id": "a"}}]}],
+        "dataSets": [{"id": "Set1", "name": "Form", "dataSetElements": elements}],
     }
     (tmp_path / METADATA).mkdir()
     for name in ("1.json", "2.json"):
