@@ -12,15 +12,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubsync.catalogue import all_queries
-from hubsync.plans.extract.job import OnShrink, run_extract
+from hubsync.plans.extract.job import OnShrink, SnapshotShrank, run_extract
 from hubsync.plans.hub.store import HubStore
 from hubsync.plans.reporting.job import publish_tables, run_reporting
 from hubsync.plans.sync.imports import Strategy
 from hubsync.plans.sync.job import PHASES, ImportMode, run_sync
-from hubsync.plans.sync.validation import Validation
+from hubsync.plans.sync.validation import ImportFailed, Validation
 from hubsync.plans.transfer.job import import_values, run_transfer
 from hubsync.plans.transfer.values import DEFAULT_START, OnConflict
+from hubsync.queries import all_queries
 from hubsync.session import build_session, own_scratch
 from hubsync.settings import Settings
 from hubsync.sinks.files import new_run_id
@@ -204,4 +204,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("hubsync").setLevel(logging.INFO)
     spark = build_session()
     with own_scratch(spark):
-        args.run(spark, args).show(SHOWN_ROWS, truncate=False)
+        try:
+            args.run(spark, args).show(SHOWN_ROWS, truncate=False)
+        except (FileNotFoundError, ImportFailed, SnapshotShrank) as refusal:
+            raise SystemExit(f"hubsync: {refusal}") from refusal

@@ -34,6 +34,19 @@ class KeyValueList:
         place = f"array_position({self.column}.{self.key}, {key})"
         return f"get({self.column}, CAST({place} AS INT) - 1).value"
 
+    def has_repeats(self) -> str:
+        """Whether any key has several entries."""
+        return f"(size(array_distinct({self.column}.{self.key})) < size({self.column}))"
+
+    def filled(self) -> str:
+        """The entries that count and have a value. Only lists with repeats are searched."""
+        usable = f"entry.{self.key} IS NOT NULL AND entry.value IS NOT NULL"
+        from_end = f"array_position({self.backwards}, entry.{self.key})"
+        is_last = f"place + {from_end} = size({self.column})"
+        return f"""IF({self.has_repeats()},
+            filter({self.column}, (entry, place) -> {usable} AND {is_last}),
+            filter(coalesce({self.column}, array()), entry -> {usable}))"""
+
     def to_columns(self, ids: Mapping[str, str]) -> list[str]:
         """One named expression per column and id. The last entry counts; other ids are ignored."""
         return [f"{self.last(literal(key))} AS {column}" for column, key in ids.items()]

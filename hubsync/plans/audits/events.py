@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hubsync.functions.keyvalue import DATA_VALUE_LIST, KeyValueList
+from hubsync.functions.keyvalue import DATA_VALUE_LIST
 from hubsync.functions.sql import first_label, literal, one_of
 from hubsync.operators.joins import lookup, with_flag
 from hubsync.operators.numbering import with_neighbours
@@ -61,17 +61,17 @@ def orphans(learning: TableSource, hub: Hub) -> DataFrame:
 
 def version_history(events: DataFrame) -> DataFrame:
     """One row per distinct version of an event: when it held, and how many values it changed."""
-    copies = events.selectExpr("event", "updated_at", "deleted", "data_values")
-    before = KeyValueList("previous_data_values", DATA_VALUE_LIST.key)
-    elements = ", ".join(
-        f"coalesce({v.column}.{v.key}, array())" for v in (DATA_VALUE_LIST, before)
+    copies = events.selectExpr(
+        "event", "updated_at", "deleted", f"{DATA_VALUE_LIST.filled()} AS filled"
     )
-    differs = f"NOT ({DATA_VALUE_LIST.last('id')} <=> {before.last('id')})"
-    return with_neighbours(copies, ["event"], "updated_at", "data_values").selectExpr(
+    before = "coalesce(previous_filled, array())"
+    filled_in_either = f"size(array_union(filled.data_element, {before}.data_element))"
+    same_in_both = f"size(array_intersect(filled, {before}))"
+    return with_neighbours(copies, ["event"], "updated_at", "filled").selectExpr(
         "event",
         "CAST(place + 1 AS INT) AS version",
         "updated_at AS valid_from",
         "next_updated_at AS valid_to",
         "deleted IS TRUE AS deleted",
-        f"size(filter(array_union({elements}), id -> {differs})) AS changed_values",
+        f"{filled_in_either} - {same_in_both} AS changed_values",
     )

@@ -137,9 +137,7 @@ def element_values(events: DataFrame, keep: Sequence[str]) -> DataFrame:
     It needs no shuffle, and only the rare lists that repeat an element are searched.
     """
     keys = "data_values.data_element"
-    marked = events.selectExpr(
-        *keep, "data_values", f"size(array_distinct({keys})) < size(data_values) AS repeats"
-    )
+    marked = events.selectExpr(*keep, "data_values", f"{DATA_VALUE_LIST.has_repeats()} AS repeats")
     entries = marked.selectExpr("*", "posexplode(data_values) AS (place, entry)").where(
         "entry.data_element IS NOT NULL"
         f" AND (NOT repeats OR array_position({keys}, entry.data_element) = place + 1)"

@@ -23,6 +23,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The inputs compress twentyfold and more, so even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Split rows into accepted and rejected files as they come, instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 # Options that only take effect when a session is built.

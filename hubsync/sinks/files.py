@@ -22,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder with its parents, unless it is there."""
+    filesystem, path = hadoop_path(spark, location)
+    filesystem.mkdirs(path)
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The length of a file in bytes."""
     filesystem, path = hadoop_path(spark, location)

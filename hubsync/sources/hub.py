@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,11 +75,19 @@ def folder_settings(spark: SparkSession, folder: str) -> Settings:
 
 
 def open_hub(spark: SparkSession, folder: str, settings: Settings | None = None) -> Hub:
-    """The hub of an export. The metadata must be there; an absent table of records is empty."""
+    """The hub of an export.
+
+    An absent table is an empty one, provided the metadata is there to show that this is a hub.
+    """
     export = open_export(spark, folder)
 
+    def holds(name: str) -> bool:
+        return files.exists(spark, table_path(folder, name))
+
+    @cache
     def table(name: str) -> DataFrame:
-        present = name == METADATA or files.exists(spark, table_path(folder, name))
-        return export(name) if present else empty_table(spark, SCHEMAS[name])
+        if not holds(name) and holds(METADATA):
+            return empty_table(spark, SCHEMAS[name])
+        return export(name)
 
     return Hub(table, settings or folder_settings(spark, folder))

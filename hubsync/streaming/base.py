@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hubsync.session import SQL_DEFAULTS, apply_defaults
+from hubsync.sinks.files import make_folder
 from hubsync.sinks.tables import MergeTable
 from hubsync.sources.schemas import SCHEMAS
 
@@ -29,7 +30,8 @@ STREAM_DEFAULTS = {
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files of an input table as they land in a folder or below it."""
+    """The Parquet files of an input table as they land in or below a folder, made if need be."""
+    make_folder(spark, folder)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder, recursiveFileLookup=True)
 

@@ -21,8 +21,6 @@ class _Instalments:
         self.waiting = f"{job.folder}/history/{table}"
         parts = rows.selectExpr(*job.columns, f"monotonically_increasing_id() % {count} AS part")
         parts.write.partitionBy("part").parquet(self.waiting)
-        filesystem, inbox = hadoop_path(self.spark, self.inbox)
-        filesystem.mkdirs(inbox)
         self.stream = read_arrivals(self.spark, self.inbox, table)
 
     def land(self, number: int) -> None:

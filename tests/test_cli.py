@@ -8,8 +8,8 @@ import pytest
 
 from hubsync.cli import main
 from hubsync.sinks.tables import Table
+from tests.clinic import clinic_tables
 from tests.support import rows_of
-from tests.test_sync import clinic_tables
 
 
 def test_extract_sync_and_report_build_on_each_other(spark, export, tmp_path):
@@ -49,6 +49,12 @@ def test_a_query_stores_its_result(spark, untidy_dir, tmp_path):
     assert Table(spark, f"{tmp_path}/result").read().select("period").distinct().count() == 12
 
 
+def test_a_refusal_ends_with_a_plain_message(spark, untidy_dir, tmp_path):
+    folders = f"--snapshots {tmp_path} --store {tmp_path} --output {tmp_path}"
+    with pytest.raises(SystemExit, match="No snapshot of users"):
+        main(f"sync --hub {untidy_dir} {folders}".split())
+
+
 def test_an_unknown_query_is_refused(untidy_dir):
     with pytest.raises(SystemExit):
         main(["query", "nothing", "--data", untidy_dir])

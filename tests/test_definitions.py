@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from hubsync.catalogue import all_queries
 from hubsync.plans.definitions import defined_names, definition
+from hubsync.queries import all_queries
 from tests.support import assert_same, run_sql
 
 QUERIES = all_queries()

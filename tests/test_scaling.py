@@ -7,10 +7,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from hubsync.catalogue import all_queries
 from hubsync.operators.grouping import summarize
 from hubsync.operators.joins import lookup
 from hubsync.plans.definitions import definition
+from hubsync.queries import all_queries
 from hubsync.session import stage
 from tests.support import assert_same, options, run_sql
 

@@ -6,6 +6,7 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from hubsync.plans.hub.events import UnfitFields, event_overview
 from hubsync.plans.hub.queries import event_cast_quarantine
@@ -68,6 +69,12 @@ def test_absent_tables_are_empty_and_absent_columns_null(spark, tmp_path):
     assert hub.settings.learner_type == "Staff"
 
 
+@pytest.mark.parametrize("open_folder", [open_hub, open_landed_hub])
+def test_a_mistyped_folder_is_not_taken_for_an_empty_hub(spark, tmp_path, open_folder):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        open_folder(spark, str(tmp_path / "typo")).table(EVENTS)
+
+
 def test_a_response_gives_all_its_values_or_a_reason(spark, export):
     good = '{"dataValues": [{"value": "\\u00e9\\n", "deleted": false}, {"deleted": "perhaps"}]}'
     answers = {

@@ -24,7 +24,6 @@ def feed(job: StreamJob, **rows_by_table: list[dict]) -> None:
     streams = []
     for table in job.inputs:
         inbox = Path(job.folder) / "inbox" / table
-        inbox.mkdir(parents=True, exist_ok=True)
         if rows := rows_by_table.get(table):
             report_frame(job.spark, rows, SCHEMAS[table]).write.parquet(str(inbox), mode="append")
         streams.append(read_arrivals(job.spark, str(inbox), table))
