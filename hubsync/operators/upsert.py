@@ -9,13 +9,8 @@ from pyspark.sql import DataFrame
 
 def conform(rows: DataFrame, like: DataFrame) -> DataFrame:
     """The rows with exactly the columns of ``like``; those they lack are typed nulls."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            name if name in present else f"CAST(NULL AS {kind}) AS {name}"
-            for name, kind in like.dtypes
-        )
-    )
+    nulls = {name: f"CAST(NULL AS {kind}) AS {name}" for name, kind in like.dtypes}
+    return rows.selectExpr(*(name if name in rows.columns else nulls[name] for name in nulls))
 
 
 def touched_rows(

@@ -94,11 +94,9 @@ def merge_entities(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
     updates = {
         "attributes": ATTRIBUTE_LIST.overlay("old.attributes", "new.attributes", known),
         "updated_at": "greatest(old.updated_at, new.updated_at)",
-        **{
-            c: f"IF(old.deleted, new.{c}, old.{c})"
-            for c in ("org_unit", "program_owners", "deleted")
-        },
     }
+    for column in ("org_unit", "program_owners", "deleted"):
+        updates[column] = f"IF(old.deleted, new.{column}, old.{column})"
     return upsert(hub.entities, incoming, "tracked_entity", updates)
 
 
@@ -126,8 +124,10 @@ def incoming_events(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame
 
 
 def merge_events(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
-    """The new current copy of each event that the records touch."""
-    held = hub.events if hub.events_are_current else current_copies(hub.events)
+    """The new current copy of each event that the records touch; the others are only scanned."""
+    touched = records.selectExpr("record_id AS event").distinct()
+    copies = hub.events.join(touched, "event", "left_semi")
+    held = copies if hub.events_are_current else current_copies(copies)
     return touched_rows(held, incoming_events(hub, records, imported_at), "event", EVENT_UPDATES)
 
 

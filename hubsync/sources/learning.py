@@ -10,6 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hubsync.session import stage
 from hubsync.sources.database import Database
 from hubsync.sources.exports import TableSource, open_export
 
@@ -114,14 +115,16 @@ def open_learning(spark: SparkSession, folder: str) -> TableSource:
 def connect_learning(spark: SparkSession, database: Database, prefix: str = "mdl_") -> TableSource:
     """The learning tables of a live database, each read in parallel ranges of its primary key.
 
-    The database only serves range scans; all joins run in Spark.
+    The database only serves range scans; all joins run in Spark. A table is staged when first asked
+    for, so that a second use or a retried task can't see other rows than the first.
     """
 
     def read(layout: LearningTable) -> DataFrame:
         stored = {column: layout.database_names.get(column, column) for column in layout.types()}
-        return database.read(spark, prefix + layout.database, stored["id"]).selectExpr(
+        rows = database.read(spark, prefix + layout.database, stored["id"]).selectExpr(
             *(f"CAST({stored[c]} AS {kind}) AS {c}" for c, kind in layout.types().items())
         )
+        return stage(rows, layout.database)
 
     @cache
     def table(name: str) -> DataFrame:

@@ -49,16 +49,25 @@ class GradeOutbox(StreamJob):
         self.dropped = Log(spark, f"{folder}/dropped", _DROPPED)
 
     @cached_property
-    def lookups(self) -> grades.GradeLookups:
+    def _lookups(self) -> grades.GradeLookups:
         """The hub reduced to what grades are matched with, once rather than per batch."""
         plans = grades.grade_lookups(snapshots.courses(self.learning), self.hub)
+        owners = plans.learners.select("tracked_entity", "user_id")
+        plans = plans._replace(events=plans.events.join(owners, "tracked_entity"))
         staged = concurrently(self.spark, (partial(stage, plan, "lookup") for plan in plans))
         return grades.GradeLookups(*staged)
 
+    def _lookups_for(self, batch: DataFrame) -> grades.GradeLookups:
+        """Only the batch's users, so that a small batch doesn't shuffle the whole hub."""
+        courses, *per_user = self._lookups
+        users = batch.selectExpr("userid AS user_id").distinct()
+        learners, events = (rows.join(users, "user_id", "left_semi") for rows in per_user)
+        return grades.GradeLookups(courses, learners, events.drop("user_id"))
+
     def take_batch(self, batch: DataFrame, number: int) -> None:
         """Store one batch. Spark repeats it after a failure, which changes nothing."""
         given = snapshots.grades(with_tables(self.learning, grades=batch), "id AS grade_id")
-        with reused(grades.triage_grades(given, self.lookups)) as triaged:
+        with reused(grades.triage_grades(given, self._lookups_for(batch))) as triaged:
             changes = grades.grade_changes(triaged, self.hub.settings)
             concurrently(
                 self.spark,
