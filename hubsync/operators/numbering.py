@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from hubsync.operators.grouping import summarize
 from hubsync.session import stage
 
-MAX_WINDOW_ROWS = 100_000
+MAX_WINDOW_ROWS = 10_000
 
 
 def number_rows(

@@ -25,6 +25,8 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Split rows into accepted and rejected files as they come, instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The JVM never compiles a longer method, which a table with dozens of elements would give.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Options that only take effect when a session is built.

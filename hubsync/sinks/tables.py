@@ -42,12 +42,12 @@ class _NumberedFolders:
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders. With a known schema, no folders give no rows."""
-        reader = self.spark.read.format(self.format.name).options(**self.format.read)
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        elif not folders:
+        if folders:
+            reader = self.spark.read.options(**self.format.read)
+            return reader.load(list(folders), self.format.name, self.schema)
+        if self.schema is None:
             raise FileNotFoundError(f"No complete table at {self.path}")
-        return reader.load(list(folders)) if folders else reader.load([]).limit(0)
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _write(self, number: int, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex[:8]}"

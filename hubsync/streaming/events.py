@@ -40,7 +40,12 @@ class EventMirror(MergeJob):
 
 
 class DailyActivity(MergeJob):
-    """Event versions per program and day. The state remembers each, so overlaps count once."""
+    """Event versions per program and day, each counted once however often it arrives.
+
+    The state holds the times of the first and last batch with a version, which are equal only in
+    the batch that brings it first. Unlike ``dropDuplicates``, this aggregation collapses a
+    version's copies before the shuffle.
+    """
 
     inputs = (EVENTS,)
     columns = ("event", "program", "created_at", "updated_at", "deleted")
@@ -57,9 +62,14 @@ class DailyActivity(MergeJob):
             f"{as_date('updated_at')} AS day",
             f"{first_label(kinds, 'edits')} AS kind",
         )
-        versions = copies.where("day IS NOT NULL").dropDuplicates(["event", "updated_at"])
+        versions = summarize(
+            copies.where("day IS NOT NULL").selectExpr("*", "current_timestamp() AS batch_time"),
+            copies.columns,
+            "min(batch_time) AS first_batch",
+            "max(batch_time) AS last_batch",
+        )
         counts = (f"bigint(kind = '{kind}') AS {kind}" for kind in self._KINDS)
-        return versions.selectExpr("program", "day", *counts)
+        return versions.where("first_batch = last_batch").selectExpr("program", "day", *counts)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return summarize(rows, ["program", "day"], *(f"sum({k}) AS {k}" for k in self._KINDS))

@@ -177,12 +177,13 @@ class CertificateMatch(StreamJob):
             with_tables(self.learning, enrolments=unstack(memberships, "enrolments")),
             "id AS enrolment_id",
             "timecreated AS enrolled",
-            f"explode(array({slot}, {slot} + 1)) AS slot",
+            f"{slot} AS slot",
         ).drop("enrollment_date")
-        issued = certificates.selectExpr(
-            "id", "userid", "courseid", "timecreated", f"{slot} AS due"
-        )
-        fits = f"""user_id = userid AND course_id = courseid AND slot = due
+        # Never null, so that the state's schema stays the same in a batch without certificates.
+        own = f"coalesce({slot}, 0)"
+        begun = f"explode(array({own}, {own} - 1)) AS begun"
+        issued = certificates.selectExpr("id", "userid", "courseid", "timecreated", begun)
+        fits = f"""user_id = userid AND course_id = courseid AND slot = begun
             AND timecreated - enrolled BETWEEN 0 AND {window}"""
         pairs = enrolments.join(issued, F.expr(fits)).selectExpr(
             "enrolment_id",

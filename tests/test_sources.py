@@ -62,6 +62,7 @@ def test_metadata_documents_are_stacked_by_kind(spark, tmp_path):
 def test_absent_tables_are_empty_and_absent_columns_null(spark, tmp_path):
     sparse = spark.sql("SELECT 'En1' AS enrollment, 1 AS extra")
     sparse.write.parquet(f"{tmp_path}/{ENROLLMENTS}.parquet")
+    (tmp_path / f"{METADATA}.parquet").mkdir()
     (tmp_path / "settings.json").write_text('{"learner_type": "Staff"}')
     hub = open_hub(spark, str(tmp_path))
     assert rows_of(hub.enrollments) == [("En1", None, None, None, None, None)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -74,14 +75,20 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert rows_of(found) == [(0, 3000, 3), (4800, 4800, 1)]
 
 
-def test_a_certificate_may_arrive_long_before_its_enrollment(spark, export, tmp_path):
+@pytest.mark.parametrize("order", list(permutations(CertificateMatch.inputs)))
+def test_either_side_of_a_match_may_arrive_long_before_the_other(spark, export, tmp_path, order):
     catalog = export(lms_catalog=[{"id": 1, "kind": "enrol", "courseid": 5}])
     job = CertificateMatch(spark, str(tmp_path), open_learning(spark, catalog))
-    delays = [-1, 0, 7_776_000, 7_776_001, 10**9]
-    issued = [{"id": 1, "userid": 1, "courseid": 5, "timecreated": 100 + delay} for delay in delays]
-    feed(job, lms_certificates=issued)
     joined = {"id": 1, "userid": 1, "enrolid": 1, "timecreated": 100}
-    feed(job, lms_memberships=[joined | {"kind": "enrolment"}, joined | {"kind": "cohort"}])
+    rows = {
+        "lms_memberships": [joined | {"kind": "enrolment"}, joined | {"kind": "cohort"}],
+        "lms_certificates": [
+            {"id": 1, "userid": 1, "courseid": 5, "timecreated": 100 + delay}
+            for delay in (-1, 0, 7_776_000, 7_776_001, 10**9)
+        ],
+    }
+    for table in order:
+        feed(job, **{table: rows[table]})
     assert rows_of(job.read().select("seconds_between")) == [(0,), (7_776_000,)]
 
 
