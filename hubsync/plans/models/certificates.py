@@ -1,4 +1,4 @@
-"""Who will earn a course's certificate, judged by what is known when they start it."""
+"""Who will earn a course's certificate, predicted from what is known when they start it."""
 
 from __future__ import annotations
 

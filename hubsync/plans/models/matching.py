@@ -1,4 +1,4 @@
-"""Which learning account stands behind a hub entity, judged without the entity's user id.
+"""Which learning account stands behind a hub entity, found without the entity's user id.
 
 An entity is made soon after its account. So for every combination of first name, last name and
 org unit, the account that shares it and was made last before the entity is a candidate. That

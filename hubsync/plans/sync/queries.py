@@ -11,19 +11,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.functions.sql import first_label
-from hubsync.functions.times import now_text
 from hubsync.operators.grouping import stack, summarize
-from hubsync.operators.upsert import upsert
 from hubsync.plans.extract.job import store_snapshots
 from hubsync.plans.extract.snapshots import open_snapshots
 from hubsync.plans.hub import entities, events
-from hubsync.plans.hub.store import HubStore
-from hubsync.plans.sync import courses, grades, imports, options, payloads, reports, resend, users
+from hubsync.plans.sync import (
+    courses,
+    effects,
+    grades,
+    imports,
+    options,
+    payloads,
+    reports,
+    resend,
+    users,
+)
 from hubsync.plans.sync.job import ImportMode, SyncRun, run_sync
 from hubsync.plans.sync.records import rejected
 from hubsync.plans.sync.validation import Validation, validate_events
-from hubsync.session import concurrently, report_frame, scratch_path, stage
-from hubsync.sinks import files
+from hubsync.session import concurrently, scratch_path, stage
 from hubsync.sinks.tables import Table
 from hubsync.sources.exports import TableSource
 from hubsync.sources.hub import Hub, open_hub
@@ -52,22 +58,6 @@ def _entity_changes(snapshot: DataFrame, hub: Hub) -> DataFrame:
     return users.entity_changes(users.triage_users(snapshot, hub), hub.settings)
 
 
-def _imported(hub: Hub, folder: str, target: imports.Target, records: DataFrame) -> Hub:
-    """The stored copy of the hub once all the records are imported."""
-    store = HubStore(records.sparkSession, f"{folder}/hub", hub)
-    imports.import_records(store, target, records)
-    return store.hub()
-
-
-def _with_action(rows: DataFrame, key: str, records: DataFrame) -> DataFrame:
-    """Say what the records did to each stored row, and give its id if it was there before."""
-    sent = records.selectExpr(f"record_id AS {key}", "existing_id IS NULL AS is_new").distinct()
-    action = first_label({"created": "is_new", "updated": "NOT is_new"}, "untouched")
-    return rows.join(sent, key, "left").selectExpr(
-        "*", f"IF(is_new, NULL, {key}) AS existing_id", f"{action} AS action"
-    )
-
-
 def _sync_of(
     spark: SparkSession, data_dir: str, output_dir: str | None, seed: Hub
 ) -> Callable[..., SyncRun]:
@@ -146,7 +136,7 @@ def sync_missing_options(
     """Add the courses and modules that the hub's option sets lack, and list them."""
     snapshots, hub = _open(spark, data_dir)
     records = stage(options.missing_options(snapshots("courses"), hub), "options")
-    _imported(hub, _folder(spark, output_dir), imports.OPTION_TARGET, records)
+    effects.imported_hub(hub, _folder(spark, output_dir), imports.OPTION_TARGET, records)
     return records.drop("existing_id")
 
 
@@ -287,8 +277,9 @@ def entity_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Import the entity changes, and return the stored learners with what happened to each."""
     snapshots, hub = _open(spark, data_dir)
     records = stage(_entity_changes(snapshots("users"), hub), "entities")
-    after = _imported(hub, _folder(spark, output_dir), imports.ENTITY_TARGET, records)
-    return _with_action(entities.linked_learners(after), "tracked_entity", records).selectExpr(
+    after = effects.imported_hub(hub, _folder(spark, output_dir), imports.ENTITY_TARGET, records)
+    learners = entities.linked_learners(after)
+    return effects.with_action(learners, "tracked_entity", records).selectExpr(
         "existing_id", "user_id", "action", "org_unit", "owner_org_unit", *entities.PROFILE
     )
 
@@ -300,32 +291,20 @@ def enrollment_upsert(
     snapshots, hub = _open(spark, data_dir)
     triaged = users.triage_enrollments(users.triage_users(snapshots("users"), hub), hub)
     records = stage(users.enrollment_changes(triaged), "enrollments")
-    after = _imported(hub, _folder(spark, output_dir), imports.ENROLLMENT_TARGET, records)
-    return _with_action(after.enrollments, "enrollment", records).selectExpr(
+    after = effects.imported_hub(
+        hub, _folder(spark, output_dir), imports.ENROLLMENT_TARGET, records
+    )
+    return effects.with_action(after.enrollments, "enrollment", records).selectExpr(
         "enrollment", "existing_id", "action", "tracked_entity", "program", *users.ENROLLMENT_FIELDS
     )
 
 
-def _program_upsert(
-    hub: Hub, program: str, folder: str, changes: Callable[[Hub], DataFrame]
-) -> DataFrame:
-    """Keep one program's live events as a table of their own, and merge its changes into it."""
-    table = Table(hub.events.sparkSession, f"{folder}/events")
-    stored = table.replace(events.events_of(hub, program).where("deleted IS NOT TRUE"))
-    hub = hub.with_current_events(stored)
-    records = stage(changes(hub), "events")
-    if not records.isEmpty():
-        incoming = imports.incoming_events(hub, records, now_text())
-        stored = table.replace(upsert(stored, incoming, "event", imports.EVENT_UPDATES))
-    return _with_action(stored, "event", records)
-
-
 def grade_event_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge changed test results into the hub's, keeping its values where the source has none."""
     snapshots, hub = _open(spark, data_dir)
-    stored = _program_upsert(
+    stored = effects.upsert_program(
         hub,
         hub.settings.learning_program,
         _folder(spark, output_dir),
@@ -341,7 +320,7 @@ def course_event_upsert(
 ) -> DataFrame:
     """Merge changed course uptake into the hub's, keeping its values where the source has none."""
     snapshots, hub = _open(spark, data_dir)
-    stored = _program_upsert(
+    stored = effects.upsert_program(
         hub,
         hub.settings.courses_program,
         _folder(spark, output_dir),
@@ -359,25 +338,7 @@ def import_strategies(
 ) -> DataFrame:
     """Import the entity changes under each strategy, into a copy each, and compare the results."""
     snapshots, hub = _open(spark, data_dir)
-    folder = _folder(spark, output_dir)
-    snapshot = stage(snapshots("users"), "users")
-    records = stage(_entity_changes(snapshot, hub), "entities")
-
-    def attempt(strategy: imports.Strategy) -> dict:
-        store = HubStore(spark, f"{folder}/{strategy}", hub)
-        summary = imports.import_records(store, imports.ENTITY_TARGET, records, strategy)
-        after = store.hub()
-        return summary | {
-            "strategy": strategy,
-            "rows_after": after.entities.count(),
-            "still_pending": _entity_changes(snapshot, after).count(),
-        }
-
-    lines = concurrently(spark, (partial(attempt, strategy) for strategy in imports.Strategy))
-    files.write_note(spark, f"{folder}/summary.json", {"imports": lines})
-    schema = """strategy string, created bigint, updated bigint, deleted bigint, ignored bigint,
-        rows_after bigint, still_pending bigint"""
-    return report_frame(spark, lines, schema)
+    return effects.compare_strategies(snapshots("users"), hub, _folder(spark, output_dir))
 
 
 def import_validation(

@@ -15,6 +15,9 @@ from hubsync.sources.schemas import SCHEMAS
 # Bounds a batch, and with it the share that a hot key can send to one task.
 MAX_BATCH_BYTES = 64 * 2**30
 
+# By default Spark ignores a file that is a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -32,8 +35,8 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files of an input table as they land in or below a folder, made if need be."""
     make_folder(spark, folder)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE)
+    return reader.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from itertools import permutations
 from pathlib import Path
 
@@ -75,6 +77,15 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert rows_of(found) == [(0, 3000, 3), (4800, 4800, 1)]
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken(spark, tmp_path):
+    job = StudySessions(spark, str(tmp_path))
+    feed(job, lms_completions=[{"userid": 1, "timemodified": 0}])
+    (landed,) = tmp_path.glob("inbox/*/part-*")
+    os.utime(shutil.copy(landed, landed.with_name("delayed.parquet")), (10**9, 10**9))
+    feed(job)
+    assert rows_of(job.read().select("completions")) == [(2,)]
+
+
 @pytest.mark.parametrize("order", list(permutations(CertificateMatch.inputs)))
 def test_either_side_of_a_match_may_arrive_long_before_the_other(spark, export, tmp_path, order):
     catalog = export(lms_catalog=[{"id": 1, "kind": "enrol", "courseid": 5}])
