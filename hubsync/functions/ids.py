@@ -6,10 +6,15 @@ again updates it instead of creating a twin, and nobody has to ask the hub for i
 
 from __future__ import annotations
 
+from hubsync.functions.sql import literal
 from hubsync.functions.text import matches
 
 _HUB_ID = "[A-Za-z][A-Za-z0-9]{10}"
 
+# The first letter of the ids of each kind of record that a user has once; hashed ids avoid them.
+USER_RECORD_LETTERS = {"entity": "Y", "enrollment": "Z"}
+_HASHED_ID = "[A-Xa-z][A-Za-z0-9]{10}"
+
 
 def is_hub_id(text: str) -> str:
     """Whether the text is a letter followed by ten letters or digits."""
@@ -25,11 +30,21 @@ def business_key(*parts: str) -> str:
     return f"concat_ws('|', {', '.join(escaped)})"
 
 
-def stable_id(kind: str, key: str) -> str:
-    """The id of the record of this kind with this business key.
+def stable_id(kind: str, *key: str) -> str:
+    """The id of the record of this kind whose business key has these parts.
+
+    It is the first fitting id in the key's Base64 SHA-256 digest once punctuation is removed,
+    which draws evenly from about 2^65 ids.
+    """
+    digest = f"base64(unhex(sha2(concat({literal(kind)}, ':', {business_key(*key)}), 256)))"
+    return f"regexp_extract(replace(replace({digest}, '+'), '/'), '{_HASHED_ID}', 0)"
+
+
+def user_record_id(kind: str, user_id: str) -> str:
+    """The id of a user's one record of this kind.
 
-    It is the first valid id in the key's Base64 SHA-256 digest once punctuation is removed,
-    which draws evenly from all 52 * 62^10 (about 2^65) possible ids.
+    It spells the user id out in base 36, so two persons can never be mixed up by a collision.
+    Only a user id that is negative or beyond 10^15 or so is hashed.
     """
-    digest = f"base64(unhex(sha2(concat({kind}, ':', {key}), 256)))"
-    return f"regexp_extract(replace(replace({digest}, '+'), '/'), '{_HUB_ID}', 0)"
+    spelled = f"concat('{USER_RECORD_LETTERS[kind]}', lpad(conv({user_id}, 10, 36), 10, '0'))"
+    return f"IF({user_id} BETWEEN 0 AND {36**10 - 1}, {spelled}, {stable_id(kind, user_id)})"

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hubsync.functions.ids import stable_id
 from hubsync.functions.learning import completion_status
 from hubsync.functions.sql import first_label, literal
 from hubsync.functions.times import iso_text
@@ -29,6 +30,7 @@ COMPARED = (
     "completion_status",
 )
 NEW_EVENT_KEY = ("user_id", "course_id", "unix_seconds(enrollment_date)")
+NEW_EVENT_ID = stable_id("course_event", *NEW_EVENT_KEY)
 
 
 def course_progress(snapshots: TableSource) -> DataFrame:
@@ -89,7 +91,7 @@ def course_records(enrollments: DataFrame, settings: Settings) -> DataFrame:
     """An event record for each of these accepted enrollments. The program has no enrollments."""
     return enrollments.selectExpr(
         "* EXCEPT (enrollment_date, hub, reason)",
-        *id_columns("hub.event", "course_event", NEW_EVENT_KEY),
+        *id_columns("hub.event", NEW_EVENT_ID),
         f"{literal(settings.courses_program)} AS program",
         f"{literal(settings.courses_stage)} AS program_stage",
         f"{literal(None)} AS enrollment",

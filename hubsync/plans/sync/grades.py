@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubsync.functions.ids import stable_id
 from hubsync.functions.learning import course_stage
 from hubsync.functions.sql import all_present, first_label, literal
 from hubsync.functions.times import iso_text
@@ -82,7 +83,7 @@ def grade_records(grades: DataFrame, settings: Settings) -> DataFrame:
     """An event record for each of these accepted grades."""
     return grades.selectExpr(
         "* EXCEPT (hub, reason)",
-        *id_columns("hub.event", "grade_event", _NEW_EVENT_KEY),
+        *id_columns("hub.event", stable_id("grade_event", *_NEW_EVENT_KEY)),
         f"{literal(settings.learning_program)} AS program",
         f"{literal(settings.learning_stage)} AS program_stage",
         data_values(settings, COMPARED),

@@ -6,9 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hubsync.functions.ids import business_key, stable_id
 from hubsync.functions.keyvalue import DATA_VALUE_LIST
-from hubsync.functions.sql import literal
 from hubsync.settings import Settings
 
 # A plain cast would write large scores with an exponent, which the hub doesn't read as a number.
@@ -25,9 +23,8 @@ def rejected(triaged: DataFrame) -> DataFrame:
     return triaged.where("reason IS NOT NULL")
 
 
-def id_columns(existing: str, kind: str, key: Sequence[str]) -> list[str]:
-    """``existing_id``, and ``record_id``: the same, or else the stable id of kind and key."""
-    new_id = stable_id(literal(kind), business_key(*key))
+def id_columns(existing: str, new_id: str) -> list[str]:
+    """``existing_id``, and ``record_id``: the same, or else the new id."""
     return [f"{existing} AS existing_id", f"coalesce({existing}, {new_id}) AS record_id"]
 
 

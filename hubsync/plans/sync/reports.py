@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from hubsync.functions.ids import business_key, stable_id
+from hubsync.functions.ids import USER_RECORD_LETTERS, business_key, user_record_id
 from hubsync.operators.grouping import stack, summarize
 from hubsync.plans.sync import courses, grades, payloads, users
 from hubsync.session import report_frame, stage
@@ -131,13 +131,16 @@ def preview(snapshots: TableSource, hub: Hub, folder: str, size: int = PREVIEW_S
 
 def planned_ids(accounts: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The id that each entity, enrollment and course event gets if the sync has to create it."""
+    records = ", ".join(
+        f"'{kind}', {business_key('id')}, {user_record_id(kind, 'id')}"
+        for kind in USER_RECORD_LETTERS
+    )
     per_user = accounts.where("deleted = 0").selectExpr(
-        "explode(array('entity', 'enrollment')) AS kind", f"{business_key('id')} AS business_key"
+        f"stack({len(USER_RECORD_LETTERS)}, {records}) AS (kind, business_key, record_id)"
     )
     per_enrollment = (
         enrollments.where("course_id IS NOT NULL")
         .distinct()
-        .selectExpr("'course_event'", business_key(*courses.NEW_EVENT_KEY))
+        .selectExpr("'course_event'", business_key(*courses.NEW_EVENT_KEY), courses.NEW_EVENT_ID)
     )
-    keys = per_user.union(per_enrollment)
-    return keys.selectExpr("*", f"{stable_id('kind', 'business_key')} AS record_id")
+    return per_user.union(per_enrollment)

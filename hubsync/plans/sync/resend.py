@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubsync.functions.ids import stable_id
 from hubsync.functions.times import iso_text
 from hubsync.operators.grouping import latest, summarize
 from hubsync.operators.joins import lookup
@@ -55,7 +56,7 @@ def all_entities(users: DataFrame, hub: Hub) -> DataFrame:
     """An entity record per snapshot row inside the learning program, its labels untranslated."""
     return _placed_users(users, hub).selectExpr(
         "user_id",
-        *id_columns("tracked_entity", "entity", _PLACEMENT),
+        *id_columns("tracked_entity", stable_id("entity", *_PLACEMENT)),
         *entity_fields(hub.settings, "org_unit"),
     )
 
@@ -69,7 +70,8 @@ def all_enrollments(users: DataFrame, hub: Hub) -> DataFrame:
         "min(struct(enrolled_at IS NULL, enrolled_at, enrollment)).enrollment AS held",
     )
     rows = lookup(needed_enrollments(linked, hub.settings), earliest, _ENROLLMENT)
-    return rows.selectExpr("* EXCEPT (held)", *id_columns("held", "enrollment", _ENROLLMENT))
+    ids = id_columns("held", stable_id("enrollment", *_ENROLLMENT))
+    return rows.selectExpr("* EXCEPT (held)", *ids)
 
 
 def all_grade_events(snapshots: TableSource, hub: Hub) -> DataFrame:

@@ -4,7 +4,7 @@ SELECT r.user_id, r.existing_id AS tracked_entity, r.org_unit, n.enrollment AS e
   regexp_extract(translate(to_base64(unhex(sha256('enrollment:' || array_to_string(
     [coalesce(replace(replace(part, '\', '\\'), '|', '\|'), '\N')
      FOR part IN [r.existing_id, r.org_unit]],
-    '|')))), '+/', ''), '[A-Za-z][A-Za-z0-9]{10}')) AS record_id,
+    '|')))), '+/', ''), '[A-Xa-z][A-Za-z0-9]{10}')) AS record_id,
   'ACTIVE' AS status, u.made AS enrolled_at, u.made AS occurred_at
 FROM {{full_resend_entities}} r
 JOIN (

@@ -4,7 +4,7 @@ SELECT u.user_id, u.org_unit, e.tracked_entity AS existing_id,
   regexp_extract(translate(to_base64(unhex(sha256('entity:' || array_to_string(
     [coalesce(replace(replace(part, '\', '\\'), '|', '\|'), '\N')
      FOR part IN [u.user_id::VARCHAR, u.org_unit]],
-    '|')))), '+/', ''), '[A-Za-z][A-Za-z0-9]{10}')) AS record_id,
+    '|')))), '+/', ''), '[A-Xa-z][A-Za-z0-9]{10}')) AS record_id,
   [entry FOR entry IN [
     {'attribute': 'AtUserId000', 'value': u.user_id::VARCHAR},
     {'attribute': 'AtFirstName', 'value': u.first_name},

@@ -5,7 +5,7 @@ SELECT 'PrgLearning' AS program, g.user_id, g.tracked_entity, g.org_unit, g.cour
   regexp_extract(translate(to_base64(unhex(sha256('grade_event:' || array_to_string(
     [coalesce(replace(replace(part, '\', '\\'), '|', '\|'), '\N')
      FOR part IN [g.tracked_entity, g.course_id::VARCHAR, g.item_name, g.occurred_at]],
-    '|')))), '+/', ''), '[A-Za-z][A-Za-z0-9]{10}')) AS record_id,
+    '|')))), '+/', ''), '[A-Xa-z][A-Za-z0-9]{10}')) AS record_id,
   list_count([g.course_id::VARCHAR, g.course_stage, g.module::VARCHAR, g.score::VARCHAR,
     g.category])::INT AS value_count
 FROM {{sync_prepare_grades}} g
@@ -19,7 +19,7 @@ SELECT 'PrgCourses1', n.user_id, n.tracked_entity, n.org_unit, n.course_id, NULL
   coalesce(v.event, regexp_extract(translate(to_base64(unhex(sha256(
     'course_event:' || concat_ws('|', n.user_id, n.course_id,
       epoch(n.occurred_at::TIMESTAMP)::BIGINT)
-  ))), '+/', ''), '[A-Za-z][A-Za-z0-9]{10}')),
+  ))), '+/', ''), '[A-Xa-z][A-Za-z0-9]{10}')),
   IF(n.category IS NULL, 7, 8)
 FROM {{sync_prepare_course_enrollments}} n
 LEFT JOIN (

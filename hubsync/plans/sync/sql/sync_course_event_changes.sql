@@ -3,7 +3,7 @@ SELECT n.user_id, n.course_id, n.event AS existing_id,
   coalesce(n.event, regexp_extract(translate(to_base64(unhex(sha256(
     'course_event:' || concat_ws('|', n.user_id, n.course_id,
       epoch(n.occurred_at::TIMESTAMP)::BIGINT)
-  ))), '+/', ''), '[A-Za-z][A-Za-z0-9]{10}')) AS record_id,
+  ))), '+/', ''), '[A-Xa-z][A-Za-z0-9]{10}')) AS record_id,
   'PrgCourses1' AS program, 'StgCourses1' AS program_stage,
   n.tracked_entity, n.org_unit, n.occurred_at,
   [entry FOR entry IN [

@@ -1,8 +1,10 @@
 -- Records for users who have no entity or differ from it; null differs from any value.
 SELECT u.user_id, e.tracked_entity AS existing_id,
-  coalesce(e.tracked_entity, regexp_extract(translate(to_base64(unhex(sha256(
+  coalesce(e.tracked_entity,
+    IF(u.user_id BETWEEN 0 AND 36 ** 10 - 1, 'Y' || to_base(u.user_id, 36, 10), NULL),
+    regexp_extract(translate(to_base64(unhex(sha256(
     'entity:' || u.user_id
-  ))), '+/', ''), '[A-Za-z][A-Za-z0-9]{10}')) AS record_id,
+  ))), '+/', ''), '[A-Xa-z][A-Za-z0-9]{10}')) AS record_id,
   'TypeLearner' AS tracked_entity_type, coalesce(e.org_unit, u.org_unit) AS org_unit,
   [field[1] FOR field IN [
     ['org_unit', u.org_unit, e.org_unit], ['first_name', u.first_name, e.first_name],

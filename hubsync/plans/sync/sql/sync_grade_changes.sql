@@ -4,7 +4,7 @@ SELECT g.user_id, g.event AS existing_id,
   regexp_extract(translate(to_base64(unhex(sha256('grade_event:' || array_to_string(
     [coalesce(replace(replace(part, '\', '\\'), '|', '\|'), '\N')
      FOR part IN [g.tracked_entity, g.course_id::VARCHAR, g.item_name, g.occurred_at]],
-    '|')))), '+/', ''), '[A-Za-z][A-Za-z0-9]{10}')) AS record_id,
+    '|')))), '+/', ''), '[A-Xa-z][A-Za-z0-9]{10}')) AS record_id,
   g.tracked_entity, g.enrollment, g.org_unit, g.occurred_at, g.item_name,
   g.course_id, g.course_stage, g.module, g.score, g.category,
   [name FOR name IN [

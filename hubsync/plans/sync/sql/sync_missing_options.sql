@@ -10,7 +10,7 @@ WITH needed AS (
 SELECT option_set, number::VARCHAR AS code, name,
   regexp_extract(translate(to_base64(unhex(sha256(
     'option:' || option_set || '|' || number
-  ))), '+/', ''), '[A-Za-z][A-Za-z0-9]{10}') AS record_id
+  ))), '+/', ''), '[A-Xa-z][A-Za-z0-9]{10}') AS record_id
 FROM needed
 ANTI JOIN present p
   ON p.id = option_set AND TRY_CAST(regexp_extract(p.code, '^-?\d{1,18}$') AS BIGINT) = number

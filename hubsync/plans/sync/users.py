@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubsync.functions.ids import user_record_id
 from hubsync.functions.keyvalue import ATTRIBUTE_LIST
 from hubsync.functions.sql import first_label, literal, recode
 from hubsync.functions.times import iso_text
@@ -82,7 +83,7 @@ def entity_changes(users: DataFrame, settings: Settings) -> DataFrame:
     compared = ("org_unit", *PROFILE) if settings.resend_transferred else PROFILE
     return changed_rows(accepted(users), "hub", compared, nulls_clear=True).selectExpr(
         "user_id",
-        *id_columns("tracked_entity", "entity", ["user_id"]),
+        *id_columns("tracked_entity", user_record_id("entity", "user_id")),
         *entity_fields(settings, "coalesce(hub.org_unit, org_unit)"),
         "IF(hub IS NULL, array(), changed_columns) AS changed_columns",
     )
@@ -127,5 +128,5 @@ def triage_enrollments(users: DataFrame, hub: Hub) -> DataFrame:
 def enrollment_changes(enrollments: DataFrame) -> DataFrame:
     """Records for the triaged enrollments that are missing or out of date."""
     changed = changed_rows(accepted(enrollments), "hub", ENROLLMENT_FIELDS, nulls_clear=True)
-    ids = id_columns("hub.enrollment", "enrollment", ["user_id"])
+    ids = id_columns("hub.enrollment", user_record_id("enrollment", "user_id"))
     return changed.selectExpr("*", *ids).drop("hub", "reason")

@@ -15,7 +15,7 @@ from hubsync.settings import ATTRIBUTES, ELEMENTS
 UNITS = ["OuNorth0001", "OuSouth0001", "OuEast00001", "OuWest00001"]
 ODD_UNITS = ["", " OuNorth0001", "ounorth0001", "Ou|\\'${x}", "Ouｚ", "Ou😀"]
 NAMES = ["Ana", " ana ", "ANA", "Éa", "éa", "", " ", 'Q"o,te\\', "two\r\nlines\r", "NULL", "😀"]
-USERS = [*range(1, 61), 2**40]
+USERS = [*range(1, 60), 2**40, 2**58]
 COURSES = list(range(1, 9))
 SECONDS = [0, 1_600_000_000, 1_600_001_799, 1_600_001_800, 1_607_776_000, 1_607_776_001]
 SECONDS += [1_710_000_000, 1_740_000_000]
