@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubsync.llm.bpe import round_trip
+from hubsync.llm.class_model import score_documents, train_class_model
 from hubsync.llm.corpus import read_documents, read_pages, unique_documents
 from hubsync.llm.exact_dedup import exact_duplicates
 from hubsync.llm.language_id import identify_languages, train_language_filters
+from hubsync.llm.line_dedup import dedup_lines
+from hubsync.llm.mixing import document_sizes, plan_mix, source_targets
+from hubsync.llm.simhash import near_duplicates
 from hubsync.llm.url_filter import RULES, judge_urls
+from hubsync.llm.vocabulary import Vocabulary
+from hubsync.operators.grouping import summarize
 from hubsync.session import report_frame
 
 URL_RULES = (
@@ -19,6 +26,27 @@ URL_RULES = (
 )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one up to one edit."""
+    return dedup_lines(read_documents(spark, folder))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its number of tokens and digests of the ids and of their decoding."""
+    return round_trip(read_documents(spark, folder), Vocabulary.load()).selectExpr(
+        "doc_id",
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash, in hexadecimal, and the group of near duplicates that it is in."""
+    groups = near_duplicates(read_documents(spark, folder))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
     return judge_urls(read_pages(spark, folder), report_frame(spark, URL_RULES, RULES))
@@ -31,6 +59,22 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(docs).join(digests, "doc_id")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a class bigram model learned from six sevenths of them."""
+    docs, held_out = read_documents(spark, folder), _fold(7) == 2
+    model = train_class_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language by filters learned from two thirds of them."""
     docs = read_documents(spark, folder).withColumn("held_out", _fold(3) == 1)
@@ -38,5 +82,28 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its source's target, the words that the mix takes, and into which shards."""
+    sizes = document_sizes(read_documents(spark, folder))
+    targets = source_targets(sizes)
+    taken = summarize(
+        plan_mix(sizes, targets),
+        ["doc_id"],
+        "sum(size) AS taken",
+        "sort_array(collect_list(shard)) AS shards",
+    )
+    aims = targets.selectExpr("source AS named", "source_size", "target")
+    joined = sizes.join(aims, F.expr("source <=> named")).join(taken, "doc_id", "left")
+    return joined.selectExpr(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "coalesce(taken, 0) AS taken",
+        "source",
+        "coalesce(shards, array()) AS shards",
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

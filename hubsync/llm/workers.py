@@ -11,6 +11,7 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +82,13 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[str, np.ndarray, np.ndarray]:
+    """The texts joined into one, its code points, and the offsets that delimit each text."""
+    joined = flat_bytes(texts)[0].tobytes().decode()
+    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    return joined, points, offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of ``data`` as one value per pair of neighbouring item offsets."""
     ends = pa.array(offsets * data.itemsize, pa.int32()).buffers()[1]
