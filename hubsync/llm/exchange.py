@@ -69,7 +69,7 @@ def gains_by_class(
     rest[own] -= after
     rest[:, own] -= before
     rest[own, own] -= repeats
-    base, sizes = _n_log_n(rest), rest.sum(axis=1)
+    base, sizes = _n_log_n(rest), rest.sum(axis=1) + before
     cells = (_n_log_n(rest + after) - base) + (_n_log_n(rest.T + before) - base.T)
     np.fill_diagonal(cells, _n_log_n(rest.diagonal() + after + before + repeats) - base.diagonal())
     return cells.sum(axis=1) - 2 * (_n_log_n(sizes + after.sum() + repeats) - _n_log_n(sizes))
