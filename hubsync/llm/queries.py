@@ -25,6 +25,35 @@ URL_RULES = (
     {"host": "org", "path": "/fr/", "verdict": "allow"},
 )
 
+# What two of the queries return, said plainly in DuckDB's SQL.
+URL_VERDICTS_SQL = """
+WITH rules(site, prefix, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+), parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path,
+       arg_max(site || prefix, length(site || prefix)) AS rule,
+       coalesce(arg_max(verdict, length(site || prefix)), 'allow') AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+GROUP BY page_id, host, path
+"""
+
+EXACT_DUPLICATE_GROUPS_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one up to one edit."""
