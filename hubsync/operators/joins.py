@@ -15,7 +15,13 @@ MAX_BROADCAST_FILES = 32
 MAX_BROADCAST_BYTES = 4 * 2**20
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: str | None = None,
+) -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key. Null keys match nothing.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
@@ -23,11 +29,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     equality makes Spark shuffle that reduced table once more, which allows the split; as the
     table's null keys are removed, it matches exactly what plain equality would. A table that
     Spark measures as small is broadcast instead.
+
+    Where null keys are common, ``spread_by`` names a column by which such rows are dealt out over
+    all partitions.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    equal = [f"{key} <=> {other}" for key, other in renamed.items()]
+    if spread_by:
+        # The table's side is always 0, but written as a constant it would be no join key.
+        lane = f"IF({all_present(keys)}, 0L, xxhash64({spread_by}))"
+        equal.append(f"{lane} <=> IF({all_present(renamed.values())}, 0L, 1L)")
     keyed = table.where(all_present(keys)).withColumnsRenamed(renamed)
-    return rows.join(keyed, condition, how).drop(*renamed.values())
+    return rows.join(keyed, F.expr(" AND ".join(equal)), how).drop(*renamed.values())
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from hubsync.sinks.files import hadoop_path
 SQL_DEFAULTS = {
     # Otherwise Spark leaves a skewed join alone whenever splitting it would cost a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # At Spark's factor of 5, a key with a third of the rows is no skew in eight partitions.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Hash instead of sorting where every partition of a join's smaller side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The inputs compress twentyfold and more, so even a few megabytes are worth several tasks.
@@ -39,6 +41,13 @@ STARTUP_DEFAULTS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# So many stored bytes unpack to a shuffle partition of a few hundred megabytes.
+STORED_BYTES_PER_PARTITION = 32 * 2**20
+MAX_PARTITIONS = 200_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_OWN_PARTITIONS = "spark.hubsync.chosenPartitions"
+
 _scratch_names = [f"hubsync-{uuid.uuid4().hex}"]
 
 
@@ -53,13 +62,46 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAUL
     """Set the options that the session leaves open; explicit choices are kept."""
     context = spark.sparkContext
     cores = context.defaultParallelism
-    partitions = cores if context.master.startswith("local") else max(200, 4 * cores)
-    for key, value in {"spark.sql.shuffle.partitions": str(partitions), **defaults}.items():
+    if spark.conf.get(_PARTITIONS, None) is None:
+        is_local = context.master.startswith("local")
+        _choose_partitions(spark, cores if is_local else max(200, 4 * cores))
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _choose_partitions(spark: SparkSession, count: int) -> None:
+    for key in (_PARTITIONS, _OWN_PARTITIONS):
+        spark.conf.set(key, str(count))
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, as Spark found it when it listed them."""
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def fit_partitions(table: DataFrame) -> DataFrame:
+    """Raise the shuffle partitions to what this input needs, unless the user has chosen them."""
+    spark = table.sparkSession
+    present = spark.conf.get(_PARTITIONS)
+    if present == spark.conf.get(_OWN_PARTITIONS, None):
+        needed = min(stored_bytes(table) // STORED_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        if needed > int(present):
+            _choose_partitions(spark, needed)
+    return table
+
+
+def case_sensitive_twin(spark: SparkSession) -> SparkSession:
+    """A separate session with the same options that tells column names apart by case."""
+    twin = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if twin.conf.isModifiable(key):
+            twin.conf.set(key, value)
+    twin.conf.set("spark.sql.caseSensitive", "true")
+    return twin
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -91,15 +133,15 @@ def own_scratch(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(made, True)
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared Parquet and read them back.
+def stage(rows: DataFrame, label: str, into: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared Parquet and read them back, in their session or ``into``.
 
     The copy survives lost executors, cuts the lineage, lets each reader prune columns and gives
     Spark a measured size for choosing a join strategy.
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -10,6 +10,10 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 
+class TermsChanged(ValueError):
+    """A folder holds work that was begun with other choices or on other input."""
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path objects of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -34,6 +38,12 @@ def size(spark: SparkSession, location: str) -> int:
     return filesystem.getFileStatus(path).getLen()
 
 
+def written_at(spark: SparkSession, location: str) -> int:
+    """When a file was last changed, in milliseconds since the epoch."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.getFileStatus(path).getModificationTime()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, sorted."""
     filesystem, path = hadoop_path(spark, pattern)
@@ -81,6 +91,6 @@ def agree_on_terms(
     if terms is None:
         terms = {**choices, **(fixed or {})}
         write_note(spark, location, terms)
-    if changed := [name for name, choice in choices.items() if terms[name] != choice]:
-        raise ValueError(f"The run was begun with another {', '.join(changed)}; see {location}")
+    if changed := [name for name, choice in choices.items() if terms.get(name) != choice]:
+        raise TermsChanged(f"Not as in {location}: {', '.join(changed)}. Use a new folder.")
     return terms

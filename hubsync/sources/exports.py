@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubsync.session import apply_defaults
+from hubsync.session import apply_defaults, fit_partitions, stored_bytes
+from hubsync.sinks import files
 from hubsync.sources.schemas import SCHEMAS
 
 TableSource = Callable[[str], DataFrame]
@@ -24,11 +27,20 @@ def open_export(spark: SparkSession, folder: str) -> TableSource:
 
     @cache
     def table(name: str) -> DataFrame:
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+        return fit_partitions(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
     return table
 
 
+def edition(table: DataFrame) -> str:
+    """A digest that changes if a table is exported anew, or gains or loses a file."""
+    facts = sources = sorted(table.inputFiles())
+    if sources:
+        written = files.written_at(table.sparkSession, unquote(sources[0]))
+        facts = [*sources, stored_bytes(table), written]
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows with the given columns, in a form that Spark prunes from a plan."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>))").where("false")

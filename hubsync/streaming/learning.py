@@ -15,6 +15,7 @@ from hubsync.plans.extract import snapshots
 from hubsync.plans.sync import grades
 from hubsync.plans.sync.records import rejected
 from hubsync.session import apply_defaults, concurrently, reused, stage
+from hubsync.sinks.files import agree_on_terms
 from hubsync.sinks.formats import JSON
 from hubsync.sinks.tables import Log
 from hubsync.sources.exports import TableSource, with_tables
@@ -24,6 +25,7 @@ from hubsync.streaming.base import ROCKSDB, STATE_STORE, MergeJob, StreamJob
 
 SESSION_GAP_SECONDS = 1800
 CERTIFICATE_WINDOW_SECONDS = 90 * 86_400
+CERTIFICATE_SALTS = 8
 
 _OUTBOX = """grade_id bigint, existing_id string, tracked_entity string, enrollment string,
     org_unit string, occurred_at string, course_id bigint, course_stage string, score double,
@@ -155,7 +157,9 @@ class CertificateMatch(StreamJob):
     """Enrollments paired with the certificates issued for them in time, whichever comes first.
 
     The join key includes a time slot as long as the window, so a row meets only partners from its
-    own stretch of time and the state of a busy user and course is spread out.
+    own stretch of time. A stateful join gets no skew splitting, so the enrollments are also dealt
+    out over ``salts`` keys by their id, and every certificate is offered to each of those. The
+    number is fixed for the life of the folder, and multiplies the certificates' state.
     """
 
     inputs = ("lms_memberships", "lms_certificates")
@@ -163,9 +167,17 @@ class CertificateMatch(StreamJob):
     _PAIRS = """enrolment_id bigint, certificate_id bigint, user_id bigint, course_id bigint,
         seconds_between bigint"""
 
-    def __init__(self, spark: SparkSession, folder: str, learning: TableSource):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        learning: TableSource,
+        salts: int = CERTIFICATE_SALTS,
+    ):
         super().__init__(spark, folder)
         self.learning = learning
+        self.salts = salts
+        agree_on_terms(spark, f"{folder}/terms.json", {"salts": salts})
         if spark.conf.get(STATE_STORE) == ROCKSDB:
             # One RocksDB instance per partition for the join's state, instead of four.
             apply_defaults(spark, {"spark.sql.streaming.join.stateFormatVersion": "3"})
@@ -178,12 +190,14 @@ class CertificateMatch(StreamJob):
             "id AS enrolment_id",
             "timecreated AS enrolled",
             f"{slot} AS slot",
+            f"pmod(xxhash64(id), {self.salts}) AS salt",
         ).drop("enrollment_date")
         # Never null, so that the state's schema stays the same in a batch without certificates.
         own = f"coalesce({slot}, 0)"
         begun = f"explode(array({own}, {own} - 1)) AS begun"
         issued = certificates.selectExpr("id", "userid", "courseid", "timecreated", begun)
-        fits = f"""user_id = userid AND course_id = courseid AND slot = begun
+        issued = issued.selectExpr("*", f"explode(sequence(0L, {self.salts - 1}L)) AS offered_to")
+        fits = f"""user_id = userid AND course_id = courseid AND slot = begun AND salt = offered_to
             AND timecreated - enrolled BETWEEN 0 AND {window}"""
         pairs = enrolments.join(issued, F.expr(fits)).selectExpr(
             "enrolment_id",

@@ -103,6 +103,21 @@ def test_either_side_of_a_match_may_arrive_long_before_the_other(spark, export,
     assert rows_of(job.read().select("seconds_between")) == [(0,), (7_776_000,)]
 
 
+def test_one_busy_user_and_course_is_matched_in_several_tasks(spark, export, tmp_path):
+    catalog = export(lms_catalog=[{"id": 1, "kind": "enrol", "courseid": 5}])
+    job = CertificateMatch(spark, str(tmp_path), open_learning(spark, catalog))
+    rows = [{"id": n, "userid": n if n % 3 else 0, "timecreated": n} for n in range(90)]
+    feed(
+        job,
+        lms_memberships=[row | {"kind": "enrolment", "enrolid": 1} for row in rows],
+        lms_certificates=[row | {"courseid": 5} for row in rows],
+    )
+    found = job.read().select("enrolment_id", "certificate_id", "user_id", "_metadata.file_name")
+    expected = [(a, b) for a in range(90) for b in range(a, 90) if a == b or a % 3 == b % 3 == 0]
+    assert sorted(row[:2] for row in found.collect()) == expected
+    assert found.where("user_id = 0").select("file_name").distinct().count() >= 4
+
+
 def test_a_failed_response_is_quarantined_once(spark, export, tmp_path, monkeypatch):
     job = ValueTransfer(spark, str(tmp_path), open_hub(spark, export()))
     refused = {"response_id": 1, "country": "A", "status": 401, "body": "Sign in"}
