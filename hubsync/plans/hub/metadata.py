@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from hubsync.functions.sql import literal
 from hubsync.operators.grouping import stack, summarize
+from hubsync.operators.upsert import conform
+from hubsync.session import report_frame
 from hubsync.sources.hub import Hub
 
 # The ids that an object lists, by the kind of object that they name.
@@ -13,8 +17,28 @@ ID_LISTS = {"org_unit": "organisation_units.id", "data_element": "elements.data_
 
 
 def objects(hub: Hub, kind: str) -> DataFrame:
-    """The metadata objects of one kind."""
-    return hub.metadata.where(f"kind = {literal(kind)}")
+    """The metadata objects of one kind. Countries in the settings take the place of the hub's."""
+    found = hub.metadata.where(f"kind = {literal(kind)}")
+    if kind == "country" and hub.settings.countries is not None:
+        return _configured_countries(found, hub.settings.countries)
+    return found
+
+
+def _configured_countries(groups: DataFrame, countries: Mapping[str, Mapping]) -> DataFrame:
+    entries = report_frame(
+        groups.sparkSession,
+        ({**entry, "id": country} for country, entry in countries.items()),
+        "id string, group string, elements array<string>",
+    )
+    rows = entries.join(groups.selectExpr("id AS group", "organisation_units"), "group", "left")
+    described = rows.selectExpr(
+        "id",
+        "'country' AS kind",
+        "id AS name",
+        "organisation_units",
+        "transform(elements, e -> struct(struct(e AS id) AS data_element)) AS elements",
+    )
+    return conform(described, groups)
 
 
 def names(hub: Hub, kind: str, id_column: str, name_column: str) -> DataFrame:

@@ -7,8 +7,10 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.operators.grouping import latest
-from hubsync.sinks.tables import MergeTable, Table
-from hubsync.sources.hub import EVENTS, Hub
+from hubsync.sinks import files
+from hubsync.sinks.tables import MergeTable, PartsTable, Table
+from hubsync.sources.exports import edition
+from hubsync.sources.hub import EVENTS, VALUES, Hub
 from hubsync.sources.schemas import SCHEMAS
 
 
@@ -21,14 +23,18 @@ class HubStore:
     """A hub that starts as ``seed`` and keeps what imports change in ``folder``.
 
     The seed is never written to, nor copied ahead of need. Events are by far the largest table and
-    consist of dated copies anyway, so a commit adds copies to them; other tables are replaced.
-    One job writes to a store at a time.
+    consist of dated copies anyway, so a commit adds copies to them. Values are replaced period by
+    period, and other tables as a whole. One job writes to a store at a time.
+
+    A table's first commit ties it to the export that it started from. Using it with another is an
+    error, since the stored rows would hide the newer ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: Hub):
         self._spark = spark
         self._folder = folder
         self._seed = seed
+        self._checked: set[str] = set()
 
     def hub(self) -> Hub:
         """The hub with all commits so far."""
@@ -36,21 +42,43 @@ class HubStore:
 
     def commit(self, name: str, rows: DataFrame) -> None:
         """Make a table's new content, or a new copy of some events, visible in one step."""
+        self._insist_on_seed(name)
         if name == EVENTS:
             self._events().merge_reduced(rows)
         else:
-            self.replace(name, rows)
+            self._table(name).replace(rows)
+
+    def replace_periods(self, rows: DataFrame) -> DataFrame:
+        """Replace the values of the periods that ``rows`` are in, and return them as stored."""
+        self._insist_on_seed(VALUES)
+        return self._values().replace_parts(rows)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table other than the events, and return the rows as stored."""
-        return self._table(name).replace(rows)
+    def rejects(self, name: str) -> Table:
+        """Where an import outside a sync run lists the records that it refused."""
+        return Table(self._spark, f"{self._folder}/{name}/rejects")
 
     def _read(self, name: str) -> DataFrame:
+        if files.exists(self._spark, self._seed_note(name)):
+            self._insist_on_seed(name)
         if name == EVENTS:
             return self._events().stored_rows()
+        if name == VALUES:
+            return self._values().read()
         table = self._table(name)
         return table.read() if table.location() else self._seed.table(name)
 
+    def _seed_note(self, name: str) -> str:
+        return f"{self._folder}/{name}/seed.json"
+
+    def _insist_on_seed(self, name: str) -> None:
+        if name not in self._checked:
+            terms = {"export": edition(self._seed.table(name))}
+            files.agree_on_terms(self._spark, self._seed_note(name), terms)
+            self._checked.add(name)
+
+    def _values(self) -> PartsTable:
+        return PartsTable(self._spark, f"{self._folder}/{VALUES}", "period", self._seed.values)
+
     def _table(self, name: str) -> Table:
         return Table(self._spark, f"{self._folder}/{name}", SCHEMAS[name])
 

@@ -19,11 +19,6 @@ from hubsync.sources.schemas import VALUE_KEY
 
 _KEYED = f"deleted IS NOT TRUE AND {all_present(VALUE_KEY)}"
 
-# A sketch keeps 2^18 key hashes. An overlap is trusted if a country has at least this many keys
-# in the hub sketch's share of the hash space, which puts its standard error at 1% or less.
-SKETCH_BITS = 18
-MIN_SKETCHED_KEYS = 10_000
-
 
 def period_coverage(responses: DataFrame, hub: Hub, months: Months) -> DataFrame:
     """Per country and month, empty ones included: its facilities, and how many delivered."""
@@ -90,43 +85,18 @@ def revisions(responses: DataFrame) -> DataFrame:
     ).where("revisions > 0")
 
 
-def overlap(responses: DataFrame, hub: Hub, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+def overlap(responses: DataFrame, hub: Hub) -> DataFrame:
     """Estimate each country's distinct value keys, and how many of them the hub has already.
 
-    Theta sketches answer this from one scan of each side, without shuffling a key. A country that
-    is tiny beside the hub has too few keys in the hub's sketch for that; it is joined exactly.
+    Only a 64-bit hash of each key is shuffled. The sole error is from keys that share a hash, so
+    it is as small for a tiny country beside a large hub as for any other.
     """
     values = read_values(responses, [*VALUE_KEY, "deleted"]).where(_KEYED)
-    offered = values.selectExpr(
-        "country", f"xxhash64(data_element, period, org_unit, {hub_combo(hub.settings)}) AS key"
-    )
-    held = hub.values.selectExpr(f"xxhash64({', '.join(VALUE_KEY)}) AS key")
-    sketch = f"theta_sketch_agg(key, {sketch_bits})"
-    estimates = responses.sparkSession.sql(
-        f"""SELECT country, value_count,
-            least(theta_sketch_estimate(keys), value_count) AS distinct_keys,
-            least(theta_sketch_estimate(theta_intersection(keys, hub)), distinct_keys)
-                AS known_keys,
-            theta_sketch_estimate(hub) AS hub_keys
-        FROM (SELECT *, (SELECT {sketch} FROM {{held}}) AS hub FROM {{countries}})""",
-        held=held,
-        countries=summarize(offered, ["country"], "count(*) AS value_count", f"{sketch} AS keys"),
-    )
-    estimates = stage(estimates, "overlap")
-    kept = 2**sketch_bits
-    trusted = f"hub_keys <= greatest({kept}, distinct_keys * {kept / MIN_SKETCHED_KEYS})"
-    unsure = estimates.where(f"NOT ({trusted})")
-    if unsure.isEmpty():
-        return estimates.drop("hub_keys")
-    exact = _exact_overlap(offered.join(unsure, "country", "left_semi"), held)
-    return estimates.where(trusted).drop("hub_keys").unionByName(exact)
-
-
-def _exact_overlap(offered: DataFrame, held: DataFrame) -> DataFrame:
-    keys = stage(summarize(offered, ["country", "key"], "count(*) AS sightings"), "keys")
-    known = held.join(keys, "key", "left_semi").distinct()
+    hashed = f"xxhash64(data_element, period, org_unit, {hub_combo(hub.settings)}) AS key"
+    offered = summarize(values, ["country", hashed], "count(*) AS sightings")
+    held = hub.values.selectExpr(f"xxhash64({', '.join(VALUE_KEY)}) AS key").distinct()
     return summarize(
-        with_flag(keys, known, ["key"], "known"),
+        with_flag(offered, held, ["key"], "known"),
         ["country"],
         "sum(sightings) AS value_count",
         "count(*) AS distinct_keys",

@@ -1,11 +1,16 @@
--- The six-month transfer with one value per response and key: the sum of several, else the last.
-WITH settled AS (
+-- The six-month transfer with one value per response and key: the last of each national combo,
+-- summed if there are several. This definition is exact up to 18 fraction digits.
+WITH corrected AS (
+  FROM {{listed_values}}
+  QUALIFY source_combo IS NULL OR position = max(position) OVER (
+    PARTITION BY response_id, data_element, period, org_unit, source_combo)
+), settled AS (
   SELECT country, fetched_at, response_id, max(position) AS position,
     data_element, period, org_unit, category_option_combo, last(value ORDER BY position) AS latest,
     IF(count(*) > 1,
-      sum(TRY_CAST(regexp_extract(value, '^-?\d{1,18}(\.\d+)?$') AS DECIMAL(36, 12))),
+      sum(TRY_CAST(regexp_extract(value, '^-?\d{1,18}(\.\d+)?$') AS DECIMAL(38, 18))),
         NULL) AS total
-  FROM {{listed_values}}
+  FROM corrected
   WHERE period BETWEEN '202409' AND '202502'
   GROUP BY country, fetched_at, response_id, data_element, period, org_unit, category_option_combo,
     IF(category_option_combo IS NULL, position, NULL)

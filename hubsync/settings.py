@@ -64,7 +64,11 @@ NATIONAL_DEFAULT_COMBOS = ("CocDefault1", "CocDefault2", "CocDefault3", "CocDefa
 
 @dataclass(frozen=True)
 class Settings:
-    """How learning records and national values map onto the hub's metadata."""
+    """How learning records and national values map onto the hub's metadata.
+
+    ``countries`` gives, by country id, the hub's org unit ``group`` with its facilities and the ids
+    of the ``elements`` to transfer. Without it, both lists are taken from the hub's metadata.
+    """
 
     learner_type: str = "TypeLearner"
     learning_program: str = "PrgLearning"
@@ -84,6 +88,7 @@ class Settings:
     gender_codes: Mapping[str, str] = field(default_factory=GENDER_CODES.copy)
     position_codes: Mapping[str, str] = field(default_factory=POSITION_CODES.copy)
     phase_codes: Mapping[str, str] = field(default_factory=PHASE_CODES.copy)
+    countries: Mapping[str, Mapping] | None = None
 
     @property
     def synced_programs(self) -> tuple[str, str]:

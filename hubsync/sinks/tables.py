@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hubsync.functions.sql import one_of
 from hubsync.sinks import files
 from hubsync.sinks.formats import PARQUET, Format
 
@@ -80,6 +81,37 @@ class Table(_NumberedFolders):
         self.schema = rows.schema
         return self.read_folders([folder])
 
+    def beside(self, name: str) -> str:
+        """A place for something that belongs to the present content, and is versioned with it."""
+        return f"{self.location()}.{name}"
+
+
+class PartsTable(_NumberedFolders):
+    """A table whose parts, one per value of ``column``, are replaced without touching the others.
+
+    The values of replaced parts must be letters and digits. ``seed`` is the content to start from.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str, seed: DataFrame):
+        super().__init__(spark, path, seed.schema)
+        self._column = column
+        self._seed = seed
+
+    def replace_parts(self, rows: DataFrame) -> DataFrame:
+        """Replace, in one step, the parts that ``rows`` are in; return these rows as stored."""
+        marked = rows.selectExpr("*", f"{self._column} AS part")
+        folder = self._write(self.next_number(), marked, ["part"])
+        return self.spark.read.schema(marked.schema).parquet(folder).drop("part")
+
+    def read(self) -> DataFrame:
+        """The newest version of every part."""
+        found = (files.find(self.spark, f"{folder}/part=*") for folder in self.folders().values())
+        newest = {part.rsplit("=", 1)[1]: part for parts in found for part in parts}
+        if not newest:
+            return self._seed
+        others = self._seed.where(f"{one_of(self._column, newest)} IS NOT TRUE")
+        return others.unionByName(self.read_folders(list(newest.values())))
+
 
 class Log(_NumberedFolders):
     """A table that grows by numbered batches, each of which is taken only once."""

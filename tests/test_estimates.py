@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, bisect_right
 from pathlib import Path
@@ -10,9 +11,7 @@ import pytest
 
 from hubsync.plans.analytics import queries
 from hubsync.plans.definitions import definition, expand
-from hubsync.plans.transfer.audits import overlap
-from hubsync.sources.exports import open_export
-from hubsync.sources.hub import open_hub
+from hubsync.plans.transfer.queries import approx_transfer_overlap
 from tests.support import rows_of, run_sql
 
 
@@ -58,13 +57,22 @@ def test_answers_from_five_percent_are_found_and_none_below_four(spark, data_dir
         assert total == allowed[key][1] and abs(estimate - allowed[key][0]) <= 0.01 * total
 
 
-@pytest.mark.parametrize("sketch_bits", [5, 15, 18])
-def test_overlap_is_within_five_percent_whatever_the_sketch_size(spark, data_dir, sketch_bits):
-    responses = open_export(spark, data_dir)("national_responses")
-    found = rows_of(overlap(responses, open_hub(spark, data_dir), sketch_bits))
+def test_overlap_is_within_five_percent(spark, data_dir):
+    found = rows_of(approx_transfer_overlap(spark, data_dir))
     exact = rows_of(run_sql(definition("exact_transfer_overlap"), data_dir))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     for (_, _, distinct, known), (_, _, true_distinct, true_known) in zip(found, exact):
         slack = max(2, 0.05 * true_distinct)
         assert abs(distinct - true_distinct) <= slack and abs(known - true_known) <= slack
         assert 0 <= known <= distinct
+
+
+def test_overlap_of_a_tiny_country_beside_a_large_hub(spark, export):
+    held = {"data_element": "De1", "period": "202501", "category_option_combo": "Coc1"}
+    sent = {"dataElement": "De1", "period": "202501", "categoryOptionCombo": "Coc1"}
+    body = json.dumps({"dataValues": [sent | {"orgUnit": f"Ou{n}"} for n in range(-10, 30)] * 2})
+    folder = export(
+        facility_values=[held | {"org_unit": f"Ou{n}"} for n in range(300_000)],
+        national_responses=[{"response_id": 1, "country": "A", "status": 200, "body": body}],
+    )
+    assert rows_of(approx_transfer_overlap(spark, folder)) == [("A", 80, 40, 30)]
