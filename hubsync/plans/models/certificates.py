@@ -74,19 +74,16 @@ def area_under_curve(predictions: DataFrame) -> float | None:
 def predict_certificates(snapshots: TableSource, cut_off: date, output_dir: str) -> DataFrame:
     """Learn from the studies begun before ``cut_off`` and predict the later ones.
 
-    Stores ``model``, ``predictions`` and ``quality.json`` in a new folder.
+    Replaces the table ``predictions``, with a ``model`` and ``quality.json`` beside each version.
     """
     known = stage(studies(snapshots), "studies")
     spark, past = known.sparkSession, f"started < TIMESTAMP '{cut_off} 00:00:00Z'"
     model = fit_classifier(known.where(past), FEATURES, "certified", penalty=5.0, slots=2**14)
     scored = with_probability(model, known.where(f"NOT ({past})"))
-
-    def store_predictions() -> DataFrame:
-        predictions = scored.selectExpr("user_id", "course_id", "certified", "probability")
-        stored = Table(spark, f"{output_dir}/predictions").replace(predictions)
-        quality = {"area_under_roc": area_under_curve(stored)}
-        files.write_note(spark, f"{output_dir}/quality.json", quality)
-        return stored
-
-    stored, _ = concurrently(spark, [store_predictions, lambda: model.save(f"{output_dir}/model")])
+    table = Table(spark, f"{output_dir}/predictions")
+    stored = table.replace(scored.selectExpr("user_id", "course_id", "certified", "probability"))
+    area, _ = concurrently(
+        spark, [lambda: area_under_curve(stored), lambda: model.save(table.beside("model"))]
+    )
+    files.write_note(spark, table.beside("quality.json"), {"area_under_roc": area})
     return stored

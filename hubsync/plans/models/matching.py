@@ -1,9 +1,11 @@
 """Which learning account stands behind a hub entity, found without the entity's user id.
 
-An entity is made soon after its account. So for every combination of first name, last name and
-org unit, the account that shares it and was made last before the entity is a candidate. That
-gives each entity a handful of candidates, however common its name or large its facility. A
-classifier, trained on entities that are linked already, then weighs names, profile and times.
+A classifier, trained on entities that are linked already, weighs names, profile and times. It
+sees every kind of namesake: the accounts with the entity's full name and org unit are grouped by
+profile, within which only the time tells them apart, and each group nominates its nearest account
+before and after the entity. For retyped names and moves, each smaller combination of clues also
+nominates the account that was made last before the entity. So an entity has few candidates,
+however common its name or large its facility.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from hubsync.functions.sql import all_present, recode
 from hubsync.functions.text import folded_name
 from hubsync.functions.times import as_timestamp
-from hubsync.operators.grouping import summarize
+from hubsync.operators.grouping import stack, summarize
 from hubsync.operators.intervals import with_nearest_before
 from hubsync.plans.extract import snapshots
 from hubsync.plans.hub.entities import all_learners
@@ -29,6 +31,7 @@ from hubsync.sources.hub import Hub
 MIN_CONFIDENCE = 0.2
 
 _CLUES = ("first_name", "last_name", "unit")
+_PROFILE = ("gender", "position")
 _NAMES = [f"{folded_name(name)} AS {name}" for name in ("first_name", "last_name")]
 _TRAITS = "struct(first_name, last_name, gender, position, units, made)"
 
@@ -76,21 +79,33 @@ def _entities(hub: Hub, cut_off: date) -> DataFrame:
     )
 
 
-def _by_clues(people: DataFrame, id_column: str) -> DataFrame:
-    """One row per person and complete combination of clues."""
-    subsets = [subset for size in (1, 2, 3) for subset in combinations(_CLUES, size)]
+def _by_some_clues(placed: DataFrame, id_column: str) -> DataFrame:
+    """A row per person and single clue, pair of clues, and pair together with the profile."""
+    singles, pairs = (list(combinations(_CLUES, size)) for size in (1, 2))
+    subsets = [(clues, ()) for clues in singles + pairs] + [(pair, _PROFILE) for pair in pairs]
     hashes = ", ".join(
-        f"IF({all_present(subset)}, xxhash64({number}, {', '.join(subset)}), NULL)"
-        for number, subset in enumerate(subsets)
+        f"IF({all_present(clues)}, xxhash64({number}, {', '.join(clues + profile)}), NULL)"
+        for number, (clues, profile) in enumerate(subsets)
     )
-    placed = people.selectExpr("*", "explode_outer(units) AS unit")
     return placed.selectExpr(id_column, "made", f"explode(array({hashes})) AS clues").dropna()
 
 
+def _by_group(placed: DataFrame, id_column: str) -> DataFrame:
+    """Two rows per person and group of namesakes; in one of them, time runs backwards."""
+    ways = placed.where(all_present(_CLUES)).selectExpr("*", "explode(array(1L, -1L)) AS way")
+    clues = f"xxhash64(way, {', '.join(_CLUES + _PROFILE)}) AS clues"
+    return ways.selectExpr(id_column, "made * way AS made", clues)
+
+
 def _candidates(entities: DataFrame, accounts: DataFrame) -> DataFrame:
+    seekers, offers = (
+        people.selectExpr("*", "explode_outer(units) AS unit") for people in (entities, accounts)
+    )
+    groups = offers.select(*_CLUES, *_PROFILE).distinct()
+    namesakes = seekers.drop(*_PROFILE).join(groups, list(_CLUES))
     nominated = with_nearest_before(
-        _by_clues(entities, "tracked_entity"),
-        _by_clues(accounts, "candidate"),
+        stack([_by_some_clues(seekers, "tracked_entity"), _by_group(namesakes, "tracked_entity")]),
+        stack([_by_some_clues(offers, "candidate"), _by_group(offers, "candidate")]),
         key="clues",
         time="made",
         value="candidate",
@@ -109,12 +124,16 @@ def _candidates(entities: DataFrame, accounts: DataFrame) -> DataFrame:
         "candidate",
         "teaches",
         "teaches AND candidate = stated_user_id AS is_match",
+        "abs(entity.made - account.made) AS seconds_apart",
         *(f"{feature} AS {name}" for name, feature in FEATURES.items()),
     )
 
 
 def propose_users(learning: TableSource, hub: Hub, cut_off: date) -> DataFrame:
-    """Learn from linked entities made before ``cut_off``, and propose a user for every other."""
+    """Learn from linked entities made before ``cut_off``, and propose a user for every other.
+
+    Candidates that are each likely to be the account share the confidence between them.
+    """
     entities, accounts = concurrently(
         hub.entities.sparkSession,
         [
@@ -130,8 +149,8 @@ def propose_users(learning: TableSource, hub: Hub, cut_off: date) -> DataFrame:
     best = summarize(
         scored.where(f"probability >= {MIN_CONFIDENCE}"),
         ["tracked_entity"],
-        "max(struct(probability, candidate)).candidate AS proposed_user_id",
-        "max(probability) AS confidence",
+        "max(struct(probability, -seconds_apart, candidate)).candidate AS proposed_user_id",
+        "max(probability) / greatest(sum(probability), 1) AS confidence",
     )
     open_cases = entities.where("NOT teaches").select("tracked_entity", "stated_user_id")
     return open_cases.join(best, "tracked_entity", "left")

@@ -1,4 +1,4 @@
-"""Predictions from an export. Each stores its result and a ``quality.json`` in a new folder."""
+"""Predictions from an export. Each stores its result with a ``quality.json`` beside it."""
 
 from __future__ import annotations
 
@@ -38,8 +38,9 @@ def value_forecast(
     """Expected values for three months, to stand in for missing reports or to question odd ones."""
     folder = output_dir or scratch_path(spark, "forecast")
     forecasts = forecast_values(open_hub(spark, data_dir).values, ahead)
-    stored = Table(spark, f"{folder}/forecasts").replace(forecasts)
-    files.write_note(spark, f"{folder}/quality.json", forecast_errors(stored))
+    table = Table(spark, f"{folder}/forecasts")
+    stored = table.replace(forecasts)
+    files.write_note(spark, table.beside("quality.json"), forecast_errors(stored))
     return stored
 
 
@@ -50,6 +51,8 @@ def entity_user_matching(
     folder = output_dir or scratch_path(spark, "matching")
     learning = open_learning(spark, data_dir)
     proposals = propose_users(learning, open_hub(spark, data_dir), cut_off)
-    stored = Table(spark, f"{folder}/proposals").replace(proposals)
-    files.write_note(spark, f"{folder}/quality.json", matching_quality(stored, learning("users")))
+    table = Table(spark, f"{folder}/proposals")
+    stored = table.replace(proposals)
+    quality = matching_quality(stored, learning("users"))
+    files.write_note(spark, table.beside("quality.json"), quality)
     return stored

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -14,12 +15,14 @@ from hubsync.plans.models.queries import (
     entity_user_matching,
     value_forecast,
 )
-from tests.support import assert_same, run_sql
+from tests.clinic import entity
+from tests.support import assert_same, rows_of, run_sql
 from tests.untidy import untidy_tables
 
 
 def quality(folder) -> dict:
-    return json.loads((folder / "quality.json").read_text())
+    (note,) = folder.glob("*/*.quality.json")
+    return json.loads(note.read_text())
 
 
 def test_certified_studies_are_ranked_higher(spark, sample_dir, tmp_path):
@@ -29,7 +32,7 @@ def test_certified_studies_are_ranked_higher(spark, sample_dir, tmp_path):
     area = wins / (len(certified) * len(others))
     assert area >= 0.7
     assert quality(tmp_path)["area_under_roc"] == pytest.approx(area, abs=0.001)
-    assert PipelineModel.load(str(tmp_path / "model")).stages
+    assert PipelineModel.load(str(*tmp_path.glob("predictions/*.model"))).stages
 
 
 def test_predictions_cover_later_studies_and_ignore_their_certificates(spark, untidy_dir, export):
@@ -101,6 +104,30 @@ def test_proposals_cover_all_open_entities_and_ignore_their_user_ids(spark, unti
     assert_same(blind.drop("stated_user_id"), found.drop("stated_user_id"))
 
 
+def test_namesakes_at_one_facility_each_get_their_own_account(spark, export):
+    # Made-up pairs of namesakes, a doctor and a nurse. Their entities follow both accounts.
+    profiles = [("1", "Doctor", "MALE", "DOCTOR"), ("2", "Nurse", "FEMALE", "NURSE")]
+    accounts, people = [], []
+    for user in range(2, 44):
+        pair, (gender, cadre, *codes) = user // 2, profiles[user % 2]
+        made = datetime(2003 + pair, 6, 1, tzinfo=UTC)
+        account = {"id": user, "firstname": f"N{pair}", "lastname": "L", "deleted": 0}
+        times = {"timecreated": int(made.timestamp()) + 60 * (user % 2)}
+        accounts.append(account | times | {"gender": gender, "cadre": cadre})
+        traits = dict(zip(("AtGender000", "AtPosition0"), codes), AtFirstName=f"N{pair}")
+        people.append(entity(user, "Clinic", **traits) | {"created_at": f"{made:%F}T01:00:00.000"})
+    folder = export(
+        lms_users=accounts,
+        lms_memberships=[{"kind": "cohort", "userid": a["id"], "cohortid": 1} for a in accounts],
+        lms_catalog=[{"id": 1, "kind": "cohort", "idnumber": "Clinic"}],
+        tracked_entities=people,
+    )
+    found = entity_user_matching(spark, folder).select("tracked_entity", "proposed_user_id")
+    assert rows_of(found) == [("Te42", 42), ("Te43", 43)]
+
+
 @pytest.mark.parametrize("query", [certificate_prediction, value_forecast, entity_user_matching])
-def test_models_take_empty_tables(spark, export, query):
-    assert query(spark, export()).isEmpty()
+def test_models_take_empty_tables_and_a_folder_that_was_used(spark, export, tmp_path, query):
+    for _ in range(2):
+        assert query(spark, export(), str(tmp_path)).isEmpty()
+    assert len(list(tmp_path.glob("*/*.quality.json"))) == 2
