@@ -9,6 +9,8 @@ from hubsync.functions.keyvalue import ATTRIBUTE_LIST
 from hubsync.functions.sql import literal
 from hubsync.functions.text import as_integer
 from hubsync.operators.grouping import latest
+from hubsync.operators.joins import with_flag
+from hubsync.settings import Settings
 from hubsync.sources.hub import Hub
 
 PROFILE = ("first_name", "last_name", "gender", "position", "phase", "is_sister")
@@ -45,3 +47,14 @@ def latest_learners(hub: Hub, *columns: str) -> DataFrame:
     """The one entity that counts for each user, with the further columns asked for."""
     learners = linked_learners(hub).selectExpr("user_id", *RECENCY, *columns)
     return latest(learners, ["user_id"], RECENCY)
+
+
+def with_latest_flag(learners: DataFrame) -> DataFrame:
+    """Add ``is_latest``: whether a linked learner counts for its user. Reads the rows twice."""
+    counted = latest(learners.select("user_id", *RECENCY), ["user_id"], RECENCY)
+    return with_flag(learners, counted, ["tracked_entity"], "is_latest")
+
+
+def stated_user(settings: Settings) -> str:
+    """The integer in the user id entry of ``attributes``, or null."""
+    return as_integer(ATTRIBUTE_LIST.last(literal(settings.attributes["user_id"])))

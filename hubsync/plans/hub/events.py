@@ -50,13 +50,17 @@ class UnfitFields(ValueError):
 
 
 def current_events(
-    hub: Hub, columns: Sequence[str], where: str, elements: Sequence[str] = ()
+    hub: Hub,
+    columns: Sequence[str],
+    where: str,
+    elements: Sequence[str] = (),
+    other_ids: bool = False,
 ) -> DataFrame:
     """Each current copy that meets ``where``: ``event``, the expressions and the elements' texts.
 
     The condition can't run before the current copy is picked, or an outdated copy would come back
     to life. Instead an unwanted copy is cut down to its id and time before the shuffle, and a
-    wanted one to what is asked for.
+    wanted one to what is asked for. With ``other_ids``, unwanted events stay as bare ids.
     """
     values = replace(DATA_VALUE_LIST, keys_backwards="element_ids")
     picked = [*columns, *element_texts(hub.settings, elements, values)]
@@ -65,12 +69,12 @@ def current_events(
         events = events.selectExpr(
             "*", f"IF(wanted, {DATA_VALUE_LIST.backwards}, NULL) AS element_ids"
         )
-    if hub.events_are_current:
+    if hub.events_are_current and not other_ids:
         return events.where("wanted").selectExpr("event", *picked)
     copy = f"IF(wanted, struct({', '.join(picked)}), NULL) AS copy"
     copies = events.selectExpr("event", "updated_at", copy)
     current = summarize(copies, ["event"], "max_by(copy, updated_at) AS copy")
-    return current.where("copy IS NOT NULL").selectExpr("event", "copy.*")
+    return (current if other_ids else current.where("copy IS NOT NULL")).select("event", "copy.*")
 
 
 def live_events(
@@ -80,10 +84,10 @@ def live_events(
     return current_events(hub, columns, f"deleted IS NOT TRUE AND ({where})", elements)
 
 
-def events_of(hub: Hub, *programs: str) -> DataFrame:
+def events_of(hub: Hub, *programs: str, other_ids: bool = False) -> DataFrame:
     """The whole current copy of each event of the programs, deleted or not."""
     columns = [column for column in hub.events.columns if column != "event"]
-    return current_events(hub, columns, one_of("program", programs))
+    return current_events(hub, columns, one_of("program", programs), other_ids=other_ids)
 
 
 def event_overview(events: DataFrame) -> DataFrame:
@@ -131,16 +135,17 @@ def event_per_fact(events: DataFrame, key: Sequence[str], values: Sequence[str]
     return summarize(events.where(all_present(key)), key, kept, "count(*) AS events")
 
 
-def element_values(events: DataFrame, keep: Sequence[str]) -> DataFrame:
+def element_values(events: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
     """One row per event and element: the ``value`` that counts, ``first_value`` and ``entries``.
 
-    It needs no shuffle, and only the rare lists that repeat an element are searched.
+    It needs no shuffle, and only the rare lists that repeat an element are searched. With
+    ``outer``, no event is lost: empty lists and entries without an id give a null element.
     """
     keys = "data_values.data_element"
     marked = events.selectExpr(*keep, "data_values", f"{DATA_VALUE_LIST.has_repeats()} AS repeats")
-    entries = marked.selectExpr("*", "posexplode(data_values) AS (place, entry)").where(
-        "entry.data_element IS NOT NULL"
-        f" AND (NOT repeats OR array_position({keys}, entry.data_element) = place + 1)"
+    is_first = f"NOT repeats OR array_position({keys}, entry.data_element) = place + 1"
+    entries = marked.selectExpr("*", "posexplode_outer(data_values) AS (place, entry)").where(
+        f"IF(entry.data_element IS NULL, {outer}, {is_first})"
     )
     others = f"size(array_remove({keys}, entry.data_element))"
     return entries.selectExpr(

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.functions.text import as_unsigned
 from hubsync.functions.times import as_timestamp
-from hubsync.operators.joins import with_flag
 from hubsync.plans.hub import entities, events, metadata
-from hubsync.session import scratch_path
+from hubsync.session import scratch_path, stage
 from hubsync.sinks.tables import Table
 from hubsync.sources.hub import EVENTS, open_hub
 from hubsync.sources.pages import read_pages, write_pages
@@ -16,9 +15,8 @@ from hubsync.sources.pages import read_pages, write_pages
 
 def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learners that name a user, typed; ``is_latest`` marks the one that counts per user."""
-    hub = open_hub(spark, data_dir)
-    learners, counted = entities.linked_learners(hub), entities.latest_learners(hub)
-    return with_flag(learners, counted, ["tracked_entity"], "is_latest").selectExpr(
+    learners = stage(entities.linked_learners(open_hub(spark, data_dir)), "learners")
+    return entities.with_latest_flag(learners).selectExpr(
         "tracked_entity",
         "user_id",
         "org_unit",

@@ -14,17 +14,20 @@ from hubsync.plans.hub import events
 from hubsync.plans.hub.store import HubStore
 from hubsync.plans.sync import imports
 from hubsync.plans.sync.users import entity_changes, triage_users
+from hubsync.plans.sync.validation import Validation
 from hubsync.session import concurrently, report_frame, stage
 from hubsync.sinks import files
 from hubsync.sinks.tables import Table
 from hubsync.sources.hub import Hub
 
 
-def imported_hub(hub: Hub, folder: str, target: imports.Target, records: DataFrame) -> Hub:
-    """The stored copy of the hub once all the records are imported."""
+def imported_hub(
+    hub: Hub, folder: str, target: imports.Target, records: DataFrame
+) -> tuple[Hub, DataFrame]:
+    """The stored copy of the hub after importing the records, and those that were applied."""
     store = HubStore(records.sparkSession, f"{folder}/hub", hub)
-    imports.import_records(store, target, records)
-    return store.hub()
+    applied = imports.import_records(store, target, records).applied
+    return store.hub(), applied
 
 
 def with_action(rows: DataFrame, key: str, records: DataFrame) -> DataFrame:
@@ -43,7 +46,9 @@ def upsert_program(
     table = Table(hub.events.sparkSession, f"{folder}/events")
     stored = table.replace(events.events_of(hub, program).where("deleted IS NOT TRUE"))
     hub = hub.with_current_events(stored)
-    records = stage(changes(hub), "events")
+    rejects = Table(table.spark, f"{folder}/rejects")
+    offered = stage(changes(hub), "events")
+    records = imports.admitted(offered, hub, imports.EVENT_TARGET, Validation.SKIP, rejects)
     if not records.isEmpty():
         incoming = imports.incoming_events(hub, records, now_text())
         stored = table.replace(upsert(stored, incoming, "event", imports.EVENT_UPDATES))
@@ -51,8 +56,8 @@ def upsert_program(
 
 
 def compare_strategies(snapshot: DataFrame, hub: Hub, folder: str) -> DataFrame:
-    """Import the users snapshot under each strategy, into a copy each of a new folder."""
-    spark, snapshot = snapshot.sparkSession, stage(snapshot, "users")
+    """Import the users snapshot under each strategy, into a fresh copy of the hub each."""
+    spark, folder = snapshot.sparkSession, f"{folder}/{files.new_run_id()}"
 
     def changes(against: Hub) -> DataFrame:
         return entity_changes(triage_users(snapshot, against), hub.settings)
@@ -61,7 +66,7 @@ def compare_strategies(snapshot: DataFrame, hub: Hub, folder: str) -> DataFrame:
 
     def attempt(strategy: imports.Strategy) -> dict:
         store = HubStore(spark, f"{folder}/{strategy}", hub)
-        summary = imports.import_records(store, imports.ENTITY_TARGET, records, strategy)
+        summary = imports.import_records(store, imports.ENTITY_TARGET, records, strategy).summary
         after = store.hub()
         return summary | {
             "strategy": strategy,

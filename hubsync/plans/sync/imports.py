@@ -1,15 +1,17 @@
 """Merging import records into the hub's tables. Nothing is ever deleted.
 
 Each merge takes the hub, the records and the time text of the import, and returns the rows to
-commit. Merging the same records again changes no value. Only event records may share an id.
+commit. Merging the same records again changes no value. Only event records may share an id, and
+only ``admitted`` records may be merged: a merge takes every held id for an update.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +22,10 @@ from hubsync.operators.grouping import latest, summarize
 from hubsync.operators.upsert import touched_rows, upsert
 from hubsync.plans.hub.metadata import names
 from hubsync.plans.hub.store import HubStore, current_copies
-from hubsync.plans.sync import payloads
+from hubsync.plans.sync import claims, payloads, validation
 from hubsync.plans.sync.users import ACTIVE, ENROLLMENT_FIELDS
+from hubsync.plans.sync.validation import Validation
+from hubsync.sinks.tables import Table
 from hubsync.sources.hub import ENROLLMENTS, ENTITIES, EVENTS, METADATA, Hub
 
 log = logging.getLogger(__name__)
@@ -133,17 +137,39 @@ def merge_events(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Target:
-    """A kind of record: the table it goes to, how it is merged, and its form in a payload."""
+    """A kind of record: its table, how it is merged, its form in a payload, and what is checked.
+
+    Options are only ever appended, and have neither rules nor ids to fight over.
+    """
 
     table: str
     merge: Callable[[Hub, DataFrame, str], DataFrame]
     wire_form: payloads.WireForm
+    rules: validation.Rules | None = None
+    identity: claims.Identity | None = None
 
 
 OPTION_TARGET = Target(METADATA, merge_options, payloads.option_form)
-ENTITY_TARGET = Target(ENTITIES, merge_entities, payloads.entity_form)
-ENROLLMENT_TARGET = Target(ENROLLMENTS, merge_enrollments, payloads.enrollment_form)
-EVENT_TARGET = Target(EVENTS, merge_events, payloads.event_form)
+ENTITY_TARGET = Target(
+    ENTITIES, merge_entities, payloads.entity_form, validation.entity_rules, claims.ENTITY
+)
+ENROLLMENT_TARGET = Target(
+    ENROLLMENTS,
+    merge_enrollments,
+    payloads.enrollment_form,
+    validation.enrollment_rules,
+    claims.ENROLLMENT,
+)
+EVENT_TARGET = Target(
+    EVENTS, merge_events, payloads.event_form, validation.event_rules, claims.EVENT
+)
+
+
+class Imported(NamedTuple):
+    """The records that an import applied, and its counts."""
+
+    applied: DataFrame
+    summary: dict
 
 
 def applicable(records: DataFrame, strategy: str) -> DataFrame:
@@ -151,6 +177,31 @@ def applicable(records: DataFrame, strategy: str) -> DataFrame:
     return records.where(_APPLIES[Strategy(strategy)])
 
 
+def admitted(
+    records: DataFrame,
+    hub: Hub,
+    target: Target,
+    mode: str,
+    report: Table,
+    sent_before: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """The records that may be merged; the very same frame if that is all of them.
+
+    In every validation mode, a new record is refused as 'id_taken' if its id belongs to another:
+    one in the hub, one that was ``sent_before`` the hub was last read, or one of these records.
+    """
+    if target.rules is None:
+        return records
+    skips = Validation(mode) is Validation.SKIP
+    checked = validation.no_rules(records, hub) if skips else target.rules(records, hub)
+    contested = target.identity.contested(records, hub, sent_before)
+    if not contested.isEmpty():
+        checked = target.identity.with_taken_ids(checked, contested, hub.settings)
+    elif skips:
+        return records
+    return validation.enforce(records, checked, mode, report)
+
+
 def import_summary(offered: DataFrame, applied: DataFrame) -> dict:
     """How many of the offered records are created, updated, deleted and ignored."""
     marks = offered.selectExpr("'offered' AS mark").union(
@@ -182,8 +233,9 @@ def commit_import(
 
 def import_records(
     store: HubStore, target: Target, records: DataFrame, strategy: str = Strategy.CREATE_AND_UPDATE
-) -> dict:
-    """Import records into the store as it is now, and summarize the import."""
-    applied = applicable(records, strategy)
-    merged = target.merge(store.hub(), applied, now_text())
-    return commit_import(store, target.table, merged, records, applied)
+) -> Imported:
+    """Import records into the store as it is now, checking nothing but their ids."""
+    hub, rejects = store.hub(), store.rejects(target.table)
+    applied = admitted(applicable(records, strategy), hub, target, Validation.SKIP, rejects)
+    merged = target.merge(hub, applied, now_text())
+    return Imported(applied, commit_import(store, target.table, merged, records, applied))

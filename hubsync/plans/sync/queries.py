@@ -6,7 +6,7 @@ The single steps see the hub as exported. Imports go to a stored copy under the
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +25,12 @@ from hubsync.plans.sync import (
     reports,
     resend,
     users,
+    validation,
 )
+from hubsync.plans.sync.bundles import write_bundles
 from hubsync.plans.sync.job import ImportMode, SyncRun, run_sync
 from hubsync.plans.sync.records import rejected
-from hubsync.plans.sync.validation import Validation, validate_events
+from hubsync.plans.sync.validation import Validation
 from hubsync.session import concurrently, scratch_path, stage
 from hubsync.sinks.tables import Table
 from hubsync.sources.exports import TableSource
@@ -37,7 +39,10 @@ from hubsync.sources.learning import open_learning
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[TableSource, Hub]:
-    return open_snapshots(spark, data_dir), open_hub(spark, data_dir)
+    """The snapshots and the hub. Triage reads the users twice, so they are staged when needed."""
+    plans = open_snapshots(spark, data_dir)
+    snapshots = cache(lambda name: stage(plans(name), name) if name == "users" else plans(name))
+    return snapshots, open_hub(spark, data_dir)
 
 
 def _folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -130,6 +135,14 @@ def tracker_sync_next_run(
     return resent.selectExpr("* EXCEPT (code)", f"{first_label(causes, 'other')} AS cause")
 
 
+def sync_import_bundles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the sync, write what it sent as JSON documents ready to post, and return those."""
+    hub = open_hub(spark, data_dir)
+    return write_bundles(_sync_of(spark, data_dir, output_dir, hub)(), hub.settings)
+
+
 def sync_missing_options(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -277,9 +290,10 @@ def entity_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Import the entity changes, and return the stored learners with what happened to each."""
     snapshots, hub = _open(spark, data_dir)
     records = stage(_entity_changes(snapshots("users"), hub), "entities")
-    after = effects.imported_hub(hub, _folder(spark, output_dir), imports.ENTITY_TARGET, records)
+    folder = _folder(spark, output_dir)
+    after, applied = effects.imported_hub(hub, folder, imports.ENTITY_TARGET, records)
     learners = entities.linked_learners(after)
-    return effects.with_action(learners, "tracked_entity", records).selectExpr(
+    return effects.with_action(learners, "tracked_entity", applied).selectExpr(
         "existing_id", "user_id", "action", "org_unit", "owner_org_unit", *entities.PROFILE
     )
 
@@ -291,10 +305,9 @@ def enrollment_upsert(
     snapshots, hub = _open(spark, data_dir)
     triaged = users.triage_enrollments(users.triage_users(snapshots("users"), hub), hub)
     records = stage(users.enrollment_changes(triaged), "enrollments")
-    after = effects.imported_hub(
-        hub, _folder(spark, output_dir), imports.ENROLLMENT_TARGET, records
-    )
-    return effects.with_action(after.enrollments, "enrollment", records).selectExpr(
+    folder = _folder(spark, output_dir)
+    after, applied = effects.imported_hub(hub, folder, imports.ENROLLMENT_TARGET, records)
+    return effects.with_action(after.enrollments, "enrollment", applied).selectExpr(
         "enrollment", "existing_id", "action", "tracked_entity", "program", *users.ENROLLMENT_FIELDS
     )
 
@@ -349,8 +362,26 @@ def import_validation(
     checked = ["program", "org_unit", "tracked_entity", "enrollment", "occurred_at"]
     records = events.live_events(hub, checked).withColumnRenamed("event", "record_id")
     report = Table(spark, f"{_folder(spark, output_dir)}/errors")
-    validate_events(records, hub, Validation.FULL, report)
-    return report.read()
+    errors = validation.errors_of(validation.event_rules(records, hub), "program", "org_unit")
+    return report.replace(errors.withColumnRenamed("record_id", "event"))
+
+
+def entity_enrollment_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Report every rule that the hub's entities and enrollments would break if imported again."""
+    hub = open_hub(spark, data_dir)
+    live = hub.entities.where("deleted IS NOT TRUE")
+    people = live.withColumnRenamed("tracked_entity", "record_id")
+    judged = validation.entity_rules(people, hub).select("record_id", "org_unit", "broken_rules")
+    judged = stage(judged, "entities")
+    enrolled = hub.enrollments.withColumnRenamed("enrollment", "record_id")
+    checked = {"entity": judged, "enrollment": validation.enrollment_rules(enrolled, hub, judged)}
+    errors = stack(
+        validation.errors_of(rows, "org_unit").selectExpr(f"'{kind}' AS kind", "*")
+        for kind, rows in checked.items()
+    )
+    return Table(spark, f"{_folder(spark, output_dir)}/errors").replace(errors)
 
 
 def sync_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

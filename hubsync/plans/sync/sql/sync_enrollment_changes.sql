@@ -1,9 +1,10 @@
 -- Records for linked users whose one learning enrollment is missing or out of date.
 SELECT user_id, enrollment AS existing_id,
   coalesce(enrollment,
-    IF(user_id BETWEEN 0 AND 36 ** 10 - 1, 'Z' || to_base(user_id, 36, 10), NULL),
+    IF(user_id BETWEEN 0 AND 36 ** 10 - 1 AND tracked_entity = 'Y' || to_base(user_id, 36, 10),
+      'Z' || to_base(user_id, 36, 10), NULL),
     regexp_extract(translate(to_base64(unhex(sha256(
-    'enrollment:' || user_id
+    'enrollment:' || tracked_entity || '|PrgLearning'
   ))), '+/', ''), '[A-Xa-z][A-Za-z0-9]{10}')) AS record_id,
   tracked_entity, 'PrgLearning' AS program, 'ACTIVE' AS status, org_unit,
   time_created AS enrolled_at, time_created AS occurred_at

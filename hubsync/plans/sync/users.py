@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubsync.functions.ids import user_record_id
+from hubsync.functions.ids import stable_id, user_record_id
 from hubsync.functions.keyvalue import ATTRIBUTE_LIST
 from hubsync.functions.sql import first_label, literal, recode
 from hubsync.functions.times import iso_text
@@ -126,7 +126,13 @@ def triage_enrollments(users: DataFrame, hub: Hub) -> DataFrame:
 
 
 def enrollment_changes(enrollments: DataFrame) -> DataFrame:
-    """Records for the triaged enrollments that are missing or out of date."""
+    """Records for the triaged enrollments that are missing or out of date.
+
+    A user may come to have several entities, each with an enrollment. So the id that spells out
+    the user is only for the entity that the sync made, and others get one of their own.
+    """
     changed = changed_rows(accepted(enrollments), "hub", ENROLLMENT_FIELDS, nulls_clear=True)
-    ids = id_columns("hub.enrollment", user_record_id("enrollment", "user_id"))
+    own_entity, own_id = (user_record_id(kind, "user_id") for kind in ("entity", "enrollment"))
+    other_id = stable_id("enrollment", "tracked_entity", "program")
+    ids = id_columns("hub.enrollment", f"IF(tracked_entity = {own_entity}, {own_id}, {other_id})")
     return changed.selectExpr("*", *ids).drop("hub", "reason")

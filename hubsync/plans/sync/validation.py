@@ -1,18 +1,32 @@
-"""The hub's rules for events, checked before anything is imported."""
+"""The hub's rules for entities, enrollments and events, checked before anything is imported.
+
+Each set of rules takes records with a ``record_id`` and adds ``broken_rules``, which is empty for a
+valid one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from hubsync.functions.sql import all_labels
+from hubsync.functions.sql import all_labels, literal
 from hubsync.functions.times import as_timestamp
-from hubsync.operators.joins import with_flag
+from hubsync.operators.grouping import summarize
+from hubsync.operators.joins import lookup, with_flag
+from hubsync.plans.hub.entities import stated_user
 from hubsync.plans.hub.metadata import members, objects
 from hubsync.sinks.tables import Table
 from hubsync.sources.hub import Hub
 
+Rules = Callable[[DataFrame, Hub], DataFrame]
+
+_PROGRAM_RULES = {
+    "unknown_program": "registers IS NULL",
+    "unassigned_org_unit": "registers IS NOT NULL AND NOT assigned",
+}
+
 
 class Validation(StrEnum):
     """FULL reports every error and passes the rest on, FAIL_FAST stops at one, SKIP trusts all."""
@@ -26,40 +40,94 @@ class ImportFailed(RuntimeError):
     """A payload was refused, and none of it was imported."""
 
 
-def with_broken_rules(events: DataFrame, hub: Hub) -> DataFrame:
-    """Add ``broken_rules``, which is empty for a valid event."""
-    programs = objects(hub, "program").selectExpr(
-        "id AS program", "program_type <=> 'WITH_REGISTRATION' AS registers"
+def no_rules(records: DataFrame, hub: Hub) -> DataFrame:
+    """Every record is valid."""
+    return records.selectExpr("*", "CAST(array() AS array<string>) AS broken_rules")
+
+
+def entity_rules(entities: DataFrame, hub: Hub) -> DataFrame:
+    """An entity needs a known org unit, and a learner a user id that no later one of these has."""
+    units = objects(hub, "org_unit").selectExpr("id AS org_unit")
+    is_learner = f"tracked_entity_type = {literal(hub.settings.learner_type)}"
+    user = stated_user(hub.settings)
+    rows = entities.selectExpr("*", f"IF({is_learner}, {user}, NULL) AS stated")
+    recency = ", ".join(column for column in ("updated_at", "record_id") if column in rows.columns)
+    latest = summarize(
+        rows.where("stated > 0"), ["stated"], f"max(struct({recency})).record_id AS latest_id"
     )
+    rules = {
+        "unknown_org_unit": "NOT known_unit",
+        "bad_user_id": f"{is_learner} AND (stated > 0) IS NOT TRUE",
+        "duplicate_user_id": "record_id <> latest_id",
+    }
+    rows = lookup(rows, latest, ["stated"], spread_by="record_id")
+    rows = with_flag(rows, units, ["org_unit"], "known_unit")
+    return rows.selectExpr(*entities.columns, f"{all_labels(rules)} AS broken_rules")
+
+
+def enrollment_rules(
+    enrollments: DataFrame, hub: Hub, checked_entities: DataFrame | None = None
+) -> DataFrame:
+    """An enrollment needs a date, a program with its org unit, and a valid entity.
+
+    That is one of ``checked_entities`` if these come along with it, and else a live one of the hub.
+    """
+    if checked_entities is None:
+        people = hub.entities.where("deleted IS NOT TRUE").selectExpr("tracked_entity", "true")
+    else:
+        people = checked_entities.selectExpr("record_id", "size(broken_rules) = 0")
+    rows = lookup(enrollments, people.toDF("tracked_entity", "is_valid"), ["tracked_entity"])
+    rules = {
+        "bad_date": f"{as_timestamp('enrolled_at')} IS NULL",
+        "unknown_entity": "is_valid IS NULL",
+        "invalid_entity": "NOT is_valid",
+        **_PROGRAM_RULES,
+    }
+    return _with_program(rows, hub).selectExpr(
+        *enrollments.columns, f"{all_labels(rules)} AS broken_rules"
+    )
+
+
+def event_rules(events: DataFrame, hub: Hub) -> DataFrame:
+    """An event needs a date, a program with its org unit and, if that registers, its enrollment."""
     enrollments = hub.enrollments.selectExpr(
         "enrollment", "struct(program, tracked_entity) AS enrolled"
     )
-    units = members(hub, "program", "org_unit")
-    rows = with_flag(events, units, ["program", "org_unit"], "assigned")
-    rows = rows.join(programs, "program", "left").join(enrollments, "enrollment", "left")
+    rows = lookup(_with_program(events, hub), enrollments, ["enrollment"], spread_by="record_id")
     fits = "enrolled.program <=> program AND enrolled.tracked_entity <=> tracked_entity"
     rules = {
         "bad_date": f"{as_timestamp('occurred_at')} IS NULL",
-        "unknown_program": "registers IS NULL",
-        "unassigned_org_unit": "registers IS NOT NULL AND NOT assigned",
+        **_PROGRAM_RULES,
         "no_enrollment": "registers AND enrolled IS NULL",
         "wrong_enrollment": f"registers AND enrolled IS NOT NULL AND NOT ({fits})",
     }
     return rows.selectExpr(*events.columns, f"{all_labels(rules)} AS broken_rules")
 
 
-def validate_events(records: DataFrame, hub: Hub, mode: str, report: Table) -> DataFrame:
-    """The event records that may be imported. Mode FULL writes all errors to ``report``."""
-    mode = Validation(mode)
-    if mode is Validation.SKIP:
-        return records
-    checked = with_broken_rules(records, hub)
-    errors = checked.selectExpr(
-        "record_id AS event", "explode_outer(broken_rules) AS rule", "program", "org_unit"
-    ).where("rule IS NOT NULL")
-    if mode is Validation.FULL:
-        report.replace(errors)
+def _with_program(records: DataFrame, hub: Hub) -> DataFrame:
+    programs = objects(hub, "program").selectExpr(
+        "id AS program", "program_type <=> 'WITH_REGISTRATION' AS registers"
+    )
+    units = members(hub, "program", "org_unit")
+    assigned = with_flag(records, units, ["program", "org_unit"], "assigned")
+    return assigned.join(programs, "program", "left")
+
+
+def errors_of(checked: DataFrame, *details: str) -> DataFrame:
+    """``record_id``, ``rule`` and some further columns, once for every rule that is broken."""
+    errors = checked.selectExpr("record_id", "explode_outer(broken_rules) AS rule", *details)
+    return errors.where("rule IS NOT NULL")
+
+
+def enforce(records: DataFrame, checked: DataFrame, mode: str, report: Table) -> DataFrame:
+    """The records that break no rule; the very same frame if that is all of them.
+
+    In mode FAIL_FAST any error is fatal. Otherwise all errors are written to ``report``.
+    """
+    errors = errors_of(checked, "org_unit")
+    if Validation(mode) is Validation.FAIL_FAST:
+        if error := errors.first():
+            raise ImportFailed(f"Record {error.record_id} breaks rule {error.rule}")
+    elif not report.replace(errors).isEmpty():
         return checked.where("size(broken_rules) = 0").drop("broken_rules")
-    if error := errors.first():
-        raise ImportFailed(f"Event {error.event} of {error.program} breaks rule {error.rule}")
     return records

@@ -59,6 +59,7 @@ def clinic_tables() -> dict[str, list[dict]]:
         "hub_metadata": [
             {"id": "PrgLearning", "program_type": "WITH_REGISTRATION", **program},
             {"id": "PrgCourses1", **program},
+            *({"id": unit, "kind": "org_unit", "name": unit} for unit in ("Clinic", "Elsewhere")),
         ],
         "tracked_entities": [
             entity(2, "Clinic", AtFirstName="Old", AtPosition0="NURSE", AtPhone0000="1"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,9 @@ from hubsync.plans.extract.job import store_snapshots
 from hubsync.plans.hub.events import course_events, learning_events
 from hubsync.plans.hub.store import HubStore
 from hubsync.plans.sync import imports, queries, users
+from hubsync.plans.sync.bundles import write_bundles
 from hubsync.plans.sync.job import run_sync
-from hubsync.plans.sync.validation import ImportFailed, validate_events
+from hubsync.plans.sync.validation import ImportFailed
 from hubsync.settings import Settings
 from hubsync.sinks import files
 from hubsync.sinks.tables import Table
@@ -191,20 +193,41 @@ def test_missing_snapshots_are_an_error_rather_than_empty(spark, clinic, tmp_pat
         run_sync(spark, str(tmp_path), clinic.export, str(tmp_path))
 
 
-def test_validation_modes(spark, clinic, tmp_path):
-    records = spark.sql(
-        f"""SELECT *, 'PrgLearning' AS program, 'Te2' AS tracked_entity, 'En2' AS enrollment
-        FROM VALUES ('good', 'Clinic', '{EPOCH}'), ('bad', 'Elsewhere', NULL)
-        AS records(record_id, org_unit, occurred_at)"""
-    )
-    report = Table(spark, str(tmp_path))
-    assert validate_events(records, clinic.seed, "SKIP", report).count() == 2
-    with pytest.raises(ImportFailed, match="bad"):
-        validate_events(records, clinic.seed, "FAIL_FAST", report)
-    assert report.location() is None
-    passed = validate_events(records, clinic.seed, "FULL", report)
-    assert rows_of(passed.select("record_id")) == [("good",)]
-    assert rows_of(report.read().select("rule")) == [("bad_date",), ("unassigned_org_unit",)]
+def test_every_record_is_in_exactly_one_bundle(clinic, unbroken):
+    bundles = write_bundles(clinic.sync(unbroken), Settings(), size=2)
+    assert rows_of(bundles.drop("body")) == [
+        ("course_events", 0, "events", 1, 1, 1),
+        ("enrollments", 0, "enrollments", 2, 1, 3),
+        ("entities", 0, "trackedEntities", 2, 1, 2),
+        ("entities", 1, "trackedEntities", 1, 3, 3),
+        ("grade_events", 0, "events", 2, 1, 2),
+    ]
+    bundled = {}
+    for row in bundles.collect():
+        (file,) = unbroken.glob(f"run/bundles/*/phase={row.phase}/bundle={row.bundle}/*.json")
+        ((member, records),) = json.loads(file.read_bytes()).items()
+        assert json.loads(row.body) == {row.list_name: records} and member == row.list_name
+        bundled.setdefault(row.phase, []).extend(records)
+    for phase, records in bundled.items():
+        sent = json_lines(unbroken / f"run/{phase}/payload")
+        assert sorted(records, key=str) == sorted(sent, key=str)
+
+
+def test_the_validation_mode_governs_entities_and_enrollments(spark, tmp_path):
+    tables = clinic_tables()
+    tables["hub_metadata"] = [row for row in tables["hub_metadata"] if row["id"] != "Elsewhere"]
+    tables["lms_users"][2]["timecreated"] = 10**12
+    folder = write_export(tmp_path, **tables)
+    store_snapshots(spark, open_learning(spark, folder), f"{folder}/snapshots")
+    places = f"{folder}/snapshots", folder, f"{folder}/runs"
+    with pytest.raises(ImportFailed, match="Te3 breaks rule unknown_org_unit"):
+        run_sync(spark, *places)
+    assert HubStore(spark, folder, open_hub(spark, folder)).hub().entities.count() == 2
+
+    run = run_sync(spark, *places, validation="FULL", stop_after="enrollments")
+    assert (counts(run)["entities"], counts(run)["enrollments"]) == ((1, 1, 1), (1, 0, 1))
+    assert rows_of(run.table("enrollments/errors").read().select("rule")) == [("bad_date",)]
+    assert rows_of(run.sent("entities").select("user_id")) == [(1,), (2,)]
 
 
 def test_a_refused_payload_ends_the_run_and_imports_none_of_it(spark, tmp_path):
@@ -222,7 +245,8 @@ def test_transferred_users_can_be_left_alone_and_empty_imports_are_skipped(spark
     snapshot = Table(spark, f"{clinic.snapshots}/users/parquet").read().where("user_id = 3")
     triaged = users.triage_users(snapshot, clinic.seed)
     records = users.entity_changes(triaged, Settings(resend_transferred=False))
-    assert imports.import_records(clinic.store(tmp_path), imports.ENTITY_TARGET, records)["skipped"]
+    imported = imports.import_records(clinic.store(tmp_path), imports.ENTITY_TARGET, records)
+    assert imported.summary["skipped"]
     assert not list(tmp_path.iterdir())
 
 
