@@ -21,7 +21,8 @@ def bi_extract_run(
 ) -> DataFrame:
     """Rebuild all reporting tables, and list each with its size and location."""
     folder = output_dir or scratch_path(spark, "reporting")
-    return run_reporting(spark, open_hub(spark, data_dir), run_date, folder).drop("table_name")
+    tables = run_reporting(spark, open_hub(spark, data_dir), run_date, folder)
+    return tables.catalog.drop("table_name")
 
 
 def bi_option_tables(
