@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.functions.months import Months
-from hubsync.plans.analytics import events, facilities, learning
+from hubsync.plans.analytics import events, facilities, learning, training
 from hubsync.plans.extract.snapshots import open_snapshots
 from hubsync.plans.reporting.datasets import FIRST_VALUE_DATE
 from hubsync.plans.sync.grades import grade_lookups, link_grades
@@ -74,3 +74,8 @@ def org_unit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility values added up the org unit hierarchy, per element and month."""
     return facilities.rollup(open_hub(spark, data_dir))
+
+
+def facility_training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's monthly totals beside its staff, enrolled and certified by that month."""
+    return training.panel(open_hub(spark, data_dir).values, open_snapshots(spark, data_dir))

@@ -10,6 +10,7 @@ from hubsync.operators.joins import lookup, with_flag
 from hubsync.operators.numbering import with_neighbours
 from hubsync.plans.extract import snapshots
 from hubsync.plans.hub.events import event_per_fact, live_events, with_element_types
+from hubsync.session import stage
 from hubsync.sources.exports import TableSource
 from hubsync.sources.hub import Hub
 
@@ -31,6 +32,7 @@ def duplicates(hub: Hub) -> DataFrame:
         f"IF({is_test}, course_stage, '') AS stage",
     )
     key = ["program", "org_unit", "course_id", "person", "stage"]
+    facts = stage(facts.select("event", "updated_at", *key), "facts")
     rows = lookup(facts, event_per_fact(facts, key).where("events > 1"), key, "inner")
     return rows.where("event <> hub.event").selectExpr(
         "event", "program", "org_unit", "hub.event AS keep_event", "events AS group_size"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubsync.plans.audits import entities, events
+from hubsync.plans.audits import entities, events, merging
+from hubsync.plans.hub.store import HubStore
 from hubsync.session import scratch_path
 from hubsync.sinks.tables import Table
 from hubsync.sources.hub import open_hub
@@ -21,6 +22,15 @@ def learner_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.identity_clusters(open_hub(spark, data_dir))
 
 
+def duplicate_entity_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the entities that share a user id in a stored copy of the hub; list what changed."""
+    folder = output_dir or scratch_path(spark, "merge")
+    store = HubStore(spark, f"{folder}/hub", open_hub(spark, data_dir))
+    return merging.merge_duplicates(store, Table(spark, f"{folder}/changes"))
+
+
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that record the same fact under different ids, with the one to keep."""
     return events.duplicates(open_hub(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -12,13 +13,13 @@ from hubsync.operators.joins import lookup
 from hubsync.plans.definitions import definition
 from hubsync.queries import all_queries
 from hubsync.session import stage
+from hubsync.sources.exports import open_export
 from tests.support import assert_same, options, run_sql
 
 QUERIES = all_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_SKEW_LIMITS = {
     **NO_BROADCASTS,
-    "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
 }
@@ -37,6 +38,47 @@ def test_a_hot_key_is_split_even_against_an_aggregated_table(spark):
     assert "skew=true" in plan_of(totals)
 
 
+def test_null_keys_are_spread_over_all_partitions(spark):
+    rows = stage(spark.range(8_000).selectExpr("IF(id < 10, id, NULL) AS key", "id"), "sparse")
+    table = stage(spark.range(5).selectExpr("id AS key", "-id AS found"), "table")
+    with options(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, table, ["key"], spread_by="id")
+        placed = joined.selectExpr("spark_partition_id() AS task", "found")
+        per_task = summarize(placed, ["task"], "count(*)", "count(found)").collect()
+    assert max(row[1] for row in per_task) < 2_000 and sum(row[2] for row in per_task) == 5
+
+
+def test_shuffle_partitions_follow_the_input_unless_the_user_chose_them(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.setattr("hubsync.session.STORED_BYTES_PER_PARTITION", 1_000)
+    key, undecided = "spark.sql.shuffle.partitions", spark.newSession()
+    undecided.conf.unset(key)
+    for session in (spark, undecided):
+        open_export(session, sample_dir)("tracker_events")
+    size = os.path.getsize(f"{sample_dir}/tracker_events.parquet")
+    assert (spark.conf.get(key), undecided.conf.get(key)) == ("8", str(size // 1_000))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("duplicate_event_report", "tracker_events", 1),
+        ("read_entities", "tracked_entities", 1),
+        ("sync_entity_changes", "lms_users", 2),
+    ],
+)
+def test_large_tables_are_scanned_no_more_often_than_need_be(
+    spark, untidy_dir, monkeypatch, name, table, scans
+):
+    frames, kind = [], type(spark.range(0))
+    write = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: frames.append(rows) or write(rows)))
+    with options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        frames.append(QUERIES[name](spark, untidy_dir))
+        assert sum(plan_of(rows).count(f"{table}.parquet") for rows in frames) == scans
+
+
 @pytest.mark.parametrize("name", ["sync_grade_changes", "value_transfer_run", "bi_dataset_tables"])
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, untidy_dir, name):
     with options(spark, NO_BROADCASTS):
