@@ -12,9 +12,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hubsync.plans.audits.merging import merge_duplicates
 from hubsync.plans.extract.job import OnShrink, SnapshotShrank, run_extract
 from hubsync.plans.hub.store import HubStore
+from hubsync.plans.nightly.job import run_nightly
 from hubsync.plans.reporting.job import publish_tables, run_reporting
+from hubsync.plans.sync.bundles import write_bundles
 from hubsync.plans.sync.imports import Strategy
 from hubsync.plans.sync.job import PHASES, ImportMode, run_sync
 from hubsync.plans.sync.validation import ImportFailed, Validation
@@ -23,12 +26,12 @@ from hubsync.plans.transfer.values import DEFAULT_START, OnConflict
 from hubsync.queries import all_queries
 from hubsync.session import build_session, own_scratch
 from hubsync.settings import Settings
-from hubsync.sinks.files import new_run_id
+from hubsync.sinks.files import TermsChanged, new_run_id
 from hubsync.sinks.tables import Table
 from hubsync.sources.database import Database
-from hubsync.sources.exports import open_export
+from hubsync.sources.exports import TableSource, open_export
 from hubsync.sources.hub import Hub, open_hub
-from hubsync.sources.learning import connect_learning, open_learning
+from hubsync.sources.learning import PROFILES, connect_learning, open_learning
 from hubsync.sources.pages import open_landed_hub
 from hubsync.streaming import events, learning, values
 from hubsync.streaming.base import read_arrivals
@@ -64,23 +67,26 @@ def _hub(spark: SparkSession, args: argparse.Namespace) -> Hub:
     return HubStore(spark, args.store, seed).hub() if args.store else seed
 
 
+def _learning(spark: SparkSession, args: argparse.Namespace) -> TableSource:
+    if args.database:
+        return connect_learning(spark, args.database, args.table_prefix, args.profile_table)
+    return open_learning(spark, args.source)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the six snapshots of the learning system."""
-    if args.database:
-        source = connect_learning(spark, args.database, args.table_prefix)
-    else:
-        source = open_learning(spark, args.source)
-    return run_extract(spark, source, args.output, args.on_shrink)
+    return run_extract(spark, _learning(spark, args), args.output, args.on_shrink)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Bring the stored hub in step with the snapshots."""
+    """Bring the stored hub in step with the snapshots, and bundle what was sent."""
+    seed = _seed(spark, args)
     run = run_sync(
         spark,
         args.snapshots,
         args.store,
         args.output,
-        seed=_seed(spark, args),
+        seed=seed,
         mode=args.mode,
         strategy=args.strategy,
         validation=args.validation,
@@ -88,13 +94,14 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         stop_after=args.stop_after,
     )
     if not args.stop_after:
+        write_bundles(run, seed.settings)
         run.funnel().sort("flow", "outcome").show(SHOWN_ROWS, truncate=False)
     return run.summary()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the reporting tables, and publish them if a database is given."""
-    catalog = run_reporting(spark, _hub(spark, args), args.run_date, args.output)
+    catalog = run_reporting(spark, _hub(spark, args), args.run_date, args.output).catalog
     if args.database:
         publish_tables(catalog, args.database)
     return catalog
@@ -120,6 +127,25 @@ def _transfer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run.report()
 
 
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Extract, sync, transfer and report in one go."""
+    return run_nightly(
+        _learning(spark, args),
+        open_export(spark, args.responses)("national_responses"),
+        _seed(spark, args),
+        args.output,
+        args.run_date,
+        validation=args.validation,
+        run_id=args.run_id,
+    )
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the entities that share a user id, moving their enrollments and events."""
+    store = HubStore(spark, args.store, _seed(spark, args))
+    return merge_duplicates(store, Table(spark, f"{args.output}/changes"))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the files that have landed."""
     kind = _STREAMS[args.job]
@@ -151,7 +177,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=job)
         return added
 
-    hub, store, dated, named = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    hub, store, dated, named, origin, responses, checked = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    )
     hub.add_argument("--hub", required=True, help="export or landed pages of the hub")
     hub.add_argument("--hub-format", choices=_HUB_READERS, default="parquet")
     hub.add_argument("--settings", type=_settings, help="JSON file with the installation's ids")
@@ -159,32 +187,38 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
     named.add_argument("--run-id", help="name of the run; an unfinished one is resumed")
     database = {"type": _database, "help": "JSON file with the JDBC url and options"}
-
-    extract = command(_extract)
-    source = extract.add_mutually_exclusive_group(required=True)
+    source = origin.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="export of the learning system")
     source.add_argument("--database", **database)
-    extract.add_argument("--table-prefix", default="mdl_")
+    origin.add_argument("--table-prefix", default="mdl_")
+    origin.add_argument("--profile-table", default=PROFILES.database)
+    responses.add_argument("--responses", required=True, help="export with the national responses")
+    checked.add_argument("--validation", choices=list(Validation), default=Validation.FAIL_FAST)
+
+    extract = command(_extract, origin)
     extract.add_argument("--on-shrink", choices=list(OnShrink), default=OnShrink.WARN)
 
-    sync = command(_sync, hub, named)
+    sync = command(_sync, hub, named, checked)
     sync.add_argument("--snapshots", required=True, help="output folder of the extract")
     sync.add_argument("--store", required=True, help="folder that imports are committed to")
     sync.add_argument("--mode", choices=list(ImportMode), default=ImportMode.COMMIT)
     sync.add_argument("--strategy", choices=list(Strategy), default=Strategy.CREATE_AND_UPDATE)
-    sync.add_argument("--validation", choices=list(Validation), default=Validation.FAIL_FAST)
     sync.add_argument("--stop-after", choices=PHASES)
 
     command(_report, hub, store, dated).add_argument("--database", **database)
 
-    transfer = command(_transfer, hub, store, dated, named)
-    transfer.add_argument("--responses", required=True, help="export with the national responses")
+    transfer = command(_transfer, hub, store, dated, named, responses)
     transfer.add_argument("--start-date", type=date.fromisoformat, default=DEFAULT_START)
     transfer.add_argument("--countries", nargs="+")
     transfer.add_argument("--on-conflict", choices=list(OnConflict), default=OnConflict.KEEP)
     transfer.add_argument("--any-field", action="store_true", help="use the loose element filter")
     transfer.add_argument("--max-batches", type=int, help="leave the rest for the next start")
 
+    command(_nightly, origin, responses, hub, dated, named, checked)
+
+    merge = command(_merge, hub)
+    merge.add_argument("--store", required=True, help="folder that the merge is committed to")
+
     stream = command(_stream, hub, store)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--source", help="export of the learning system; default: that of the hub")
@@ -206,5 +240,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with own_scratch(spark):
         try:
             args.run(spark, args).show(SHOWN_ROWS, truncate=False)
-        except (FileNotFoundError, ImportFailed, SnapshotShrank) as refusal:
+        except (FileNotFoundError, ImportFailed, SnapshotShrank, TermsChanged) as refusal:
             raise SystemExit(f"hubsync: {refusal}") from refusal

@@ -14,6 +14,7 @@ _PACKAGES = (
     "plans.sync",
     "plans.reporting",
     "plans.transfer",
+    "plans.nightly",
     "plans.audits",
     "plans.analytics",
     "plans.models",

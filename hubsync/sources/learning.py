@@ -5,7 +5,7 @@ Both give the same fourteen tables under the same names, so a snapshot is define
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +90,8 @@ LEARNING_TABLES = {
     ),
 }
 
-# The export has the optional profile inside its users; the database keeps it apart.
+# The export has the optional profile inside its users; the database keeps it apart, in a table
+# whose name differs from site to site.
 PROFILES = LearningTable(
     "lms_users",
     None,
@@ -112,7 +113,12 @@ def open_learning(spark: SparkSession, folder: str) -> TableSource:
     return lambda name: unstack(export(LEARNING_TABLES[name].export), name)
 
 
-def connect_learning(spark: SparkSession, database: Database, prefix: str = "mdl_") -> TableSource:
+def connect_learning(
+    spark: SparkSession,
+    database: Database,
+    prefix: str = "mdl_",
+    profile_table: str = PROFILES.database,
+) -> TableSource:
     """The learning tables of a live database, each read in parallel ranges of its primary key.
 
     The database only serves range scans; all joins run in Spark. A table is staged when first asked
@@ -129,6 +135,7 @@ def connect_learning(spark: SparkSession, database: Database, prefix: str = "mdl
     @cache
     def table(name: str) -> DataFrame:
         rows = read(LEARNING_TABLES[name])
-        return rows.join(read(PROFILES), "id", "left") if name == "users" else rows
+        profiles = replace(PROFILES, database=profile_table)
+        return rows.join(read(profiles), "id", "left") if name == "users" else rows
 
     return table
