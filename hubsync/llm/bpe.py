@@ -168,8 +168,8 @@ class Encoder:
         undisturbed = self.compatible(left, right, np.arange(len(parts)))
         attainable = np.zeros(len(self.vocabulary.ranks), bool)
         attainable[self.vocabulary.byte_tokens] = True
-        while (new := undisturbed & attainable[left] & attainable[right] & ~attainable[merged]).any():
-            attainable[merged[new]] = True
+        for rank in np.flatnonzero(undisturbed):
+            attainable[merged[rank]] = attainable[left[rank]] and attainable[right[rank]]
         return attainable
 
     def merge_exactly(

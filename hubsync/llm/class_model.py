@@ -56,14 +56,15 @@ class Lexicon:
         data, offsets = flat_bytes(words)
         data, endings = np.append(data, np.uint8(0)), np.zeros(len(words), np.int64)
         for back in range(1, ENDING_BYTES + 1):
-            endings = endings << 8 | data[np.where(np.diff(offsets) >= back, offsets[1:] - back, -1)]
-        pools = (scramble(endings) % ENDING_POOLS).astype(np.int64)
-        return places, np.where((places >= 0) & (places < self.singles), places, self.singles + pools)
+            at = np.where(np.diff(offsets) >= back, offsets[1:] - back, -1)
+            endings = endings << 8 | data[at]
+        pools = self.singles + (scramble(endings) % ENDING_POOLS).astype(np.int64)
+        return places, np.where((places >= 0) & (places < self.singles), places, pools)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``vocabulary`` has every ``word`` of the training texts and its count ``n``."""
+    """A trained model. ``vocabulary`` has every ``word`` that it has seen, and its count ``n``."""
 
     vocabulary: DataFrame
     n_tokens: int
@@ -145,7 +146,8 @@ def _commonest(vocabulary: DataFrame, n_tokens: int, size: int) -> tuple[pa.Arra
     # Only 256 * size words can be this frequent, so the top is picked from a bounded number.
     frequent = F.col("n") >= n_tokens // (256 * size)
     is_end = F.col("word") == END
-    eligible = vocabulary.where(is_end | frequent & (F.octet_length("word") <= BROADCAST_WORD_BYTES))
+    short = F.octet_length("word") <= BROADCAST_WORD_BYTES
+    eligible = vocabulary.where(is_end | frequent & short)
     top = eligible.orderBy(is_end.desc(), F.desc("n"), "word").limit(size).toArrow()
     return top["word"].combine_chunks(), top["n"].to_numpy()
 
@@ -191,7 +193,7 @@ def _score(
     classes: np.ndarray,
     class_scores: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, all of its score but for the counts of the ``rare`` words that the lexicon lacks."""
+    """Per text, its score but for the counts of the ``rare`` words, which the lexicon lacks."""
     word_scores = np.log10(np.append(lexicon.value.counts, 0) + 1)
     for batch in batches:
         words, tokens, offsets = _tokens(batch["text"])

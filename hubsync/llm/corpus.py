@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubsync.session import apply_defaults, stage
+from hubsync.session import apply_defaults, fit_partitions, stage
 from hubsync.sources.exports import table_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -20,12 +20,16 @@ MAX_BROADCAST_IDS = 2_000_000
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``documents`` of an export."""
-    return apply_defaults(spark).read.schema(DOCUMENTS).parquet(table_path(folder, "documents"))
+    return _read(spark, table_path(folder, "documents"), DOCUMENTS)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``pages`` of an export."""
-    return apply_defaults(spark).read.schema(PAGES).parquet(table_path(folder, "pages"))
+    return _read(spark, table_path(folder, "pages"), PAGES)
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return fit_partitions(apply_defaults(spark).read.schema(schema).parquet(path))
 
 
 def beside_texts(ids: DataFrame) -> DataFrame:

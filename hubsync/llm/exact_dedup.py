@@ -105,10 +105,12 @@ def _powers(points: Sequence[int], exponents: np.ndarray) -> np.ndarray:
 def _chunks(texts: DataFrame, size: int) -> DataFrame:
     """Replace ``text`` by ``offset`` and ``chunk``. The empty text has one empty chunk."""
     others = [column for column in texts.columns if column != "text"]
-    encoded = texts.selectExpr(*others, "CAST(coalesce(text, '') AS binary) AS bytes")
     offsets = f"sequence(0, greatest(length(bytes) - 1, 0), {size})"
     chunk = f"named_struct('offset', at, 'chunk', substring(bytes, at + 1, {size}))"
-    return encoded.selectExpr(*others, f"inline_outer(transform({offsets}, at -> {chunk}))")
+    # Read from a column instead of a lambda's argument, all bytes would be copied for each chunk.
+    encoded = "array(CAST(coalesce(text, '') AS binary))"
+    chunks = f"transform({encoded}, bytes -> transform({offsets}, at -> {chunk}))[0]"
+    return texts.selectExpr(*others, f"inline_outer({chunks})")
 
 
 def _verified_copies(texts: DataFrame, chunk_bytes: int, points: Sequence[int]) -> DataFrame:
@@ -139,6 +141,6 @@ def _differing(texts: DataFrame, nominees: DataFrame, chunk_bytes: int) -> DataF
     """The nominees that have a chunk unlike their keeper's. Both have the same length."""
     ids = beside_texts(nominees.select("doc_id", "keep_id"))
     chunks = stage(_chunks(texts.join(ids, "doc_id"), chunk_bytes), "chunks")
-    originals = chunks.where("doc_id = keep_id").selectExpr("keep_id", "offset", "chunk AS original")
-    pairs = chunks.where("doc_id <> keep_id").join(originals.hint("merge"), ["keep_id", "offset"])
+    kept = chunks.where("doc_id = keep_id").selectExpr("keep_id", "offset", "chunk AS original")
+    pairs = chunks.where("doc_id <> keep_id").join(kept.hint("merge"), ["keep_id", "offset"])
     return pairs.where("chunk <> original").select("doc_id").distinct()

@@ -36,6 +36,7 @@ _SLOT_BITS = 20
 # Odd multipliers, one per hash function.
 _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _SLICE_BYTES = 2**16
+_BLOCK_GRAMS = 2**21
 _SPACE = ord(" ")
 # ASCII digits, punctuation and control characters say little, and all count as a space.
 _FOLDED = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
@@ -73,7 +74,7 @@ def train_language_filters(
     """Learn from the rows in which neither ``text`` nor ``lang`` is null.
 
     A language with more than ``max_documents_per_language`` rows is learned from about that many,
-    chosen by a hash of their text.
+    chosen by a hash of their text, so that copies are drawn together.
     """
     prepare_workers(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL")
@@ -140,6 +141,7 @@ def _typical_grams(sample: DataFrame) -> DataFrame:
     common = counts.join(totals, "language").where(f"n / total >= {MIN_SHARE}")
     relative = "n / total / max(n / total) OVER (PARTITION BY gram) AS relative"
     typical = common.selectExpr("*", relative).where(f"relative >= {MIN_RELATIVE_SHARE}")
+    # The lists are fetched one partition at a time, with a job for each.
     return summarize(typical, ["language"], "collect_list(gram) AS grams").coalesce(8)
 
 
@@ -156,7 +158,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per n-gram length: the n-grams of all texts as numbers, and how many each text has."""
+    """All n-grams as numbers, in blocks of bounded size, with how many are from each text."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     padded = np.insert(_FOLDED.take(data), np.repeat(offsets, 2)[1:-1], _SPACE)
     starts = offsets[:-1] + 2 * np.arange(len(texts))
@@ -171,7 +173,10 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for n in GRAM_BYTES:
         inside = np.ones(len(letters), bool)
         inside[np.maximum(ends[:, None] - np.arange(1, n), starts[:, None])] = False
-        yield (windows & np.uint64(256**n - 1))[inside], np.maximum(ends - starts - n + 1, 0)
+        for first in range(0, len(letters), _BLOCK_GRAMS):
+            last = first + _BLOCK_GRAMS
+            counts = (ends - n + 1).clip(first, last) - starts.clip(first, last)
+            yield (windows[first:last] & np.uint64(256**n - 1))[inside[first:last]], counts.clip(0)
 
 
 def _slots(grams: np.ndarray) -> list[np.ndarray]:

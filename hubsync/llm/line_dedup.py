@@ -71,7 +71,7 @@ def dedup_lines(
 
 
 def _phase(rows: DataFrame, label: str) -> DataFrame:
-    """Stage ``rows`` and have Spark drop their shuffle files at once, as they can hold all texts."""
+    """Stage ``rows`` and have Spark drop their shuffle files, which can hold all texts, at once."""
     conf, option = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(option)
     conf.set(option, "true")
@@ -115,14 +115,16 @@ def _suspects(texts: DataFrame, fuzzy: str) -> DataFrame:
     per_document = summarize(per_line, ["doc_id"], "collect_list(struct(line_no, halves)) AS marks")
 
     joined = texts.join(_phase(per_document, "marks").hint("shuffle_hash"), "doc_id")
-    picked = "transform(marks, m -> struct(m.line_no AS line_no, m.halves AS halves, lines[m.line_no] AS line))"
-    return joined.selectExpr("doc_id", rf"inline(transform(array(split(text, '\n')), lines -> {picked})[0])")
+    with_line = "struct(m.line_no AS line_no, m.halves AS halves, lines[m.line_no] AS line)"
+    picked = rf"transform(array(split(text, '\n')), lines -> transform(marks, m -> {with_line}))[0]"
+    return joined.selectExpr("doc_id", f"inline({picked})")
 
 
 def _near_repeats(firsts: DataFrame) -> DataFrame:
     """The places of the distinct lines that are one edit away from an earlier one."""
     wanted = "explode(filter(sequence(0, 3), n -> bit_get(halves, n) = 1)) AS half"
-    halved = _with_halves(firsts.where("halves > 0").selectExpr("*", "length(line) AS chars", wanted))
+    varying = firsts.where("halves > 0")
+    halved = _with_halves(varying.selectExpr("*", "length(line) AS chars", wanted))
     rest = "IF(half % 2 = 0, substring(line, middle + 1), left(line, middle - (frame - chars)))"
     filler = "repeat(' ', frame - chars)"
     variants = halved.selectExpr(
@@ -136,16 +138,17 @@ def _near_repeats(firsts: DataFrame) -> DataFrame:
 
     # The lines that share a variant differ in one character, so the alphabet bounds their number.
     sharing = "OVER (PARTITION BY variant ORDER BY doc_id, line_no ROWS UNBOUNDED PRECEDING)"
-    candidates = variants.selectExpr(
-        *_PLACE, "gap", f"first(doc_id) {sharing} AS other_id", f"first(line_no) {sharing} AS other_no"
-    ).where("doc_id <> other_id OR line_no <> other_no")
-    lines = firsts.where("halves > 0").select(*_PLACE, "line")
+    earliest = (f"first(doc_id) {sharing} AS other_id", f"first(line_no) {sharing} AS other_no")
+    is_later = "doc_id <> other_id OR line_no <> other_no"
+    candidates = variants.selectExpr(*_PLACE, "gap", *earliest).where(is_later)
+    lines = varying.select(*_PLACE, "line")
     others = lines.toDF("other_id", "other_no", "other")
     pairs = candidates.join(others, ["other_id", "other_no"]).join(lines, [*_PLACE])
     # The edit distance is at most 1 if the texts agree on both sides of the gap.
     tail = "greatest(length(line), length(other)) - gap - 1"
     agree = f"left(line, gap) = left(other, gap) AND right(line, {tail}) = right(other, {tail})"
-    return pairs.where(f"abs(length(line) - length(other)) <= 1 AND {agree}").select(*_PLACE).distinct()
+    verified = pairs.where(f"abs(length(line) - length(other)) <= 1 AND {agree}")
+    return verified.select(*_PLACE).distinct()
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

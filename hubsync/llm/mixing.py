@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubsync.llm.corpus import WORD, unique_documents
@@ -81,14 +81,15 @@ def source_targets(sizes: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
         "*", f"IF(weight > 0, {float(recipe.max_passes)}D * source_size, 0D) AS cap"
     )
     order = "PARTITION BY 0 ORDER BY try_divide(cap, weight), number"
-    words_left = f"{float(recipe.volume)}D * sum(source_size) OVER () - sum(cap) OVER ({order}) + cap"
+    budget = f"{float(recipe.volume)}D * sum(source_size) OVER ()"
+    words_left = f"{budget} - sum(cap) OVER ({order}) + cap"
     weight_left = f"sum(weight) OVER ({order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
     guesses = weighted.selectExpr("*", f"try_divide({words_left}, {weight_left}) AS level")
-    targets = guesses.selectExpr(*numbered.columns, "least(cap, weight * max(level) OVER ()) AS target")
-    return stage(targets, "targets")
+    target = "least(cap, weight * max(level) OVER ()) AS target"
+    return stage(guesses.selectExpr(*numbered.columns, target), "targets")
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]):
+def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(s), float(w)) for s, w in weights.items())
         return F.coalesce(*named, F.lit(0.0))
@@ -96,7 +97,7 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]):
 
 
 def plan_mix(sizes: DataFrame, targets: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Per draw: ``doc_id``, ``size``, ``pass``, ``shard`` and ``position``, the last three from 0."""
+    """Per draw: ``doc_id``, ``size``, ``pass``, ``shard`` and ``position``, counted from 0."""
     draws = stage(_draws(sizes, targets, recipe), "draws")
     quotas = summarize(draws, ["number"], "max(block) + 1 AS quota")
     ranges = split_quotas(quotas, recipe.shard_blocks, recipe.seed)
@@ -146,15 +147,12 @@ def _halve(nodes: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
 
     The left half's sample is drawn source by source, each time from the blocks not yet decided.
     """
-    held = {
-        end: f"({end} * {total} DIV {shards} - low * {total} DIV {shards})"
-        for end in ("middle", "high")
-    }
+    before = f"low * {total} DIV {shards}"
+    wanted, pool = (f"{end} * {total} DIV {shards} - {before}" for end in ("middle", "high"))
     draw = _hypergeometric("s.pool", "part.blocks", "s.wanted", f"{seed}, low, high, part.number")
     sample = f"""aggregate(
         parts,
-        named_struct(
-            'pool', {held["high"]}, 'wanted', {held["middle"]}, 'drawn', CAST(array() AS array<long>)),
+        named_struct('pool', {pool}, 'wanted', {wanted}, 'drawn', CAST(array() AS array<long>)),
         (s, part) -> transform(array({draw}), n -> named_struct(
             'pool', s.pool - part.blocks, 'wanted', s.wanted - n, 'drawn', s.drawn || array(n)))[0],
         s -> s.drawn)"""
@@ -163,11 +161,13 @@ def _halve(nodes: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
     )
     left = _half("low", "middle", "part.first", "n")
     right = _half("middle", "high", "part.first + n", "part.blocks - n")
-    return sampled.selectExpr(f"inline(filter(array({left}, {right}), half -> half.low < half.high))")
+    halves = f"filter(array({left}, {right}), half -> half.low < half.high)"
+    return sampled.selectExpr(f"inline({halves})")
 
 
 def _half(low: str, high: str, first: str, blocks: str) -> str:
-    part = f"struct(part.number AS number, part.quota AS quota, {first} AS first, {blocks} AS blocks)"
+    source = "part.number AS number, part.quota AS quota"
+    part = f"struct({source}, {first} AS first, {blocks} AS blocks)"
     parts = f"filter(zip_with(parts, drawn, (part, n) -> {part}), part -> part.blocks > 0)"
     return f"named_struct('low', {low}, 'high', {high}, 'parts', {parts})"
 
@@ -181,7 +181,8 @@ def _hypergeometric(pool: str, marked: str, wanted: str, seed: str) -> str:
     mean, reach = f"{marked} / {pool} * {wanted}", f"5 * sqrt(least({marked}, {wanted}))"
     least = f"greatest(0, {wanted} + {marked} - {pool}, floor({mean} - {reach}))"
     most = f"least({marked}, {wanted}, ceil({mean} + {reach}))"
-    odds_of_next = f"({marked} - k) / (k + 1) * ({wanted} - k) / ({pool} - {marked} - {wanted} + k + 1)"
+    unmarked_left = f"{pool} - {marked} - {wanted} + k"
+    odds_of_next = f"({marked} - k) / (k + 1) * ({wanted} - k) / ({unmarked_left} + 1)"
     uniform = f"(shiftrightunsigned(xxhash64({seed}, k), 12) + 0.5D) / {2**52}"
     return f"""aggregate(
         sequence({least}, {most}),

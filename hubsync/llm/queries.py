@@ -112,7 +112,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, its source's target, the words that the mix takes, and into which shards."""
+    """For each document, its source's target, and the words and shards that the mix gives it."""
     sizes = document_sizes(read_documents(spark, folder))
     targets = source_targets(sizes)
     taken = summarize(

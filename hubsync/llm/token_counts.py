@@ -2,7 +2,7 @@
 
 Such a file is a run of little-endian ids in which a separator id ends each document. Files are cut
 into blocks, which any task searches for separators. A prefix scan then tells each block how many
-documents came before it and where the last one ended, which stitches the documents that span blocks.
+documents came before it and where the last one ended, which stitches those that span blocks.
 """
 
 from __future__ import annotations
@@ -42,7 +42,9 @@ def count_tokens(
     """
     prepare_workers(spark)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    files = listing.selectExpr("_metadata.file_path AS file", f"length DIV {id_bytes} AS file_tokens")
+    files = listing.selectExpr(
+        "_metadata.file_path AS file", f"length DIV {id_bytes} AS file_tokens"
+    )
     blocks = files.where("file_tokens > 0").selectExpr(
         "*", f"explode(sequence(0L, file_tokens - 1, {block_tokens}L)) AS block_start"
     )

@@ -21,7 +21,8 @@ def test_a_fingerprint_does_not_depend_on_the_cuts(frame):
         for size in (7, 256, 1000, len(data))
         for start in range(0, len(data), size)
     ]
-    found = fingerprint_chunks(frame(rows[::-1], "doc_id long, offset long, chunk binary")).collect()
+    chunks = frame(rows[::-1], "doc_id long, offset long, chunk binary")
+    found = fingerprint_chunks(chunks).collect()
     values = (sum(b * pow(x, n, PRIME) for n, b in enumerate(data)) % PRIME for x in POINTS)
     assert [row.fingerprint for row in found] == [(len(data), *values)] * 4
 

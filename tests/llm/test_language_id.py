@@ -35,11 +35,13 @@ def grams(text: str) -> list[bytes]:
     return [padded[at : at + n] for n in (3, 5) for at in range(len(padded) - n + 1)]
 
 
-def test_shares_are_those_of_exact_sets(filters):
+@pytest.mark.parametrize("block", [4, 1000])
+def test_shares_are_those_of_exact_sets(filters, monkeypatch, block):
+    monkeypatch.setattr("hubsync.llm.language_id._BLOCK_GRAMS", block)
     texts = ["a", "the lazy viktor", "über зззз", "q"]
     for text, shares in zip(texts, filters.shares(pa.array(texts))):
         for language, share in zip(filters.languages, shares, strict=True):
-            known = {gram for doc in TAUGHT if doc["lang"] == language for gram in grams(doc["text"])}
+            known = {g for doc in TAUGHT if doc["lang"] == language for g in grams(doc["text"])}
             assert share == pytest.approx(np.mean([g in known for g in grams(text)]), abs=1e-6)
 
 

@@ -23,7 +23,7 @@ def reshared(sizes: dict) -> dict:
     weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s)), cycle((3, 1, 2))))
     targets, left = {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
         capped = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not capped:
             return targets | shares
