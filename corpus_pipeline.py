@@ -10,6 +10,8 @@ columns pass through all but the last stage, and no documents give an empty resu
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.llm.bpe import round_trip
@@ -19,7 +21,7 @@ from hubsync.llm.language_id import drop_unidentified, train_language_filters
 from hubsync.llm.mixing import mix_documents
 from hubsync.llm.simhash import drop_near_duplicates
 from hubsync.llm.vocabulary import Vocabulary
-from hubsync.session import stage
+from hubsync.session import build_session, own_scratch, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the tokenized mix of an export as Parquet, and discard the stages' scratch files."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("export", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    args = parser.parse_args()
+    spark = build_session()
+    with own_scratch(spark):
+        run(spark, args.export).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
