@@ -30,13 +30,19 @@ def touched_rows(
     )
 
 
+def changed_part(
+    table: DataFrame, incoming: DataFrame, key: str, updates: Mapping[str, str]
+) -> DataFrame:
+    """The ``touched_rows`` of a whole table, which is only scanned if the incoming keys are few."""
+    return touched_rows(table.join(incoming.select(key), key, "left_semi"), incoming, key, updates)
+
+
 def upsert(
     table: DataFrame, incoming: DataFrame, key: str, updates: Mapping[str, str]
 ) -> DataFrame:
-    """The whole table after the upsert: its ``touched_rows``, and all others as they are.
+    """The whole table after the upsert: its ``changed_part``, and all others as they are.
 
     Unlike a full outer join, this doesn't shuffle the table when the incoming keys are few.
     """
-    keys = incoming.select(key)
-    held, others = (table.join(keys, key, how) for how in ("left_semi", "left_anti"))
-    return touched_rows(held, incoming, key, updates).unionByName(others)
+    others = table.join(incoming.select(key), key, "left_anti")
+    return changed_part(table, incoming, key, updates).unionByName(others)

@@ -44,8 +44,9 @@ def merge_duplicates(store: HubStore, changes: Table) -> DataFrame:
     stored = changes.replace(stack(rows.toDF(*_CHANGE) for rows in described))
     if not stored.isEmpty():
         store.commit(EVENTS, events)
-        store.commit(ENROLLMENTS, _remaining_enrollments(hub, old_entities, old_enrollments))
-        store.commit(ENTITIES, hub.entities.join(old_entities, "tracked_entity", "left_anti"))
+        replaced = _removal(old_enrollments, "enrollment")
+        store.commit(ENROLLMENTS, stack([replaced, _handed_over(hub, moved)]))
+        store.commit(ENTITIES, _removal(old_entities, "tracked_entity"))
     return stored
 
 
@@ -66,12 +67,13 @@ def _enrollment_survivors(hub: Hub, entities: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_enrollments(hub: Hub, entities: DataFrame, enrollments: DataFrame) -> DataFrame:
-    kept = hub.enrollments.join(enrollments, "enrollment", "left_anti")
-    moved = lookup(kept, entities, ["tracked_entity"]).selectExpr(
-        "* EXCEPT (tracked_entity)", "coalesce(new_entity, tracked_entity) AS tracked_entity"
-    )
-    return moved.select(hub.enrollments.columns)
+def _removal(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr(key, "true AS removed")
+
+
+def _handed_over(hub: Hub, moved: DataFrame) -> DataFrame:
+    owners = moved.selectExpr("enrollment", "new_entity AS tracked_entity")
+    return hub.enrollments.drop("tracked_entity").join(owners, "enrollment")
 
 
 def _relinked_events(hub: Hub, entities: DataFrame, enrollments: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.operators.grouping import latest
 from hubsync.sinks import files
-from hubsync.sinks.tables import MergeTable, PartsTable, Table
+from hubsync.sinks.tables import MergeTable, OverlayTable, PartsTable, Table
 from hubsync.sources.exports import edition
-from hubsync.sources.hub import EVENTS, VALUES, Hub
+from hubsync.sources.hub import ENROLLMENTS, ENTITIES, EVENTS, VALUES, Hub
 from hubsync.sources.schemas import SCHEMAS
 
+_KEYS = {ENTITIES: "tracked_entity", ENROLLMENTS: "enrollment"}
+
 
 def current_copies(events: DataFrame) -> DataFrame:
     """The current copy of each event, deleted or not."""
@@ -22,9 +24,9 @@ def current_copies(events: DataFrame) -> DataFrame:
 class HubStore:
     """A hub that starts as ``seed`` and keeps what imports change in ``folder``.
 
-    The seed is never written to, nor copied ahead of need. Events are by far the largest table and
-    consist of dated copies anyway, so a commit adds copies to them. Values are replaced period by
-    period, and other tables as a whole. One job writes to a store at a time.
+    The seed is never written to, and only its metadata is ever copied. Events consist of dated
+    copies anyway, so a commit adds copies to them. Entities and enrollments are replaced row by
+    row, and values period by period. One job writes to a store at a time.
 
     A table's first commit ties it to the export that it started from. Using it with another is an
     error, since the stored rows would hide the newer ones.
@@ -41,10 +43,15 @@ class HubStore:
         return Hub(cache(self._read), self._seed.settings)
 
     def commit(self, name: str, rows: DataFrame) -> None:
-        """Make a table's new content, or a new copy of some events, visible in one step."""
+        """Make the changed rows of a table, or the whole new metadata, visible in one step.
+
+        Entities and enrollments with a true column ``removed`` are taken out.
+        """
         self._insist_on_seed(name)
         if name == EVENTS:
             self._events().merge_reduced(rows)
+        elif name in _KEYS:
+            self._keyed(name).put(rows)
         else:
             self._table(name).replace(rows)
 
@@ -64,6 +71,8 @@ class HubStore:
             return self._events().stored_rows()
         if name == VALUES:
             return self._values().read()
+        if name in _KEYS:
+            return self._keyed(name).read()
         table = self._table(name)
         return table.read() if table.location() else self._seed.table(name)
 
@@ -76,6 +85,10 @@ class HubStore:
             files.agree_on_terms(self._spark, self._seed_note(name), terms)
             self._checked.add(name)
 
+    def _keyed(self, name: str) -> OverlayTable:
+        path = f"{self._folder}/{name}"
+        return OverlayTable(self._spark, path, _KEYS[name], self._seed.table(name))
+
     def _values(self) -> PartsTable:
         return PartsTable(self._spark, f"{self._folder}/{VALUES}", "period", self._seed.values)
 

@@ -19,7 +19,7 @@ from hubsync.functions.keyvalue import ATTRIBUTE_LIST, DATA_VALUE_LIST
 from hubsync.functions.sql import literal
 from hubsync.functions.times import later_text, now_text
 from hubsync.operators.grouping import latest, summarize
-from hubsync.operators.upsert import touched_rows, upsert
+from hubsync.operators.upsert import changed_part, touched_rows, upsert
 from hubsync.plans.hub.metadata import names
 from hubsync.plans.hub.store import HubStore, current_copies
 from hubsync.plans.sync import claims, payloads, validation
@@ -101,14 +101,14 @@ def merge_entities(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
     }
     for column in ("org_unit", "program_owners", "deleted"):
         updates[column] = f"IF(old.deleted, new.{column}, old.{column})"
-    return upsert(hub.entities, incoming, "tracked_entity", updates)
+    return changed_part(hub.entities, incoming, "tracked_entity", updates)
 
 
 def merge_enrollments(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
     """Add the new enrollments, and give the known ones the records' values."""
     replaced = ("tracked_entity", *ENROLLMENT_FIELDS)
     incoming = records.selectExpr("record_id AS enrollment", "program", *replaced)
-    return upsert(hub.enrollments, incoming, "enrollment", {c: f"new.{c}" for c in replaced})
+    return changed_part(hub.enrollments, incoming, "enrollment", {c: f"new.{c}" for c in replaced})
 
 
 def incoming_events(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:

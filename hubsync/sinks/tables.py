@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hubsync.functions.sql import one_of
+from hubsync.operators.upsert import conform
 from hubsync.sinks import files
 from hubsync.sinks.formats import PARQUET, Format
 
@@ -86,6 +87,32 @@ class Table(_NumberedFolders):
         return f"{self.location()}.{name}"
 
 
+class OverlayTable:
+    """A keyed table that is stored as the rows in which it differs from ``seed``.
+
+    A write costs as much as all changes so far, however large the seed is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, seed: DataFrame):
+        self._changes = Table(spark, path, StructType([*seed.schema]).add("removed", "boolean"))
+        self._key = key
+        self._seed = seed
+
+    def put(self, rows: DataFrame) -> None:
+        """Add or replace rows by key, or take out those whose column ``removed`` is true."""
+        earlier = self._changes.read()
+        kept = earlier.join(rows.select(self._key), self._key, "left_anti")
+        self._changes.replace(conform(rows, earlier).unionByName(kept))
+
+    def read(self) -> DataFrame:
+        """The present content."""
+        if not self._changes.location():
+            return self._seed
+        changes = self._changes.read()
+        unchanged = self._seed.join(changes, self._key, "left_anti").select(self._seed.columns)
+        return unchanged.unionByName(changes.where("removed IS NOT TRUE").drop("removed"))
+
+
 class PartsTable(_NumberedFolders):
     """A table whose parts, one per value of ``column``, are replaced without touching the others.
 
