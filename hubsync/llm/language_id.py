@@ -69,19 +69,22 @@ class LanguageFilters:
 
 
 def train_language_filters(
-    labelled: DataFrame, max_documents_per_language: int = MAX_DOCUMENTS_PER_LANGUAGE
+    labelled: DataFrame,
+    max_documents_per_language: int = MAX_DOCUMENTS_PER_LANGUAGE,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageFilters:
     """Learn from the rows in which neither ``text`` nor ``lang`` is null.
 
     A language with more than ``max_documents_per_language`` rows is learned from about that many,
-    chosen by a hash of their text, so that copies are drawn together.
+    chosen by a hash of their text, so that copies are drawn together. More than
+    ``max_languages`` labels are an error; this bounds the filters, which get broadcast.
     """
     prepare_workers(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = sizes.take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
+    sizes = sizes.take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} different values.")
     languages = [language for language, _ in sizes]
     planes = np.zeros((-(-len(languages) // 8), 2**_SLOT_BITS), np.uint8)
     if not languages:

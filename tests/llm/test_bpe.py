@@ -20,6 +20,7 @@ from hubsync.llm.vocabulary import DEFAULT_FILE, Vocabulary, split_words
 from hubsync.llm.workers import flat_bytes
 
 FILE = Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+# Bits from which deliberately garbled texts are made up.
 PIECES = [*" \n\t\r\x0b\x1c\x85\xa0 　\0'.-_sStdm1٣²éß字😀́", "  ", "re", "ve", "ll"]
 PIECES += ["the", " tion", "<|endoftext|>", "<|end", "oftext|>"]
 
