@@ -213,6 +213,10 @@ def test_every_record_is_in_exactly_one_bundle(clinic, unbroken):
         assert sorted(records, key=str) == sorted(sent, key=str)
 
 
+def test_a_sync_with_nothing_to_send_has_no_bundles(spark, export):
+    assert queries.sync_import_bundles(spark, export()).isEmpty()
+
+
 def test_the_validation_mode_governs_entities_and_enrollments(spark, tmp_path):
     tables = clinic_tables()
     tables["hub_metadata"] = [row for row in tables["hub_metadata"] if row["id"] != "Elsewhere"]
