@@ -3,7 +3,7 @@
 A run of tokens is the byte-pair encoding of its text exactly if every two neighbours are the
 encoding of theirs (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So a greedy
 longest match proposes each word's tokens, all adjacent pairs are checked at once, and only the
-words with a failing pair are merged rank by rank. Each distinct word of a batch is handled once.
+words with a failing pair are merged rank by rank. Each distinct word of a slice is handled once.
 
 Ids are packed as little-endian unsigned integers, which ``numpy.frombuffer`` reads without a copy.
 Rows are independent: nothing is shuffled, repeated rows repeat, and no rows give no rows. A null
@@ -30,7 +30,8 @@ LONG_WORD_BYTES = 128
 
 _NO_MERGE = 2**30
 _LOW_HALF = 2**32 - 1
-_SLICE_BYTES = 4 * 2**20
+# Larger slices repeat fewer words, but encoding one takes about thirty times its size in memory.
+_SLICE_BYTES = 2**20
 
 
 def encode(
