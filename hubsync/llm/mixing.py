@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hubsync.llm.corpus import WORD, unique_documents
 from hubsync.llm.scans import prefix_scan
 from hubsync.operators.grouping import summarize
-from hubsync.session import stage
+from hubsync.session import MAX_PARTITIONS, stage
 
 # A prime above any quota, so that multiplying by it permutes a source's blocks.
 _STRIDE = 1_000_000_000_039
@@ -48,13 +48,16 @@ class Recipe:
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The mix itself: a row with all columns for every draw, each shard together and in order."""
+    """The mix itself: a row with all columns for every draw, in order, a shard to a partition."""
     docs = unique_documents(docs)
     sizes = _sizes(docs)
     plan = plan_mix(sizes, source_targets(sizes, recipe), recipe)
-    places = plan.select("doc_id", "shard", "position").hint("shuffle_hash")
-    placed = docs.select("doc_id", F.struct("*").alias("row")).join(places, "doc_id")
-    return placed.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+    places = stage(plan.select("doc_id", "shard", "position"), "plan")
+    shards = places.selectExpr("coalesce(max(shard), 0) + 1").first()[0]
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    placed = rows.join(places.hint("shuffle_hash"), "doc_id")
+    dealt = placed.repartitionById(min(shards, MAX_PARTITIONS), F.col("shard").cast("int"))
+    return dealt.sortWithinPartitions("shard", "position").select("row.*")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
