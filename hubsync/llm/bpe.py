@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubsync.llm.corpus import readable_text
 from hubsync.llm.vocabulary import Vocabulary, split_words
 from hubsync.llm.workers import byte_strings, column_function, flat_bytes, spans
 
@@ -46,7 +47,7 @@ def encode(
         return encoder.value.encode(texts, id_bytes, match_special)
 
     function = column_function(docs.sparkSession, kernel, "binary", _SLICE_BYTES)
-    return docs.withColumn("token_ids", function(F.coalesce("text", F.lit(""))))
+    return docs.withColumn("token_ids", function(readable_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, id_bytes: int = 4) -> DataFrame:
@@ -72,7 +73,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     result = "token_ids binary, decoded string"
     function = column_function(docs.sparkSession, kernel, result, _SLICE_BYTES)
-    both = docs.withColumn("token_ids", function(F.coalesce("text", F.lit(""))))
+    both = docs.withColumn("token_ids", function(readable_text()))
     return both.withColumns({name: F.col("token_ids")[name] for name in names})
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsync.session import apply_defaults, fit_partitions, stage
@@ -32,6 +32,11 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return fit_partitions(apply_defaults(spark).read.schema(schema).parquet(path))
 
 
+def readable_text() -> Column:
+    """The column ``text`` with null as empty, and U+FFFD for any bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
 def beside_texts(ids: DataFrame) -> DataFrame:
     """Prepare a staged table of numbers for a join with the documents.
 

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubsync.llm.corpus import readable_text
 from hubsync.llm.workers import column_function, flat_bytes, prepare_workers, slices
 from hubsync.operators.grouping import summarize
 from hubsync.session import stage
@@ -93,7 +94,7 @@ def train_language_filters(
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     rate = F.lit([max_documents_per_language / size for _, size in sizes])[number]
     drawn = F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(2**40)) < rate * 2**40)
-    sample = labelled.where(drawn).select(number.alias("language"), "text")
+    sample = labelled.where(drawn).select(number.alias("language"), readable_text().alias("text"))
     filled = np.zeros(len(languages))
     for language, grams in _typical_grams(sample).toLocalIterator():
         slots = np.unique(np.concatenate(_slots(np.array(grams, np.uint64))))
@@ -134,7 +135,7 @@ def _guess(spark: SparkSession, filters: LanguageFilters) -> Column:
         return pa.StructArray.from_arrays(columns, ["language", "score"])
 
     function = column_function(spark, guess, "language string, score double", _SLICE_BYTES)
-    return function(F.coalesce("text", F.lit("")))
+    return function(readable_text())
 
 
 def _typical_grams(sample: DataFrame) -> DataFrame:

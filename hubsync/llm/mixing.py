@@ -5,7 +5,8 @@ target is met. These draws are cut into blocks, which gives the source an exact
 over the output shards then splits the quotas: each node fills its left half with a random sample,
 without replacement, of its blocks. The shards thus get the composition that a global shuffle of
 all blocks would give, and disjoint ranges of each source's permuted blocks, which they shuffle
-locally. Only built-in functions are used, and all randomness is a hash of the seed.
+locally. Only built-in functions are used, and all randomness is a hash of the seed. A source may be
+of any size, but each node lists its sources, so they should be thousands rather than millions.
 
 A null text has size 0, and a null source is a source of its own. Rows without an id are left out
 and rows that share one count once. Documents are taken whole, however long, so a source misses its

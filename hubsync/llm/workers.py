@@ -24,7 +24,10 @@ _prepared = WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound the batches that Python workers get, and let them import this package."""
+    """Bound the batches that Python workers get, and let them import this package.
+
+    Its sources are sent as a small archive, which stays in the shared folder for later executors.
+    """
     apply_defaults(spark, ARROW_DEFAULTS)
     if spark.sparkContext in _prepared:
         return

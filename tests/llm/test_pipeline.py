@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from hubsync.llm.line_dedup import dedup_lines
 from hubsync.session import stage
 
 
@@ -26,6 +27,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert all(row.lossless and len(row.token_ids) == 4 * row.n_tokens for row in docs.collect())
 
 
+def test_bytes_that_are_no_utf8_do_not_stop_a_job(spark, corpus):
+    # Deliberately corrupted for this test.
+    texts = ({"text": f"a line that is nearly the same {n}", "lang": "en"} for n in range(2))
+    docs = corpus(*texts).selectExpr("* EXCEPT (text)", "text || string(X'FF20') AS text")
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.lossless for row in corpus_pipeline.tokenize(spark, known, "").collect()] == [0, 0]
+    assert sorted(row.removed_lines for row in dedup_lines(docs).collect()) == [[], [0]]
+
+
 def test_no_documents(spark, tmp_path):
     pq.write_table(pa.table({"doc_id": pa.array([], pa.int64())}), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
