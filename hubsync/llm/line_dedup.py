@@ -140,7 +140,9 @@ def _near_repeats(firsts: DataFrame) -> DataFrame:
     sharing = "OVER (PARTITION BY variant ORDER BY doc_id, line_no ROWS UNBOUNDED PRECEDING)"
     earliest = (f"first(doc_id) {sharing} AS other_id", f"first(line_no) {sharing} AS other_no")
     is_later = "doc_id <> other_id OR line_no <> other_no"
-    candidates = variants.selectExpr(*_PLACE, "gap", *earliest).where(is_later)
+    matches = variants.selectExpr(*_PLACE, "gap", *earliest).where(is_later)
+    # Within a run of one character every gap matches, but a pair's texts should travel only once.
+    candidates = summarize(matches, [*_PLACE, "other_id", "other_no"], "min(gap) AS gap")
     lines = varying.select(*_PLACE, "line")
     others = lines.toDF("other_id", "other_no", "other")
     pairs = candidates.join(others, ["other_id", "other_no"]).join(lines, [*_PLACE])

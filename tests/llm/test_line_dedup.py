@@ -70,5 +70,10 @@ def test_odd_rows(corpus):
     }
 
 
+def test_long_runs_of_one_character(corpus):
+    rule = "-" * 300_000
+    assert results(corpus(rule, f"{rule}-")) == {0: (rule, 1, []), 1: ("", 1, [0])}
+
+
 def test_no_documents(corpus):
     assert results(corpus()) == {}
