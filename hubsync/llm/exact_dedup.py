@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from hubsync.llm.corpus import beside_texts, unique_documents, without
 from hubsync.llm.workers import flat_bytes, prepare_workers
-from hubsync.operators.grouping import stack, summarize
-from hubsync.operators.joins import lookup
+from hubsync.operators.grouping import summarize
+from hubsync.operators.joins import lookup, with_flag
 from hubsync.session import stage
 
 PRIME = 2**31 - 1
@@ -41,8 +41,7 @@ def exact_duplicates(
     """
     texts = unique_documents(docs.select("doc_id", "text"))
     copies = _verified_copies(texts, chunk_bytes, points)
-    sizes = summarize(copies, ["keep_id"], "count(*) AS group_size")
-    groups = texts.select("doc_id").join(lookup(copies, sizes, ["keep_id"]), "doc_id", "left")
+    groups = texts.select("doc_id").join(beside_texts(copies), "doc_id", "left")
     return groups.selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
@@ -114,27 +113,27 @@ def _chunks(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _verified_copies(texts: DataFrame, chunk_bytes: int, points: Sequence[int]) -> DataFrame:
-    """``doc_id`` and ``keep_id`` of the documents whose text may occur more than once.
+    """``doc_id``, ``keep_id`` and ``group_size`` of the documents whose text occurs repeatedly.
 
-    Nominees that turn out to differ are grouped again among themselves, until none is left.
+    Nominees that turn out to differ are grouped again among themselves, until none does.
     """
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_bytes
     spread = _chunks(texts.where(is_long), chunk_bytes).repartition("doc_id", "offset")
     chunks = _chunks(texts.where(~is_long), chunk_bytes).unionByName(spread)
-    undecided = stage(fingerprint_chunks(chunks, points), "fingerprints")
-    decided = []
-    while True:
-        nominees = stage(_nominees(undecided), "nominees")
-        differing = stage(_differing(texts, nominees, chunk_bytes), "differing")
-        if differing.isEmpty():
-            return stack([*decided, nominees]).select("doc_id", "keep_id")
-        decided.append(nominees.join(differing, "doc_id", "left_anti"))
-        undecided = nominees.join(differing, "doc_id", "left_semi").drop("keep_id")
-
-
-def _nominees(fingerprints: DataFrame) -> DataFrame:
-    groups = summarize(fingerprints, ["fingerprint"], "max(doc_id) AS keep_id", "count(*) AS n")
-    return lookup(fingerprints, groups.where("n > 1").drop("n"), ["fingerprint"], "inner")
+    prints = stage(fingerprint_chunks(chunks, points), "fingerprints")
+    nominees = _nominees(prints.selectExpr("*", "0 AS refuted"))
+    while not (differing := _differing(texts, nominees, chunk_bytes)).isEmpty():
+        marked = with_flag(nominees, differing, ["doc_id"], "differs")
+        refuted = "refuted + int(differs) AS refuted"
+        nominees = _nominees(marked.selectExpr("doc_id", "fingerprint", refuted))
+    return nominees.select("doc_id", "keep_id", "group_size")
+
+
+def _nominees(prints: DataFrame) -> DataFrame:
+    """The documents that share a fingerprint, and have been refuted as copies equally often."""
+    key = ["fingerprint", "refuted"]
+    groups = summarize(prints, key, "max(doc_id) AS keep_id", "count(*) AS group_size")
+    return stage(lookup(prints, groups.where("group_size > 1"), key, "inner"), "nominees")
 
 
 def _differing(texts: DataFrame, nominees: DataFrame, chunk_bytes: int) -> DataFrame:
