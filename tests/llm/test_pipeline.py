@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from hubsync.llm.line_dedup import dedup_lines
@@ -27,6 +28,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert all(row.lossless and len(row.token_ids) == 4 * row.n_tokens for row in docs.collect())
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [2, 3, 3, None]),
+        ("exact_dedup", [1, 2, 3]),
+        ("simhash_near_dedup", [0, 2, 3]),
+        ("mix_sources", [2, 3, 3]),
+        ("bpe_encoding", [0, 1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, corpus, name, kept):
+    long = {"text": "a long text " * 200_000, "lang": "en", "source": "books"}
+    twice = {"doc_id": 3, "text": "long", "source": "web"}
+    docs = corpus(None, "", long, twice, twice, {"doc_id": None, "text": "a text"})
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert sorted((row.doc_id for row in found.collect()), key=str) == kept
+
+
 def test_bytes_that_are_no_utf8_do_not_stop_a_job(spark, corpus):
     # Deliberately corrupted for this test.
     texts = ({"text": f"a line that is nearly the same {n}", "lang": "en"} for n in range(2))
