@@ -3,9 +3,8 @@
 Each stage takes the documents that the one before it kept. Its result is written to the shared
 folder and read back, so losing an executor repeats only tasks of the stage at hand.
 
-A null text counts as empty, and the first stage drops texts without letters. Rows without an id go
-in the second, where rows that share an id become one. Texts of any length are handled whole, extra
-columns pass through all but the last stage, and no documents give an empty result.
+In every stage a null text counts as empty, texts of any length are handled whole, and no rows give
+no rows. Extra columns, whatever their names, pass through all stages but the last.
 """
 
 from __future__ import annotations
@@ -25,27 +24,44 @@ from hubsync.session import build_session, own_scratch, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages that the labelled ones are in."""
+    """Drop the documents that resemble none of the languages that the labelled ones are in.
+
+    Texts without letters go as well. Each row is judged by its text alone, so a null ``lang`` or id
+    does no harm, repeated rows stay or go together, and a tie between languages is no reason to go.
+    """
     return drop_unidentified(docs, train_language_filters(docs))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the greatest id."""
+    """Of documents with the same text, keep the one with the greatest id.
+
+    Empty texts are copies of each other. Rows without an id go, and rows that share one count once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHashes are linked, keep the one with the least id."""
+    """Of documents whose SimHashes are linked, keep the one with the least id.
+
+    Texts without words are one group. Rows without an id go, and rows that share one count once.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights, in shuffled shards."""
+    """Repeat or leave out documents until the sources have their weights, in shuffled shards.
+
+    A null source is a source of its own, and one without words is left out. Ties in the random
+    order go by id. Rows without an id go, and rows that share one count once.
+    """
     return mix_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix its packed token ids, and say whether they decode to its text."""
+    """Give each row of the mix its packed token ids, and say whether they decode to its text.
+
+    Every row gives one, also if it is repeated or has no id. An empty text has no tokens.
+    """
     return round_trip(docs, Vocabulary.load()).selectExpr(
         "doc_id",
         "lang",
