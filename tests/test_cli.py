@@ -8,7 +8,7 @@ import pytest
 
 from hubsync.cli import main
 from hubsync.sinks.tables import Table
-from tests.clinic import clinic_tables
+from tests.clinic import clinic_tables, entity
 from tests.support import rows_of
 
 
@@ -35,6 +35,13 @@ def test_transfer_merges_the_chosen_countries(spark, untidy_dir, tmp_path, capsy
     assert rows_of(counts.select("country")) == [("BREVANA",)]
 
 
+def test_merge_records_which_entity_replaced_which(spark, export, tmp_path):
+    data = export(tracked_entities=[entity(1, "Clinic"), entity(2, "Clinic", AtUserId000="1")])
+    main(f"merge --hub {data} --store {tmp_path}/hub --output {tmp_path}".split())
+    changes = Table(spark, f"{tmp_path}/changes").read()
+    assert rows_of(changes) == [("entity", "Te1", "merged", "Te2", None)]
+
+
 def test_a_stream_takes_the_files_that_have_landed(spark, untidy_dir, tmp_path, capsys):
     inbox = tmp_path / "inbox" / "lms_completions"
     inbox.mkdir(parents=True)
