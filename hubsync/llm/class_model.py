@@ -96,7 +96,7 @@ def train_class_model(
     partial_counts = texts.mapInArrow(_count_words, "word string, n long")
     vocabulary = stage(summarize(partial_counts, ["word"], "sum(n) AS n"), "vocabulary")
     n_tokens, n_types = summarize(vocabulary, [], "coalesce(sum(n), 0)", "count(*)").first()
-    commonest = _commonest(vocabulary, n_tokens, max(broadcast_words, single_words))
+    commonest = _commonest(vocabulary, max(broadcast_words, single_words))
     lexicon = spark.sparkContext.broadcast(Lexicon(*commonest, single_words))
 
     pairs = texts.mapInArrow(partial(_count_pairs, lexicon=lexicon), "pair long, n long")
@@ -142,13 +142,19 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _commonest(vocabulary: DataFrame, n_tokens: int, size: int) -> tuple[pa.Array, np.ndarray]:
-    # Only 256 * size words can be this frequent, so the top is picked from a bounded number.
-    frequent = F.col("n") >= n_tokens // (256 * size)
-    is_end = F.col("word") == END
-    short = F.octet_length("word") <= BROADCAST_WORD_BYTES
-    eligible = vocabulary.where(is_end | frequent & short)
-    top = eligible.orderBy(is_end.desc(), F.desc("n"), "word").limit(size).toArrow()
+def _commonest(vocabulary: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
+    """The end token and at most ``size`` words, commonest first, with their counts.
+
+    The count that they must exceed is found among the distinct counts, of which N tokens allow
+    fewer than the root of 2 N. So no task has to sort the vocabulary.
+    """
+    short = F.octet_length("word").between(1, BROADCAST_WORD_BYTES)
+    levels = summarize(vocabulary.where(short), ["n"], "count(*) AS words")
+    reached = levels.selectExpr("n", "sum(words) OVER (PARTITION BY 0 ORDER BY n DESC) AS words")
+    too_low = reached.where(f"words > {size}").agg(F.max("n")).first()[0] or 0
+    top = vocabulary.where((F.col("word") == END) | short & (F.col("n") > too_low))
+    order = [("is_word", "ascending"), ("n", "descending"), ("word", "ascending")]
+    top = top.withColumn("is_word", F.col("word") != END).toArrow().sort_by(order)
     return top["word"].combine_chunks(), top["n"].to_numpy()
 
 
