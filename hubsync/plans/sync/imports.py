@@ -166,7 +166,7 @@ EVENT_TARGET = Target(
 
 
 class Imported(NamedTuple):
-    """The records that an import applied, and its counts."""
+    """The records that an import applies, and its counts."""
 
     applied: DataFrame
     summary: dict
@@ -183,18 +183,18 @@ def admitted(
     target: Target,
     mode: str,
     report: Table,
-    sent_before: Sequence[DataFrame] = (),
+    earlier: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """The records that may be merged; the very same frame if that is all of them.
 
     In every validation mode, a new record is refused as 'id_taken' if its id belongs to another:
-    one in the hub, one that was ``sent_before`` the hub was last read, or one of these records.
+    one in the hub, one of ``earlier`` records that the hub may not show yet, or one of these.
     """
     if target.rules is None:
         return records
     skips = Validation(mode) is Validation.SKIP
     checked = validation.no_rules(records, hub) if skips else target.rules(records, hub)
-    contested = target.identity.contested(records, hub, sent_before)
+    contested = target.identity.contested(records, hub, earlier)
     if not contested.isEmpty():
         checked = target.identity.with_taken_ids(checked, contested, hub.settings)
     elif skips:
@@ -219,16 +219,14 @@ def import_summary(offered: DataFrame, applied: DataFrame) -> dict:
 
 
 def commit_import(
-    store: HubStore, table: str, merged: DataFrame, offered: DataFrame, applied: DataFrame
-) -> dict:
-    """Commit what merging the ``applied`` records gives, unless there are none; summarize it."""
-    summary = import_summary(offered, applied)
-    if summary["skipped"]:
-        log.info("Nothing to import into %s", table)
+    store: HubStore, hub: Hub, target: Target, imported: Imported, imported_at: str
+) -> None:
+    """Commit what merging the applied records into ``hub`` gives, unless there are none."""
+    if imported.summary["skipped"]:
+        log.info("Nothing to import into %s", target.table)
     else:
-        store.commit(table, merged)
-        log.info("Imported into %s: %s", table, summary)
-    return summary
+        store.commit(target.table, target.merge(hub, imported.applied, imported_at))
+        log.info("Imported into %s: %s", target.table, imported.summary)
 
 
 def import_records(
@@ -237,5 +235,6 @@ def import_records(
     """Import records into the store as it is now, checking nothing but their ids."""
     hub, rejects = store.hub(), store.rejects(target.table)
     applied = admitted(applicable(records, strategy), hub, target, Validation.SKIP, rejects)
-    merged = target.merge(hub, applied, now_text())
-    return Imported(applied, commit_import(store, target.table, merged, records, applied))
+    imported = Imported(applied, import_summary(records, applied))
+    commit_import(store, hub, target, imported, now_text())
+    return imported
