@@ -160,6 +160,8 @@ def _commonest(vocabulary: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, the index among them of each token, and the offsets of each text."""
+    # Arrow would otherwise hold on to the last batch's memory, where NumPy can't use it.
+    pa.default_memory_pool().release_unused()
     texts = pc.ascii_lower(texts.cast(pa.string()).fill_null(""))
     # Splitting a text that ends in white space gives a last, empty word: the end token.
     ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts, END, " "))
