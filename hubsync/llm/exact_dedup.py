@@ -20,7 +20,7 @@ from hubsync.llm.corpus import beside_texts, unique_documents, without
 from hubsync.llm.workers import flat_bytes, prepare_workers
 from hubsync.operators.grouping import summarize
 from hubsync.operators.joins import lookup, with_flag
-from hubsync.session import stage
+from hubsync.session import MAX_PARTITIONS, stage
 
 PRIME = 2**31 - 1
 # Arbitrary points below the prime. Each adds 31 bits to the fingerprint.
@@ -28,6 +28,7 @@ POINTS = (1_103_515_245, 742_938_285, 950_706_376)
 CHUNK_BYTES = 64 * 1024
 # A longer chunk could overflow the 64-bit sum of its terms.
 MAX_CHUNK_BYTES = 2**24
+COPIES_PER_SALT = 256
 
 
 def exact_duplicates(
@@ -138,8 +139,22 @@ def _nominees(prints: DataFrame) -> DataFrame:
 
 def _differing(texts: DataFrame, nominees: DataFrame, chunk_bytes: int) -> DataFrame:
     """The nominees that have a chunk unlike their keeper's. Both have the same length."""
-    ids = beside_texts(nominees.select("doc_id", "keep_id"))
+    ids = beside_texts(nominees.select("doc_id", "keep_id", "group_size"))
     chunks = stage(_chunks(texts.join(ids, "doc_id"), chunk_bytes), "chunks")
-    kept = chunks.where("doc_id = keep_id").selectExpr("keep_id", "offset", "chunk AS original")
-    pairs = chunks.where("doc_id <> keep_id").join(kept.hint("merge"), ["keep_id", "offset"])
-    return pairs.where("chunk <> original").select("doc_id").distinct()
+    return with_originals(chunks).where("chunk <> original").select("doc_id").distinct()
+
+
+def with_originals(chunks: DataFrame) -> DataFrame:
+    """Give each chunk of a copy the ``original`` that its keeper has at the same offset.
+
+    Copies compress so well that Spark, which measures skew in bytes, would overlook a large group.
+    So they are salted by their ``group_size``, and the keeper's chunks are repeated for each salt.
+    """
+    salts = f"least(ceil(group_size / {COPIES_PER_SALT}), {MAX_PARTITIONS})"
+    originals = chunks.where("doc_id = keep_id").selectExpr(
+        "keep_id", "offset", f"explode(sequence(0, {salts} - 1)) AS salt", "chunk AS original"
+    )
+    copies = chunks.where("doc_id <> keep_id").selectExpr(
+        "keep_id", "offset", f"pmod(xxhash64(doc_id), {salts}) AS salt", "doc_id", "chunk"
+    )
+    return copies.join(originals.hint("merge"), ["keep_id", "offset", "salt"]).drop("salt")

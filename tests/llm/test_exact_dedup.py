@@ -4,8 +4,15 @@ from __future__ import annotations
 
 import duckdb
 
-from hubsync.llm.exact_dedup import POINTS, PRIME, exact_duplicates, fingerprint_chunks
+from hubsync.llm.exact_dedup import (
+    POINTS,
+    PRIME,
+    exact_duplicates,
+    fingerprint_chunks,
+    with_originals,
+)
 from hubsync.llm.queries import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups
+from tests.support import options
 
 
 def expected_groups(texts: list) -> list[tuple]:
@@ -34,6 +41,22 @@ def test_colliding_fingerprints_are_told_apart(corpus):
     assert sorted(found) == expected_groups(texts)
 
 
+def test_a_large_group_is_compared_in_all_tasks(spark):
+    group = ("0L AS keep_id", "40000L AS group_size", "0 AS offset", "binary('same') AS chunk")
+    chunks = spark.range(40_000).selectExpr("id AS doc_id", *group)
+    with options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = with_originals(chunks).selectExpr("spark_partition_id() AS task")
+        loads = [load for _, load in tasks.groupBy("task").count().collect()]
+    assert sum(loads) == 39_999 and max(loads) < 10_000
+
+
+def test_impostors_are_found_under_every_salt(corpus, monkeypatch):
+    monkeypatch.setattr("hubsync.llm.exact_dedup.COPIES_PER_SALT", 3)
+    texts = ["abc" if number % 3 else "acb" for number in range(60)]
+    found = exact_duplicates(corpus(*texts), chunk_bytes=2, points=[1]).collect()
+    assert sorted(found) == expected_groups(texts)
+
+
 def test_odd_rows(corpus):
     long = "é long text " * 200_000
     texts = [None, "", "\0", "a", "A", "a ", "a", long, long[:-1] + "!", long]
