@@ -3,21 +3,27 @@
 Such a file is a run of little-endian ids in which a separator id ends each document. Files are cut
 into blocks, which any task searches for separators. A prefix scan then tells each block how many
 documents came before it and where the last one ended, which stitches those that span blocks.
+
+Tasks read their blocks as byte ranges with PyArrow, so a file may be of any size. In a store that
+only Spark can open, Spark's reader delivers the blocks; it takes files whole, of at most 2 GB.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from string import punctuation
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.llm.scans import prefix_scan
 from hubsync.llm.workers import prepare_workers
 from hubsync.session import stage
+from hubsync.sinks.files import hadoop_path
 
 BLOCK_TOKENS = 2**22
 BLOCKS_PER_TASK = 8
@@ -34,24 +40,24 @@ def count_tokens(
 ) -> DataFrame:
     """Per document in the files below ``folder``: where it lies and how many tokens it has.
 
-    The columns are ``file``, ``document`` (its number there, from 0), ``start`` (the index of its
-    first token), ``n_tokens`` (without the separator) and ``terminated``. Two separators in a row
-    enclose an empty document, and tokens after the last are a document that is not terminated.
+    The columns are ``file`` (a URI), ``document`` (its number there, from 0), ``start`` (the index
+    of its first token), ``n_tokens`` (without the separator) and ``terminated``. Two separators in
+    a row enclose an empty document, and tokens after the last are one that is not terminated.
     A document may span any number of blocks, but not files; equal ones each get a row. Bytes too
     few for a last id are ignored. Empty files, like an empty folder, give no rows.
     """
     prepare_workers(spark)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     files = listing.selectExpr(
-        "_metadata.file_path AS file", f"length DIV {id_bytes} AS file_tokens"
-    )
-    blocks = files.where("file_tokens > 0").selectExpr(
-        "*", f"explode(sequence(0L, file_tokens - 1, {block_tokens}L)) AS block_start"
-    )
-    # These rows are tiny but each stands for a long read, so the number of tasks is set by hand.
-    tasks = max(-(-blocks.count() // BLOCKS_PER_TASK), 1)
+        "_metadata.file_path AS file", f"length DIV {id_bytes} AS file_tokens", "content"
+    ).where("file_tokens > 0")
+    files = files.selectExpr("*", f"sequence(0L, file_tokens - 1, {block_tokens}L) AS starts")
+    if _arrow_sees(spark, folder):
+        blocks = _unread_blocks(files)
+    else:
+        blocks = _read_blocks(files, id_bytes, block_tokens)
     search = partial(_search, separator=separator, id_bytes=id_bytes, block_tokens=block_tokens)
-    searched = blocks.repartition(tasks).mapInArrow(search, _SEARCHED)
+    searched = blocks.mapInArrow(search, _SEARCHED)
     found = searched.selectExpr("*", "size(ends) AS documents", "array_max(ends) AS last_end")
 
     stitched = prefix_scan(
@@ -73,13 +79,27 @@ def count_tokens(
     )
 
 
+def _unread_blocks(files: DataFrame) -> DataFrame:
+    blocks = files.selectExpr("file", "file_tokens", "explode(starts) AS block_start")
+    # These rows are tiny but each stands for a long read, so the number of tasks is set by hand.
+    return blocks.repartition(max(-(-blocks.count() // BLOCKS_PER_TASK), 1))
+
+
+def _read_blocks(files: DataFrame, id_bytes: int, block_tokens: int) -> DataFrame:
+    data = f"substring(bytes, at * {id_bytes} + 1, {block_tokens * id_bytes})"
+    block = f"named_struct('block_start', at, 'data', {data})"
+    # Read from a column instead of a lambda's argument, all bytes would be copied for each block.
+    blocks = f"transform(array(content), bytes -> transform(starts, at -> {block}))[0]"
+    return files.selectExpr("file", "file_tokens", f"inline_outer({blocks})")
+
+
 def _search(
     batches: Iterator[pa.RecordBatch], separator: int, id_bytes: int, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_pylist()):
         start, total = block["block_start"], block["file_tokens"]
         size = min(block_tokens, total - start)
-        data = _read(block["file"], start * id_bytes, size * id_bytes)
+        data = block.pop("data", None) or _read(block["file"], start * id_bytes, size * id_bytes)
         ids = np.frombuffer(data, f"<u{id_bytes}", count=size)
         ends = start + np.flatnonzero(ids == separator)
         if start + size == total and ids[-1] != separator:
@@ -88,7 +108,20 @@ def _search(
 
 
 def _read(location: str, offset: int, size: int) -> bytes:
-    """A byte range of a file. Spark's own readers give only whole files, of at most 2 GB."""
-    filesystem, path = FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    filesystem, path = _arrow_path(location)
     with filesystem.open_input_file(path) as file:
         return file.read_at(size, offset)
+
+
+def _arrow_sees(spark: SparkSession, folder: str) -> bool:
+    store, path = hadoop_path(spark, folder)
+    try:
+        filesystem, path = _arrow_path(store.makeQualified(path).toUri().toString())
+        return filesystem.get_file_info(path).type != FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _arrow_path(location: str) -> tuple[FileSystem, str]:
+    # Hadoop leaves letters beyond ASCII as they are in a URI, which PyArrow refuses.
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=punctuation))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 import numpy as np
 import pytest
 
@@ -10,9 +13,20 @@ from hubsync.llm.token_counts import count_tokens
 SEPARATOR = 0x0102
 
 
+@pytest.fixture(params=["plain", "mounted"])
+def folder(request, spark, tmp_path) -> str:
+    """The test's folder, by its path or behind a mount table that only Spark can resolve."""
+    if request.param == "plain":
+        return str(tmp_path)
+    table = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./tokens"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/tokens"
+
+
 @pytest.mark.parametrize("id_bytes, block_tokens", [(2, 64), (4, 2**20)])
-def test_documents_are_stitched_across_blocks(spark, tmp_path, id_bytes, block_tokens):
-    files = {"ended.bin": [0, 0, 61, 64, 63, 1000, 5, 5, 0], "sub folder/open.bin": [63, 200]}
+def test_documents_are_stitched_across_blocks(spark, tmp_path, folder, id_bytes, block_tokens):
+    files = {"ended.bin": [0, 0, 61, 64, 63, 1000, 5, 5, 0], "sub folder/öffen%.bin": [63, 200]}
     expected = []
     (tmp_path / "sub folder").mkdir()
     (tmp_path / "empty.bin").touch()
@@ -25,9 +39,9 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_bytes, block_t
             ids += [0x0201] * length + [SEPARATOR] * terminated
         (tmp_path / name).write_bytes(np.array(ids, f"<u{id_bytes}").tobytes() + b"\x02")
 
-    found = count_tokens(spark, str(tmp_path), SEPARATOR, id_bytes, block_tokens).collect()
-    assert sorted((row.file.split("/")[-1], *row[1:]) for row in found) == expected
+    found = count_tokens(spark, folder, SEPARATOR, id_bytes, block_tokens).collect()
+    assert sorted((unquote(row.file).split("/")[-1], *row[1:]) for row in found) == expected
 
 
-def test_an_empty_folder(spark, tmp_path):
-    assert count_tokens(spark, str(tmp_path), SEPARATOR).count() == 0
+def test_an_empty_folder(spark, folder):
+    assert count_tokens(spark, folder, SEPARATOR).count() == 0
