@@ -21,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsync.llm.exchange import exchange_classes
 from hubsync.llm.workers import flat_bytes, offsets_of, prepare_workers, scramble
 from hubsync.operators.grouping import summarize
 from hubsync.session import stage
+from hubsync.sinks.files import read_note, write_note
 
 CLASSES = 32
 SINGLE_WORDS = 4096
@@ -41,6 +42,9 @@ BROADCAST_WORD_BYTES = 64
 # No word is empty, so the empty one can stand for the end of a text.
 END = ""
 
+_WORD_COUNTS = "word string, n long"
+_CLASS_ARRAYS = ("classes", "transition_counts", "class_types")
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -81,6 +85,35 @@ class ClassModel:
         class_totals = self.transition_counts.sum(axis=0) + self.class_types + 1
         return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / class_totals)
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, where it outlasts the scratch files of its training."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        note = {
+            "n_tokens": self.n_tokens,
+            "n_types": self.n_types,
+            "single_words": self.lexicon.value.singles,
+            "broadcast_words": max(len(self.lexicon.value.words) - 1, 0),
+            **{name: getattr(self, name).tolist() for name in _CLASS_ARRAYS},
+        }
+        write_note(self.vocabulary.sparkSession, f"{folder}/model.json", note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ClassModel:
+        """The model that ``save`` wrote. Its vocabulary stays a table in that folder."""
+        note = read_note(spark, f"{folder}/model.json")
+        if note is None:
+            raise FileNotFoundError(f"{folder} holds no complete model.")
+        prepare_workers(spark)
+        vocabulary = spark.read.schema(_WORD_COUNTS).parquet(f"{folder}/vocabulary")
+        lexicon = Lexicon(*_commonest(vocabulary, note["broadcast_words"]), note["single_words"])
+        return cls(
+            vocabulary,
+            note["n_tokens"],
+            note["n_types"],
+            spark.sparkContext.broadcast(lexicon),
+            **{name: np.array(note[name]) for name in _CLASS_ARRAYS},
+        )
+
 
 def train_class_model(
     docs: DataFrame,
@@ -93,7 +126,7 @@ def train_class_model(
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = docs.select("text")
-    partial_counts = texts.mapInArrow(_count_words, "word string, n long")
+    partial_counts = texts.mapInArrow(_count_words, _WORD_COUNTS)
     vocabulary = stage(summarize(partial_counts, ["word"], "sum(n) AS n"), "vocabulary")
     n_tokens, n_types = summarize(vocabulary, [], "coalesce(sum(n), 0)", "count(*)").first()
     commonest = _commonest(vocabulary, max(broadcast_words, single_words))

@@ -33,6 +33,7 @@ MIN_SHARE = 1 / 200_000
 MIN_RELATIVE_SHARE = 0.25
 MIN_SCORE = 0.1
 
+_STORED = "first int, languages array<string>, false_positive_rates array<double>, plane binary"
 _SLOT_BITS = 20
 # Odd multipliers, one per hash function.
 _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -52,6 +53,30 @@ class LanguageFilters:
     planes: np.ndarray
     false_positive_rates: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the filters to a new folder, as Parquet with a row for every eight languages."""
+        rows = [
+            (
+                first,
+                list(self.languages[first : first + 8]),
+                self.false_positive_rates[first : first + 8].tolist(),
+                self.planes[first // 8].tobytes(),
+            )
+            for first in range(0, len(self.languages), 8)
+        ]
+        spark.createDataFrame(rows, _STORED).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageFilters:
+        """The filters that ``save`` wrote."""
+        rows = sorted(spark.read.schema(_STORED).parquet(folder).collect())
+        planes = np.frombuffer(b"".join(row.plane for row in rows), np.uint8)
+        return cls(
+            tuple(language for row in rows for language in row.languages),
+            planes.reshape(len(rows), 2**_SLOT_BITS),
+            np.array([rate for row in rows for rate in row.false_positive_rates]),
+        )
+
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the estimated share of the text's n-grams that it contains."""
         hits = np.zeros((len(texts), len(self.planes), 8))

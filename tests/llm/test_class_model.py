@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hubsync.llm.class_model import END, score_documents, train_class_model
+from hubsync.llm.class_model import END, ClassModel, score_documents, train_class_model
 from hubsync.llm.exchange import exchange_classes, gains_by_class, log_likelihood
 from hubsync.llm.queries import language_model_scores
+from hubsync.session import own_scratch
 
 
 def tokens(text: str | None) -> list[str]:
@@ -83,6 +84,19 @@ def test_scores_match_counting_by_hand_also_for_odd_rows(corpus):
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
+def test_a_saved_model_scores_alike_after_its_scratch_files_are_gone(spark, corpus, tmp_path):
+    docs = corpus("a a a a b b b c c d e", "b a c f", None)
+    with pytest.raises(FileNotFoundError):
+        ClassModel.load(spark, str(tmp_path))
+    with own_scratch(spark):
+        model = train_class_model(docs, 2, single_words=3, broadcast_words=4, max_steps=2)
+        expected = sorted(score_documents(docs, model).collect())
+        model.save(str(tmp_path))
+    loaded = ClassModel.load(spark, str(tmp_path))
+    assert loaded.lexicon.value.words == model.lexicon.value.words
+    assert sorted(score_documents(docs, loaded).collect()) == expected
+
+
 def test_no_documents(corpus):
     model = train_class_model(corpus(), n_classes=10)
     assert score_documents(corpus(), model).count() == 0

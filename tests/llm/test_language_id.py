@@ -65,6 +65,15 @@ def test_odd_rows(corpus, filters):
     assert {row.score for row in kept} == {"extra"}
 
 
+def test_saved_filters_judge_alike(spark, corpus, filters, tmp_path):
+    docs = corpus(*TAUGHT)
+    for name, trained in (("taught", filters), ("blank", train_language_filters(corpus()))):
+        trained.save(spark, str(tmp_path / name))
+        loaded = LanguageFilters.load(spark, str(tmp_path / name))
+        expected = identify_languages(docs, trained).collect()
+        assert identify_languages(docs, loaded).collect() == expected
+
+
 def test_nothing_to_learn_or_to_judge(corpus, filters):
     assert identify_languages(corpus(), filters).count() == 0
     row = identify_languages(corpus("words"), train_language_filters(corpus())).first()
