@@ -44,9 +44,9 @@ def sketch(text: Column | str, shingle_words: int = SHINGLE_WORDS, scale: int =
 
 
 def merge(first: Column, second: Column) -> Column:
-    """The sketch of two texts taken together. Order and grouping of merges don't matter."""
+    """The sketch of two texts taken together. Order, grouping and repeats don't matter."""
     return F.struct(
-        first["digest"].bitwiseXOR(second["digest"]).alias("digest"),
+        F.least(first["digest"], second["digest"]).alias("digest"),
         F.sort_array(F.array_union(first["hashes"], second["hashes"])).alias("hashes"),
     )
 

@@ -40,6 +40,12 @@ def test_merged_sketches_hold_the_shingles_of_both(frame):
     assert merged.hashes == direct.hashes
 
 
+def test_merging_a_copy_changes_nothing(corpus):
+    own = sketch("text")
+    for merged, alone in corpus("short", words(0, 100)).select(merge(own, own), own).collect():
+        assert merged == alone
+
+
 def test_odd_texts(corpus):
     docs = corpus(None, "", " \n", "Two  WORDS", "two\twords ", "other words")
     own, pair = sketch("text"), sketch(F.lit("two words"))
