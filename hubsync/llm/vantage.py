@@ -7,19 +7,26 @@ guests, and no pair across the two branches needs a look. The top of the tree de
 to overlapping shards, and each shard grows the rest of its tree in one task.
 
 A point has a bit for every depth at which it is a guest. A pair is left to the outer branch if both
-are guests at one depth, so that it is found exactly once.
+are guests at one depth, so that the tree finds it only once.
+
+In a large cloud of near copies, most points lie in the border zone of any vantage point. Such a
+leaf is spread over shards by its bits instead. With the bits dealt out to blocks, two close points
+agree on all but ``radius`` of them, and so meet for one choice of the blocks to leave out (Manku
+et al., "Detecting Near-Duplicates for Web Crawling", 2007).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hubsync.llm.workers import prepare_workers
+from hubsync.llm.workers import prepare_workers, scramble
 
 SHARD_POINTS = 20_000
 # The top of the tree is fitted on a sample, which decides how even the shards are but not the
@@ -31,6 +38,11 @@ _LEAF_POINTS = 256
 _MAX_DEPTH = 62
 _CANDIDATES = 8
 _BLOCK_PAIRS = 2**21
+# The share of its pairs that a split may leave. At the top, its guests also have to be shuffled.
+_TOP_LEFT_OVER = 0.8
+_LEFT_OVER = 0.95
+
+_DEALT = ["leaf", "cell", "id", "fingerprint", "guests"]
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -39,8 +51,16 @@ Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 class _Node:
     vantage: np.uint64
     threshold: int
-    inner: _Node | None
-    outer: _Node | None
+    inner: _Node | _Leaf
+    outer: _Node | _Leaf
+
+
+@dataclass(frozen=True)
+class _Leaf:
+    """For each mask, a point goes to the one of ``cells`` shards that its masked bits hash to."""
+
+    masks: tuple[np.uint64, ...] = (np.uint64(0),)
+    cells: int = 1
 
 
 def close_pairs(points: DataFrame, radius: int, shard_points: int = SHARD_POINTS) -> DataFrame:
@@ -48,7 +68,7 @@ def close_pairs(points: DataFrame, radius: int, shard_points: int = SHARD_POINTS
 
     ``points`` has an ``id`` and a ``fingerprint``, both distinct, and is read three times.
     """
-    return _search(points, radius, shard_points, lambda pairs, _: pairs)
+    return _search(points, radius, shard_points, lambda pairs, _: pairs).distinct()
 
 
 def spanning_pairs(points: DataFrame, radius: int, shard_points: int = SHARD_POINTS) -> DataFrame:
@@ -56,9 +76,8 @@ def spanning_pairs(points: DataFrame, radius: int, shard_points: int = SHARD_POI
     return _search(points, radius, shard_points, _spanning_forest)
 
 
-def _search(
-    points: DataFrame, radius: int, shard_points: int, report: Callable[[Pairs, int], Pairs]
-) -> DataFrame:
+def deal_out(points: DataFrame, radius: int, shard_points: int = SHARD_POINTS) -> DataFrame:
+    """The points by shard, which a ``leaf`` and a ``cell`` name. Any two close ones share one."""
     prepare_workers(points.sparkSession)
     rate = min(SAMPLE_PER_SHARD / shard_points, MAX_SAMPLE / max(points.count(), 1))
     drawn = points.where(f"pmod(xxhash64(fingerprint), {2**40}) < {int(rate * 2**40)}")
@@ -68,37 +87,58 @@ def _search(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch["fingerprint"].to_numpy().view(np.uint64)
-            for shard, members, guests in _route(top.value, prints, radius):
-                columns = [np.full(len(members), shard), *batch.take(members).columns, guests]
-                yield pa.record_batch(columns, ["shard", "id", "fingerprint", "guests"])
+            for leaf, cells, members, guests in _route(top.value, prints, radius):
+                columns = [np.full(len(members), leaf), cells, *batch.take(members).columns, guests]
+                yield pa.record_batch(columns, _DEALT)
+
+    schema = ", ".join(f"{column} long" for column in _DEALT)
+    return points.selectExpr("CAST(id AS long)", "fingerprint").mapInArrow(deal, schema)
 
+
+def _search(
+    points: DataFrame, radius: int, shard_points: int, report: Callable[[Pairs, int], Pairs]
+) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, ids, prints, guests = map(np.array, pa.Table.from_batches(batches).sort_by("id"))
-        pairs = _pairs(prints.view(np.uint64), guests, radius, int(shard[0]).bit_length() - 1)
+        leaf, _, ids, prints, guests = map(np.array, pa.Table.from_batches(batches).sort_by("id"))
+        pairs = _pairs(prints.view(np.uint64), guests, radius, int(leaf[0]).bit_length() - 1)
         for first, second in report(pairs, len(ids)):
             yield pa.record_batch([ids[first], ids[second]], ["first", "second"])
 
-    dealt = points.selectExpr("CAST(id AS long)", "fingerprint").mapInArrow(
-        deal, "shard long, id long, fingerprint long, guests long"
-    )
-    return dealt.groupBy("shard").applyInArrow(search, "first long, second long")
+    shards = deal_out(points, radius, shard_points).groupBy("leaf", "cell")
+    return shards.applyInArrow(search, "first long, second long")
 
 
-def _fit(sample: np.ndarray, radius: int, depth: int = 0) -> _Node | None:
-    split = len(sample) > SAMPLE_PER_SHARD and _best_split(sample, radius, depth)
+def _fit(sample: np.ndarray, radius: int, depth: int = 0) -> _Node | _Leaf:
+    split = len(sample) > SAMPLE_PER_SHARD and _best_split(sample, radius, depth, _TOP_LEFT_OVER)
     if not split:
-        return None
+        return _fit_leaf(sample, radius)
     branches = (_fit(sample[side], radius, depth + 1) for side in _sides(sample, *split, radius))
     return _Node(*split, *branches)
 
 
-def _best_split(prints: np.ndarray, radius: int, depth: int) -> tuple[np.uint64, int] | None:
-    """The vantage point and threshold that leave the fewest pairs, if that saves any work."""
+def _fit_leaf(sample: np.ndarray, radius: int) -> _Leaf:
+    """Take more blocks until the points that agree under a mask fit a shard, or none would pay."""
+    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    bits = np.array(sorted(bits, key=lambda b: abs(2 * np.count_nonzero(sample & b) - len(sample))))
+    leaf, cells = _Leaf(), -(-len(sample) // SAMPLE_PER_SHARD)
+    for count in range(radius + 1, 65):
+        agreeing = (np.unique_counts(sample & mask).counts.max() for mask in leaf.masks)
+        if comb(count, radius) >= cells or max(agreeing) <= SAMPLE_PER_SHARD:
+            break
+        blocks = [bits[first::count].sum() for first in range(count)]
+        leaf = _Leaf(tuple(map(sum, combinations(blocks, count - radius))), cells)
+    return leaf
+
+
+def _best_split(
+    prints: np.ndarray, radius: int, depth: int, max_left_over: float = _LEFT_OVER
+) -> tuple[np.uint64, int] | None:
+    """The vantage point and threshold that leave the fewest pairs, if that saves enough work."""
     vantages = prints[:: len(prints) // _CANDIDATES]
     distances = np.bitwise_count(vantages[:, None] ^ prints)
     within = np.cumsum([np.bincount(row, minlength=65 + radius) for row in distances], axis=1)
     left_over = (within[:, radius:] / len(prints)) ** 2 + (1 - within[:, :65] / len(prints)) ** 2
-    if depth == _MAX_DEPTH or left_over.min() > 0.95:
+    if depth == _MAX_DEPTH or left_over.min() > max_left_over:
         return None
     best, threshold = divmod(int(left_over.argmin()), 65)
     return vantages[best], threshold
@@ -109,13 +149,15 @@ def _sides(prints: np.ndarray, vantage: np.uint64, threshold: int, radius: int)
     return [distances <= threshold + radius, distances > threshold]
 
 
-def _route(top: _Node | None, prints: np.ndarray, radius: int) -> Iterator[tuple]:
-    """Per shard: its path from the root as binary digits after a 1, its points and their bits."""
+def _route(top: _Node | _Leaf, prints: np.ndarray, radius: int) -> Iterator[tuple]:
+    """Per leaf and mask: the path as binary digits after a 1, cells, points and guest bits."""
     pending = [(top, 1, np.arange(len(prints)), np.zeros(len(prints), np.int64))]
     while pending:
         node, path, members, guests = pending.pop()
-        if node is None:
-            yield path, members, guests
+        if isinstance(node, _Leaf):
+            for number, mask in enumerate(node.masks):
+                cells = (scramble(prints[members] & mask) % node.cells).astype(np.int64)
+                yield path, number * node.cells + cells, members, guests
             continue
         inner, outer = _sides(prints[members], node.vantage, node.threshold, radius)
         if inner.any():
