@@ -102,8 +102,9 @@ def train_language_filters(
     """Learn from the rows in which neither ``text`` nor ``lang`` is null.
 
     A language with more than ``max_documents_per_language`` rows is learned from about that many,
-    chosen by a hash of their text, so that copies are drawn together. More than
-    ``max_languages`` labels are an error; this bounds the filters, which get broadcast.
+    chosen by a hash of their text. Copies count once, so no group of them can swell the sample or
+    pass for a whole language. More than ``max_languages`` labels are an error; this bounds the
+    filters, which get broadcast.
     """
     prepare_workers(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL")
@@ -121,7 +122,7 @@ def train_language_filters(
     drawn = F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(2**40)) < rate * 2**40)
     sample = labelled.where(drawn).select(number.alias("language"), readable_text().alias("text"))
     filled = np.zeros(len(languages))
-    for language, grams in _typical_grams(sample).toLocalIterator():
+    for language, grams in _typical_grams(sample.distinct()).toLocalIterator():
         slots = np.unique(np.concatenate(_slots(np.array(grams, np.uint64))))
         planes[language // 8, slots] |= 1 << language % 8
         filled[language] = len(slots) / 2**_SLOT_BITS

@@ -65,6 +65,12 @@ def test_odd_rows(corpus, filters):
     assert {row.score for row in kept} == {"extra"}
 
 
+def test_a_large_group_of_copies_teaches_no_more_than_one(corpus, filters):
+    flooded = train_language_filters(corpus(*TAUGHT, *[TAUGHT[1]] * 500))
+    assert flooded.languages == filters.languages
+    assert np.array_equal(flooded.planes, filters.planes)
+
+
 def test_saved_filters_judge_alike(spark, corpus, filters, tmp_path):
     docs = corpus(*TAUGHT)
     for name, trained in (("taught", filters), ("blank", train_language_filters(corpus()))):
