@@ -22,23 +22,26 @@ RULES = "host string, path string, verdict string"
 
 # The host and the path, as they follow the first "://".
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
+_AROUND_HOST = r"^.*@|\.?(:[0-9]*)?$"
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", bare_hosts: bool = False
+) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, the deciding ``rule`` and its ``verdict``.
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest
     rule wins; among equally long ones the longer host, and then "block". Without one, ``rule`` is
-    null and the verdict is ``default``.
+    null and the verdict is ``default``. With ``bare_hosts``, a URL's credentials, port and closing
+    dot are no part of its host, so that they don't get it past a rule.
 
     A URL that is null or lacks "://" has an empty host and path. Rows equal in id and URL give one
     result, and a null id is an id like any other. A rule without a path fits every path, and one
     without a host or verdict is ignored. So are other columns. No pages give no rows.
     """
-    urls = pages.select(
-        "page_id", "url", _lower(_url_part(1)).alias("host"), _url_part(2).alias("path")
-    )
+    host = F.regexp_replace(_url_part(1), _AROUND_HOST, "") if bare_hosts else _url_part(1)
+    urls = pages.select("page_id", "url", _lower(host).alias("host"), _url_part(2).alias("path"))
     rules = rules.dropna(subset=["host", "verdict"]).select(
         _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     )

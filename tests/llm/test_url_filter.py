@@ -68,3 +68,14 @@ def test_query_matches_its_sql(spark, sample_dir):
     database.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
     expected = database.sql(URL_VERDICTS_SQL).fetchall()
     assert sorted(url_verdicts(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_bare_hosts_leave_no_way_around_a_rule(frame):
+    # The credentials are made up.
+    hosts = ["example.com:8080", "me:pw@Example.com.", "a.example.com.:1", "example.com@other.org"]
+    urls = [{"page_id": n, "url": f"http://{host}/"} for n, host in enumerate(hosts)]
+    rule = {"host": "example.com", "path": "/", "verdict": "block"}
+    pages, rules = frame(urls, PAGES), frame([rule], RULES)
+    found = sorted(judge_urls(pages, rules, bare_hosts=True).collect())
+    assert [row.host for row in found] == ["example.com"] * 2 + ["a.example.com", "other.org"]
+    assert [row.verdict for row in found] == ["block"] * 3 + ["allow"]
