@@ -1,11 +1,12 @@
 """Which learning account stands behind a hub entity, found without the entity's user id.
 
 A classifier, trained on entities that are linked already, weighs names, profile and times. It
-sees every kind of namesake: the accounts with the entity's full name and org unit are grouped by
-profile, within which only the time tells them apart, and each group nominates its nearest account
-before and after the entity. For retyped names and moves, each smaller combination of clues also
-nominates the account that was made last before the entity. So an entity has few candidates,
-however common its name or large its facility.
+sees every kind of namesake. Accounts are grouped by name, org unit and profile, so that only the
+time tells a group's members apart. Every group at the entity's org unit whose full name is the
+entity's, or one retyped letter away, nominates its nearest account before and after the entity.
+For moves and changed names, each smaller combination of clues also nominates the account that was
+made last before the entity. So an entity has few candidates, however common its name or large its
+facility.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ MIN_CONFIDENCE = 0.2
 
 _CLUES = ("first_name", "last_name", "unit")
 _PROFILE = ("gender", "position")
+_SPELLING = f"xxhash64({', '.join(_CLUES)}) AS spelling"
+_GROUP = f"xxhash64({', '.join(_CLUES + _PROFILE)}) AS group"
 _NAMES = [f"{folded_name(name)} AS {name}" for name in ("first_name", "last_name")]
 _TRAITS = "struct(first_name, last_name, gender, position, units, made)"
 
@@ -90,22 +93,33 @@ def _by_some_clues(placed: DataFrame, id_column: str) -> DataFrame:
     return placed.selectExpr(id_column, "made", f"explode(array({hashes})) AS clues").dropna()
 
 
-def _by_group(placed: DataFrame, id_column: str) -> DataFrame:
-    """Two rows per person and group of namesakes; in one of them, time runs backwards."""
-    ways = placed.where(all_present(_CLUES)).selectExpr("*", "explode(array(1L, -1L)) AS way")
-    clues = f"xxhash64(way, {', '.join(_CLUES + _PROFILE)}) AS clues"
-    return ways.selectExpr(id_column, "made * way AS made", clues)
+def _by_group(grouped: DataFrame, id_column: str) -> DataFrame:
+    """Two rows per person and ``group`` of namesakes; in one of them, time runs backwards."""
+    ways = grouped.selectExpr("*", "explode(array(1L, -1L)) AS way")
+    return ways.selectExpr(id_column, "made * way AS made", "xxhash64(way, group) AS clues")
+
+
+def _shortened_names(named: DataFrame, label: str) -> DataFrame:
+    """Per ``label``: hashes of its org unit with its full name, whole and less each one letter."""
+    names = named.selectExpr(label, "unit", "first_name || ' ' || last_name AS name").distinct()
+    shortened = "at -> xxhash64(unit, left(name, at) || substring(name, at + 2))"
+    hashes = f"array_distinct(transform(sequence(0, length(name)), {shortened}))"
+    return names.selectExpr(label, f"explode({hashes}) AS shortened")
 
 
 def _candidates(entities: DataFrame, accounts: DataFrame) -> DataFrame:
     seekers, offers = (
         people.selectExpr("*", "explode_outer(units) AS unit") for people in (entities, accounts)
     )
-    groups = offers.select(*_CLUES, *_PROFILE).distinct()
-    namesakes = seekers.drop(*_PROFILE).join(groups, list(_CLUES))
+    spelled = seekers.where(all_present(_CLUES)).selectExpr("*", _SPELLING)
+    grouped = offers.where(all_present(_CLUES)).selectExpr("*", _GROUP)
+    alike = _shortened_names(spelled, "spelling").join(
+        _shortened_names(grouped, "group"), "shortened"
+    )
+    namesakes = spelled.join(alike.select("spelling", "group").distinct(), "spelling")
     nominated = with_nearest_before(
         stack([_by_some_clues(seekers, "tracked_entity"), _by_group(namesakes, "tracked_entity")]),
-        stack([_by_some_clues(offers, "candidate"), _by_group(offers, "candidate")]),
+        stack([_by_some_clues(offers, "candidate"), _by_group(grouped, "candidate")]),
         key="clues",
         time="made",
         value="candidate",

@@ -104,6 +104,16 @@ def test_proposals_cover_all_open_entities_and_ignore_their_user_ids(spark, unti
     assert_same(blind.drop("stated_user_id"), found.drop("stated_user_id"))
 
 
+def proposals_at_one_clinic(spark, export, accounts: list[dict], people: list[dict]) -> list[tuple]:
+    folder = export(
+        lms_users=accounts,
+        lms_memberships=[{"kind": "cohort", "userid": a["id"], "cohortid": 1} for a in accounts],
+        lms_catalog=[{"id": 1, "kind": "cohort", "idnumber": "Clinic"}],
+        tracked_entities=people,
+    )
+    return rows_of(entity_user_matching(spark, folder).select("tracked_entity", "proposed_user_id"))
+
+
 def test_namesakes_at_one_facility_each_get_their_own_account(spark, export):
     # Made-up pairs of namesakes, a doctor and a nurse. Their entities follow both accounts.
     profiles = [("1", "Doctor", "MALE", "DOCTOR"), ("2", "Nurse", "FEMALE", "NURSE")]
@@ -116,14 +126,22 @@ def test_namesakes_at_one_facility_each_get_their_own_account(spark, export):
         accounts.append(account | times | {"gender": gender, "cadre": cadre})
         traits = dict(zip(("AtGender000", "AtPosition0"), codes), AtFirstName=f"N{pair}")
         people.append(entity(user, "Clinic", **traits) | {"created_at": f"{made:%F}T01:00:00.000"})
-    folder = export(
-        lms_users=accounts,
-        lms_memberships=[{"kind": "cohort", "userid": a["id"], "cohortid": 1} for a in accounts],
-        lms_catalog=[{"id": 1, "kind": "cohort", "idnumber": "Clinic"}],
-        tracked_entities=people,
-    )
-    found = entity_user_matching(spark, folder).select("tracked_entity", "proposed_user_id")
-    assert rows_of(found) == [("Te42", 42), ("Te43", 43)]
+    assert proposals_at_one_clinic(spark, export, accounts, people) == [("Te42", 42), ("Te43", 43)]
+
+
+def test_a_retyped_name_finds_its_account_behind_later_colleagues(spark, export):
+    # Made-up trios with one last name and profile, whose entities lose, change or gain a letter.
+    spellings = [("Mariana", "Marana"), ("Josephine", "Josephina"), ("Gertrud", "Gertrude")]
+    accounts, people = [], []
+    for user in range(3, 66):
+        trio, (name, retyped) = user // 3, spellings[user % 3]
+        made = datetime(2003 + trio, 6, 1, tzinfo=UTC)
+        account = {"id": user, "firstname": name, "lastname": chr(64 + trio) * 4, "deleted": 0}
+        accounts.append(account | {"timecreated": int(made.timestamp()) + 60 * (user % 3)})
+        names = {"AtFirstName": retyped, "AtLastName0": account["lastname"]}
+        people.append(entity(user, "Clinic", **names) | {"created_at": f"{made:%F}T01:00:00.000"})
+    found = proposals_at_one_clinic(spark, export, accounts, people)
+    assert found == [("Te63", 63), ("Te64", 64), ("Te65", 65)]
 
 
 @pytest.mark.parametrize("query", [certificate_prediction, value_forecast, entity_user_matching])
