@@ -39,6 +39,7 @@ _SLOT_BITS = 20
 _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _SLICE_BYTES = 2**16
 _BLOCK_GRAMS = 2**21
+_LETTER = r"\pL"
 _SPACE = ord(" ")
 # ASCII digits, punctuation and control characters say little, and all count as a space.
 _FOLDED = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
@@ -145,7 +146,13 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def drop_unidentified(
     docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns, that score above ``min_score`` in a learned language."""
+    """The rows, with all their columns, that score above ``min_score`` in a learned language.
+
+    Filters that have learned nothing are no evidence against a text, so they reject only those
+    that are null or have no letter.
+    """
+    if not filters.planes.any():
+        return docs.where(readable_text().rlike(_LETTER))
     return docs.where(_guess(docs.sparkSession, filters)["score"] > min_score)
 
 
@@ -154,7 +161,7 @@ def _guess(spark: SparkSession, filters: LanguageFilters) -> Column:
 
     def guess(texts: pa.Array) -> pa.Array:
         names = pa.array([UNDETERMINED, *shared.value.languages])
-        letters = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        letters = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         undetermined = np.where(letters, -1.0, 0.0)
         shares = np.column_stack([undetermined, shared.value.shares(texts) * letters[:, None]])
         columns = [names.take(shares.argmax(axis=1)), pa.array(shares.max(axis=1).clip(0))]

@@ -92,3 +92,11 @@ def test_query_is_accurate_on_held_out_documents(spark, sample_dir, sample_docum
     assert sorted(row.doc_id for row in found) == sorted(labels)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in found if row.held_out]) > 0.99
+
+
+@pytest.mark.parametrize("label", [None, "en"])
+def test_a_corpus_without_labelled_text_is_not_emptied(corpus, label):
+    docs = corpus({"text": None, "lang": label}, "plain words", "ωψχ", "12 + 3", "")
+    kept = drop_unidentified(docs, train_language_filters(docs))
+    assert kept.columns == docs.columns
+    assert [row.doc_id for row in kept.collect()] == [1, 2]
