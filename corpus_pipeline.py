@@ -28,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without letters go as well. Each row is judged by its text alone, so a null ``lang`` or id
     does no harm, repeated rows stay or go together, and a tie between languages is no reason to go.
+    If no text has a label, all texts with letters stay.
     """
     return drop_unidentified(docs, train_language_filters(docs))
 
