@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hubsync.llm.corpus import unique_documents
 from hubsync.llm.workers import code_points, prepare_workers, scramble, slices
@@ -43,10 +44,27 @@ def dedup_lines(
     A null text stays null and has no lines. Rows without an id are left out, rows that share one
     count once, other columns are ignored, and no rows give no rows.
     """
+    return _cleaned(unique_documents(docs.select("doc_id", "text")), max_edits, min_fuzzy_chars)
+
+
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = MIN_FUZZY_CHARS
+) -> DataFrame:
+    """The documents with the ``text`` that ``dedup_lines`` leaves them, even if that is empty.
+
+    All other columns stay as they are, also those that describe the text, such as its length.
+    """
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = unique_documents(docs).select("doc_id", "text", others)
+    cleaned = _cleaned(rows, max_edits, min_fuzzy_chars)
+    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
+
+
+def _cleaned(texts: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
+    """The columns of ``dedup_lines``, followed by any that ``texts`` has besides id and text."""
     if max_edits not in (0, 1) or min_fuzzy_chars < 1:
         raise ValueError("max_edits must be 0 or 1, and min_fuzzy_chars at least 1.")
-    prepare_workers(docs.sparkSession)
-    texts = unique_documents(docs.select("doc_id", "text"))
+    prepare_workers(texts.sparkSession)
     fuzzy = f"length(line) >= {min_fuzzy_chars}" if max_edits else "false"
     suspects = _phase(_suspects(texts, fuzzy), "suspect-lines")
 
@@ -67,6 +85,7 @@ def dedup_lines(
         rf"IF(removed IS NULL, text, array_join({remaining}, '\n')) AS text",
         "IF(text IS NULL, 0, size(lines)) AS n_lines",
         "coalesce(removed, array()) AS removed_lines",
+        *texts.drop("doc_id", "text").columns,
     )
 
 

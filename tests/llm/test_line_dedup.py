@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from hubsync.llm.line_dedup import dedup_lines
+from hubsync.llm.line_dedup import dedup_lines, drop_repeated_lines
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -77,3 +77,19 @@ def test_long_runs_of_one_character(corpus):
 
 def test_no_documents(corpus):
     assert results(corpus()) == {}
+
+
+def test_dropping_lines_keeps_all_other_columns(corpus):
+    twice = {"doc_id": 2, "text": "own\nall rights are reserved!", "source": "web"}
+    docs = corpus("all rights are reserved", None, twice, twice, "own")
+    docs = docs.selectExpr("*", "7 AS removed", "8 AS `n.lines`")
+    cleaned = drop_repeated_lines(docs)
+    assert cleaned.dtypes == docs.dtypes
+    found = sorted(cleaned.collect())
+    assert [(row.doc_id, row.text, row.source) for row in found] == [
+        (0, "all rights are reserved", None),
+        (1, None, None),
+        (2, "own", "web"),
+        (4, "", None),
+    ]
+    assert {(row.row, row.removed, row["n.lines"]) for row in found} == {("extra", 7, 8)}
