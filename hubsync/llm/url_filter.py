@@ -40,6 +40,20 @@ def judge_urls(
     result, and a null id is an id like any other. A rule without a path fits every path, and one
     without a host or verdict is ignored. So are other columns. No pages give no rows.
     """
+    return _judged(pages, rules, default, bare_hosts).drop("url")
+
+
+def drop_blocked(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", bare_hosts: bool = False
+) -> DataFrame:
+    """The rows, repeated ones too and with all their columns, that ``judge_urls`` doesn't block."""
+    blocked = _judged(pages, rules, default, bare_hosts).where("verdict = 'block'")
+    blocked = stage(blocked.select("page_id", "url"), "blocked")
+    same = [pages[column].eqNullSafe(blocked[column]) for column in blocked.columns]
+    return pages.join(blocked, same, "left_anti")
+
+
+def _judged(pages: DataFrame, rules: DataFrame, default: str, bare_hosts: bool) -> DataFrame:
     host = F.regexp_replace(_url_part(1), _AROUND_HOST, "") if bare_hosts else _url_part(1)
     urls = pages.select("page_id", "url", _lower(host).alias("host"), _url_part(2).alias("path"))
     rules = rules.dropna(subset=["host", "verdict"]).select(
@@ -63,6 +77,7 @@ def judge_urls(
     in_paths = sweep(probes.selectExpr(*urls.columns, f"{path_key} AS key"), paths)
     return summarize(in_paths, urls.columns, "max(array_max(stack)) AS best").select(
         "page_id",
+        "url",
         "host",
         "path",
         "best.rule",

@@ -7,7 +7,7 @@ import random
 import duckdb
 
 from hubsync.llm.queries import URL_VERDICTS_SQL, url_verdicts
-from hubsync.llm.url_filter import RULES, judge_urls
+from hubsync.llm.url_filter import RULES, drop_blocked, judge_urls
 from tests.support import options
 
 PAGES = "page_id long, url string, host string, key string, stack string"
@@ -79,3 +79,11 @@ def test_bare_hosts_leave_no_way_around_a_rule(frame):
     found = sorted(judge_urls(pages, rules, bare_hosts=True).collect())
     assert [row.host for row in found] == ["example.com"] * 2 + ["a.example.com", "other.org"]
     assert [row.verdict for row in found] == ["block"] * 3 + ["allow"]
+
+
+def test_dropping_blocked_pages_keeps_the_others_whole(frame):
+    urls = [None, "http://a.net/", "http://ok.net/", "http://ok.net/"]
+    pages = frame([{"url": url, "host": "extra"} for url in urls], PAGES)
+    rules = as_rules(frame, [("net", "/", "block"), ("ok.net", "/", "allow")])
+    kept = drop_blocked(pages, rules, default="block")
+    assert kept.collect() == [(None, "http://ok.net/", "extra", None, None)] * 2
