@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 import re
 import sys
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -50,15 +51,43 @@ class Vocabulary:
         special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
 
         to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
-        spellings = {number: text.encode() for text, number in special_ids.items()}
-        for token, number in ids.items():
-            if number not in spellings:
-                spellings[number] = token.translate(to_bytes).encode("latin-1")
-        size = max(spellings) + 1
-
+        reserved = set(special_ids.values())
+        spellings = {
+            number: token.translate(to_bytes).encode("latin-1")
+            for token, number in ids.items()
+            if number not in reserved
+        }
         pairs = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
-        triples = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64)
-        left, right, merged = triples.reshape(-1, 3).T
+        merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        return cls._of(spellings, special_ids, [ids[letter] for letter in alphabet], merges)
+
+    @classmethod
+    def load_ranks(cls, path: str, special_ids: Mapping[str, int] | None = None) -> Vocabulary:
+        """Read a rank file of the ``tiktoken`` library: per line, a token in Base64 and its id.
+
+        Such a file names neither special tokens nor a split pattern; ``split_words`` applies.
+        """
+        lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
+        ids = {base64.b64decode(token): int(number) for token, number in lines}
+        pairs = (_last_merge(token, ids) for token in sorted(ids, key=ids.get) if len(token) > 1)
+        merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        spellings = {number: token for token, number in ids.items()}
+        byte_tokens = [ids[bytes([byte])] for byte in range(256)]
+        return cls._of(spellings, dict(special_ids or {}), byte_tokens, merges)
+
+    @classmethod
+    def _of(
+        cls,
+        spellings: dict[int, bytes],
+        special_ids: dict[str, int],
+        byte_tokens: list[int],
+        merges: list[tuple[int, int, int]],
+    ) -> Vocabulary:
+        if not spellings.keys().isdisjoint(special_ids.values()):
+            raise ValueError("A special token needs an id that no other token has.")
+        spellings = spellings | {number: text.encode() for text, number in special_ids.items()}
+        size = max(spellings) + 1
+        left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
         order = np.arange(len(merged))
         ranks = np.full(size, -1)
         ranks[merged] = order
@@ -67,13 +96,24 @@ class Vocabulary:
         return cls(
             spellings=pa.array([spellings.get(number, b"") for number in range(size + 1)]),
             special_ids=special_ids,
-            byte_tokens=np.array([ids[letter] for letter in alphabet]),
+            byte_tokens=np.array(byte_tokens),
             merges=pd.Index(left << 32 | right),
             merged=merged,
             ranks=ranks,
         )
 
 
+def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """The two parts that are left of a token's bytes once all merges of a lower rank are made."""
+    own, parts = ranks[token], [bytes([byte]) for byte in token]
+    while len(parts) > 2:
+        rank, at = min((ranks.get(a + b, own), at) for at, (a, b) in enumerate(pairwise(parts)))
+        if rank >= own:
+            raise ValueError(f"No merges of a lower rank lead to the token {token!r}.")
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

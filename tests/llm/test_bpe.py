@@ -1,7 +1,8 @@
-"""Encoding and decoding against the tokenizers library."""
+"""Encoding and decoding against the tokenizers and tiktoken libraries."""
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import json
 import os
@@ -12,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from hubsync.llm.bpe import Encoder, decode, encode, round_trip
@@ -121,3 +123,32 @@ def test_query_on_the_sample(spark, sample_dir, sample_documents, library):
         contents = np.array(ids, "<u4").tobytes(), doc["text"].encode()
         digests = (hashlib.sha256(content).hexdigest() for content in contents)
         assert found[doc["doc_id"]] == (len(ids), *digests)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_encode_like_their_library(corpus, sample_documents, name):
+    path, specials = FILE.with_name(name), {"<|endoftext|>": 50_256}
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    library = tiktoken.Encoding(
+        name,
+        pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
+        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines},
+        special_tokens=specials,
+    )
+    rng = random.Random(0)
+    texts = [doc["text"] for doc in sample_documents[:100]]
+    texts += ["".join(rng.choices(PIECES, k=12)) for _ in range(1000)]
+    texts += [library.decode(rng.choices(range(50_256), k=20)) for _ in range(3000)]
+    rows = round_trip(corpus(*texts), Vocabulary.load_ranks(str(path), specials)).collect()
+    for text, row in zip(texts, rows, strict=True):
+        assert unpack(row.token_ids) == library.encode(text, allowed_special="all"), text[:80]
+        assert row.decoded == text
+
+
+@pytest.mark.parametrize("token, specials", [(b"abc", {}), (b"ab", {"<end>": 256})])
+def test_rank_files_that_would_encode_wrongly_are_refused(tmp_path, token, specials):
+    tokens = [*(bytes([byte]) for byte in range(256)), token]
+    path = tmp_path / "ranks"
+    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(t), n) for n, t in enumerate(tokens)))
+    with pytest.raises(ValueError):
+        Vocabulary.load_ranks(str(path), specials)
