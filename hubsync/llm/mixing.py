@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,13 @@ class Recipe:
     shard_blocks: int = 256
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not any(weights) or not all(0 <= value < inf for value in (*weights, self.volume)):
+            raise ValueError("Weights and volume must be finite, not negative, and one weight > 0.")
+        if min(self.max_passes, self.block_documents, self.shard_blocks) < 1:
+            raise ValueError("max_passes, block_documents and shard_blocks must be at least 1.")
+
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: a row with all columns for every draw, in order, a shard to a partition."""

@@ -100,3 +100,18 @@ def test_query_on_the_sample(spark, sample_dir, sample_documents):
         rows = by_source[source]
         assert all(row[2:4] == (totals[source], pytest.approx(target)) for row in rows)
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"weights": ()},
+        {"weights": {"a": 0}},
+        {"weights": {"a": 2, "b": -1}},
+        {"volume": float("nan")},
+        {"block_documents": 0},
+    ],
+)
+def test_recipes_without_a_meaning_are_refused(settings):
+    with pytest.raises(ValueError):
+        Recipe(**settings)
