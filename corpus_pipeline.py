@@ -20,7 +20,11 @@ from hubsync.llm.language_id import drop_unidentified, train_language_filters
 from hubsync.llm.mixing import mix_documents
 from hubsync.llm.simhash import drop_near_duplicates
 from hubsync.llm.vocabulary import Vocabulary
+from hubsync.operators.grouping import stack, summarize
 from hubsync.session import build_session, own_scratch, stage
+from hubsync.sinks.files import agree_on_terms
+from hubsync.sinks.tables import Table
+from hubsync.sources.exports import edition
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,15 +94,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``work_dir`` and skip those that are there.
+
+    A job that died thus goes on with the stage that it was in. The folder refuses other documents
+    or stages than those it began with.
+    """
+    docs = read_documents(spark, sf_dir)
+    terms = {"documents": edition(docs), "stages": [name for name, _ in STAGES]}
+    agree_on_terms(spark, f"{work_dir}/run.json", terms)
+    for name, function in STAGES:
+        result = Table(spark, f"{work_dir}/{name}")
+        if not result.location():
+            with own_scratch(spark):
+                result.replace(function(spark, docs, sf_dir))
+        docs = result.read()
+    return docs
+
+
+def funnel(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Per source: its ``documents``, and its rows after each stage of a finished resumable run."""
+    steps = {"documents": read_documents(spark, sf_dir)}
+    steps |= {name: Table(spark, f"{work_dir}/{name}").read() for name, _ in STAGES}
+    rows = stack(docs.selectExpr("source", f"'{name}' AS step") for name, docs in steps.items())
+    return summarize(rows, ["source"], *(f"count_if(step = '{name}') AS {name}" for name in steps))
+
+
 def main() -> None:
     """Write the tokenized mix of an export as Parquet, and discard the stages' scratch files."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("export", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the result")
+    parser.add_argument("--work", help="folder that keeps each stage's result, to resume from")
     args = parser.parse_args()
     spark = build_session()
     with own_scratch(spark):
-        run(spark, args.export).write.parquet(args.output)
+        mix = run_resumably(spark, args.export, args.work) if args.work else run(spark, args.export)
+        mix.write.parquet(args.output)
+    if args.work:
+        Table(spark, f"{args.work}/funnel").replace(funnel(spark, args.export, args.work)).show()
 
 
 if __name__ == "__main__":
