@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from hubsync.llm.line_dedup import dedup_lines
 from hubsync.session import stage
+from hubsync.sinks.files import TermsChanged
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
@@ -58,3 +59,28 @@ def test_bytes_that_are_no_utf8_do_not_stop_a_job(spark, corpus):
 def test_no_documents(spark, tmp_path):
     pq.write_table(pa.table({"doc_id": pa.array([], pa.int64())}), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_run_that_died_goes_on_with_the_stage_that_it_was_in(spark, tmp_path, monkeypatch):
+    def export(texts: list) -> None:
+        rows = [{"doc_id": n, "text": text, "lang": "en"} for n, text in enumerate(texts)]
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+
+    def dies(spark, docs, sf_dir):
+        return docs.where("raise_error('out of luck') IS NULL")
+
+    def run_with(stages: list):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_resumably(spark, *folders)
+
+    folders, stages = (str(tmp_path), str(tmp_path / "work")), corpus_pipeline.STAGES
+    broken = [(name, dies) for name, _ in stages]
+    export(["a lazy fox", "a lazy fox", "A  lazy fox", "the brown dog", None])
+    with pytest.raises(Exception, match="out of luck"):
+        run_with(stages[:2] + broken[2:])
+    assert {row.doc_id for row in run_with(broken[:2] + stages[2:]).collect()} == {1, 3}
+    assert corpus_pipeline.funnel(spark, *folders).collect() == [(None, 5, 4, 3, 2, 3, 3)]
+
+    export(["other documents"])
+    with pytest.raises(TermsChanged):
+        run_with(stages)
