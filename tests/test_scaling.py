@@ -14,6 +14,7 @@ from hubsync.plans.definitions import definition
 from hubsync.queries import all_queries
 from hubsync.session import stage
 from hubsync.sources.exports import open_export
+from hubsync.sources.pages import as_pages
 from tests.support import assert_same, options, run_sql
 
 QUERIES = all_queries()
@@ -146,3 +147,13 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["dataset_completeness"](spark, sample_dir))
     assert "GreaterThanOrEqual(period,202001)" in plan and "followup" not in plan
+
+
+def test_pages_are_cut_without_a_shuffle_whatever_the_batch_size(spark, untidy_dir):
+    events = open_export(spark, untidy_dir)("tracker_events")
+    with options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        pages = as_pages(events, "tracker_events", "program", page_size=3)
+        programs = [[event.program for event in page.events] for page in pages.collect()]
+    assert "Exchange" not in plan_of(pages)
+    assert sum(map(len, programs)) == events.count()
+    assert all(len(page) <= 3 and len(set(page)) == 1 for page in programs)
