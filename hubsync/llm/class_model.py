@@ -5,10 +5,11 @@
 Both factors are smoothed by adding one, and each class keeps a share for an unseen word. Tokens are
 the words between ASCII white space, with A-Z in lower case, and one end token per text.
 
-Frequent words are clustered one by one. The others, whose few neighbours say little, and unseen
-ones are clustered in pools by their ending. Every word keeps its own exact count in a table that
-grows with the corpus. The counts of the commonest words are broadcast, which also keeps those hot
-keys out of the join that finds all others.
+Every word that was seen ``min_count`` times is clustered by its own neighbours, however many such
+words there are. Nearly unseen words are clustered in pools by their ending, which gives unseen ones
+a class too. Words and bigrams are counted exactly, in tables that grow with the corpus. The
+commonest words are broadcast, which keeps those hot keys out of the joins that find all others and
+has no effect on results.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsync.llm.exchange import exchange_classes
-from hubsync.llm.workers import flat_bytes, offsets_of, prepare_workers, scramble
-from hubsync.operators.grouping import summarize
-from hubsync.session import stage
+from hubsync.llm.workers import byte_strings, flat_bytes, offsets_of, prepare_workers, scramble
+from hubsync.operators.grouping import stack, summarize
+from hubsync.session import stage, stage_phase
 from hubsync.sinks.files import read_note, write_note
 
 CLASSES = 32
-SINGLE_WORDS = 4096
+MIN_COUNT = 2
 ENDING_POOLS = 512
 ENDING_BYTES = 3
 MAX_STEPS = 10
@@ -42,33 +43,32 @@ BROADCAST_WORD_BYTES = 64
 # No word is empty, so the empty one can stand for the end of a text.
 END = ""
 
-_WORD_COUNTS = "word string, n long"
+_PAIRS = "first int, second int, n long, first_word string, second_word string"
+# The classes at and beside a rare token: its pool's, and -1 for a neighbour that is rare as well.
+_AROUND = np.dtype([("before", "<i2"), ("own", "<i2"), ("after", "<i2")])
 _CLASS_ARRAYS = ("classes", "transition_counts", "class_types")
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and the commonest words with their counts. The first few are ``singles``."""
+    """The end token and the commonest words with their counts and units; -1 if they are pooled."""
 
     words: pa.Array
     counts: np.ndarray
-    singles: int
+    units: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per word: its place here or -1, and its unit of clustering, which is itself or a pool."""
+        """Per word: its place here or -1, and its unit of clustering here, or else its pool."""
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        data, offsets = flat_bytes(words)
-        data, endings = np.append(data, np.uint8(0)), np.zeros(len(words), np.int64)
-        for back in range(1, ENDING_BYTES + 1):
-            at = np.where(np.diff(offsets) >= back, offsets[1:] - back, -1)
-            endings = endings << 8 | data[at]
-        pools = self.singles + (scramble(endings) % ENDING_POOLS).astype(np.int64)
-        return places, np.where((places >= 0) & (places < self.singles), places, pools)
+        return places, _or_pools(np.append(self.units, -1)[places], words)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``vocabulary`` has every ``word`` that it has seen, and its count ``n``."""
+    """A trained model. ``vocabulary`` has every ``word`` that it has seen, and its count ``n``.
+
+    A word that is clustered by itself also has a ``unit``, numbered after those of the pools.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
@@ -91,7 +91,6 @@ class ClassModel:
         note = {
             "n_tokens": self.n_tokens,
             "n_types": self.n_types,
-            "single_words": self.lexicon.value.singles,
             "broadcast_words": max(len(self.lexicon.value.words) - 1, 0),
             **{name: getattr(self, name).tolist() for name in _CLASS_ARRAYS},
         }
@@ -104,8 +103,10 @@ class ClassModel:
         if note is None:
             raise FileNotFoundError(f"{folder} holds no complete model.")
         prepare_workers(spark)
-        vocabulary = spark.read.schema(_WORD_COUNTS).parquet(f"{folder}/vocabulary")
-        lexicon = Lexicon(*_commonest(vocabulary, note["broadcast_words"]), note["single_words"])
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        if "unit" not in vocabulary.columns:
+            raise ValueError(f"{folder} holds a model in an older format; train it again.")
+        lexicon = _commonest(vocabulary, note["broadcast_words"])
         return cls(
             vocabulary,
             note["n_tokens"],
@@ -118,7 +119,7 @@ class ClassModel:
 def train_class_model(
     docs: DataFrame,
     n_classes: int = CLASSES,
-    single_words: int = SINGLE_WORDS,
+    min_count: int = MIN_COUNT,
     broadcast_words: int = BROADCAST_WORDS,
     max_steps: int = MAX_STEPS,
 ) -> ClassModel:
@@ -126,19 +127,17 @@ def train_class_model(
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = docs.select("text")
-    partial_counts = texts.mapInArrow(_count_words, _WORD_COUNTS)
-    vocabulary = stage(summarize(partial_counts, ["word"], "sum(n) AS n"), "vocabulary")
-    n_tokens, n_types = summarize(vocabulary, [], "coalesce(sum(n), 0)", "count(*)").first()
-    commonest = _commonest(vocabulary, max(broadcast_words, single_words))
-    lexicon = spark.sparkContext.broadcast(Lexicon(*commonest, single_words))
-
-    pairs = texts.mapInArrow(partial(_count_pairs, lexicon=lexicon), "pair long, n long")
-    bigrams = summarize(pairs, ["pair"], "sum(n) AS n").selectExpr(
-        "int(shiftright(pair, 32)) AS first", f"int(pair & {2**32 - 1}) AS second", "n"
-    )
-    classes, counts = exchange_classes(bigrams, single_words + ENDING_POOLS, n_classes, max_steps)
+    partial_counts = texts.mapInArrow(_count_words, "word string, n long")
+    counted = stage_phase(summarize(partial_counts, ["word"], "sum(n) AS n"), "words")
+    n_tokens, n_types = summarize(counted, [], "coalesce(sum(n), 0)", "count(*)").first()
+    vocabulary = stage_phase(_with_units(counted, n_types, min_count), "vocabulary")
+    n_units = summarize(vocabulary, [], f"coalesce(max(unit) + 1, {ENDING_POOLS})").first()[0]
+    lexicon = spark.sparkContext.broadcast(_commonest(vocabulary, broadcast_words))
 
-    count_types = partial(_count_types, lexicon=lexicon, classes=classes)
+    bigrams = stage_phase(_bigrams(texts, vocabulary, lexicon), "bigrams")
+    classes, counts = exchange_classes(bigrams, n_units, n_classes, max_steps)
+
+    count_types = partial(_count_types, classes=classes)
     types = summarize(vocabulary.mapInArrow(count_types, "class long, n long"), ["class"], "sum(n)")
     by_class = dict(types.collect())
     class_types = np.array([by_class.get(number, 0) for number in range(n_classes)])
@@ -153,30 +152,86 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     are scored by themselves, also if their id is null or repeated; other columns are ignored, and
     no rows give no rows. A model that has seen nothing finds all classes equally likely.
     """
-    score = partial(
-        _score, lexicon=model.lexicon, classes=model.classes, class_scores=model.class_scores()
-    )
+    tables = {"classes": model.classes, "class_scores": model.class_scores()}
+    sums = "doc_id long, n_tokens long, n_known long, words double, classes double"
     partly = docs.selectExpr("CAST(doc_id AS long)", "text").mapInArrow(
-        score,
-        "doc_id long, n_tokens long, known long, words double, classes double, rare array<string>",
+        partial(_score, lexicon=model.lexicon, **tables),
+        f"{sums}, around binary, rare array<string>",
     )
     partly = stage(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = partly.selectExpr("row", "explode(rare) AS word").join(model.vocabulary, "word")
-    found = summarize(rare, ["row"], "count(*) AS rare_known", "sum(log10(n + 1)) AS rare_words")
-
-    words = "(words + coalesce(rare_words, 0))"
-    return partly.join(found, "row", "left").selectExpr(
+    rare = partly.selectExpr("row", "posexplode(rare) AS (at, word)").join(model.vocabulary, "word")
+    found = summarize(
+        rare.repartition("row"),
+        ["row"],
+        "count(*) AS rare_known",
+        "sum(log10(n + 1)) AS rare_words",
+        "collect_list(shiftleft(bigint(at), 32) | unit) AS placed",
+    )
+    joined = partly.join(found, "row", "left").selectExpr(
         "doc_id",
         "n_tokens",
-        "known + coalesce(rare_known, 0) AS n_known",
-        f"{words} - n_tokens * log10({model.n_tokens + model.n_types + 1}) AS unigram_score",
-        f"{words} + classes AS score",
-        f"pow(10, -({words} + classes) / n_tokens) AS perplexity",
+        "n_known + coalesce(rare_known, 0) AS n_known",
+        "words + coalesce(rare_words, 0) AS words",
+        "classes",
+        "around",
+        "coalesce(placed, array()) AS placed",
+    )
+    return joined.mapInArrow(partial(_score_rare, **tables), sums).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        f"words - n_tokens * log10({model.n_tokens + model.n_types + 1}) AS unigram_score",
+        "words + classes AS score",
+        "pow(10, -(words + classes) / n_tokens) AS perplexity",
+    )
+
+
+def _with_units(counted: DataFrame, n_types: int, min_count: int) -> DataFrame:
+    """Give each word seen ``min_count`` times a ``unit`` of its own, whatever the partitioning.
+
+    Words are numbered within small hashed groups, which leaves a few gaps but needs no total order.
+    """
+    groups = n_types // 1024 + 1
+    singles = counted.where(f"n >= {min_count}")
+    grouped = singles.selectExpr("*", f"pmod(xxhash64(word), {groups}) AS group")
+    rank = "row_number() OVER (PARTITION BY group ORDER BY n DESC, word) - 1"
+    unit = f"int({ENDING_POOLS} + ({rank}) * {groups} + group) AS unit"
+    return stack([grouped.selectExpr("word", "n", unit), counted.where(f"n < {min_count}")])
+
+
+def _or_pools(units: np.ndarray, words: pa.Array) -> np.ndarray:
+    """The ``units``, with the pool of the word's ending in place of each -1."""
+    data, offsets = flat_bytes(words)
+    data, endings = np.append(data, np.uint8(0)), np.zeros(len(words), np.int64)
+    for back in range(1, ENDING_BYTES + 1):
+        at = np.where(np.diff(offsets) >= back, offsets[1:] - back, -1)
+        endings = endings << 8 | data[at]
+    return np.where(units >= 0, units, (scramble(endings) % ENDING_POOLS).astype(np.int64))
+
+
+def _bigrams(texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """The count ``n`` of every pair of a ``first`` and a ``second`` unit.
+
+    Reading the texts twice spares staging the many pairs whose words are both in the lexicon.
+    """
+    common, rare = (
+        texts.mapInArrow(partial(_count_pairs, lexicon=lexicon, with_rare=with_rare), _PAIRS)
+        for with_rare in (False, True)
+    )
+    rare, singles = stage(rare, "rare-pairs"), vocabulary.select("word", "unit").dropna()
+    for side in ("first", "second"):
+        rare = rare.withColumnRenamed(f"{side}_word", "word")
+        found = rare.where("word IS NOT NULL").join(singles.hint("shuffle_hash"), "word", "left")
+        found = found.withColumn(side, F.coalesce("unit", side)).drop("unit")
+        rare = stack([rare.where("word IS NULL"), found]).drop("word")
+    pairs = stack([common, rare]).selectExpr("shiftleft(bigint(first), 32) | second AS pair", "n")
+    return summarize(pairs, ["pair"], "sum(n) AS n").selectExpr(
+        "int(shiftright(pair, 32)) AS first", f"int(pair & {2**32 - 1}) AS second", "n"
     )
 
 
-def _commonest(vocabulary: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The end token and at most ``size`` words, commonest first, with their counts.
+def _commonest(vocabulary: DataFrame, size: int) -> Lexicon:
+    """The end token and at most ``size`` words, commonest first.
 
     The count that they must exceed is found among the distinct counts, of which N tokens allow
     fewer than the root of 2 N. So no task has to sort the vocabulary.
@@ -188,7 +243,8 @@ def _commonest(vocabulary: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
     top = vocabulary.where((F.col("word") == END) | short & (F.col("n") > too_low))
     order = [("is_word", "ascending"), ("n", "descending"), ("word", "ascending")]
     top = top.withColumn("is_word", F.col("word") != END).toArrow().sort_by(order)
-    return top["word"].combine_chunks(), top["n"].to_numpy()
+    units = top["unit"].fill_null(-1).to_numpy()
+    return Lexicon(top["word"].combine_chunks(), top["n"].to_numpy(), units)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -209,22 +265,31 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "n": np.bincount(tokens)})
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
+def _count_pairs(
+    batches: Iterator[pa.RecordBatch], lexicon: Broadcast, with_rare: bool
+) -> Iterator[pa.RecordBatch]:
+    """The pairs with, or those without, a word that the lexicon lacks. That one is spelled out."""
     for batch in batches:
         words, tokens, _ = _tokens(batch["text"])
-        units = lexicon.value.look_up(words)[1][tokens]
+        places, units = lexicon.value.look_up(words)
         # Every text closes with the end token, which thus also precedes each first word.
-        pairs, counts = np.unique(np.roll(units, 1) << 32 | units, return_counts=True)
-        yield pa.record_batch({"pair": pairs, "n": counts})
+        previous, rare = np.roll(tokens, 1), places < 0
+        wanted = (rare[previous] | rare[tokens]) == with_rare
+        pairs = previous[wanted].astype(np.int64) << 32 | tokens[wanted]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        sides = {"first": pairs >> 32, "second": pairs & 2**32 - 1}
+        columns = {side: units.astype(np.int32)[at] for side, at in sides.items()} | {"n": counts}
+        for side, at in sides.items():
+            columns[f"{side}_word"] = words.take(pa.array(at, mask=~rare[at]))
+        yield pa.record_batch(columns)
 
 
 def _count_types(
-    batches: Iterator[pa.RecordBatch], lexicon: Broadcast, classes: np.ndarray
+    batches: Iterator[pa.RecordBatch], classes: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    known = lexicon.value
-    singles = Lexicon(known.words[: known.singles], known.counts, known.singles)
     for batch in batches:
-        counts = np.bincount(classes[singles.look_up(batch["word"])[1]])
+        units = _or_pools(batch["unit"].fill_null(-1).to_numpy(), batch["word"])
+        counts = np.bincount(classes[units])
         yield pa.record_batch({"class": np.arange(len(counts)), "n": counts})
 
 
@@ -234,20 +299,44 @@ def _score(
     classes: np.ndarray,
     class_scores: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, its score but for the counts of the ``rare`` words, which the lexicon lacks."""
+    """Per text, its score but for all that depends on ``rare`` words, which the lexicon lacks."""
     word_scores = np.log10(np.append(lexicon.value.counts, 0) + 1)
     for batch in batches:
         words, tokens, offsets = _tokens(batch["text"])
         places, units = lexicon.value.look_up(words)
-        own, rare = classes[units][tokens], np.flatnonzero((places < 0)[tokens])
+        own, is_rare = classes[units][tokens], (places < 0)[tokens]
+        rare, settled = np.flatnonzero(is_rare), np.where(is_rare, -1, own.astype(np.int16))
         rare_offsets = np.searchsorted(rare, offsets)
+        steps = class_scores[np.roll(own, 1), own]
+        steps[is_rare | np.roll(is_rare, 1)] = 0
+        around = [settled[rare - 1], own[rare], settled[(rare + 1) % len(tokens)]]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "known": np.diff(offsets) - np.diff(rare_offsets),
+                "n_known": np.diff(offsets) - np.diff(rare_offsets),
                 "words": np.add.reduceat(word_scores[places][tokens], offsets[:-1]),
-                "classes": np.add.reduceat(class_scores[np.roll(own, 1), own], offsets[:-1]),
+                "classes": np.add.reduceat(steps, offsets[:-1]),
+                "around": byte_strings(np.rec.fromarrays(around, dtype=_AROUND), rare_offsets),
                 "rare": pa.ListArray.from_arrays(rare_offsets, words.take(tokens[rare])),
             }
         )
+
+
+def _score_rare(
+    batches: Iterator[pa.RecordBatch], classes: np.ndarray, class_scores: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Add the steps to and from rare tokens. Those with a unit of their own are ``placed``."""
+    for batch in batches:
+        data, offsets = flat_bytes(batch["around"])
+        around, offsets = data.view(_AROUND), offsets // _AROUND.itemsize
+        before, own, after = (around[name].copy() for name in _AROUND.names)
+        placed = batch["placed"].flatten().to_numpy()
+        starts = np.repeat(offsets[:-1], batch["placed"].value_lengths().to_numpy())
+        own[starts + (placed >> 32)] = classes[placed & 2**32 - 1]
+        steps = class_scores[np.where(before < 0, np.roll(own, 1), before), own]
+        steps += np.where(after < 0, 0, class_scores[own, after])
+        rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        sums = batch["classes"].to_numpy() + np.bincount(rows, steps, len(batch))
+        others = batch.drop_columns(["classes", "around", "placed"])
+        yield others.append_column("classes", pa.array(sums))

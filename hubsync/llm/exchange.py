@@ -1,14 +1,15 @@
 """Exchange clustering: the word classes under which a class bigram model fits a corpus best.
 
-The bigram counts stay distributed, as each word's list of neighbours. In every step, tasks find
-the best class for half of the words against the same class counts, and all moves are made at once
-(Uszkoreit and Brants, "Distributed Word Clustering for Large Scale Class-Based Language Modeling
-in Machine Translation", 2008). Words are numbers here, and the result is the same for any
-partitioning.
+The bigram counts stay distributed, in blocks that each hold all neighbours of some words. In every
+step, tasks find the best class for half of the words against the same class counts, and all moves
+are made at once (Uszkoreit and Brants, "Distributed Word Clustering for Large Scale Class-Based
+Language Modeling in Machine Translation", 2008). As there, each task knows every word's class,
+which takes a byte per word. Words are numbers, and the result is the same for any partitioning.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,35 +17,38 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hubsync.llm.workers import scramble
+from hubsync.llm.workers import byte_strings, flat_bytes, offsets_of, scramble
 from hubsync.operators.grouping import summarize
-from hubsync.session import stage
+from hubsync.session import stage_phase
 
 # At most this many tasks take part in a step, each returning one table of class counts.
 MAX_TASKS = 64
 # The search ends once a step gains less than this, in nats per token.
 MIN_GAIN = 1e-3
 
+# A block has about so many bigrams, and its words times the classes come to no more.
+_BLOCK_SIZE = 2**18
+_NEIGHBOUR = np.dtype([("slot", "<i4"), ("other", "<i4"), ("n", "<i8")])
+_SIDES = ("after", "before")
+
 
 def exchange_classes(
     bigrams: DataFrame, n_words: int, n_classes: int, max_steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's class and the class bigram counts, from rows of ``first``, ``second``, ``n``."""
-    sides = bigrams.selectExpr(
-        "stack(2, first, second, n, true, second, first, n, false) AS (word, other, n, follows)"
-    )
-    lists = summarize(sides, ["word"], "collect_list(struct(other, n, follows)) AS neighbours")
+    n_blocks = max(bigrams.count(), n_words * n_classes) // _BLOCK_SIZE + 1
     tasks = min(bigrams.sparkSession.sparkContext.defaultParallelism, MAX_TASKS)
-    contexts = stage(lists, "contexts").coalesce(tasks)
+    contexts = stage_phase(_contexts(bigrams, n_blocks), "contexts").coalesce(tasks)
 
-    classes = np.arange(n_words) % n_classes
-    counts = _class_counts(contexts, classes, n_classes)
+    classes = np.resize(np.arange(n_classes, dtype=np.min_scalar_type(n_classes)), n_words)
+    counts = _class_counts(contexts, n_blocks, classes, n_classes)
     for step in range(max_steps):
-        search = partial(_best_classes, classes=classes, counts=counts, step=step)
-        moves = contexts.mapInArrow(search, "word long, class long").toArrow()
+        state = {"n_blocks": n_blocks, "classes": classes, "counts": counts, "step": step}
+        search = partial(_best_classes, **state)
+        moves = contexts.mapInArrow(search, "word int, class short").toArrow()
         moved = classes.copy()
         moved[moves["word"].to_numpy()] = moves["class"].to_numpy()
-        moved_counts = _class_counts(contexts, moved, n_classes)
+        moved_counts = _class_counts(contexts, n_blocks, moved, n_classes)
         gain = log_likelihood(moved_counts) - log_likelihood(counts)
         if gain > 0:
             classes, counts = moved, moved_counts
@@ -59,56 +63,142 @@ def log_likelihood(counts: np.ndarray) -> float:
 
 
 def gains_by_class(
-    counts: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, repeats: float
+    counts: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: np.ndarray
 ) -> np.ndarray:
     """How much the log likelihood grows if a word, taken out of its ``own`` class, joins each one.
 
-    ``after`` and ``before`` count its neighbours by class, except the ``repeats`` of itself.
+    ``after`` and ``before`` count its neighbours by class, except the ``repeats`` of itself. Given
+    a row for each of several words, it returns one for each.
     """
-    rest = counts.copy()
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= repeats
-    base, sizes = _n_log_n(rest), rest.sum(axis=1) + before
-    cells = (_n_log_n(rest + after) - base) + (_n_log_n(rest.T + before) - base.T)
-    np.fill_diagonal(cells, _n_log_n(rest.diagonal() + after + before + repeats) - base.diagonal())
-    return cells.sum(axis=1) - 2 * (_n_log_n(sizes + after.sum() + repeats) - _n_log_n(sizes))
+    shape = after.shape
+    (own, repeats), (after, before) = np.atleast_1d(own, repeats), np.atleast_2d(after, before)
+    home, diagonal = (np.arange(len(own)), own), counts.diagonal()
+    gains, returning = np.zeros(after.shape), np.zeros(after.shape)
+    for table, added, opposite in ((counts, after, before), (counts.T, before, after)):
+        # Outside a word's own class, a cell's gain depends only on how much is added to it.
+        for other in range(len(counts)):
+            words = np.flatnonzero((added[:, other] > 0) & (own != other))
+            amounts, index = np.unique(added[words, other], return_inverse=True)
+            cells = _growth(table[:, other], amounts[:, None])
+            cells[:, other] = 0
+            gains[words] += cells[index]
+        rest = table.T[own] - opposite
+        base = _n_log_n(rest)
+        gains += _n_log_n(rest + added[home][:, None]) - base
+        returning += _n_log_n(table.T)[own] - base
+
+    within, total = after + before + repeats[:, None], after.sum(axis=1) + repeats
+    sizes = counts.sum(axis=1)
+    gains += _growth(diagonal, within) - 2 * _growth(sizes, total[:, None])
+    returning[home] = -_growth(diagonal[own], -within[home])
+    gains[home] = returning.sum(axis=1) + 2 * _growth(sizes[own], -total)
+    return gains.reshape(shape)
+
+
+def _contexts(bigrams: DataFrame, n_blocks: int) -> DataFrame:
+    """Per ``block``, the neighbours of its words ``slot * n_blocks + block`` on either side."""
+    pieces = bigrams.select("first", "second", "n").mapInArrow(
+        partial(_deal_out, n_blocks=n_blocks), "block long, side string, piece binary"
+    )
+    lists = (f"collect_list(piece) FILTER (WHERE side = '{side}') AS {side}" for side in _SIDES)
+    return summarize(pieces.repartition("block"), ["block"], *lists).mapInArrow(
+        _pack, "block long, after binary, before binary"
+    )
+
+
+def _deal_out(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
+    for rows in _gathered(batches):
+        first, second, n = (column.to_numpy().astype(np.int64) for column in rows.columns)
+        for side, words, others in zip(_SIDES, (first, second), (second, first)):
+            slots, blocks = np.divmod(words, n_blocks)
+            order = np.lexsort((slots, blocks))
+            entries = np.rec.fromarrays([slots[order], others[order], n[order]], dtype=_NEIGHBOUR)
+            blocks, sizes = np.unique(blocks, return_counts=True)
+            pieces = byte_strings(entries, offsets_of(sizes))
+            yield pa.record_batch({"block": blocks, "side": [side] * len(blocks), "piece": pieces})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= _BLOCK_SIZE:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every step reads the blocks again, so each field gets the narrowest type that holds it."""
 
-def _class_counts(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    def packed(pieces: pa.ListScalar) -> bytes:
+        entries, buffer = flat_bytes(pieces.values)[0].view(_NEIGHBOUR), io.BytesIO()
+        order = np.argsort(entries["slot"], kind="stable")
+        for field in (entries[name][order] for name in _NEIGHBOUR.names):
+            np.save(buffer, field.astype(np.min_scalar_type(field.max(initial=0))))
+        return buffer.getvalue()
+
+    for batch in batches:
+        sides = {side: pa.array(map(packed, batch[side]), pa.binary()) for side in _SIDES}
+        yield pa.record_batch({"block": batch["block"], **sides})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each block's number, and the slots, neighbours and counts of each side that was read."""
+    for batch in batches:
+        for block, *sides in zip(*batch.columns):
+            buffers = (io.BytesIO(side.as_py()) for side in sides)
+            yield block.as_py(), *(
+                [np.load(buffer).astype(np.int64) for _ in _NEIGHBOUR.names] for buffer in buffers
+            )
+
+
+def _class_counts(
+    contexts: DataFrame, n_blocks: int, classes: np.ndarray, n_classes: int
+) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((n_classes, n_classes))
-        for word, others, n, follows in _words(batches):
-            counts[classes[word]] += np.bincount(classes[others], n * follows, n_classes)
+        for block, (slots, others, n) in _blocks(batches):
+            counts += _tally(classes[block::n_blocks][slots], classes[others], n, counts.shape)
         yield pa.record_batch({"n": counts.ravel()})
 
-    per_task = contexts.mapInArrow(add_up, "n double").toArrow()["n"].to_numpy()
+    per_task = contexts.drop("before").mapInArrow(add_up, "n double").toArrow()["n"].to_numpy()
     return per_task.reshape(-1, n_classes, n_classes).sum(axis=0)
 
 
 def _best_classes(
-    batches: Iterator[pa.RecordBatch], classes: np.ndarray, counts: np.ndarray, step: int
+    batches: Iterator[pa.RecordBatch],
+    n_blocks: int,
+    classes: np.ndarray,
+    counts: np.ndarray,
+    step: int,
 ) -> Iterator[pa.RecordBatch]:
-    # Two steps in a row cover all words; the next two halve them in another way.
-    due = scramble(np.arange(len(classes))) >> (step // 2 % 64) & 1 == step % 2
-    moves = {}
-    for word, others, n, follows in _words(batches):
-        if due[word]:
-            apart = n * (others != word)
-            after = np.bincount(classes[others], apart * follows, len(counts))
-            before = np.bincount(classes[others], apart * ~follows, len(counts))
-            repeats = (n - apart)[follows].sum()
-            moves[word] = gains_by_class(counts, classes[word], after, before, repeats).argmax()
-    columns = (np.fromiter(numbers, np.int64) for numbers in (moves, moves.values()))
-    yield pa.record_batch(list(columns), ["word", "class"])
-
-
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        lists = batch["neighbours"]
-        cuts = np.cumsum(lists.value_lengths())[:-1]
-        fields = (np.split(np.array(field), cuts) for field in lists.flatten().flatten())
-        yield from zip(batch["word"].to_pylist(), *fields)
+    for block, *sides in _blocks(batches):
+        words = np.arange(block, len(classes), n_blocks, dtype=np.int32)
+        own, shape = classes[words], (len(words), len(counts))
+        after, before = (_tally(slots, classes[others], n, shape) for slots, others, n in sides)
+        # Two steps in a row cover all words; the next two halve them in another way.
+        due = (scramble(words) >> (step // 2 % 64) & 1 == step % 2) & (after + before).any(axis=1)
+        slots, others, n = sides[0]
+        itself = others == words[slots]
+        repeats = np.bincount(slots[itself], n[itself], len(words))
+        for neighbours in (after, before):
+            neighbours[np.arange(len(words)), own] -= repeats
+        gains = gains_by_class(counts, own[due], after[due], before[due], repeats[due])
+        best = gains.argmax(axis=1).astype(np.int16)
+        moves = best != own[due]
+        yield pa.record_batch({"word": words[due][moves], "class": best[moves]})
+
+
+def _tally(rows: np.ndarray, columns: np.ndarray, n: np.ndarray, shape: tuple) -> np.ndarray:
+    cells = rows.astype(np.int64, copy=False) * shape[1] + columns
+    return np.bincount(cells, n, shape[0] * shape[1]).astype(float, copy=False).reshape(shape)
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from hubsync.llm.corpus import unique_documents
 from hubsync.llm.workers import code_points, prepare_workers, scramble, slices
 from hubsync.operators.grouping import summarize
 from hubsync.operators.joins import lookup
-from hubsync.session import stage
+from hubsync.session import stage, stage_phase
 
 MIN_FUZZY_CHARS = 16
 
@@ -66,19 +66,20 @@ def _cleaned(texts: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFram
         raise ValueError("max_edits must be 0 or 1, and min_fuzzy_chars at least 1.")
     prepare_workers(texts.sparkSession)
     fuzzy = f"length(line) >= {min_fuzzy_chars}" if max_edits else "false"
-    suspects = _phase(_suspects(texts, fuzzy), "suspect-lines")
+    suspects = stage_phase(_suspects(texts, fuzzy), "suspect-lines")
 
     firsts = summarize(
         suspects, ["line"], "min(struct(doc_id, line_no)) AS first", "bit_or(halves) AS halves"
     )
-    firsts = _phase(firsts.select("first.*", "line", "halves"), "first-lines")
+    firsts = stage_phase(firsts.select("first.*", "line", "halves"), "first-lines")
     repeats = suspects.select(*_PLACE).join(firsts.select(*_PLACE), [*_PLACE], "left_anti")
     removed = summarize(
         repeats.unionByName(_near_repeats(firsts)),
         ["doc_id"],
         "sort_array(collect_list(line_no)) AS removed",
     )
-    joined = texts.join(_phase(removed, "removed-lines").hint("shuffle_hash"), "doc_id", "left")
+    removed = stage_phase(removed, "removed-lines")
+    joined = texts.join(removed.hint("shuffle_hash"), "doc_id", "left")
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
     return joined.selectExpr("*", r"split(text, '\n') AS lines").selectExpr(
         "doc_id",
@@ -89,17 +90,6 @@ def _cleaned(texts: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFram
     )
 
 
-def _phase(rows: DataFrame, label: str) -> DataFrame:
-    """Stage ``rows`` and have Spark drop their shuffle files, which can hold all texts, at once."""
-    conf, option = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(option)
-    conf.set(option, "true")
-    try:
-        return stage(rows, label)
-    finally:
-        conf.set(option, before)
-
-
 def _with_halves(lines: DataFrame) -> DataFrame:
     """Add the ``key`` of a line's ``half``, which is a number from 0 to 3.
 
@@ -133,7 +123,7 @@ def _suspects(texts: DataFrame, fuzzy: str) -> DataFrame:
     per_line = summarize(marked, _PLACE, "bit_or(shiftleft(int(varies), half)) AS halves")
     per_document = summarize(per_line, ["doc_id"], "collect_list(struct(line_no, halves)) AS marks")
 
-    joined = texts.join(_phase(per_document, "marks").hint("shuffle_hash"), "doc_id")
+    joined = texts.join(stage_phase(per_document, "marks").hint("shuffle_hash"), "doc_id")
     with_line = "struct(m.line_no AS line_no, m.halves AS halves, lines[m.line_no] AS line)"
     picked = rf"transform(array(split(text, '\n')), lines -> transform(marks, m -> {with_line}))[0]"
     return joined.selectExpr("doc_id", f"inline({picked})")

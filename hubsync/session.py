@@ -144,6 +144,17 @@ def stage(rows: DataFrame, label: str, into: SparkSession | None = None) -> Data
     return (into or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def stage_phase(rows: DataFrame, label: str) -> DataFrame:
+    """Stage ``rows`` and have Spark drop their shuffle files, which can hold all texts, at once."""
+    conf, option = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(option)
+    conf.set(option, "true")
+    try:
+        return stage(rows, label)
+    finally:
+        conf.set(option, before)
+
+
 @contextmanager
 def reused(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a few actions. Their lineage stays, so lost blocks are recomputed."""

@@ -26,6 +26,15 @@ def unigram_score(text: str | None, counts: Counter, total: int) -> float:
     return sum(log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens(text))
 
 
+def word_classes(model: ClassModel):
+    units = dict(model.vocabulary.select("word", "unit").dropna().collect())
+
+    def class_of(word: str) -> int:
+        return model.classes[units.get(word, model.lexicon.value.look_up(pa.array([word]))[1][0])]
+
+    return class_of
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     rng = np.random.default_rng(0)
     text, classes = rng.integers(9, size=400), np.arange(9) % 3
@@ -51,15 +60,37 @@ def test_exchange_finds_planted_classes(frame):
     assert len({*classes[:7]}) == len({*classes[7:]}) == 1 and classes[0] != classes[7]
 
 
+def test_thousands_of_words_with_one_ending_are_each_placed_by_their_neighbours(corpus):
+    nouns, verbs = ([f"{kind}{number}ing" for number in range(3000)] for kind in "nv")
+    texts = [f"the {noun} is" for noun in nouns] + [f"we {verb} it" for verb in verbs]
+    model = train_class_model(corpus(*texts * 5), broadcast_words=100)
+    # Nouns and verbs are equally common, so only their classes can tell which of them fits.
+    trials = corpus(*(f"the {word} is" for word in nouns + verbs))
+    scores = [row.score for row in sorted(score_documents(trials, model).collect())]
+    assert min(scores[:3000]) > max(scores[3000:]) + 1
+
+
+def test_neither_the_broadcast_nor_the_partitioning_changes_a_score(corpus):
+    rng = random.Random(0)
+    words, weights = [f"w{n}" for n in range(300)], [1 / n for n in range(1, 301)]
+    docs = corpus(*(" ".join(rng.choices(words, weights, k=30)) for _ in range(50)))
+    joined, broadcast = (
+        [row.score for row in sorted(score_documents(docs, model).collect())]
+        for model in (
+            train_class_model(docs.repartition(3), 4, broadcast_words=0, max_steps=2),
+            train_class_model(docs, 4, max_steps=2),
+        )
+    )
+    assert joined == pytest.approx(broadcast)
+
+
 def test_scores_match_counting_by_hand_also_for_odd_rows(corpus):
     rng = random.Random(0)
     words = [f"{stem}{ending}" for stem in "abÉd" for ending in ("", "ing", "ED", "s")]
     taught = [" ".join(rng.choices(words, k=rng.randrange(12))) for _ in range(40)]
     taught += [None, "x" * 100]
-    model = train_class_model(corpus(*taught), 3, single_words=4, broadcast_words=8, max_steps=2)
-
-    def class_of(word: str) -> int:
-        return model.classes[model.lexicon.value.look_up(pa.array([word]))[1][0]]
+    model = train_class_model(corpus(*taught), 3, min_count=12, broadcast_words=8, max_steps=2)
+    class_of = word_classes(model)
 
     counts = Counter(token for text in taught for token in tokens(text))
     steps = Counter(p for text in taught for p in pairwise(map(class_of, [END, *tokens(text)])))
@@ -89,7 +120,7 @@ def test_a_saved_model_scores_alike_after_its_scratch_files_are_gone(spark, corp
     with pytest.raises(FileNotFoundError):
         ClassModel.load(spark, str(tmp_path))
     with own_scratch(spark):
-        model = train_class_model(docs, 2, single_words=3, broadcast_words=4, max_steps=2)
+        model = train_class_model(docs, 2, min_count=3, broadcast_words=4, max_steps=2)
         expected = sorted(score_documents(docs, model).collect())
         model.save(str(tmp_path))
     loaded = ClassModel.load(spark, str(tmp_path))
