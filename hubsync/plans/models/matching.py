@@ -1,12 +1,12 @@
 """Which learning account stands behind a hub entity, found without the entity's user id.
 
 A classifier, trained on entities that are linked already, weighs names, profile and times. It
-sees every kind of namesake. Accounts are grouped by name, org unit and profile, so that only the
-time tells a group's members apart. Every group at the entity's org unit whose full name is the
-entity's, or one retyped letter away, nominates its nearest account before and after the entity.
-For moves and changed names, each smaller combination of clues also nominates the account that was
-made last before the entity. So an entity has few candidates, however common its name or large its
-facility.
+sees every kind of namesake. Accounts are grouped by name and profile, at each org unit and across
+all of them. Every group whose first and last name are each the entity's, or one retyped letter
+away, nominates its nearest account before and after the entity, both at the entity's org units and
+anywhere. For names that are missing or changed further, each smaller combination of clues also
+nominates the account that was made last before the entity. So an entity's candidates grow with the
+kinds of its namesakes, not with their number or the size of its facility.
 """
 
 from __future__ import annotations
@@ -31,11 +31,11 @@ from hubsync.sources.hub import Hub
 
 MIN_CONFIDENCE = 0.2
 
-_CLUES = ("first_name", "last_name", "unit")
+_FULL_NAME = ("first_name", "last_name")
+_CLUES = (*_FULL_NAME, "unit")
 _PROFILE = ("gender", "position")
-_SPELLING = f"xxhash64({', '.join(_CLUES)}) AS spelling"
-_GROUP = f"xxhash64({', '.join(_CLUES + _PROFILE)}) AS group"
-_NAMES = [f"{folded_name(name)} AS {name}" for name in ("first_name", "last_name")]
+_GROUP = f"xxhash64(spelling, place, {', '.join(_PROFILE)}) AS group"
+_NAMES = [f"{folded_name(name)} AS {name}" for name in _FULL_NAME]
 _TRAITS = "struct(first_name, last_name, gender, position, units, made)"
 
 
@@ -99,24 +99,36 @@ def _by_group(grouped: DataFrame, id_column: str) -> DataFrame:
     return ways.selectExpr(id_column, "made * way AS made", "xxhash64(way, group) AS clues")
 
 
+def _by_place(people: DataFrame) -> DataFrame:
+    """A row per fully named person and ``place``: each of their org units, and one for anywhere."""
+    places = "transform(array_union(units, array(NULL)), unit -> xxhash64(unit))"
+    return people.where(all_present(_FULL_NAME)).selectExpr(
+        "*", "xxhash64(first_name, last_name) AS spelling", f"explode({places}) AS place"
+    )
+
+
 def _shortened_names(named: DataFrame, label: str) -> DataFrame:
-    """Per ``label``: hashes of its org unit with its full name, whole and less each one letter."""
-    names = named.selectExpr(label, "unit", "first_name || ' ' || last_name AS name").distinct()
-    shortened = "at -> xxhash64(unit, left(name, at) || substring(name, at + 2))"
-    hashes = f"array_distinct(transform(sequence(0, length(name)), {shortened}))"
-    return names.selectExpr(label, f"explode({hashes}) AS shortened")
+    """Per ``label``: hashes of its first with its last name, each whole or less any one letter."""
+    names = named.select(label, *_FULL_NAME).distinct()
+    for name in _FULL_NAME:
+        shortened = f"at -> xxhash64(left({name}, at) || substring({name}, at + 2))"
+        hashes = f"array_distinct(transform(sequence(0, length({name})), {shortened}))"
+        names = names.selectExpr("*", f"explode({hashes}) AS short_{name}")
+    return names.selectExpr(label, "xxhash64(short_first_name, short_last_name) AS shortened")
 
 
 def _candidates(entities: DataFrame, accounts: DataFrame) -> DataFrame:
     seekers, offers = (
         people.selectExpr("*", "explode_outer(units) AS unit") for people in (entities, accounts)
     )
-    spelled = seekers.where(all_present(_CLUES)).selectExpr("*", _SPELLING)
-    grouped = offers.where(all_present(_CLUES)).selectExpr("*", _GROUP)
+    spelled = _by_place(entities)
+    grouped = _by_place(accounts).selectExpr("*", _GROUP).withColumnRenamed("spelling", "offered")
     alike = _shortened_names(spelled, "spelling").join(
-        _shortened_names(grouped, "group"), "shortened"
+        _shortened_names(grouped, "offered"), "shortened"
+    )
+    namesakes = spelled.join(alike.select("spelling", "offered").distinct(), "spelling").join(
+        grouped.select("offered", "place", "group").distinct(), ["offered", "place"]
     )
-    namesakes = spelled.join(alike.select("spelling", "group").distinct(), "spelling")
     nominated = with_nearest_before(
         stack([_by_some_clues(seekers, "tracked_entity"), _by_group(namesakes, "tracked_entity")]),
         stack([_by_some_clues(offers, "candidate"), _by_group(grouped, "candidate")]),

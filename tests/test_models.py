@@ -144,6 +144,28 @@ def test_a_retyped_name_finds_its_account_behind_later_colleagues(spark, export)
     assert found == [("Te63", 63), ("Te64", 64), ("Te65", 65)]
 
 
+@pytest.mark.parametrize("unit", ["Clinic", "Elsewhere"])
+def test_a_letter_off_in_both_names_finds_its_account_at_any_facility(spark, export, unit):
+    # Made-up trios with one profile, whose entities lose, change or gain a letter in each name.
+    spellings = [
+        ("Jejari", "Nanyite", "Jeari", "Nayite"),
+        ("Josephine", "Okello", "Josephina", "Okella"),
+        ("Gertrud", "Mbabazi", "Gertrude", "Mbabazzi"),
+    ]
+    accounts, people = [], []
+    for user in range(3, 66):
+        trio = user // 3
+        first, last, *retyped = (chr(64 + trio) * 3 + name for name in spellings[user % 3])
+        made = datetime(2003 + trio, 6, 1, tzinfo=UTC)
+        account = {"id": user, "firstname": first, "lastname": last, "deleted": 0}
+        accounts.append(account | {"timecreated": int(made.timestamp()) + 60 * (user % 3)})
+        person = entity(user, unit, **dict(zip(("AtFirstName", "AtLastName0"), retyped)))
+        owners = [{"org_unit": unit}]
+        people.append(person | {"created_at": f"{made:%F}T01:00:00.000", "program_owners": owners})
+    found = proposals_at_one_clinic(spark, export, accounts, people)
+    assert found == [("Te63", 63), ("Te64", 64), ("Te65", 65)]
+
+
 @pytest.mark.parametrize("query", [certificate_prediction, value_forecast, entity_user_matching])
 def test_models_take_empty_tables_and_a_folder_that_was_used(spark, export, tmp_path, query):
     for _ in range(2):
