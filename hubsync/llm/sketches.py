@@ -55,12 +55,29 @@ def containment(part: Column, whole: Column) -> Column:
     """The estimated share of one text's shingles that another has too, from 0 to 1.
 
     If ``part`` is too short to have retained a hash, it is 1 for the same words and otherwise 0.
+    Where the texts are at hand, ``text_containment`` gives the exact share in that case.
     """
     shared = F.size(F.array_intersect(part["hashes"], whole["hashes"]))
     same_words = (part["digest"] == whole["digest"]).cast("double")
     return F.coalesce(F.try_divide(shared, F.size(part["hashes"])), same_words)
 
 
+def text_containment(
+    part: Column,
+    whole: Column,
+    part_text: Column | str,
+    whole_text: Column | str,
+    shingle_words: int = SHINGLE_WORDS,
+) -> Column:
+    """The ``containment`` of two sketches, or of all their texts' shingles if ``part`` has no hash.
+
+    Only in that case are the texts read again.
+    """
+    unscaled = (sketch(text, shingle_words, scale=1) for text in (part_text, whole_text))
+    has_hashes = F.size(part["hashes"]) > 0
+    return F.when(has_hashes, containment(part, whole)).otherwise(containment(*unscaled))
+
+
 def as_text(value: Column) -> Column:
     """A sketch as hexadecimal text: 16 digits for the digest and for each hash."""
     numbers = F.concat(F.array(value["digest"]), value["hashes"])
