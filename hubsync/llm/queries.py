@@ -1,4 +1,4 @@
-"""The corpus operators applied to the whole tables of an export, with their default settings."""
+"""The corpus operators applied to the whole tables of an export."""
 
 from __future__ import annotations
 
@@ -56,8 +56,8 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one up to one edit."""
-    return dedup_lines(read_documents(spark, folder))
+    """Each document without the lines that repeat an earlier one up to one edit, however short."""
+    return dedup_lines(read_documents(spark, folder), min_fuzzy_chars=1)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

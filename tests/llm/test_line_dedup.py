@@ -7,6 +7,7 @@ import random
 import pytest
 
 from hubsync.llm.line_dedup import dedup_lines, drop_repeated_lines
+from hubsync.llm.queries import deduplicated_lines
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -48,6 +49,13 @@ def test_matches_brute_force(corpus, max_edits, min_chars):
     assert found == brute_force(texts, max_edits, min_chars)
 
 
+def test_query_removes_near_repeats_of_any_length(spark, corpus, tmp_path):
+    texts = ["The, end.\na\nsixteen letters!", "The end.\nb\n\nsixteen letters\nunlike"]
+    corpus(*texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row[0]: row[1:] for row in deduplicated_lines(spark, str(tmp_path)).collect()}
+    assert found == {0: (texts[0], 3, []), 1: ("\nunlike", 5, [0, 1, 3])}
+
+
 def test_odd_rows(corpus):
     long = "".join(random.Random(1).choices("abcdefgh ", k=700_000))
     docs = corpus(
