@@ -10,6 +10,7 @@ from hubsync.sources.exports import table_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PAGES = "page_id long, url string, html string"
+CONVERSATIONS = "conv_id long, turn long, role string, text string"
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,6 +29,11 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, table_path(folder, "pages"), PAGES)
 
 
+def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``conversations`` of an export, which has a row per turn."""
+    return _read(spark, table_path(folder, "conversations"), CONVERSATIONS)
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return fit_partitions(apply_defaults(spark).read.schema(schema).parquet(path))
 
