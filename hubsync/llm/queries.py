@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubsync.llm.alignment import align_tokens, link_counts, rate_links
 from hubsync.llm.bpe import round_trip
+from hubsync.llm.chat import conversation_digests, format_chats
 from hubsync.llm.class_model import score_documents, train_class_model
 from hubsync.llm.corpus import read_documents, read_pages, unique_documents
 from hubsync.llm.exact_dedup import exact_duplicates
 from hubsync.llm.language_id import identify_languages, train_language_filters
 from hubsync.llm.line_dedup import dedup_lines
+from hubsync.llm.manifest import build_manifest, verify_documents
 from hubsync.llm.mixing import document_sizes, plan_mix, source_targets
 from hubsync.llm.simhash import near_duplicates
+from hubsync.llm.tokenizing import BytePairTokenizer, PieceTokenizer
 from hubsync.llm.url_filter import RULES, judge_urls
 from hubsync.llm.vocabulary import Vocabulary
 from hubsync.operators.grouping import summarize
-from hubsync.session import report_frame
+from hubsync.session import report_frame, stage
 
 URL_RULES = (
     {"host": "net", "path": "/", "verdict": "block"},
@@ -134,5 +138,35 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def manifest_audit(docs: DataFrame, delivered: DataFrame) -> DataFrame:
+    """For each document: its place in a manifest, and whether its ``delivered`` copy fits there."""
+    siblings = "array_join(transform(proof, step -> step.before || step.after), '')"
+    return verify_documents(delivered, build_manifest(docs)).selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        f"sha2({siblings}, 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+    )
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """For each conversation: digests of its turns and targets, read back from its windows."""
+    return conversation_digests(format_chats(turns, Vocabulary.load()))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document: how two tokenizers' tokens line up, and how common its links are."""
+    tokenizers = BytePairTokenizer(Vocabulary.load()), PieceTokenizer()
+    aligned = align_tokens(read_documents(spark, folder), *tokenizers, id_bytes=2)
+    sizes = ("doc_id", "n_a", "n_b", "n_groups")
+    digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    linked = stage(aligned.selectExpr(*sizes, digest, "links"), "links")
+    rated = rate_links(linked, link_counts(linked, id_bytes=2), id_bytes=2)
+    return rated.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
