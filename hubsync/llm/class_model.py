@@ -7,14 +7,14 @@ the words between ASCII white space, with A-Z in lower case, and one end token p
 
 Every word that was seen ``min_count`` times is clustered by its own neighbours, however many such
 words there are. Nearly unseen words are clustered in pools by their ending, which gives unseen ones
-a class too. Words and bigrams are counted exactly, in tables that grow with the corpus. The
-commonest words are broadcast, which keeps those hot keys out of the joins that find all others and
-has no effect on results.
+a class too. Words and bigrams are counted exactly. They and the words' classes are tables that grow
+with the corpus. The commonest words are broadcast, which keeps those hot keys out of the joins that
+find all others and has no effect on results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubsync.llm.bigrams import count_bigrams
 from hubsync.llm.exchange import exchange_classes
 from hubsync.llm.workers import byte_strings, flat_bytes, offsets_of, prepare_workers, scramble
 from hubsync.operators.grouping import stack, summarize
@@ -35,7 +36,6 @@ CLASSES = 32
 MIN_COUNT = 2
 ENDING_POOLS = 512
 ENDING_BYTES = 3
-MAX_STEPS = 10
 # Together these bound the broadcast at 20 MB.
 BROADCAST_WORDS = 2**18
 BROADCAST_WORD_BYTES = 64
@@ -43,39 +43,43 @@ BROADCAST_WORD_BYTES = 64
 # No word is empty, so the empty one can stand for the end of a text.
 END = ""
 
-_PAIRS = "first int, second int, n long, first_word string, second_word string"
 # The classes at and beside a rare token: its pool's, and -1 for a neighbour that is rare as well.
 _AROUND = np.dtype([("before", "<i2"), ("own", "<i2"), ("after", "<i2")])
-_CLASS_ARRAYS = ("classes", "transition_counts", "class_types")
+_CLASS_ARRAYS = ("transition_counts", "class_types")
+_LOW_HALF = 2**32 - 1
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and the commonest words with their counts and units; -1 if they are pooled."""
+    """The end token and the commonest words with their counts and labels; -1 if they are pooled.
+
+    A label is a unit of clustering during training, and a class afterwards.
+    """
 
     words: pa.Array
     counts: np.ndarray
-    units: np.ndarray
+    labels: np.ndarray
+    pool_labels: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per word: its place here or -1, and its unit of clustering here, or else its pool."""
+        """Per word: its place here or -1, and its label here, or else that of its pool."""
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return places, _or_pools(np.append(self.units, -1)[places], words)
+        labels = np.append(self.labels, -1)[places]
+        return places, np.where(labels >= 0, labels, self.pool_labels[_pools(words)])
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A trained model. ``vocabulary`` has every ``word`` that it has seen, and its count ``n``.
 
-    A word that is clustered by itself also has a ``unit``, numbered after those of the pools.
+    A word that was clustered by itself also has a ``class``; the others take their pool's.
     """
 
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
     lexicon: Broadcast
-    # By unit of clustering, by pair of classes and by class.
-    classes: np.ndarray
+    # By pair of classes and by class.
     transition_counts: np.ndarray
     class_types: np.ndarray
 
@@ -92,6 +96,7 @@ class ClassModel:
             "n_tokens": self.n_tokens,
             "n_types": self.n_types,
             "broadcast_words": max(len(self.lexicon.value.words) - 1, 0),
+            "pool_classes": self.lexicon.value.pool_labels.tolist(),
             **{name: getattr(self, name).tolist() for name in _CLASS_ARRAYS},
         }
         write_note(self.vocabulary.sparkSession, f"{folder}/model.json", note)
@@ -104,14 +109,14 @@ class ClassModel:
             raise FileNotFoundError(f"{folder} holds no complete model.")
         prepare_workers(spark)
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        if "unit" not in vocabulary.columns:
+        if "class" not in vocabulary.columns:
             raise ValueError(f"{folder} holds a model in an older format; train it again.")
-        lexicon = _commonest(vocabulary, note["broadcast_words"])
+        lexicon = _commonest(vocabulary, note["broadcast_words"], "class", note["pool_classes"])
         return cls(
             vocabulary,
             note["n_tokens"],
             note["n_types"],
-            spark.sparkContext.broadcast(lexicon),
+            lexicon,
             **{name: np.array(note[name]) for name in _CLASS_ARRAYS},
         )
 
@@ -121,27 +126,35 @@ def train_class_model(
     n_classes: int = CLASSES,
     min_count: int = MIN_COUNT,
     broadcast_words: int = BROADCAST_WORDS,
-    max_steps: int = MAX_STEPS,
+    max_steps: int | None = None,
 ) -> ClassModel:
-    """Learn from every token of every row's ``text``; null is empty, and repeats count again."""
-    spark = docs.sparkSession
-    prepare_workers(spark)
+    """Learn from every token of every row's ``text``; null is empty, and repeats count again.
+
+    The texts are read twice, for words and for bigrams. Clustering goes on until a step gains next
+    to nothing, unless ``max_steps`` ends it earlier.
+    """
+    prepare_workers(docs.sparkSession)
     texts = docs.select("text")
     partial_counts = texts.mapInArrow(_count_words, "word string, n long")
     counted = stage_phase(summarize(partial_counts, ["word"], "sum(n) AS n"), "words")
     n_tokens, n_types = summarize(counted, [], "coalesce(sum(n), 0)", "count(*)").first()
-    vocabulary = stage_phase(_with_units(counted, n_types, min_count), "vocabulary")
-    n_units = summarize(vocabulary, [], f"coalesce(max(unit) + 1, {ENDING_POOLS})").first()[0]
-    lexicon = spark.sparkContext.broadcast(_commonest(vocabulary, broadcast_words))
+    pooled = counted.where(f"n < {min_count}")
+    singles = stage_phase(_with_units(counted.where(f"n >= {min_count}"), n_types), "units")
+    n_units = summarize(singles, [], f"coalesce(max(unit) + 1, {ENDING_POOLS})").first()[0]
 
-    bigrams = stage_phase(_bigrams(texts, vocabulary, lexicon), "bigrams")
+    units = _commonest(stack([singles, pooled]), broadcast_words, "unit", range(ENDING_POOLS))
+    bigrams = count_bigrams(_runs_of_units(texts, singles, units), _resolved, n_tokens)
+    units.destroy()
     classes, counts = exchange_classes(bigrams, n_units, n_classes, max_steps)
 
-    count_types = partial(_count_types, classes=classes)
-    types = summarize(vocabulary.mapInArrow(count_types, "class long, n long"), ["class"], "sum(n)")
-    by_class = dict(types.collect())
+    placed = singles.join(classes.toDF("unit", "class").hint("shuffle_hash"), "unit").drop("unit")
+    vocabulary = stack([stage_phase(placed, "vocabulary"), pooled])
+    pools = [own for _, own in sorted(classes.where(f"word < {ENDING_POOLS}").collect())]
+    lexicon = _commonest(vocabulary, broadcast_words, "class", pools)
+    types = vocabulary.mapInArrow(partial(_count_types, pools=pools), "class long, n long")
+    by_class = dict(summarize(types, ["class"], "sum(n)").collect())
     class_types = np.array([by_class.get(number, 0) for number in range(n_classes)])
-    return ClassModel(vocabulary, n_tokens, n_types, lexicon, classes, counts, class_types)
+    return ClassModel(vocabulary, n_tokens, n_types, lexicon, counts, class_types)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -152,10 +165,10 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     are scored by themselves, also if their id is null or repeated; other columns are ignored, and
     no rows give no rows. A model that has seen nothing finds all classes equally likely.
     """
-    tables = {"classes": model.classes, "class_scores": model.class_scores()}
+    class_scores = model.class_scores()
     sums = "doc_id long, n_tokens long, n_known long, words double, classes double"
     partly = docs.selectExpr("CAST(doc_id AS long)", "text").mapInArrow(
-        partial(_score, lexicon=model.lexicon, **tables),
+        partial(_score, lexicon=model.lexicon, class_scores=class_scores),
         f"{sums}, around binary, rare array<string>",
     )
     partly = stage(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
@@ -165,7 +178,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         ["row"],
         "count(*) AS rare_known",
         "sum(log10(n + 1)) AS rare_words",
-        "collect_list(shiftleft(bigint(at), 32) | unit) AS placed",
+        "collect_list(shiftleft(bigint(at), 32) | class) AS placed",
     )
     joined = partly.join(found, "row", "left").selectExpr(
         "doc_id",
@@ -176,7 +189,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         "around",
         "coalesce(placed, array()) AS placed",
     )
-    return joined.mapInArrow(partial(_score_rare, **tables), sums).selectExpr(
+    return joined.mapInArrow(partial(_score_rare, class_scores=class_scores), sums).selectExpr(
         "doc_id",
         "n_tokens",
         "n_known",
@@ -186,52 +199,46 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _with_units(counted: DataFrame, n_types: int, min_count: int) -> DataFrame:
-    """Give each word seen ``min_count`` times a ``unit`` of its own, whatever the partitioning.
+def _with_units(singles: DataFrame, n_types: int) -> DataFrame:
+    """Give each word a ``unit`` of its own, after those of the pools, whatever the partitioning.
 
     Words are numbered within small hashed groups, which leaves a few gaps but needs no total order.
     """
     groups = n_types // 1024 + 1
-    singles = counted.where(f"n >= {min_count}")
     grouped = singles.selectExpr("*", f"pmod(xxhash64(word), {groups}) AS group")
     rank = "row_number() OVER (PARTITION BY group ORDER BY n DESC, word) - 1"
     unit = f"int({ENDING_POOLS} + ({rank}) * {groups} + group) AS unit"
-    return stack([grouped.selectExpr("word", "n", unit), counted.where(f"n < {min_count}")])
+    return grouped.selectExpr("word", "n", unit)
 
 
-def _or_pools(units: np.ndarray, words: pa.Array) -> np.ndarray:
-    """The ``units``, with the pool of the word's ending in place of each -1."""
+def _pools(words: pa.Array) -> np.ndarray:
+    """The pool of each word's ending."""
     data, offsets = flat_bytes(words)
     data, endings = np.append(data, np.uint8(0)), np.zeros(len(words), np.int64)
     for back in range(1, ENDING_BYTES + 1):
         at = np.where(np.diff(offsets) >= back, offsets[1:] - back, -1)
         endings = endings << 8 | data[at]
-    return np.where(units >= 0, units, (scramble(endings) % ENDING_POOLS).astype(np.int64))
+    return (scramble(endings) % ENDING_POOLS).astype(np.int64)
 
 
-def _bigrams(texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast) -> DataFrame:
-    """The count ``n`` of every pair of a ``first`` and a ``second`` unit.
+def _runs_of_units(texts: DataFrame, singles: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """A row per batch of texts: its tokens as ``units``, negative for words that the lexicon lacks.
 
-    Reading the texts twice spares staging the many pairs whose words are both in the lexicon.
+    Each of those has an entry in ``pools``, and another in ``placed`` if it has a unit of its own.
     """
-    common, rare = (
-        texts.mapInArrow(partial(_count_pairs, lexicon=lexicon, with_rare=with_rare), _PAIRS)
-        for with_rare in (False, True)
-    )
-    rare, singles = stage(rare, "rare-pairs"), vocabulary.select("word", "unit").dropna()
-    for side in ("first", "second"):
-        rare = rare.withColumnRenamed(f"{side}_word", "word")
-        found = rare.where("word IS NOT NULL").join(singles.hint("shuffle_hash"), "word", "left")
-        found = found.withColumn(side, F.coalesce("unit", side)).drop("unit")
-        rare = stack([rare.where("word IS NULL"), found]).drop("word")
-    pairs = stack([common, rare]).selectExpr("shiftleft(bigint(first), 32) | second AS pair", "n")
-    return summarize(pairs, ["pair"], "sum(n) AS n").selectExpr(
-        "int(shiftright(pair, 32)) AS first", f"int(pair & {2**32 - 1}) AS second", "n"
+    numbered = texts.mapInArrow(
+        partial(_number_tokens, lexicon=lexicon), "units binary, pools binary, rare array<string>"
     )
+    runs = stage(numbered.withColumn("run", F.monotonically_increasing_id()), "runs")
+    rare = runs.selectExpr("run", "posexplode(rare) AS (at, word)")
+    found = rare.join(singles.hint("shuffle_hash"), "word")
+    placed = summarize(found, ["run"], "collect_list(shiftleft(bigint(at), 32) | unit) AS placed")
+    joined = runs.join(stage_phase(placed, "placed").hint("shuffle_hash"), "run", "left")
+    return joined.selectExpr("units", "pools", "coalesce(placed, array()) AS placed")
 
 
-def _commonest(vocabulary: DataFrame, size: int) -> Lexicon:
-    """The end token and at most ``size`` words, commonest first.
+def _commonest(vocabulary: DataFrame, size: int, label: str, pools: Sequence[int]) -> Broadcast:
+    """A lexicon of the end token and at most ``size`` words, commonest first.
 
     The count that they must exceed is found among the distinct counts, of which N tokens allow
     fewer than the root of 2 N. So no task has to sort the vocabulary.
@@ -243,8 +250,9 @@ def _commonest(vocabulary: DataFrame, size: int) -> Lexicon:
     top = vocabulary.where((F.col("word") == END) | short & (F.col("n") > too_low))
     order = [("is_word", "ascending"), ("n", "descending"), ("word", "ascending")]
     top = top.withColumn("is_word", F.col("word") != END).toArrow().sort_by(order)
-    units = top["unit"].fill_null(-1).to_numpy()
-    return Lexicon(top["word"].combine_chunks(), top["n"].to_numpy(), units)
+    labels = top[label].fill_null(-1).to_numpy()
+    lexicon = Lexicon(top["word"].combine_chunks(), top["n"].to_numpy(), labels, np.array(pools))
+    return vocabulary.sparkSession.sparkContext.broadcast(lexicon)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -265,47 +273,49 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "n": np.bincount(tokens)})
 
 
-def _count_pairs(
-    batches: Iterator[pa.RecordBatch], lexicon: Broadcast, with_rare: bool
+def _number_tokens(
+    batches: Iterator[pa.RecordBatch], lexicon: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """The pairs with, or those without, a word that the lexicon lacks. That one is spelled out."""
     for batch in batches:
         words, tokens, _ = _tokens(batch["text"])
         places, units = lexicon.value.look_up(words)
-        # Every text closes with the end token, which thus also precedes each first word.
-        previous, rare = np.roll(tokens, 1), places < 0
-        wanted = (rare[previous] | rare[tokens]) == with_rare
-        pairs = previous[wanted].astype(np.int64) << 32 | tokens[wanted]
-        pairs, counts = np.unique(pairs, return_counts=True)
-        sides = {"first": pairs >> 32, "second": pairs & 2**32 - 1}
-        columns = {side: units.astype(np.int32)[at] for side, at in sides.items()} | {"n": counts}
-        for side, at in sides.items():
-            columns[f"{side}_word"] = words.take(pa.array(at, mask=~rare[at]))
-        yield pa.record_batch(columns)
-
-
-def _count_types(
-    batches: Iterator[pa.RecordBatch], classes: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+        rare, units = np.flatnonzero(places < 0), units.astype("<i4")
+        pools, units[rare] = units[rare], ~np.arange(len(rare))
+        yield pa.record_batch(
+            {
+                "units": [units[tokens].tobytes()],
+                "pools": [pools.tobytes()],
+                "rare": pa.ListArray.from_arrays([0, len(rare)], words.take(rare)),
+            }
+        )
+
+
+def _resolved(runs: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for *packed, placed in zip(*runs.columns):
+        units, of_rare = (np.frombuffer(field.as_buffer(), "<i4").copy() for field in packed)
+        placed, rare = placed.values.to_numpy(), np.flatnonzero(units < 0)
+        of_rare[placed >> 32] = placed & _LOW_HALF
+        units[rare] = of_rare[~units[rare]]
+        yield units
+
+
+def _count_types(batches: Iterator[pa.RecordBatch], pools: list[int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        units = _or_pools(batch["unit"].fill_null(-1).to_numpy(), batch["word"])
-        counts = np.bincount(classes[units])
+        own = batch["class"].fill_null(-1).to_numpy()
+        counts = np.bincount(np.where(own >= 0, own, np.take(pools, _pools(batch["word"]))))
         yield pa.record_batch({"class": np.arange(len(counts)), "n": counts})
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch],
-    lexicon: Broadcast,
-    classes: np.ndarray,
-    class_scores: np.ndarray,
+    batches: Iterator[pa.RecordBatch], lexicon: Broadcast, class_scores: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Per text, its score but for all that depends on ``rare`` words, which the lexicon lacks."""
     word_scores = np.log10(np.append(lexicon.value.counts, 0) + 1)
     for batch in batches:
         words, tokens, offsets = _tokens(batch["text"])
-        places, units = lexicon.value.look_up(words)
-        own, is_rare = classes[units][tokens], (places < 0)[tokens]
-        rare, settled = np.flatnonzero(is_rare), np.where(is_rare, -1, own.astype(np.int16))
+        places, classes = lexicon.value.look_up(words)
+        own, is_rare = classes.astype(np.int16)[tokens], (places < 0)[tokens]
+        rare, settled = np.flatnonzero(is_rare), np.where(is_rare, -1, own)
         rare_offsets = np.searchsorted(rare, offsets)
         steps = class_scores[np.roll(own, 1), own]
         steps[is_rare | np.roll(is_rare, 1)] = 0
@@ -324,16 +334,16 @@ def _score(
 
 
 def _score_rare(
-    batches: Iterator[pa.RecordBatch], classes: np.ndarray, class_scores: np.ndarray
+    batches: Iterator[pa.RecordBatch], class_scores: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Add the steps to and from rare tokens. Those with a unit of their own are ``placed``."""
+    """Add the steps to and from rare tokens. Those with a class of their own are ``placed``."""
     for batch in batches:
         data, offsets = flat_bytes(batch["around"])
         around, offsets = data.view(_AROUND), offsets // _AROUND.itemsize
         before, own, after = (around[name].copy() for name in _AROUND.names)
         placed = batch["placed"].flatten().to_numpy()
         starts = np.repeat(offsets[:-1], batch["placed"].value_lengths().to_numpy())
-        own[starts + (placed >> 32)] = classes[placed & 2**32 - 1]
+        own[starts + (placed >> 32)] = placed & _LOW_HALF
         steps = class_scores[np.where(before < 0, np.roll(own, 1), before), own]
         steps += np.where(after < 0, 0, class_scores[own, after])
         rows = np.repeat(np.arange(len(batch)), np.diff(offsets))

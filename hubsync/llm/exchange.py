@@ -1,60 +1,63 @@
 """Exchange clustering: the word classes under which a class bigram model fits a corpus best.
 
-The bigram counts stay distributed, in blocks that each hold all neighbours of some words. In every
-step, tasks find the best class for half of the words against the same class counts, and all moves
-are made at once (Uszkoreit and Brants, "Distributed Word Clustering for Large Scale Class-Based
-Language Modeling in Machine Translation", 2008). As there, each task knows every word's class,
-which takes a byte per word. Words are numbers, and the result is the same for any partitioning.
+In every step, tasks find the best class for half of the words against the same class counts, and
+all moves are made at once (Uszkoreit and Brants, "Distributed Word Clustering for Large Scale
+Class-Based Language Modeling in Machine Translation", 2008). A word's choice depends only on its
+tally: how many of its neighbours are in each class. Most words are tallied and moved where their
+block lies. The parts of a large block are tallied separately, and the tallies are then added up.
+
+Each step writes a new table of classes. Words are numbers below 2**31, and the result is the same
+for any partitioning.
 """
 
 from __future__ import annotations
 
-import io
+import logging
 from collections.abc import Iterator
-from functools import partial
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hubsync.llm.workers import byte_strings, flat_bytes, offsets_of, scramble
+from hubsync.llm.contexts import Contexts, Part
+from hubsync.llm.workers import flat_bytes, scramble
 from hubsync.operators.grouping import summarize
-from hubsync.session import stage_phase
+from hubsync.session import stage
+
+log = logging.getLogger(__name__)
 
-# At most this many tasks take part in a step, each returning one table of class counts.
-MAX_TASKS = 64
 # The search ends once a step gains less than this, in nats per token.
 MIN_GAIN = 1e-3
 
-# A block has about so many bigrams, and its words times the classes come to no more.
-_BLOCK_SIZE = 2**18
-_NEIGHBOUR = np.dtype([("slot", "<i4"), ("other", "<i4"), ("n", "<i8")])
-_SIDES = ("after", "before")
+_CLASSES = "block long, classes array<short>"
+_FILLED_CELL = np.dtype([("cell", "<i4"), ("n", "<f8")])
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_words: int, n_classes: int, max_steps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's class and the class bigram counts, from rows of ``first``, ``second``, ``n``."""
-    n_blocks = max(bigrams.count(), n_words * n_classes) // _BLOCK_SIZE + 1
-    tasks = min(bigrams.sparkSession.sparkContext.defaultParallelism, MAX_TASKS)
-    contexts = stage_phase(_contexts(bigrams, n_blocks), "contexts").coalesce(tasks)
-
-    classes = np.resize(np.arange(n_classes, dtype=np.min_scalar_type(n_classes)), n_words)
-    counts = _class_counts(contexts, n_blocks, classes, n_classes)
-    for step in range(max_steps):
-        state = {"n_blocks": n_blocks, "classes": classes, "counts": counts, "step": step}
-        search = partial(_best_classes, **state)
-        moves = contexts.mapInArrow(search, "word int, class short").toArrow()
-        moved = classes.copy()
-        moved[moves["word"].to_numpy()] = moves["class"].to_numpy()
-        moved_counts = _class_counts(contexts, n_blocks, moved, n_classes)
-        gain = log_likelihood(moved_counts) - log_likelihood(counts)
+    bigrams: DataFrame, n_words: int, n_classes: int, max_steps: int | None = None
+) -> tuple[DataFrame, np.ndarray]:
+    """A table of each ``word`` and its ``class``, and the class bigram counts.
+
+    ``bigrams`` come from ``count_bigrams``. Without ``max_steps``, only the gain ends the search.
+    """
+    contexts = Contexts.of(bigrams, n_words, n_classes)
+    classes = contexts.dealt_in_turn(n_classes)
+    present = contexts.with_classes(classes)
+    counts = _class_counts(present, n_classes)
+    for step in islice(count(), max_steps):
+        moved = stage(_best_classes(present, counts, step), "classes")
+        trial = contexts.with_classes(moved)
+        moved_counts = _class_counts(trial, n_classes)
+        gain = (log_likelihood(moved_counts) - log_likelihood(counts)) / max(counts.sum(), 1)
+        log.info("Step %d of the clustering gains %.4f nats per token", step + 1, gain)
         if gain > 0:
-            classes, counts = moved, moved_counts
-        if step > 0 and gain <= MIN_GAIN * counts.sum():
+            classes, counts, present, trial = moved, moved_counts, trial, present
+        trial.release()
+        if step > 0 and gain <= MIN_GAIN:
             break
-    return classes, counts
+    present.release()
+    return contexts.by_word(classes), counts
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -95,101 +98,79 @@ def gains_by_class(
     return gains.reshape(shape)
 
 
-def _contexts(bigrams: DataFrame, n_blocks: int) -> DataFrame:
-    """Per ``block``, the neighbours of its words ``slot * n_blocks + block`` on either side."""
-    pieces = bigrams.select("first", "second", "n").mapInArrow(
-        partial(_deal_out, n_blocks=n_blocks), "block long, side string, piece binary"
-    )
-    lists = (f"collect_list(piece) FILTER (WHERE side = '{side}') AS {side}" for side in _SIDES)
-    return summarize(pieces.repartition("block"), ["block"], *lists).mapInArrow(
-        _pack, "block long, after binary, before binary"
-    )
-
-
-def _deal_out(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
-    for rows in _gathered(batches):
-        first, second, n = (column.to_numpy().astype(np.int64) for column in rows.columns)
-        for side, words, others in zip(_SIDES, (first, second), (second, first)):
-            slots, blocks = np.divmod(words, n_blocks)
-            order = np.lexsort((slots, blocks))
-            entries = np.rec.fromarrays([slots[order], others[order], n[order]], dtype=_NEIGHBOUR)
-            blocks, sizes = np.unique(blocks, return_counts=True)
-            pieces = byte_strings(entries, offsets_of(sizes))
-            yield pa.record_batch({"block": blocks, "side": [side] * len(blocks), "piece": pieces})
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= _BLOCK_SIZE:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held)
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every step reads the blocks again, so each field gets the narrowest type that holds it."""
-
-    def packed(pieces: pa.ListScalar) -> bytes:
-        entries, buffer = flat_bytes(pieces.values)[0].view(_NEIGHBOUR), io.BytesIO()
-        order = np.argsort(entries["slot"], kind="stable")
-        for field in (entries[name][order] for name in _NEIGHBOUR.names):
-            np.save(buffer, field.astype(np.min_scalar_type(field.max(initial=0))))
-        return buffer.getvalue()
-
-    for batch in batches:
-        sides = {side: pa.array(map(packed, batch[side]), pa.binary()) for side in _SIDES}
-        yield pa.record_batch({"block": batch["block"], **sides})
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each block's number, and the slots, neighbours and counts of each side that was read."""
-    for batch in batches:
-        for block, *sides in zip(*batch.columns):
-            buffers = (io.BytesIO(side.as_py()) for side in sides)
-            yield block.as_py(), *(
-                [np.load(buffer).astype(np.int64) for _ in _NEIGHBOUR.names] for buffer in buffers
-            )
-
-
-def _class_counts(
-    contexts: DataFrame, n_blocks: int, classes: np.ndarray, n_classes: int
-) -> np.ndarray:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((n_classes, n_classes))
-        for block, (slots, others, n) in _blocks(batches):
-            counts += _tally(classes[block::n_blocks][slots], classes[others], n, counts.shape)
-        yield pa.record_batch({"n": counts.ravel()})
-
-    per_task = contexts.drop("before").mapInArrow(add_up, "n double").toArrow()["n"].to_numpy()
-    return per_task.reshape(-1, n_classes, n_classes).sum(axis=0)
-
-
-def _best_classes(
-    batches: Iterator[pa.RecordBatch],
-    n_blocks: int,
-    classes: np.ndarray,
-    counts: np.ndarray,
-    step: int,
-) -> Iterator[pa.RecordBatch]:
-    for block, *sides in _blocks(batches):
-        words = np.arange(block, len(classes), n_blocks, dtype=np.int32)
-        own, shape = classes[words], (len(words), len(counts))
-        after, before = (_tally(slots, classes[others], n, shape) for slots, others, n in sides)
-        # Two steps in a row cover all words; the next two halve them in another way.
-        due = (scramble(words) >> (step // 2 % 64) & 1 == step % 2) & (after + before).any(axis=1)
-        slots, others, n = sides[0]
-        itself = others == words[slots]
-        repeats = np.bincount(slots[itself], n[itself], len(words))
-        for neighbours in (after, before):
-            neighbours[np.arange(len(words)), own] -= repeats
-        gains = gains_by_class(counts, own[due], after[due], before[due], repeats[due])
-        best = gains.argmax(axis=1).astype(np.int16)
-        moves = best != own[due]
-        yield pa.record_batch({"word": words[due][moves], "class": best[moves]})
+def _class_counts(contexts: Contexts, n_classes: int) -> np.ndarray:
+    shape = (n_classes, n_classes)
+
+    def add_up(parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape)
+        for part in parts:
+            ((slots, others, n),) = part.sides
+            counts += _tally(part.class_of(part.words)[slots], part.class_of(others), n, shape)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    per_task = contexts.map_parts(add_up, "cell long, n double", sides=["after"])
+    cells, counts = summarize(per_task, ["cell"], "sum(n) AS n").toArrow(), np.zeros(shape)
+    counts.put(cells["cell"], cells["n"])
+    return counts
+
+
+def _best_classes(contexts: Contexts, counts: np.ndarray, step: int) -> DataFrame:
+    """The next table of classes. The parts of large blocks pass on their tallies' filled cells."""
+
+    def search(parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            own, tallies = part.class_of(part.words), _tallies(part, len(counts), step)
+            if part.is_whole:
+                own, filled = _moved(own, tallies, counts), b""
+            else:
+                fields = [np.flatnonzero(tallies), tallies[tallies > 0]]
+                filled = np.rec.fromarrays(fields, dtype=_FILLED_CELL).tobytes()
+            yield _row_of(part.block, own).append_column("filled", pa.array([filled]))
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies, width = 0.0, 2 * len(counts) + 1
+        for batch in batches:
+            block, own = batch["block"][0].as_py(), batch["classes"][0].values.to_numpy()
+            filled = flat_bytes(batch["filled"])[0].view(_FILLED_CELL)
+            if len(filled):
+                tallies += np.bincount(filled["cell"], filled["n"], len(own) * width)
+        if np.any(tallies):
+            own = _moved(own, tallies.reshape(len(own), -1), counts)
+        yield _row_of(block, own)
+
+    found = contexts.map_parts(search, f"{_CLASSES}, filled binary")
+    return found.groupBy("block").applyInArrow(settle, _CLASSES)
+
+
+def _tallies(part: Part, n_classes: int, step: int) -> np.ndarray:
+    """Per word: its neighbours after and before it by class, and how often it follows itself.
+
+    Words that aren't due get zeros. Two steps in a row cover all words, and the next two halve
+    them in another way.
+    """
+    due = scramble(part.words) >> (step // 2 % 64) & 1 == step % 2
+    shape = (len(part.words), n_classes)
+    sides = [_tally(slots, part.class_of(others), n, shape) for slots, others, n in part.sides]
+    slots, others, n = part.sides[0]
+    itself = others == part.words[slots]
+    tallies = np.column_stack([*sides, np.bincount(slots[itself], n[itself], len(due))])
+    tallies[~due] = 0
+    return tallies
+
+
+def _moved(classes: np.ndarray, tallies: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The best class of each word that has a tally, and the present one of the others."""
+    tallied, moved = tallies.any(axis=1), classes.copy()
+    own, tallies = classes[tallied], tallies[tallied]
+    (after, before), repeats = map(np.copy, np.hsplit(tallies[:, :-1], 2)), tallies[:, -1]
+    for neighbours in (after, before):
+        neighbours[np.arange(len(own)), own] -= repeats
+    moved[tallied] = gains_by_class(counts, own, after, before, repeats).argmax(axis=1)
+    return moved
+
+
+def _row_of(block: int, classes: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": [block], "classes": [classes.astype(np.int16)]})
 
 
 def _tally(rows: np.ndarray, columns: np.ndarray, n: np.ndarray, shape: tuple) -> np.ndarray:

@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hubsync.llm.bigrams import count_bigrams, unpacked
 from hubsync.llm.class_model import END, ClassModel, score_documents, train_class_model
-from hubsync.llm.exchange import exchange_classes, gains_by_class, log_likelihood
+from hubsync.llm.contexts import BLOCK_SIZE, Contexts
+from hubsync.llm.exchange import MIN_GAIN, exchange_classes, gains_by_class, log_likelihood
 from hubsync.llm.queries import language_model_scores
 from hubsync.session import own_scratch
 
@@ -27,14 +29,28 @@ def unigram_score(text: str | None, counts: Counter, total: int) -> float:
 
 
 def word_classes(model: ClassModel):
-    units = dict(model.vocabulary.select("word", "unit").dropna().collect())
+    classes = dict(model.vocabulary.select("word", "class").dropna().collect())
 
     def class_of(word: str) -> int:
-        return model.classes[units.get(word, model.lexicon.value.look_up(pa.array([word]))[1][0])]
+        return classes.get(word, model.lexicon.value.look_up(pa.array([word]))[1][0])
 
     return class_of
 
 
+def bigrams_of(frame, *runs):
+    rows = frame(({"words": np.array(run, "<i4").tobytes()} for run in runs), "words binary")
+
+    def runs_in(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [np.frombuffer(words, "<i4") for words in batch["words"].to_pylist()]
+
+    return count_bigrams(rows, runs_in, sum(map(len, runs)))
+
+
+def clustered(*arguments) -> tuple[list[int], list]:
+    classes, counts = exchange_classes(*arguments)
+    return [own for _, own in sorted(classes.collect())], counts.tolist()
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     rng = np.random.default_rng(0)
     text, classes = rng.integers(9, size=400), np.arange(9) % 3
@@ -54,12 +70,46 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
 def test_exchange_finds_planted_classes(frame):
     rng = random.Random(0)
     text = [rng.randrange(7) + 7 * (place % 2) for place in range(2000)]
-    counts = Counter(pairwise([text[-1], *text]))
-    rows = ({"first": a, "second": b, "n": n} for (a, b), n in counts.items())
-    classes, _ = exchange_classes(frame(rows, "first int, second int, n long"), 14, 2, 10)
+    classes, _ = clustered(bigrams_of(frame, text), 14, 2, 10)
     assert len({*classes[:7]}) == len({*classes[7:]}) == 1 and classes[0] != classes[7]
 
 
+def test_small_bundles_split_blocks_and_joined_classes_change_nothing(frame, monkeypatch):
+    runs = np.random.default_rng(0).zipf(1.3, (3, 1500)) % 200
+    expected = clustered(bigrams_of(frame, *runs), 200, 3, 3)
+
+    monkeypatch.setattr("hubsync.llm.bigrams.BUNDLE_SIZE", 100)
+    monkeypatch.setattr("hubsync.llm.contexts.BLOCK_SIZE", 30)
+    monkeypatch.setattr("hubsync.llm.contexts.MAX_BROADCAST_WORDS", 0)
+    bigrams = bigrams_of(frame, *runs)
+    entries = (entry for batch in bigrams.toArrow().to_batches() for entry in zip(*unpacked(batch)))
+    by_hand = Counter(pair for run in runs for pair in pairwise([run[-1], *run]))
+    assert sorted(entries) == sorted((*pair, n) for pair, n in by_hand.items())
+    assert {row.is_whole for row in Contexts.of(bigrams, 200, 3).rows.collect()} == {True, False}
+    assert clustered(bigrams, 200, 3, 3) == expected
+
+
+def test_a_word_with_three_million_neighbours_is_spread_over_small_parts(frame):
+    others = np.arange(1, 3_000_001)
+    text = np.column_stack([np.zeros_like(others), others]).ravel()
+    contexts = Contexts.of(bigrams_of(frame, *np.split(text, 4)), len(others) + 1, 32)
+    parts = contexts.rows.selectExpr("block", "length(after) + length(before) AS size").collect()
+    assert sum(part.block == 0 for part in parts) > 10
+    # No part is larger than a block may be before it is split, at seven bytes a neighbour.
+    assert max(part.size for part in parts) < 7 * 4 * BLOCK_SIZE
+
+
+def test_only_the_gain_ends_the_search(frame, caplog):
+    rng, text = np.random.default_rng(0), [0]
+    followers = rng.integers(200, size=(200, 3))
+    for choice in rng.integers(3, size=5000):
+        text.append(followers[text[-1], choice])
+    with caplog.at_level("INFO", "hubsync.llm.exchange"):
+        exchange_classes(bigrams_of(frame, text), 200, 8)
+    _, *middle, last = (record.args[1] for record in caplog.records)
+    assert last <= MIN_GAIN < min(middle)
+
+
 def test_thousands_of_words_with_one_ending_are_each_placed_by_their_neighbours(corpus):
     nouns, verbs = ([f"{kind}{number}ing" for number in range(3000)] for kind in "nv")
     texts = [f"the {noun} is" for noun in nouns] + [f"we {verb} it" for verb in verbs]
