@@ -4,37 +4,45 @@ Each language has a Bloom filter of its typical n-grams. The filters share their
 are stored slot by slot, one bit per language, so the AND of an n-gram's slots is the set of all
 languages that contain it. A text's language is the one whose bit is set most often, after taking
 off the hits that each filter's false positives explain.
+
+There may be any number of languages. Their filters are a table with a plane of bytes for every
+eight, sized to their n-grams, and are broadcast in groups of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsync.llm.corpus import readable_text
 from hubsync.llm.workers import column_function, flat_bytes, prepare_workers, slices
 from hubsync.operators.grouping import summarize
+from hubsync.operators.numbering import number_rows
 from hubsync.session import stage
 
 UNDETERMINED = "und"
 
 GRAM_BYTES = (3, 5)
-MAX_LANGUAGES = 256
 MAX_DOCUMENTS_PER_LANGUAGE = 50_000
 # An n-gram is typical of a language if it makes up this share of the language's n-grams, which at
 # most 1 / MIN_SHARE of them can, and is at least this common relative to where it is commonest.
 MIN_SHARE = 1 / 200_000
 MIN_RELATIVE_SHARE = 0.25
 MIN_SCORE = 0.1
+MAX_GROUP_BYTES = 2**25
 
 _STORED = "first int, languages array<string>, false_positive_rates array<double>, plane binary"
-_SLOT_BITS = 20
+# This keeps false positives under 1.4%, and with MIN_SHARE a plane under 4 MB.
+_SLOTS_PER_GRAM = 16
+_MIN_SLOTS = 2**18
 # Odd multipliers, one per hash function.
 _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _SLICE_BYTES = 2**16
@@ -47,47 +55,23 @@ _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder=
 
 
 @dataclass(frozen=True)
-class LanguageFilters:
-    """The ``languages``, commonest first, and their filters: 1 MB for every eight languages."""
+class FilterGroup:
+    """Some ``languages`` and their filters, in memory."""
 
     languages: tuple[str, ...]
-    planes: np.ndarray
+    planes: Sequence[np.ndarray]
     false_positive_rates: np.ndarray
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the filters to a new folder, as Parquet with a row for every eight languages."""
-        rows = [
-            (
-                first,
-                list(self.languages[first : first + 8]),
-                self.false_positive_rates[first : first + 8].tolist(),
-                self.planes[first // 8].tobytes(),
-            )
-            for first in range(0, len(self.languages), 8)
-        ]
-        spark.createDataFrame(rows, _STORED).write.parquet(folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LanguageFilters:
-        """The filters that ``save`` wrote."""
-        rows = sorted(spark.read.schema(_STORED).parquet(folder).collect())
-        planes = np.frombuffer(b"".join(row.plane for row in rows), np.uint8)
-        return cls(
-            tuple(language for row in rows for language in row.languages),
-            planes.reshape(len(rows), 2**_SLOT_BITS),
-            np.array([rate for row in rows for rate in row.false_positive_rates]),
-        )
-
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the estimated share of the text's n-grams that it contains."""
         hits = np.zeros((len(texts), len(self.planes), 8))
         totals = np.zeros(len(texts))
         for grams, counts in _grams(texts):
-            first, second = _slots(grams)
+            slots = {size: _slots(grams, size) for size in set(map(len, self.planes))}
             rows = np.repeat(np.arange(len(texts)) * 256, counts)
             totals += counts
             for index, plane in enumerate(self.planes):
-                masks = plane.take(first) & plane.take(second)
+                masks = np.bitwise_and(*map(plane.take, slots[len(plane)]))
                 seen = np.bincount(rows + masks, minlength=len(texts) * 256)
                 hits[:, index] += seen.reshape(-1, 256) @ _BITS
         observed = hits.reshape(len(texts), -1) / np.maximum(totals, 1)[:, None]
@@ -95,52 +79,71 @@ class LanguageFilters:
         return np.clip((observed[:, : len(chance)] - chance) / (1 - chance), 0, 1)
 
 
+@dataclass(frozen=True)
+class LanguageFilters:
+    """A trained model: a ``table`` with a row for every eight languages, commonest first."""
+
+    table: DataFrame
+
+    def save(self, folder: str) -> None:
+        """Write the filters to a new folder, where they outlast the scratch files of training."""
+        self.table.write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageFilters:
+        """The filters that ``save`` wrote."""
+        return cls(spark.read.schema(_STORED).parquet(folder))
+
+    def groups(self) -> Iterator[FilterGroup]:
+        """All filters in order, fetched in groups of at most ``MAX_GROUP_BYTES``, or one plane."""
+        done, most = 0, MAX_GROUP_BYTES // _MIN_SLOTS
+        while ahead := self._planes(done, most, "first", "length(plane) AS size"):
+            fitting = max(1, np.sum(np.cumsum([row.size for row in ahead]) <= MAX_GROUP_BYTES))
+            rows = self._planes(done, fitting, "*")
+            yield FilterGroup(
+                tuple(language for row in rows for language in row.languages),
+                [np.frombuffer(row.plane, np.uint8) for row in rows],
+                np.array([rate for row in rows for rate in row.false_positive_rates]),
+            )
+            done += fitting
+
+    def _planes(self, start: int, count: int, *columns: str) -> list:
+        rows = self.table.where(f"first >= {8 * start} AND first < {8 * (start + count)}")
+        return sorted(rows.selectExpr(*columns).collect())
+
+
 def train_language_filters(
-    labelled: DataFrame,
-    max_documents_per_language: int = MAX_DOCUMENTS_PER_LANGUAGE,
-    max_languages: int = MAX_LANGUAGES,
+    labelled: DataFrame, max_documents_per_language: int = MAX_DOCUMENTS_PER_LANGUAGE
 ) -> LanguageFilters:
     """Learn from the rows in which neither ``text`` nor ``lang`` is null.
 
-    A language with more than ``max_documents_per_language`` rows is learned from about that many,
-    chosen by a hash of their text. Copies count once, so no group of them can swell the sample or
-    pass for a whole language. More than ``max_languages`` labels are an error; this bounds the
-    filters, which get broadcast.
+    Each language is learned from at most ``max_documents_per_language`` distinct texts: those with
+    the least hashes. Copies count once throughout, so no number of them changes the model.
     """
     prepare_workers(labelled.sparkSession)
-    labelled = labelled.select("text", "lang").where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = sizes.take(max_languages + 1)
-    if len(sizes) > max_languages:
-        raise ValueError(f"The column lang has more than {max_languages} different values.")
-    languages = [language for language, _ in sizes]
-    planes = np.zeros((-(-len(languages) // 8), 2**_SLOT_BITS), np.uint8)
-    if not languages:
-        return LanguageFilters((), planes, np.zeros(0))
-
-    number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    rate = F.lit([max_documents_per_language / size for _, size in sizes])[number]
-    drawn = F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(2**40)) < rate * 2**40)
-    sample = labelled.where(drawn).select(number.alias("language"), readable_text().alias("text"))
-    filled = np.zeros(len(languages))
-    for language, grams in _typical_grams(sample.distinct()).toLocalIterator():
-        slots = np.unique(np.concatenate(_slots(np.array(grams, np.uint64))))
-        planes[language // 8, slots] |= 1 << language % 8
-        filled[language] = len(slots) / 2**_SLOT_BITS
-    return LanguageFilters(tuple(languages), planes, filled ** len(_MULTIPLIERS))
+    labelled = labelled.select("text", "lang").dropna().withColumn("hash", F.xxhash64("text"))
+    ranked = number_rows(labelled.select("lang", "hash").distinct(), ["lang"], ["hash"], "place")
+    last = f"max(hash) FILTER (WHERE place < {max_documents_per_language}) AS last_hash"
+    sizes = summarize(ranked, ["lang"], "-count(*) AS rarity", last).withColumn("all", F.lit(0))
+    languages = stage(number_rows(sizes, ["all"], ["rarity", "lang"], "language"), "languages")
+
+    drawn = labelled.join(languages, "lang").where("hash <= last_hash")
+    sample = drawn.select(F.col("language").cast("int"), readable_text().alias("text")).distinct()
+    learned = languages.join(_typical_grams(sample).hint("merge"), "language", "left")
+    eights = learned.selectExpr("language DIV 8 AS eight", "language", "lang", "grams")
+    return LanguageFilters(stage(eights.groupBy("eight").applyInArrow(_plane, _STORED), "filters"))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add, or replace, ``lang_pred`` and ``score``: the share of n-grams typical of that language.
 
     Only the text decides, and all of it. One that is null or has no letter gets "und" and 0, as do
-    all if no language was learned. Ties go to the language with more training rows. Every row is
-    judged by itself, so repeated rows repeat and no rows give no rows.
+    all if no language was learned. Ties go to the language with more distinct texts, then by name.
+    Every row is judged by itself, so repeated rows repeat and no rows give no rows.
     """
-    guessed = docs.withColumn("lang_pred", _guess(docs.sparkSession, filters))
-    return guessed.withColumns(
-        {"lang_pred": F.col("lang_pred.language"), "score": F.col("lang_pred.score")}
-    )
+    guessed, name = _with_guess(docs, filters)
+    found = {"lang_pred": F.col(name)["language"], "score": F.col(name)["score"]}
+    return guessed.withColumns(found).drop(name)
 
 
 def drop_unidentified(
@@ -151,35 +154,74 @@ def drop_unidentified(
     Filters that have learned nothing are no evidence against a text, so they reject only those
     that are null or have no letter.
     """
-    if not filters.planes.any():
+    if filters.table.where("array_max(false_positive_rates) > 0").isEmpty():
         return docs.where(readable_text().rlike(_LETTER))
-    return docs.where(_guess(docs.sparkSession, filters)["score"] > min_score)
+    guessed, name = _with_guess(docs, filters)
+    return guessed.where(F.col(name)["score"] > min_score).drop(name)
 
 
-def _guess(spark: SparkSession, filters: LanguageFilters) -> Column:
-    shared = spark.sparkContext.broadcast(filters)
+def _with_guess(docs: DataFrame, filters: LanguageFilters) -> tuple[DataFrame, str]:
+    """The rows with their best guess in a new column, and its name.
 
+    The rows are staged between two groups of filters, so only one is in memory at a time.
+    """
+    spark, name, shared = docs.sparkSession, f"guess_{uuid.uuid4().hex}", None
+    unknown = f"struct(0D AS score, {-(2**31)} AS precedence, '{UNDETERMINED}' AS language)"
+    rows = docs.withColumn(name, F.expr(unknown))
+    for number, group in enumerate(filters.groups()):
+        if shared:
+            rows = stage(rows, "guesses")
+            shared.destroy()
+        shared = spark.sparkContext.broadcast(group)
+        rows = rows.withColumn(name, F.greatest(F.col(name), _guess(spark, shared, -number)))
+    return rows, name
+
+
+def _guess(spark: SparkSession, shared: Broadcast, precedence: int) -> Column:
     def guess(texts: pa.Array) -> pa.Array:
         names = pa.array([UNDETERMINED, *shared.value.languages])
         letters = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         undetermined = np.where(letters, -1.0, 0.0)
         shares = np.column_stack([undetermined, shared.value.shares(texts) * letters[:, None]])
-        columns = [names.take(shares.argmax(axis=1)), pa.array(shares.max(axis=1).clip(0))]
-        return pa.StructArray.from_arrays(columns, ["language", "score"])
+        columns = {
+            "score": shares.max(axis=1).clip(0),
+            "precedence": np.full(len(texts), precedence, np.int32),
+            "language": names.take(shares.argmax(axis=1)),
+        }
+        return pa.record_batch(columns).to_struct_array()
 
-    function = column_function(spark, guess, "language string, score double", _SLICE_BYTES)
-    return function(readable_text())
+    result = "score double, precedence int, language string"
+    return column_function(spark, guess, result, _SLICE_BYTES)(readable_text())
 
 
 def _typical_grams(sample: DataFrame) -> DataFrame:
     partial_counts = sample.mapInArrow(_count_grams, "language int, gram long, n long")
     counts = stage(summarize(partial_counts, ["language", "gram"], "sum(n) AS n"), "grams")
-    totals = F.broadcast(summarize(counts, ["language"], "sum(n) AS total"))
+    totals = stage(summarize(counts, ["language"], "sum(n) AS total"), "totals")
     common = counts.join(totals, "language").where(f"n / total >= {MIN_SHARE}")
     relative = "n / total / max(n / total) OVER (PARTITION BY gram) AS relative"
     typical = common.selectExpr("*", relative).where(f"relative >= {MIN_RELATIVE_SHARE}")
-    # The lists are fetched one partition at a time, with a job for each.
-    return summarize(typical, ["language"], "collect_list(gram) AS grams").coalesce(8)
+    return summarize(typical, ["language"], "collect_list(gram) AS grams")
+
+
+def _plane(eight: pa.Table) -> pa.Table:
+    """The stored row for up to eight languages."""
+    eight = eight.sort_by("language")
+    grams = [np.array(listed.values or [], np.int64).view(np.uint64) for listed in eight["grams"]]
+    needed = max(_MIN_SLOTS, _SLOTS_PER_GRAM * max(map(len, grams)))
+    plane, rates = np.zeros(2 ** (needed - 1).bit_length(), np.uint8), []
+    for bit, own in enumerate(grams):
+        slots = np.unique(np.concatenate(_slots(own, len(plane))))
+        plane[slots] |= 1 << bit
+        rates.append((len(slots) / len(plane)) ** len(_MULTIPLIERS))
+    return pa.table(
+        {
+            "first": eight["language"][:1].cast(pa.int32()),
+            "languages": [eight["lang"].to_pylist()],
+            "false_positive_rates": [rates],
+            "plane": [plane.tobytes()],
+        }
+    )
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,5 +258,6 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield (windows[first:last] & np.uint64(256**n - 1))[inside[first:last]], counts.clip(0)
 
 
-def _slots(grams: np.ndarray) -> list[np.ndarray]:
-    return [(grams * factor >> 64 - _SLOT_BITS).view(np.int64) for factor in _MULTIPLIERS]
+def _slots(grams: np.ndarray, n_slots: int) -> list[np.ndarray]:
+    spare_bits = 64 - (n_slots - 1).bit_length()
+    return [(grams * factor >> spare_bits).view(np.int64) for factor in _MULTIPLIERS]

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from hubsync.llm.language_id import (
+    MIN_RELATIVE_SHARE,
+    MIN_SHARE,
+    FilterGroup,
     LanguageFilters,
     drop_unidentified,
     identify_languages,
@@ -31,23 +38,28 @@ def filters(corpus) -> LanguageFilters:
 
 
 def grams(text: str) -> list[bytes]:
-    padded = f" {text} ".encode()
+    padded = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
     return [padded[at : at + n] for n in (3, 5) for at in range(len(padded) - n + 1)]
 
 
+def stored(filters: LanguageFilters) -> list:
+    return sorted(filters.table.collect())
+
+
 @pytest.mark.parametrize("block", [4, 1000])
 def test_shares_are_those_of_exact_sets(filters, monkeypatch, block):
     monkeypatch.setattr("hubsync.llm.language_id._BLOCK_GRAMS", block)
     texts = ["a", "the lazy viktor", "über зззз", "q"]
-    for text, shares in zip(texts, filters.shares(pa.array(texts))):
-        for language, share in zip(filters.languages, shares, strict=True):
+    (group,) = filters.groups()
+    for text, shares in zip(texts, group.shares(pa.array(texts))):
+        for language, share in zip(group.languages, shares, strict=True):
             known = {g for doc in TAUGHT if doc["lang"] == language for g in grams(doc["text"])}
             assert share == pytest.approx(np.mean([g in known for g in grams(text)]), abs=1e-6)
 
 
 def test_false_positives_are_taken_off():
     rng = np.random.default_rng(0)
-    crowded = LanguageFilters(("xx",), rng.integers(2, size=(1, 2**20), dtype="u1"), np.r_[0.25])
+    crowded = FilterGroup(("xx",), rng.integers(2, size=(1, 2**20), dtype="u1"), np.r_[0.25])
     noise = bytes(rng.integers(97, 123, size=50_000, dtype="u1")).decode()
     assert crowded.shares(pa.array([noise]))[0, 0] < 0.02
 
@@ -67,14 +79,39 @@ def test_odd_rows(corpus, filters):
 
 def test_a_large_group_of_copies_teaches_no_more_than_one(corpus, filters):
     flooded = train_language_filters(corpus(*TAUGHT, *[TAUGHT[1]] * 500))
-    assert flooded.languages == filters.languages
-    assert np.array_equal(flooded.planes, filters.planes)
+    assert stored(flooded) == stored(filters)
+
+
+def test_the_sample_is_the_least_distinct_hashes_however_many_copies_there_are(spark, corpus):
+    texts = sorted(
+        (f"text {letter * 5}" for letter in "abcdefghijklmnopqrst"),
+        key=lambda text: xxh64_intdigest(text.encode(), 42) ^ 2**63,
+    )
+    docs = [{"lang": "en", "text": text} for text in texts]
+    copies = spark.range(200_000).selectExpr(
+        "'en' AS lang", f"IF(id % 2 = 0, '{texts[0]}', '{texts[-1]}') AS text"
+    )
+    flooded = train_language_filters(corpus(*docs).select("lang", "text").union(copies), 5)
+    assert stored(flooded) == stored(train_language_filters(corpus(*docs[:5])))
+
+
+def test_three_hundred_languages_are_told_apart_in_one_group_or_several(corpus, monkeypatch):
+    words = ["".join(letters) * 2 for letters in product("abcdefg", repeat=3)][:300]
+    docs = [{"lang": f"l{n:03}", "text": f"{word} shared"} for n, word in enumerate(words)]
+    trained = train_language_filters(corpus(*docs))
+    trials = corpus(*docs, "shared", "zzz", "1")
+    expected = identify_languages(trials, trained).collect()
+    assert [row.lang_pred for row in expected] == [d["lang"] for d in docs] + ["l000"] * 2 + ["und"]
+
+    monkeypatch.setattr("hubsync.llm.language_id.MAX_GROUP_BYTES", 2**22)
+    assert [len(group.languages) for group in trained.groups()] == [128, 128, 44]
+    assert sorted(identify_languages(trials, trained).collect()) == expected
 
 
 def test_saved_filters_judge_alike(spark, corpus, filters, tmp_path):
     docs = corpus(*TAUGHT)
     for name, trained in (("taught", filters), ("blank", train_language_filters(corpus()))):
-        trained.save(spark, str(tmp_path / name))
+        trained.save(str(tmp_path / name))
         loaded = LanguageFilters.load(spark, str(tmp_path / name))
         expected = identify_languages(docs, trained).collect()
         assert identify_languages(docs, loaded).collect() == expected
@@ -94,6 +131,29 @@ def test_query_is_accurate_on_held_out_documents(spark, sample_dir, sample_docum
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in found if row.held_out]) > 0.99
 
 
+def test_predictions_match_exact_sets_of_typical_grams_row_by_row(corpus, sample_documents):
+    taught, trials = sample_documents[:200], [d for d in sample_documents[200:300] if d["text"]]
+    shares = {}
+    for language in {doc["lang"] for doc in taught}:
+        texts = {doc["text"] for doc in taught if doc["lang"] == language}
+        counts = Counter(gram for text in texts for gram in grams(text))
+        total = counts.total()
+        shares[language] = {gram: n / total for gram, n in counts.items() if n / total >= MIN_SHARE}
+
+    def is_typical(gram: bytes, language: str) -> bool:
+        highest = max(other.get(gram, 0) for other in shares.values())
+        return shares[language].get(gram, -1) >= MIN_RELATIVE_SHARE * highest
+
+    typical = {name: {g for g in common if is_typical(g, name)} for name, common in shares.items()}
+    trained = train_language_filters(corpus(*taught))
+    for row in identify_languages(corpus(*trials), trained).collect():
+        own = grams(row.text)
+        exact = {name: np.mean([g in known for g in own]) for name, known in typical.items()}
+        # False positives are only taken off on average.
+        assert row.score == pytest.approx(exact[row.lang_pred], abs=0.02)
+        assert row.lang_pred == max(exact, key=exact.get)
+
+
 @pytest.mark.parametrize("label", [None, "en"])
 def test_a_corpus_without_labelled_text_is_not_emptied(corpus, label):
     docs = corpus({"text": None, "lang": label}, "plain words", "ωψχ", "12 + 3", "")
