@@ -5,8 +5,10 @@ target is met. These draws are cut into blocks, which gives the source an exact
 over the output shards then splits the quotas: each node fills its left half with a random sample,
 without replacement, of its blocks. The shards thus get the composition that a global shuffle of
 all blocks would give, and disjoint ranges of each source's permuted blocks, which they shuffle
-locally. Only built-in functions are used, and all randomness is a hash of the seed. A source may be
-of any size, but each node lists its sources, so they should be thousands rather than millions.
+locally. Only built-in functions are used, and all randomness is a hash of the seed.
+
+Sources may be of any size and number. A node is held as rows of at most ``GROUP_SIZE`` sources. Its
+sample is first split among such groups, in as many tiers as it takes, and then within each.
 
 A null text has size 0, and a null source is a source of its own. Rows without an id are left out
 and rows that share one count once. Documents are taken whole, however long, so a source misses its
@@ -19,17 +21,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubsync.llm.corpus import WORD, unique_documents
 from hubsync.llm.scans import prefix_scan
 from hubsync.operators.grouping import summarize
-from hubsync.session import MAX_PARTITIONS, stage
+from hubsync.operators.numbering import number_rows
+from hubsync.session import MAX_PARTITIONS, report_frame, stage
+
+GROUP_SIZE = 64
 
 # A prime above any quota, so that multiplying by it permutes a source's blocks.
 _STRIDE = 1_000_000_000_039
-_LEVELS_PER_STAGE = 8
+_LEVELS_PER_STAGE = 4
+_PLACES = "array<struct<shard:bigint,position:int>>"
+_GROUP = ["low", "high", "group"]
 
 
 @dataclass(frozen=True)
@@ -57,16 +64,47 @@ class Recipe:
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The mix itself: a row with all columns for every draw, in order, a shard to a partition."""
-    docs = unique_documents(docs)
+    """The mix itself: a row for every draw, in order, a shard to a partition.
+
+    All columns stay, and three are added or replaced: the draw's ``shard`` and ``position``, and
+    ``places``, which lists those of all its document's draws in the first one and is else empty.
+    """
+    docs = unique_documents(docs).drop("shard", "position", "places")
     sizes = _sizes(docs)
     plan = plan_mix(sizes, source_targets(sizes, recipe), recipe)
-    places = stage(plan.select("doc_id", "shard", "position"), "plan")
-    shards = places.selectExpr("coalesce(max(shard), 0) + 1").first()[0]
+    listed = "sort_array(collect_list(struct(shard, position))) AS places"
+    places = stage(summarize(plan, ["doc_id"], listed), "plan")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    placed = rows.join(places.hint("shuffle_hash"), "doc_id")
-    dealt = placed.repartitionById(min(shards, MAX_PARTITIONS), F.col("shard").cast("int"))
-    return dealt.sortWithinPartitions("shard", "position").select("row.*")
+    draws = rows.join(places.hint("shuffle_hash"), "doc_id").selectExpr(
+        "row", "places", "posexplode(places) AS (repeat, place)"
+    )
+    mix = draws.selectExpr("row.*", "place.*", "IF(repeat = 0, places, array()) AS places")
+    return _in_order(mix, places.selectExpr("max(element_at(places, -1).shard)").first()[0])
+
+
+def drawn_documents(mix: DataFrame) -> DataFrame:
+    """Each document of a mix once, for costly work that ``inline(places)`` then repeats.
+
+    Rows that come from no mix all stay, each with one unknown place.
+    """
+    unknown = f"CAST(array(struct(NULL, NULL)) AS {_PLACES})"
+    places = f"coalesce(places, {unknown})" if ("places", _PLACES) in mix.dtypes else unknown
+    return mix.withColumn("places", F.expr(places)).where("size(places) > 0")
+
+
+def write_shards(rows: DataFrame, folder: str) -> None:
+    """Write stored rows of a mix to a new folder: Parquet file N is ``shard`` N, by ``position``.
+
+    Beyond ``MAX_PARTITIONS`` shards, a file holds several consecutive ones.
+    """
+    _in_order(rows, rows.selectExpr("max(shard)").first()[0]).write.parquet(folder)
+
+
+def _in_order(rows: DataFrame, last_shard: int | None) -> DataFrame:
+    shards = (last_shard or 0) + 1
+    files = min(shards, MAX_PARTITIONS)
+    dealt = rows.repartitionById(files, F.expr(f"int(shard * {files} DIV {shards})"))
+    return dealt.sortWithinPartitions("shard", "position")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -84,28 +122,38 @@ def source_targets(sizes: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     Sources reach their caps in the order of cap / weight. Each one gives a guess at the words per
     unit of weight by assuming that just those before it are capped, and the greatest is right.
+    Weights are summed as decimals, so that the order of adding them has no effect.
     """
     sources = summarize(sizes, ["source"], "count(*) AS documents", "sum(size) AS source_size")
-    numbered = sources.selectExpr(
-        "*", "row_number() OVER (PARTITION BY 0 ORDER BY source NULLS LAST) - 1 AS number"
+    marked = sources.selectExpr("*", "0 AS corpus", "source IS NULL AS unnamed")
+    numbered = number_rows(marked, ["corpus"], ["unnamed", "source"], "number")
+    weighted = _with_weight(numbered, recipe.weights).selectExpr(
+        *sources.columns,
+        "int(number) AS number",
+        "CAST(weight AS decimal(38, 18)) AS weight",
+        f"IF(weight > 0, {recipe.max_passes} * source_size, 0) AS cap",
+        "-try_divide(source_size, weight) AS last_capped_first",
     )
-    weighted = numbered.withColumn("weight", _weight(recipe.weights)).selectExpr(
-        "*", f"IF(weight > 0, {float(recipe.max_passes)}D * source_size, 0D) AS cap"
-    )
-    order = "PARTITION BY 0 ORDER BY try_divide(cap, weight), number"
-    budget = f"{float(recipe.volume)}D * sum(source_size) OVER ()"
-    words_left = f"{budget} - sum(cap) OVER ({order}) + cap"
-    weight_left = f"sum(weight) OVER ({order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
-    guesses = weighted.selectExpr("*", f"try_divide({words_left}, {weight_left}) AS level")
-    target = "least(cap, weight * max(level) OVER ()) AS target"
-    return stage(guesses.selectExpr(*numbered.columns, target), "targets")
-
-
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
-    if isinstance(weights, Mapping):
-        named = (F.when(F.col("source").eqNullSafe(s), float(w)) for s, w in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    return F.lit([float(weight) for weight in weights])[F.col("number") % len(weights)]
+    weighted = stage(weighted, "sources")
+    totals = ("coalesce(sum(source_size), 0)", "coalesce(sum(cap), 0)")
+    words, caps = summarize(weighted, [], *totals).first()
+    scanned = prefix_scan(weighted, [], ["last_capped_first", "number"], sums=["cap", "weight"])
+    words_left = f"{float(recipe.volume)}D * {words} - ({caps} - cap_before - cap)"
+    guess = f"try_divide({words_left}, double(weight_before + weight))"
+    level = scanned.selectExpr(f"coalesce(max({guess}), 0)").first()[0]
+    target = f"least(double(cap), double(weight) * {level}D) AS target"
+    return weighted.selectExpr(*sources.columns, "number", target)
+
+
+def _with_weight(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
+    if not isinstance(weights, Mapping):
+        pattern = F.lit([float(weight) for weight in weights])
+        return sources.withColumn("weight", pattern[F.col("number") % len(weights)])
+    lines = ({"named": source, "weight": float(weight)} for source, weight in weights.items())
+    named = report_frame(sources.sparkSession, lines, "named string, weight double")
+    return sources.join(named, F.expr("source <=> named"), "left").fillna(0.0, "weight")
 
 
 def plan_mix(sizes: DataFrame, targets: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -140,40 +188,60 @@ def split_quotas(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     (``blocks``) of the source's slots that it gets.
     """
     whole = "named_struct('number', number, 'quota', quota, 'first', 0L, 'blocks', quota)"
-    root = stage(
-        summarize(quotas, [], f"sort_array(collect_list({whole})) AS parts", "sum(quota) AS total"),
-        "quotas",
-    )
-    total = root.select("total").first().total or 0
+    parts = f"sort_array(collect_list({whole})) AS parts"
+    root = summarize(quotas, [f"number DIV {GROUP_SIZE} AS group"], parts, "sum(quota) AS total")
+    root = stage(root, "quotas")
+    sizes = root.selectExpr("coalesce(sum(total), 0)", "coalesce(max(group), 0) + 1")
+    total, groups = sizes.first()
     shards = max(1, -(-total // shard_blocks))
-    nodes = root.selectExpr("0L AS low", f"{shards}L AS high", "parts")
+    left_blocks = f"(low + high) DIV 2 * {total} DIV {shards} - low * {total} DIV {shards}"
+    tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    nodes = root.selectExpr("0L AS low", f"{shards}L AS high", "group", "parts")
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = _halve(nodes, total, shards, seed)
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = stage(nodes.repartition(2**_LEVELS_PER_STAGE, "low"), "quotas")
+        nodes = _halved(_sampled(nodes, groups, left_blocks, str(seed)))
+        # Nodes of several groups are read once per tier.
+        if groups > 1 or level % _LEVELS_PER_STAGE == 0:
+            nodes = stage(nodes.repartition(min(groups << level, tasks), *_GROUP), "quotas")
     return nodes.selectExpr("low AS shard", "inline(parts)")
 
 
-def _halve(nodes: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
-    """Replace each node, which holds the shards from ``low`` up to ``high``, by its two halves.
+def _sampled(nodes: DataFrame, groups: int, left_blocks: str, seed: str) -> DataFrame:
+    """Add ``drawn``: how many blocks each of a group's ``parts`` gives to its node's left half.
 
-    The left half's sample is drawn source by source, each time from the blocks not yet decided.
+    A node holds the shards from ``low`` up to ``high``. Its groups are the parts of the next tier,
+    which says how many blocks are wanted of each. Those are then drawn part by part, each time from
+    the blocks not yet decided.
     """
-    before = f"low * {total} DIV {shards}"
-    wanted, pool = (f"{end} * {total} DIV {shards} - {before}" for end in ("middle", "high"))
+    nodes = nodes.selectExpr("*", "aggregate(parts, 0L, (sum, part) -> sum + part.blocks) AS pool")
+    if groups == 1:
+        nodes = nodes.selectExpr("*", f"{left_blocks} AS wanted")
+    else:
+        tier = summarize(
+            nodes.selectExpr("low", "high", "struct(group AS number, pool AS blocks) AS part"),
+            ["low", "high", f"part.number DIV {GROUP_SIZE} AS group"],
+            "sort_array(collect_list(part)) AS parts",
+        )
+        tier = _sampled(tier, -(-groups // GROUP_SIZE), left_blocks, f"{seed}, 'tier'")
+        shares = "zip_with(parts, drawn, (part, n) -> struct(part.number AS group, n AS wanted))"
+        wanted = tier.selectExpr("low", "high", f"inline({shares})")
+        nodes = nodes.join(wanted.hint("merge"), _GROUP)
     draw = _hypergeometric("s.pool", "part.blocks", "s.wanted", f"{seed}, low, high, part.number")
     sample = f"""aggregate(
         parts,
-        named_struct('pool', {pool}, 'wanted', {wanted}, 'drawn', CAST(array() AS array<long>)),
+        named_struct('pool', pool, 'wanted', wanted, 'drawn', CAST(array() AS array<long>)),
         (s, part) -> transform(array({draw}), n -> named_struct(
             'pool', s.pool - part.blocks, 'wanted', s.wanted - n, 'drawn', s.drawn || array(n)))[0],
         s -> s.drawn)"""
-    sampled = nodes.selectExpr("*", "(low + high) DIV 2 AS middle").selectExpr(
-        "*", f"{sample} AS drawn"
-    )
-    left = _half("low", "middle", "part.first", "n")
-    right = _half("middle", "high", "part.first + n", "part.blocks - n")
-    halves = f"filter(array({left}, {right}), half -> half.low < half.high)"
+    return nodes.selectExpr(*_GROUP, "parts", f"{sample} AS drawn")
+
+
+def _halved(sampled: DataFrame) -> DataFrame:
+    """Replace each group by its shares of the node's two halves, unless they are empty."""
+    middle = "(low + high) DIV 2"
+    left = _half("low", middle, "part.first", "n")
+    right = _half(middle, "high", "part.first + n", "part.blocks - n")
+    halves = f"filter(array({left}, {right}), half -> size(half.parts) > 0)"
     return sampled.selectExpr(f"inline({halves})")
 
 
@@ -181,7 +249,7 @@ def _half(low: str, high: str, first: str, blocks: str) -> str:
     source = "part.number AS number, part.quota AS quota"
     part = f"struct({source}, {first} AS first, {blocks} AS blocks)"
     parts = f"filter(zip_with(parts, drawn, (part, n) -> {part}), part -> part.blocks > 0)"
-    return f"named_struct('low', {low}, 'high', {high}, 'parts', {parts})"
+    return f"named_struct('low', {low}, 'high', {high}, 'group', group, 'parts', {parts})"
 
 
 def _hypergeometric(pool: str, marked: str, wanted: str, seed: str) -> str:

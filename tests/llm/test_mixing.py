@@ -23,7 +23,8 @@ def reshared(sizes: dict) -> dict:
     weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s)), cycle((3, 1, 2))))
     targets, left = {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
+        level = left / sum(weights.values())
+        shares = {source: level * weight for source, weight in weights.items()}
         capped = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not capped:
             return targets | shares
@@ -47,6 +48,37 @@ def test_quotas_are_split_exactly_and_hypergeometrically(frame):
     assert counts[:, :3].var(axis=0) == pytest.approx(size * shares * (1 - shares), rel=0.2)
 
 
+def test_tiers_of_sources_are_split_exactly_and_hypergeometrically(frame):
+    # The sources lie in different groups on each of three tiers.
+    quotas = {number * 700: 200 + 40 * number for number in range(16)}
+    rows = [{"number": number, "quota": quota} for number, quota in quotas.items()]
+    counts = np.zeros((32, len(quotas)), int)
+    for row in sorted(split_quotas(frame(rows, "number int, quota long"), 250, seed=1).collect()):
+        assert row.first == counts[:, row.number // 700].sum()
+        counts[row.shard, row.number // 700] = row.blocks
+    assert counts.sum(axis=0).tolist() == list(quotas.values())
+    assert set(counts.sum(axis=1)) == {250}
+    for table in (counts, np.add.reduceat(counts, [0, 6, 12], axis=1)):
+        freedom = 31 * (table.shape[1] - 1)
+        chi_square = ((table - table.mean(axis=0)) ** 2 / table.mean(axis=0)).sum()
+        assert chi_square == pytest.approx(freedom, abs=3 * (2 * freedom) ** 0.5)
+
+
+def test_twenty_thousand_sources_each_meet_their_target(spark):
+    sizes = spark.range(40_000).selectExpr(
+        "id AS doc_id", "string(id % 20000) AS source", "1 + id % 7 AS size"
+    )
+    targets = source_targets(sizes)
+    aims = {row.source: row for row in targets.collect()}
+    expected = reshared({source: row.source_size for source, row in aims.items()})
+    assert {source: row.target for source, row in aims.items()} == pytest.approx(expected)
+    plan, taken = plan_mix(sizes, targets, Recipe(shard_blocks=5000)).collect(), Counter()
+    for row in plan:
+        taken[str(row.doc_id % 20_000)] += row.size
+    assert all(abs(taken[source] - target) <= 3.5 for source, target in expected.items())
+    assert len({(row.shard, row.position) for row in plan}) == len(plan)
+
+
 def test_a_plan_has_every_draw_once_and_ignores_partitioning(corpus):
     sources = ["a", "a", "a", "B", "é", None]
     docs = corpus(*({"source": sources[n % 6], "text": "w " * (n % 11)} for n in range(300)))
@@ -80,7 +112,7 @@ def test_odd_rows(corpus):
         twice,
     )
     mixed = mix_documents(docs, Recipe({None: 1, "up": 1, "blank": 1}, volume=1, max_passes=3))
-    assert mixed.columns == docs.columns
+    assert mixed.columns == [*docs.drop("shard").columns, "shard", "position", "places"]
     assert Counter(row.doc_id for row in mixed.collect()) == {0: 1, 8: 3}
 
 
