@@ -4,12 +4,14 @@ Each stage takes the documents that the one before it kept. Its result is writte
 folder and read back, so losing an executor repeats only tasks of the stage at hand.
 
 In every stage a null text counts as empty, texts of any length are handled whole, and no rows give
-no rows. Extra columns, whatever their names, pass through all stages but the last.
+no rows. Extra columns pass through all stages but the last, whatever their names, except that the
+mix replaces any called ``shard``, ``position`` or ``places`` by its own.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ from hubsync.llm.bpe import round_trip
 from hubsync.llm.corpus import read_documents
 from hubsync.llm.exact_dedup import drop_exact_duplicates
 from hubsync.llm.language_id import drop_unidentified, train_language_filters
-from hubsync.llm.mixing import mix_documents
+from hubsync.llm.mixing import drawn_documents, mix_documents, write_shards
 from hubsync.llm.simhash import drop_near_duplicates
 from hubsync.llm.vocabulary import Vocabulary
 from hubsync.operators.grouping import stack, summarize
@@ -57,7 +59,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their weights, in shuffled shards.
 
     A null source is a source of its own, and one without words is left out. Ties in the random
-    order go by id. Rows without an id go, and rows that share one count once.
+    order go by id. Rows without an id go, and rows that share one count once. The documents'
+    columns are followed by those that keep the mix's order, however its files are read back.
     """
     return mix_documents(docs)
 
@@ -65,16 +68,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row of the mix its packed token ids, and say whether they decode to its text.
 
-    Every row gives one, also if it is repeated or has no id. An empty text has no tokens.
+    Every row gives one, with its ``shard`` and ``position``, but a document that was drawn several
+    times is encoded once. Rows that come from no mix get nulls there, and may be repeated or have
+    no id. An empty text has no tokens.
     """
-    return round_trip(docs, Vocabulary.load()).selectExpr(
+    encoded = round_trip(drawn_documents(docs), Vocabulary.load()).selectExpr(
         "doc_id",
         "lang",
         "source",
         "length(token_ids) DIV 4 AS n_tokens",
         "token_ids",
         "decoded = coalesce(text, '') AS lossless",
+        "places",
     )
+    return encoded.selectExpr("* EXCEPT (places)", "inline(places)")
 
 
 STAGES = [
@@ -120,17 +127,17 @@ def funnel(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
     return summarize(rows, ["source"], *(f"count_if(step = '{name}') AS {name}" for name in steps))
 
 
-def main() -> None:
-    """Write the tokenized mix of an export as Parquet, and discard the stages' scratch files."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write an export's tokenized mix, a Parquet file per shard, and discard the scratch files."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("export", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the result")
     parser.add_argument("--work", help="folder that keeps each stage's result, to resume from")
-    args = parser.parse_args()
+    args = parser.parse_args(argv)
     spark = build_session()
     with own_scratch(spark):
         mix = run_resumably(spark, args.export, args.work) if args.work else run(spark, args.export)
-        mix.write.parquet(args.output)
+        write_shards(mix, args.output)
     if args.work:
         Table(spark, f"{args.work}/funnel").replace(funnel(spark, args.export, args.work)).show()
 
