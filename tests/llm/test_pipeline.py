@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import product
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from hubsync.llm.bpe import encode
+from hubsync.llm.corpus import read_documents
 from hubsync.llm.line_dedup import dedup_lines
+from hubsync.llm.mixing import Recipe, document_sizes, mix_documents, plan_mix, source_targets
 from hubsync.session import stage
 from hubsync.sinks.files import TermsChanged
 
 
+def dies(spark, docs, sf_dir):
+    return docs.where("raise_error('out of luck') IS NULL")
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     verse = "the quick brown fox jumps over the lazy dog " * 2_000
     texts = [verse, f"{verse} fox", "a lazy fox", "a lazy fox", None, "", "12 345", "ωψχ φυτ"]
@@ -21,7 +31,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
 
     kept = []
     for name, function in corpus_pipeline.STAGES:
-        assert docs.columns == raw.columns
+        mixed = [*raw.drop("shard").columns, "shard", "position", "places"]
+        assert docs.columns == (mixed if name == "bpe_encoding" else raw.columns)
         docs = stage(function(spark, docs, ""), name)
         kept.append(sorted((row.doc_id for row in docs.select("doc_id").collect()), key=str))
     assert kept[:3] == [[0, 1, 2, 3, 8, 8, None], [0, 1, 3, 8], [0, 3, 8]]
@@ -66,9 +77,6 @@ def test_a_run_that_died_goes_on_with_the_stage_that_it_was_in(spark, tmp_path,
         rows = [{"doc_id": n, "text": text, "lang": "en"} for n, text in enumerate(texts)]
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
 
-    def dies(spark, docs, sf_dir):
-        return docs.where("raise_error('out of luck') IS NULL")
-
     def run_with(stages: list):
         monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
         return corpus_pipeline.run_resumably(spark, *folders)
@@ -84,3 +92,31 @@ def test_a_run_that_died_goes_on_with_the_stage_that_it_was_in(spark, tmp_path,
     export(["other documents"])
     with pytest.raises(TermsChanged):
         run_with(stages)
+
+
+def test_a_resumed_run_on_300_languages_stores_its_tokens_in_the_order_of_the_mix(
+    spark, vocabulary, tmp_path, monkeypatch
+):
+    words = ["".join(letters) * 2 for letters in product("abcdefg", repeat=3)][:300]
+    rows = [{"doc_id": n, "text": w, "lang": w, "source": w[-1]} for n, w in enumerate(words)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    recipe, stages = Recipe(block_documents=2, shard_blocks=8), corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "mix_documents", partial(mix_documents, recipe=recipe))
+    command = [str(tmp_path), str(tmp_path / "tokens"), "--work", str(tmp_path / "work")]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:-1], (stages[-1][0], dies)])
+    with pytest.raises(Exception, match="out of luck"):
+        corpus_pipeline.main(command)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus_pipeline.main(command)
+
+    docs = read_documents(spark, str(tmp_path))
+    sizes = document_sizes(docs)
+    ids = dict(encode(docs, vocabulary).select("doc_id", "token_ids").collect())
+    plan = plan_mix(sizes, source_targets(sizes, recipe), recipe).sort("shard", "position")
+    files = [pq.read_table(file) for file in sorted(tmp_path.glob("tokens/part-*"))]
+    stored = [(n, row) for n, file in enumerate(files) for row in file.to_pylist()]
+    assert len(files) > 24 and all(n == row["shard"] for n, row in stored)
+    assert [(n, row["position"], row["doc_id"], row["token_ids"]) for n, row in stored] == [
+        (row.shard, row.position, row.doc_id, ids[row.doc_id]) for row in plan.collect()
+    ]
