@@ -16,6 +16,7 @@ from hubsync.llm.line_dedup import dedup_lines
 from hubsync.llm.manifest import build_manifest, verify_documents
 from hubsync.llm.mixing import document_sizes, plan_mix, source_targets
 from hubsync.llm.simhash import near_duplicates
+from hubsync.llm.sketches import as_text, containment, sketch, text_containment
 from hubsync.llm.tokenizing import BytePairTokenizer, PieceTokenizer
 from hubsync.llm.url_filter import RULES, judge_urls
 from hubsync.llm.vocabulary import Vocabulary
@@ -74,6 +75,29 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fingerprint_likeness(rows: DataFrame) -> DataFrame:
+    """Per row: the sketch of ``text``, and its containment in ``edited_text`` and ``next_text``.
+
+    ``near_edited`` and ``near_next`` follow from the fingerprints alone. ``checked_edited`` and
+    ``checked_next`` are the same, except that a text too short to retain a hash is compared by all
+    its shingles. A null text is empty, and one of any length counts whole. Rows are independent,
+    also repeated ones. Other columns are ignored, and no rows give no rows.
+    """
+    texts = {"own": "text", "edited": "edited_text", "next": "next_text"}
+    filled = rows.selectExpr("doc_id", *(f"coalesce({t}, '') AS {t}" for t in texts.values()))
+    sketched = filled.withColumns({name: sketch(text) for name, text in texts.items()})
+    own, others = F.col("own"), ("edited", "next")
+    return sketched.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        as_text(own).alias("fingerprint"),
+        as_text(F.col("edited")).alias("edited_fingerprint"),
+        *(containment(own, F.col(o)).alias(f"near_{o}") for o in others),
+        *(text_containment(own, F.col(o), "text", texts[o]).alias(f"checked_{o}") for o in others),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, in hexadecimal, and the group of near duplicates that it is in."""
     groups = near_duplicates(read_documents(spark, folder))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from hubsync.llm.queries import fingerprint_likeness
 from hubsync.llm.sketches import as_text, containment, containment_in_corpus, merge, sketch
 
 
@@ -12,6 +16,51 @@ def words(first: int, count: int) -> str:
     return " ".join(f"w{number}" for number in range(first, first + count))
 
 
+def chained(hashes: list[int]) -> int:
+    """Spark's hash of several numbers: each one's is the seed of the next."""
+    seed = 42
+    for value in hashes:
+        seed = xxh64_intdigest(value.to_bytes(8, "little"), seed)
+    return seed
+
+
+def plain_fingerprint(text: str | None, scale: int = 8) -> str:
+    hashes = [xxh64_intdigest(word, 42) for word in (text or "").lower().encode().split()]
+    starts = range(max(len(hashes) - 4, 1) if hashes else 0)
+    shingles = sorted({chained(hashes[at : at + 5]) >> 1 for at in starts})
+    retained = [value for value in shingles if value < 2**63 // scale]
+    return "".join(f"{value:016x}" for value in [chained(hashes), *retained])
+
+
+def plain_likeness(*fingerprints: str) -> float:
+    (digest, *part), (other, *whole) = (
+        [text[at : at + 16] for at in range(0, len(text), 16)] for text in fingerprints
+    )
+    return len({*part} & {*whole}) / len(part) if part else float(digest == other)
+
+
+def test_likenesses_follow_from_plain_fingerprints_on_every_row(frame, sample_documents):
+    texts = [doc["text"] for doc in sample_documents[:100]] + [words(4 * n, 12) for n in range(40)]
+    texts += [None, "", "Two words", "two  words", words(0, 50_000), None]
+    rows = [
+        {"doc_id": n, "text": text, "edited_text": text and text[20:400], "next_text": after}
+        for n, (text, after) in enumerate(pairwise(texts))
+    ]
+    rows += [rows[0] | {"doc_id": None}] * 2
+    schema = "doc_id long, text string, edited_text string, next_text string, own string"
+    found = fingerprint_likeness(frame(rows, schema)).collect()
+    for row, given in zip(found, rows, strict=True):
+        compared = [given[name] for name in ("text", "edited_text", "next_text")]
+        own, *others = map(plain_fingerprint, compared)
+        assert (row.fingerprint, row.edited_fingerprint) == (own, others[0])
+        assert [row.near_edited, row.near_next] == [plain_likeness(own, other) for other in others]
+        if len(own) == 16:
+            own, *others = (plain_fingerprint(text, scale=1) for text in compared)
+        assert [row.checked_edited, row.checked_next] == [plain_likeness(own, o) for o in others]
+    assert any(row.checked_next != row.near_next for row in found)
+    assert fingerprint_likeness(frame([], schema)).count() == 0
+
+
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(corpus):
     docs = corpus(f"{words(0, 3000)} {words(0, 3000)}")
     whole, scaled = docs.select(sketch("text", scale=1), sketch("text", scale=8)).first()
