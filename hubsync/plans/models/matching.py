@@ -4,15 +4,16 @@ A classifier, trained on entities that are linked already, weighs names, profile
 sees every kind of namesake. Accounts are grouped by name and profile, at each org unit and across
 all of them. Every group whose first and last name are each the entity's, or one retyped letter
 away, nominates its nearest account before and after the entity, both at the entity's org units and
-anywhere. For names that are missing or changed further, each smaller combination of clues also
-nominates the account that was made last before the entity. So an entity's candidates grow with the
-kinds of its namesakes, not with their number or the size of its facility.
+anywhere. If the entity or the account lacks one name, the other is searched in the same way, at the
+entity's org units. For names that changed further, each smaller combination of clues also nominates
+the account that was made last before the entity. So an entity's candidates grow with the kinds of
+its namesakes, not with their number or the size of its facility.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 
@@ -39,14 +40,16 @@ _NAMES = [f"{folded_name(name)} AS {name}" for name in _FULL_NAME]
 _TRAITS = "struct(first_name, last_name, gender, position, units, made)"
 
 
-def _likeness(name: str) -> str:
-    a, b = f"entity.{name}", f"account.{name}"
-    return f"round(coalesce(1 - levenshtein({a}, {b}) / greatest(length({a}), length({b})), 0), 1)"
+def _likeness(*names: str) -> str:
+    """That of the first name which both have, as a missing one doesn't speak against a pair."""
+    pairs = ((f"entity.{name}", f"account.{name}") for name in names)
+    alike = (f"1 - levenshtein({a}, {b}) / greatest(length({a}), length({b}))" for a, b in pairs)
+    return f"round(coalesce({', '.join(alike)}, 0), 1)"
 
 
 FEATURES = {
-    "first_name_likeness": _likeness("first_name"),
-    "last_name_likeness": _likeness("last_name"),
+    "first_name_likeness": _likeness("first_name", "last_name"),
+    "last_name_likeness": _likeness("last_name", "first_name"),
     "same_unit": "int(arrays_overlap(entity.units, account.units))",
     "same_gender": "int(entity.gender <=> account.gender)",
     "same_position": "int(entity.position <=> account.position)",
@@ -99,30 +102,45 @@ def _by_group(grouped: DataFrame, id_column: str) -> DataFrame:
     return ways.selectExpr(id_column, "made * way AS made", "xxhash64(way, group) AS clues")
 
 
-def _by_place(people: DataFrame) -> DataFrame:
-    """A row per fully named person and ``place``: each of their org units, and one for anywhere."""
+def _by_place(people: DataFrame, partner: str) -> DataFrame:
+    """A row per person, ``spelling`` under which they are sought, and ``place``.
+
+    The full name is sought at each of their org units and anywhere. A single name, with the other
+    left blank, is sought within a ``scope``: an org unit, and which side of a pair has no other.
+    """
     places = "transform(array_union(units, array(NULL)), unit -> xxhash64(unit))"
-    return people.where(all_present(_FULL_NAME)).selectExpr(
-        "*", "xxhash64(first_name, last_name) AS spelling", f"explode({places}) AS place"
-    )
+    named = people.where(all_present(_FULL_NAME))
+    forms = [named.selectExpr("*", f"explode({places}) AS place", "0L AS scope")]
+    for name, other in permutations(_FULL_NAME):
+        sides = f"IF({other} IS NULL, array('entity', 'account'), array('{partner}'))"
+        rows = people.dropna(subset=name).selectExpr("*", f"explode({sides}) AS lacks")
+        scoped = rows.selectExpr(
+            f"* EXCEPT ({other}, lacks)",
+            f"'' AS {other}",
+            f"explode(transform(units, unit -> xxhash64(unit, '{other}', lacks))) AS scope",
+        )
+        forms.append(scoped.selectExpr("*", "scope AS place"))
+    return stack(forms).selectExpr("*", "xxhash64(scope, first_name, last_name) AS spelling")
 
 
 def _shortened_names(named: DataFrame, label: str) -> DataFrame:
     """Per ``label``: hashes of its first with its last name, each whole or less any one letter."""
-    names = named.select(label, *_FULL_NAME).distinct()
+    names = named.select(label, "scope", *_FULL_NAME).distinct()
     for name in _FULL_NAME:
         shortened = f"at -> xxhash64(left({name}, at) || substring({name}, at + 2))"
         hashes = f"array_distinct(transform(sequence(0, length({name})), {shortened}))"
         names = names.selectExpr("*", f"explode({hashes}) AS short_{name}")
-    return names.selectExpr(label, "xxhash64(short_first_name, short_last_name) AS shortened")
+    key = "xxhash64(scope, short_first_name, short_last_name) AS shortened"
+    return names.selectExpr(label, key)
 
 
 def _candidates(entities: DataFrame, accounts: DataFrame) -> DataFrame:
     seekers, offers = (
         people.selectExpr("*", "explode_outer(units) AS unit") for people in (entities, accounts)
     )
-    spelled = _by_place(entities)
-    grouped = _by_place(accounts).selectExpr("*", _GROUP).withColumnRenamed("spelling", "offered")
+    spelled = _by_place(entities, partner="account")
+    grouped = _by_place(accounts, partner="entity").selectExpr("*", _GROUP)
+    grouped = grouped.withColumnRenamed("spelling", "offered")
     alike = _shortened_names(spelled, "spelling").join(
         _shortened_names(grouped, "offered"), "shortened"
     )

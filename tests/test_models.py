@@ -166,6 +166,25 @@ def test_a_letter_off_in_both_names_finds_its_account_at_any_facility(spark, exp
     assert found == [("Te63", 63), ("Te64", 64), ("Te65", 65)]
 
 
+@pytest.mark.parametrize("blank", ["AtFirstName", "AtLastName0", "firstname"])
+def test_colleagues_with_one_name_missing_and_one_retyped_get_their_accounts(spark, export, blank):
+    # Made-up trios with one profile. Only in the last, which is to be matched, is a name missing.
+    names = [("Jejari", "Nanyite"), ("Josephine", "Okello"), ("Gertrud", "Mbabazi")]
+    accounts, people = [], []
+    for user in range(3, 66):
+        trio = user // 3
+        first, last = (chr(64 + trio) * 3 + name for name in names[user % 3])
+        made = datetime(2003 + trio, 6, 1, tzinfo=UTC)
+        account = {"id": user, "firstname": first, "lastname": last, "deleted": 0}
+        retyped = {"AtFirstName": first[:-1], "AtLastName0": f"{last}e"}
+        if user >= 63:
+            (account if blank in account else retyped)[blank] = ""
+        accounts.append(account | {"timecreated": int(made.timestamp()) + 60 * (user % 3)})
+        people.append(entity(user, "Clinic", **retyped) | {"created_at": f"{made:%F}T01:00:00.000"})
+    found = proposals_at_one_clinic(spark, export, accounts, people)
+    assert found == [("Te63", 63), ("Te64", 64), ("Te65", 65)]
+
+
 @pytest.mark.parametrize("query", [certificate_prediction, value_forecast, entity_user_matching])
 def test_models_take_empty_tables_and_a_folder_that_was_used(spark, export, tmp_path, query):
     for _ in range(2):
