@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hubsync.functions.ids import is_hub_id
 from hubsync.functions.months import Months
 from hubsync.functions.sql import all_present, first_label
-from hubsync.operators.grouping import summarize
+from hubsync.operators.grouping import stack, summarize
 from hubsync.operators.joins import with_flag
 from hubsync.operators.numbering import with_neighbours
 from hubsync.plans.hub.metadata import ID_LISTS, names, objects
@@ -102,3 +102,42 @@ def overlap(responses: DataFrame, hub: Hub) -> DataFrame:
         "count(*) AS distinct_keys",
         "count_if(known) AS known_keys",
     )
+
+
+def reconciliation(responses: DataFrame, hub: Hub) -> DataFrame:
+    """The listed value keys, of any period, on which the hub and the national servers disagree.
+
+    A key's ``state`` is 'missing' from the hub, 'differs', 'withdrawn' if all that the servers last
+    said of it are deletions, or 'hub_only' if they never named it. A deletion undoes only what was
+    delivered under its own national combo. Both sides meet in an aggregate, so no key is hot.
+    """
+    units, elements = listed(hub, "org_unit"), listed(hub, "data_element")
+    usable = f"{all_present(VALUE_KEY)} AND (value IS NOT NULL OR deleted)"
+    delivered = read_values(responses, [*VALUE_KEY, "value", "deleted"]).where(usable)
+    at_listed_units = (
+        delivered.join(units, ["country", "org_unit"], "left_semi"),
+        hub.values.join(units, "org_unit"),
+    )
+    national, held = (
+        rows.join(elements, ["country", "data_element"], "left_semi") for rows in at_listed_units
+    )
+    last = f"max(struct({', '.join(ARRIVAL_ORDER)}, value, deleted)) AS last"
+    standing = summarize(national, ["country", *VALUE_KEY], last).selectExpr(
+        "* EXCEPT (category_option_combo)", f"{hub_combo(hub.settings)} AS category_option_combo"
+    )
+    compared = summarize(
+        stack([standing, held.selectExpr(*VALUE_KEY, "value", "true AS held")]),
+        VALUE_KEY,
+        "count(last) > 0 AS is_reported",
+        "count(held) > 0 AS is_held",
+        "max(IF(last.deleted, NULL, last)).value AS national_value",
+        "max(value) AS hub_value",
+    )
+    states = {
+        "missing": "national_value IS NOT NULL AND NOT is_held",
+        "differs": "national_value IS NOT NULL AND NOT national_value <=> hub_value",
+        "hub_only": "NOT is_reported",
+        "withdrawn": "national_value IS NULL AND is_held",
+    }
+    columns = (*VALUE_KEY, f"{first_label(states)} AS state", "national_value", "hub_value")
+    return compared.selectExpr(*columns).where("state IS NOT NULL")

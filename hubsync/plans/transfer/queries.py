@@ -156,6 +156,11 @@ def value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.revisions(_responses(spark, data_dir))
 
 
+def hub_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the hub differs from the national servers, deletions and old corrections included."""
+    return audits.reconciliation(*_open(spark, data_dir))
+
+
 def transfer_period_coverage(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
