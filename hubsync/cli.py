@@ -13,11 +13,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hubsync.plans.audits.merging import merge_duplicates
-from hubsync.plans.extract.job import OnShrink, SnapshotShrank, run_extract
+from hubsync.plans.extract.job import (
+    OnShrink,
+    SnapshotShrank,
+    read_snapshots,
+    run_extract,
+    snapshot_locations,
+)
 from hubsync.plans.hub.store import HubStore
 from hubsync.plans.nightly.job import run_nightly
 from hubsync.plans.reporting.job import publish_tables, run_reporting
 from hubsync.plans.sync.bundles import write_bundles
+from hubsync.plans.sync.handover import hand_over
 from hubsync.plans.sync.imports import Strategy
 from hubsync.plans.sync.job import PHASES, ImportMode, run_sync
 from hubsync.plans.sync.validation import ImportFailed, Validation
@@ -128,8 +135,8 @@ def _transfer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Extract, sync, transfer and report in one go."""
-    return run_nightly(
+    """Extract, sync, transfer and report in one go, and compare with the night before."""
+    night = run_nightly(
         _learning(spark, args),
         open_export(spark, args.responses)("national_responses"),
         _seed(spark, args),
@@ -138,6 +145,14 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         validation=args.validation,
         run_id=args.run_id,
     )
+    return night.changes().sort("shrank", "kind", "name", ascending=[False, True, True])
+
+
+def _handover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Hand the entities of learners who changed facility over to the new one."""
+    snapshots = read_snapshots(spark, snapshot_locations(spark, args.snapshots))
+    store = HubStore(spark, args.store, _seed(spark, args))
+    return hand_over(snapshots, store, Table(spark, f"{args.output}/handovers"))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -216,6 +231,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_nightly, origin, responses, hub, dated, named, checked)
 
+    handover = command(_handover, hub)
+    handover.add_argument("--snapshots", required=True, help="output folder of the extract")
+    handover.add_argument("--store", required=True, help="folder that new owners are committed to")
+
     merge = command(_merge, hub)
     merge.add_argument("--store", required=True, help="folder that the merge is committed to")
 

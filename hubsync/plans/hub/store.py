@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from hubsync.operators.grouping import latest
 from hubsync.sinks import files
 from hubsync.sinks.tables import MergeTable, OverlayTable, PartsTable, Table
 from hubsync.sources.exports import edition
-from hubsync.sources.hub import ENROLLMENTS, ENTITIES, EVENTS, VALUES, Hub
+from hubsync.sources.hub import ENROLLMENTS, ENTITIES, EVENTS, METADATA, VALUES, Hub
 from hubsync.sources.schemas import SCHEMAS
 
 _KEYS = {ENTITIES: "tracked_entity", ENROLLMENTS: "enrollment"}
@@ -21,6 +22,12 @@ def current_copies(events: DataFrame) -> DataFrame:
     return latest(events, ["event"], ["updated_at"])
 
 
+def hub_edition(hub: Hub) -> str:
+    """A short name for an export, which changes if any of its tables is exported anew."""
+    tables = map(hub.table, (METADATA, ENTITIES, ENROLLMENTS, EVENTS, VALUES))
+    return hashlib.sha256("".join(map(edition, tables)).encode()).hexdigest()[:16]
+
+
 class HubStore:
     """A hub that starts as ``seed`` and keeps what imports change in ``folder``.
 

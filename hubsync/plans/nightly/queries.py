@@ -19,7 +19,7 @@ def nightly_refresh_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Run all four jobs, and count the rows, values and learners of each reporting table."""
-    return run_nightly(
+    night = run_nightly(
         open_learning(spark, data_dir),
         open_export(spark, data_dir)("national_responses"),
         open_hub(spark, data_dir),
@@ -27,3 +27,4 @@ def nightly_refresh_run(
         run_date,
         validation=Validation.SKIP,
     )
+    return night.reporting.contents()

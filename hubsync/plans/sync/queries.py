@@ -15,6 +15,7 @@ from hubsync.operators.grouping import stack, summarize
 from hubsync.plans.extract.job import store_snapshots
 from hubsync.plans.extract.snapshots import open_snapshots
 from hubsync.plans.hub import entities, events
+from hubsync.plans.hub.store import HubStore
 from hubsync.plans.sync import (
     courses,
     effects,
@@ -28,10 +29,13 @@ from hubsync.plans.sync import (
     validation,
 )
 from hubsync.plans.sync.bundles import write_bundles
+from hubsync.plans.sync.handover import hand_over
 from hubsync.plans.sync.job import ImportMode, SyncRun, run_sync
 from hubsync.plans.sync.records import rejected
+from hubsync.plans.sync.requests import write_option_requests
 from hubsync.plans.sync.validation import Validation
 from hubsync.session import concurrently, scratch_path, stage
+from hubsync.sinks.files import new_run_id
 from hubsync.sinks.tables import Table
 from hubsync.sources.exports import TableSource
 from hubsync.sources.hub import Hub, open_hub
@@ -153,6 +157,16 @@ def sync_missing_options(
     return records.drop("existing_id")
 
 
+def sync_option_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write and return the requests that add the missing options to the hub, in posting order."""
+    snapshots, hub = _open(spark, data_dir)
+    records = options.missing_options(snapshots("courses"), hub)
+    folder = f"{_folder(spark, output_dir)}/{new_run_id()}"
+    return write_option_requests(records, hub.settings, folder)
+
+
 def sync_prepare_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -176,6 +190,15 @@ def sync_user_rejects(
     return Table(spark, f"{_folder(spark, output_dir)}/rejected_users").replace(rejects)
 
 
+def moved_learner_handover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hand moved learners over to their new facility, and count the enrollments that this frees."""
+    (snapshots, hub), folder = _open(spark, data_dir), _folder(spark, output_dir)
+    store = HubStore(spark, f"{folder}/hub", hub)
+    return hand_over(snapshots, store, Table(spark, f"{folder}/handovers"))
+
+
 def sync_entity_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

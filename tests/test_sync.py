@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from hubsync.cli import main
 from hubsync.plans.definitions import expand
 from hubsync.plans.extract.job import store_snapshots
 from hubsync.plans.hub.events import course_events, learning_events
@@ -27,9 +28,9 @@ from tests.support import assert_same, json_lines, rows_of, run_sql, write_expor
 class Clinic:
     """The export, its snapshots, and syncs of them into the store under a given folder."""
 
-    def __init__(self, spark, folder: Path):
+    def __init__(self, spark, folder: Path, tables: dict | None = None):
         self.spark = spark
-        self.export = write_export(folder, **clinic_tables())
+        self.export = write_export(folder, **(tables or clinic_tables()))
         self.seed = open_hub(spark, self.export)
         self.snapshots = f"{folder}/snapshots"
         store_snapshots(spark, open_learning(spark, self.export), self.snapshots)
@@ -268,3 +269,63 @@ def test_a_full_resend_warns_of_org_units_outside_the_program(spark, untidy_dir,
     units = sorted(run_sql(expand(outside), untidy_dir)["org_unit"].to_pylist())
     assert units and caplog.messages[0].endswith(": " + ", ".join(map(repr, units)))
     assert len(json_lines(tmp_path)) == records.count()
+
+
+@pytest.mark.parametrize(
+    ("choices", "users_sent"), [({"validation": "FULL"}, [2, 3]), ({"strategy": "CREATE"}, [])]
+)
+def test_a_run_lists_just_the_records_that_it_sent(spark, tmp_path, choices, users_sent):
+    tables = clinic_tables()
+    tables["tracked_entities"][0]["tracked_entity"] = "Y0000000001"
+    run = Clinic(spark, tmp_path, tables).sync(tmp_path, **{"validation": "SKIP"} | choices)
+    records, bundles = run.records().collect(), write_bundles(run, Settings()).collect()
+    assert sorted(row.user_id for row in records if row.phase == "entities") == users_sent
+    for phase, (created, updated, _) in counts(run).items():
+        own = [row for row in records if row.phase == phase]
+        assert sorted(row.action for row in own) == ["create"] * created + ["update"] * updated
+        posted = (line.values() for line in json_lines(tmp_path / f"run/{phase}/payload"))
+        assert sorted(key for key, *_ in posted) == sorted(row.record_id for row in own)
+        bundled = sum(bundle.record_count for bundle in bundles if bundle.phase == phase)
+        assert bundled == (0 if phase == "options" else len(own))
+
+
+def test_a_run_leaves_its_options_as_requests_in_posting_order(unbroken):
+    lines = json_lines(unbroken / "run/options/requests")
+    course, module = (line["record_id"] for line in lines[::2])
+    assert [(line["seq"], line["path"], line["body"]) for line in lines] == [
+        (0, "options", {"id": course, "name": "Triage", "code": 5}),
+        (1, f"optionSets/OptCourses1/options/{course}", None),
+        (2, "options", {"id": module, "name": "Care", "code": 9}),
+        (3, f"optionSets/OptModules1/options/{module}", None),
+    ]
+
+
+def test_option_requests_keep_every_name_and_digit(spark, export):
+    names = {9: ' "a\\b"\r\n\x1f😀 ', 10: None, 10**17 + 1: ""}
+    courses = [{"id": n, "kind": "course", "name": names[n], "category": 54} for n in names]
+    folder = export(lms_catalog=[*courses, {"id": 54, "kind": "category", "name": "Tests"}])
+    requests = queries.sync_option_requests(spark, folder).sort("seq").collect()
+    bodies = [json.loads(request.body) for request in requests[::2]]
+    assert [(body["code"], body["name"]) for body in bodies] == list(names.items())
+    assert queries.sync_option_requests(spark, export()).isEmpty()
+
+
+def test_a_moved_learner_is_handed_over_once_and_then_synced(spark, tmp_path):
+    tables = clinic_tables()
+    tables["tracked_entities"][1]["program_owners"] = None
+    tables["lms_memberships"][-1]["userid"] = 3
+    study = {"DeUserId000": "3", "DeCourseId0": "5"}
+    held = [{"data_element": key, "value": value} for key, value in study.items()]
+    filed = {"event": "Ev3", "program": "PrgCourses1", "org_unit": "Elsewhere", "data_values": held}
+    tables["tracker_events"].append(tables["tracker_events"][0] | filed)
+    clinic = Clinic(spark, tmp_path, tables)
+
+    inputs = f"--snapshots {clinic.snapshots} --hub {clinic.export} --store {tmp_path}/hub"
+    for expected in ([(3, "Te3", "Elsewhere", "Clinic", 1, 1, 1)], []):
+        main(f"handover {inputs} --output {tmp_path}".split())
+        assert rows_of(Table(spark, f"{tmp_path}/handovers").read()) == expected
+        after = clinic.store(tmp_path).hub().entities
+        assert_same(after.drop("program_owners"), clinic.seed.entities.drop("program_owners"))
+        assert rows_of(after.select("program_owners.org_unit")) == [(("Clinic",),)] * 2
+    run = clinic.sync(tmp_path, stop_after="enrollments")
+    assert run.prepared("users", "rejected").isEmpty()
