@@ -34,10 +34,11 @@ SIDES = ("after", "before")
 
 _PART = ["block", "part"]
 _CLASS_BITS = 16
+_BLOCKS_PER_TASK = 64
 
 
 class Part(NamedTuple):
-    """One row in a task. Each of the ``sides`` has slots, their neighbours and the counts."""
+    """One row in a task. A side has each word's number of neighbours, those, and their counts."""
 
     block: int
     is_whole: bool
@@ -70,9 +71,12 @@ class Contexts:
         placed = stack([dealt, blanks]).join(large, "key", "left")
         labelled = placed.selectExpr("*", "key AS block", "coalesce(bundle % parts, 0) AS part")
         rows = labelled.groupBy(*_PART).applyInArrow(
-            _pack, "block long, part long, is_whole boolean, after binary, before binary"
+            lambda table: _pack(n_words, n_blocks, table),
+            "block long, part long, is_whole boolean, after binary, before binary",
         )
-        return cls(stage_phase(rows, "contexts"), n_words, n_blocks)
+        # The rows are read dozens of times, so a task should be worth its start, or fill a core.
+        tasks = max(n_blocks // _BLOCKS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+        return cls(stage_phase(rows, "contexts").coalesce(tasks), n_words, n_blocks)
 
     def dealt_in_turn(self, n_classes: int) -> DataFrame:
         """A table of classes in which the words take them in turn."""
@@ -135,15 +139,16 @@ def _deal_out(n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             yield dealt.append_column("bundle", pa.repeat(bundle["key"][0], len(dealt)))
 
 
-def _pack(dealt: pa.Table) -> pa.Table:
+def _pack(n_words: int, n_blocks: int, dealt: pa.Table) -> pa.Table:
     """Every step reads the parts again, so each field gets the narrowest type that holds it."""
     (batch,) = dealt.combine_chunks().to_batches()
     row = {name: batch[name][:1] for name in _PART} | {"is_whole": batch["parts"][:1].is_null()}
+    n_slots = len(range(batch["block"][0].as_py(), n_words, n_blocks))
     for number, side in enumerate(SIDES):
-        fields = [*map(narrowed, unpacked(batch.filter(pc.equal(batch["side"], number))))]
-        order, buffer = np.argsort(fields[0], kind="stable"), io.BytesIO()
-        for field in fields:
-            np.save(buffer, field[order])
+        slots, others, n = unpacked(batch.filter(pc.equal(batch["side"], number)))
+        order, buffer = np.argsort(narrowed(slots), kind="stable"), io.BytesIO()
+        for field in (np.bincount(slots, minlength=n_slots), others[order], n[order]):
+            np.save(buffer, narrowed(field))
         row[side] = [buffer.getvalue()]
     return pa.table(row)
 
@@ -155,7 +160,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
 
 def _sides(row: dict[str, pa.Scalar]) -> list[list[np.ndarray]]:
     buffers = (io.BytesIO(row[side].as_py()) for side in SIDES if side in row)
-    return [[np.load(buffer).astype(np.int64) for _ in range(3)] for buffer in buffers]
+    return [[np.load(buffer) for _ in range(3)] for buffer in buffers]
 
 
 def _list_words(
@@ -179,4 +184,4 @@ def _read_parts(
 
 def _look_up(entries: pa.ListScalar, words: np.ndarray) -> np.ndarray:
     known = entries.values.to_numpy()
-    return known[known.searchsorted(words << _CLASS_BITS)] & 2**_CLASS_BITS - 1
+    return known[known.searchsorted(words.astype(np.int64) << _CLASS_BITS)] & 2**_CLASS_BITS - 1

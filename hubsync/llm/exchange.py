@@ -75,109 +75,124 @@ def gains_by_class(
     """
     shape = after.shape
     (own, repeats), (after, before) = np.atleast_1d(own, repeats), np.atleast_2d(after, before)
-    home, diagonal = (np.arange(len(own)), own), counts.diagonal()
-    gains, returning = np.zeros(after.shape), np.zeros(after.shape)
+    home, diagonal, sizes = (np.arange(len(own)), own), counts.diagonal(), counts.sum(axis=1)
+    total = after.sum(axis=1) + repeats
+    totals, index = np.unique(total, return_inverse=True)
+    gains, staying = (-2 * _growth(sizes, totals[:, None]))[index], 2 * _growth(sizes[own], -total)
+
+    # Most words have neighbours in a few classes only, so only filled cells are looked at.
     for table, added, opposite in ((counts, after, before), (counts.T, before, after)):
+        filled = added > 0
+        at_home, filled[home] = np.flatnonzero(filled[home]), False
+        rest = table.T[own[at_home]] - opposite[at_home]
+        gains[at_home] += _growth(rest, added[at_home, own[at_home], None])
+
         # Outside a word's own class, a cell's gain depends only on how much is added to it.
-        for other in range(len(counts)):
-            words = np.flatnonzero((added[:, other] > 0) & (own != other))
-            amounts, index = np.unique(added[words, other], return_inverse=True)
-            cells = _growth(table[:, other], amounts[:, None])
-            cells[:, other] = 0
-            gains[words] += cells[index]
-        rest = table.T[own] - opposite
-        base = _n_log_n(rest)
-        gains += _n_log_n(rest + added[home][:, None]) - base
-        returning += _n_log_n(table.T)[own] - base
-
-    within, total = after + before + repeats[:, None], after.sum(axis=1) + repeats
-    sizes = counts.sum(axis=1)
-    gains += _growth(diagonal, within) - 2 * _growth(sizes, total[:, None])
-    returning[home] = -_growth(diagonal[own], -within[home])
-    gains[home] = returning.sum(axis=1) + 2 * _growth(sizes[own], -total)
+        words, others = np.divmod(np.flatnonzero(filled), len(counts))
+        amounts = added[words, others]
+        kinds, index = np.unique(amounts.astype(int) * len(counts) + others, return_inverse=True)
+        amount, other = np.divmod(kinds, len(counts))
+        cells = _growth(table.T[other], amount[:, None])
+        cells[np.arange(len(kinds)), other] = 0
+        _add_rows(gains, words, cells, index)
+        staying -= np.bincount(words, _growth(table[own[words], others], -amounts), len(own))
+
+    within = after + before + repeats[:, None]
+    filled = np.divmod(np.flatnonzero(within > 0), len(counts))
+    gains[filled] += _growth(diagonal[filled[1]], within[filled])
+    gains[home] = staying - _growth(diagonal[own], -within[home])
     return gains.reshape(shape)
 
 
-def _class_counts(contexts: Contexts, n_classes: int) -> np.ndarray:
-    shape = (n_classes, n_classes)
+def _add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray, index: np.ndarray) -> None:
+    """Add ``rows[index]`` at ascending ``places``: each place's first row, then its second, ..."""
+    left = np.bincount(places)
+    at = np.flatnonzero(left)
+    entries, left = (np.cumsum(left) - left)[at], left[at]
+    while len(at):
+        sums[at] += rows[index[entries]]
+        at, entries, left = at[left > 1], entries[left > 1] + 1, left[left > 1] - 1
 
+
+def _class_counts(contexts: Contexts, n_classes: int) -> np.ndarray:
     def add_up(parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
+        counts = np.zeros(n_classes**2)
         for part in parts:
-            ((slots, others, n),) = part.sides
-            counts += _tally(part.class_of(part.words)[slots], part.class_of(others), n, shape)
+            ((sizes, others, n),) = part.sides
+            cells = np.repeat(part.class_of(part.words).astype(int) * n_classes, sizes)
+            cells += part.class_of(others)
+            np.add.at(counts, cells, n.astype(float))
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     per_task = contexts.map_parts(add_up, "cell long, n double", sides=["after"])
-    cells, counts = summarize(per_task, ["cell"], "sum(n) AS n").toArrow(), np.zeros(shape)
+    cells = summarize(per_task, ["cell"], "sum(n) AS n").toArrow()
+    counts = np.zeros((n_classes, n_classes))
     counts.put(cells["cell"], cells["n"])
     return counts
 
 
 def _best_classes(contexts: Contexts, counts: np.ndarray, step: int) -> DataFrame:
     """The next table of classes. The parts of large blocks pass on their tallies' filled cells."""
+    n_words, n_blocks, width = contexts.n_words, contexts.n_blocks, 2 * len(counts) + 1
+
+    def due_in(block: int) -> np.ndarray:
+        """Two steps in a row cover all words, and the next two halve them in another way."""
+        return scramble(np.arange(block, n_words, n_blocks)) >> (step // 2 % 64) & 1 == step % 2
 
     def search(parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            own, tallies = part.class_of(part.words), _tallies(part, len(counts), step)
+            own, due = part.class_of(part.words), due_in(part.block)
+            tallies = _tallies(part, due, len(counts))
             if part.is_whole:
-                own, filled = _moved(own, tallies, counts), b""
+                own[due], filled = _moved(own[due], tallies, counts), b""
             else:
                 fields = [np.flatnonzero(tallies), tallies[tallies > 0]]
                 filled = np.rec.fromarrays(fields, dtype=_FILLED_CELL).tobytes()
             yield _row_of(part.block, own).append_column("filled", pa.array([filled]))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies, width = 0.0, 2 * len(counts) + 1
+        tallies = 0.0
         for batch in batches:
-            block, own = batch["block"][0].as_py(), batch["classes"][0].values.to_numpy()
-            filled = flat_bytes(batch["filled"])[0].view(_FILLED_CELL)
+            block, own = batch["block"][0].as_py(), np.array(batch["classes"][0].values)
+            due, filled = due_in(block), flat_bytes(batch["filled"])[0].view(_FILLED_CELL)
             if len(filled):
-                tallies += np.bincount(filled["cell"], filled["n"], len(own) * width)
+                tallies += np.bincount(filled["cell"], filled["n"], due.sum() * width)
         if np.any(tallies):
-            own = _moved(own, tallies.reshape(len(own), -1), counts)
+            own[due] = _moved(own[due], tallies.reshape(-1, width), counts)
         yield _row_of(block, own)
 
     found = contexts.map_parts(search, f"{_CLASSES}, filled binary")
     return found.groupBy("block").applyInArrow(settle, _CLASSES)
 
 
-def _tallies(part: Part, n_classes: int, step: int) -> np.ndarray:
-    """Per word: its neighbours after and before it by class, and how often it follows itself.
-
-    Words that aren't due get zeros. Two steps in a row cover all words, and the next two halve
-    them in another way.
-    """
-    due = scramble(part.words) >> (step // 2 % 64) & 1 == step % 2
-    shape = (len(part.words), n_classes)
-    sides = [_tally(slots, part.class_of(others), n, shape) for slots, others, n in part.sides]
-    slots, others, n = part.sides[0]
-    itself = others == part.words[slots]
-    tallies = np.column_stack([*sides, np.bincount(slots[itself], n[itself], len(due))])
-    tallies[~due] = 0
-    return tallies
-
-
-def _moved(classes: np.ndarray, tallies: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The best class of each word that has a tally, and the present one of the others."""
-    tallied, moved = tallies.any(axis=1), classes.copy()
-    own, tallies = classes[tallied], tallies[tallied]
-    (after, before), repeats = map(np.copy, np.hsplit(tallies[:, :-1], 2)), tallies[:, -1]
+def _tallies(part: Part, due: np.ndarray, n_classes: int) -> np.ndarray:
+    """Per due word: its neighbours on each side by class, and how often it follows itself."""
+    width = 2 * n_classes + 1
+    # All other words share a first row, which is left out.
+    starts, tallies = np.cumsum(due) * due * width, np.zeros((due.sum() + 1) * width)
+    for side, (sizes, others, n) in enumerate(part.sides):
+        cells = np.repeat(starts + side * n_classes, sizes)
+        cells += part.class_of(others)
+        np.add.at(tallies, cells, n.astype(float))
+    sizes, others, n = part.sides[0]
+    itself = np.flatnonzero(others == np.repeat(part.words.astype(np.uint32), sizes))
+    tallies[starts[np.cumsum(sizes).searchsorted(itself, "right")] + width - 1] = n[itself]
+    return tallies.reshape(-1, width)[1:]
+
+
+def _moved(own: np.ndarray, tallies: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The best class of each word. One without neighbours stays where it is."""
+    (after, before), repeats = np.hsplit(tallies[:, :-1], 2), tallies[:, -1]
+    seen = tallies.sum(axis=1) > 0
     for neighbours in (after, before):
         neighbours[np.arange(len(own)), own] -= repeats
-    moved[tallied] = gains_by_class(counts, own, after, before, repeats).argmax(axis=1)
-    return moved
+    return np.where(seen, gains_by_class(counts, own, after, before, repeats).argmax(axis=1), own)
 
 
 def _row_of(block: int, classes: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"block": [block], "classes": [classes.astype(np.int16)]})
 
 
-def _tally(rows: np.ndarray, columns: np.ndarray, n: np.ndarray, shape: tuple) -> np.ndarray:
-    cells = rows.astype(np.int64, copy=False) * shape[1] + columns
-    return np.bincount(cells, n, shape[0] * shape[1]).astype(float, copy=False).reshape(shape)
-
-
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _n_log_n(counts + added) - _n_log_n(counts)
 
