@@ -1,16 +1,25 @@
-"""The nightly refresh against the SQL definitions of its steps."""
+"""The nightly refresh against the SQL definitions of its steps, and nights worked out by hand."""
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
 import pytest
 
 from hubsync.cli import main
 from hubsync.plans.definitions import expand
 from hubsync.plans.hub.store import HubStore
+from hubsync.plans.nightly.job import run_nightly
 from hubsync.plans.nightly.queries import nightly_refresh_run
+from hubsync.settings import RUN_DATE
+from hubsync.sinks.files import TermsChanged
+from hubsync.sinks.tables import Table
+from hubsync.sources.exports import open_export
 from hubsync.sources.hub import ENTITIES, EVENTS, METADATA, VALUES, open_hub
+from hubsync.sources.learning import open_learning
 from tests.clinic import clinic_tables
-from tests.support import assert_same, run_sql, write_export
+from tests.support import assert_same, json_lines, rows_of, run_sql, write_export
 
 CONTENTS = """
 SELECT source_id, kind, row_count, coalesce(filled, 0) AS value_count, learners
@@ -28,7 +37,8 @@ LEFT JOIN (
 
 def test_the_tables_show_the_hub_after_both_imports(spark, untidy_dir, tmp_path):
     found = nightly_refresh_run(spark, untidy_dir, str(tmp_path))
-    hub = HubStore(spark, f"{tmp_path}/hub", open_hub(spark, untidy_dir)).hub()
+    (store,) = tmp_path.glob("hub/*")
+    hub = HubStore(spark, str(store), open_hub(spark, untidy_dir)).hub()
     tables = {n: hub.table(n).toArrow().to_pylist() for n in (METADATA, ENTITIES, EVENTS, VALUES)}
     after = write_export(tmp_path, **tables)
     assert_same(found, run_sql(expand(CONTENTS), after))
@@ -46,3 +56,54 @@ def test_a_refused_import_ends_the_refresh_before_any_report(spark, export, tmp_
     with pytest.raises(SystemExit, match="unknown_org_unit"):
         main(f"nightly --source {data} --responses {data} --hub {data} --output {tmp_path}".split())
     assert (tmp_path / "snapshots").exists() and not (tmp_path / "reporting").exists()
+
+
+def busy_clinic(period: str) -> dict[str, list[dict]]:
+    """The clinic with its learning moved to 2023, and a national value for one month."""
+    tables = clinic_tables()
+    for row in tables["lms_grades"] + tables["lms_memberships"]:
+        row |= {"timemodified": 1_700_000_000, "timecreated": 1_700_000_000}
+    lists = {"organisation_units": [{"id": "Clinic"}], "elements": [{"data_element": {"id": "De"}}]}
+    tables["hub_metadata"] += [
+        {"id": key, "kind": kind, "name": key, **lists}
+        for key, kind in (("Land", "country"), ("Visits", "data_set"))
+    ]
+    value = {"dataElement": "De", "orgUnit": "Clinic", "categoryOptionCombo": "C", "value": "7"}
+    response = {"response_id": 1, "country": "Land", "fetched_at": datetime(2025, 3, 1)}
+    body = json.dumps({"dataValues": [value | {"period": period}]})
+    return tables | {"national_responses": [response | {"status": 200, "body": body}]}
+
+
+def test_two_nights_on_two_exports_share_one_folder(spark, export, tmp_path, caplog):
+    def night(data: str, run_id: str):
+        learning, responses = open_learning(spark, data), open_export(spark, data)
+        sources = learning, responses("national_responses"), open_hub(spark, data)
+        return run_nightly(*sources, str(tmp_path), RUN_DATE, run_id=run_id)
+
+    first_export = export(**busy_clinic("202501"))
+    night(first_export, "one")
+    # The new user 1 is deleted again, and the hub shows nothing of what the first night sent.
+    tables = busy_clinic("202502")
+    tables["lms_users"][0]["deleted"] = 1
+    second = night(export(**tables), "two")
+
+    assert "Snapshot users shrank from 3 to 2 rows" in caplog.text
+    assert {row.name: row[2:] for row in second.changes().collect()} == {
+        "users": (3, 2, True, None),
+        "courses": (1, 1, False, None),
+        "grades": (2, 2, False, None),
+        "enrollments": (1, 1, False, None),
+        "certificates": (0, 0, False, None),
+        "completions": (0, 0, False, None),
+        "OptCourses1": (1, 1, False, 1),
+        "OptModules1": (1, 1, False, 1),
+        # User 2's test result is left: course, stage, score and completion.
+        "PrgLearning": (2, 1, True, 4),
+        "Visits": (1, 1, False, 1),
+    }
+    values = Table(spark, f"{tmp_path}/reporting/data_sets").read()
+    assert rows_of(values.select("period", "value")) == [("202502", "7")]
+    payloads = (tmp_path / f"syncs/{run_id}/entities/payload" for run_id in ("one", "two"))
+    assert [len(json_lines(payload)) for payload in payloads] == [3, 2]
+    with pytest.raises(TermsChanged):
+        night(first_export, "two")
