@@ -54,6 +54,7 @@ class Contexts:
     rows: DataFrame
     n_words: int
     n_blocks: int
+    n_tasks: int
     shared: Broadcast | None = None
 
     @classmethod
@@ -76,7 +77,7 @@ class Contexts:
         )
         # The rows are read dozens of times, so a task should be worth its start, or fill a core.
         tasks = max(n_blocks // _BLOCKS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-        return cls(stage_phase(rows, "contexts").coalesce(tasks), n_words, n_blocks)
+        return cls(stage_phase(rows, "contexts").coalesce(tasks), n_words, n_blocks, tasks)
 
     def dealt_in_turn(self, n_classes: int) -> DataFrame:
         """A table of classes in which the words take them in turn."""

@@ -162,7 +162,7 @@ def _best_classes(contexts: Contexts, counts: np.ndarray, step: int) -> DataFram
         yield _row_of(block, own)
 
     found = contexts.map_parts(search, f"{_CLASSES}, filled binary")
-    return found.groupBy("block").applyInArrow(settle, _CLASSES)
+    return found.groupBy("block").applyInArrow(settle, _CLASSES).coalesce(contexts.n_tasks)
 
 
 def _tallies(part: Part, due: np.ndarray, n_classes: int) -> np.ndarray:
