@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame
 from hubsync.functions.keyvalue import ATTRIBUTE_LIST, DATA_VALUE_LIST
 from hubsync.functions.sql import literal
 from hubsync.functions.times import later_text, now_text
-from hubsync.operators.grouping import latest, summarize
+from hubsync.operators.grouping import latest, stack, summarize
 from hubsync.operators.upsert import changed_part, touched_rows, upsert
 from hubsync.plans.hub.metadata import names
 from hubsync.plans.hub.store import HubStore, current_copies
 from hubsync.plans.sync import claims, payloads, validation
 from hubsync.plans.sync.users import ACTIVE, ENROLLMENT_FIELDS
 from hubsync.plans.sync.validation import Validation
+from hubsync.session import stage
 from hubsync.sinks.tables import Table
 from hubsync.sources.hub import ENROLLMENTS, ENTITIES, EVENTS, METADATA, Hub
 
@@ -192,22 +194,73 @@ def admitted(
     """
     if target.rules is None:
         return records
-    skips = Validation(mode) is Validation.SKIP
-    checked = validation.no_rules(records, hub) if skips else target.rules(records, hub)
-    contested = target.identity.contested(records, hub, earlier)
-    if not contested.isEmpty():
+    return _screen(records, records, hub, target, mode, report, earlier)[0]
+
+
+def check_import(
+    offered: DataFrame,
+    hub: Hub,
+    target: Target,
+    report: Table,
+    *,
+    strategy: str = Strategy.CREATE_AND_UPDATE,
+    mode: str = Validation.SKIP,
+    earlier: Sequence[DataFrame] = (),
+    keep: Callable[[DataFrame], DataFrame] = partial(stage, label="admitted"),
+) -> Imported:
+    """The ``admitted`` records among those that the strategy applies, and the import's counts.
+
+    Most imports refuse nothing, and then one query checks and counts them. Otherwise ``keep``
+    stores the remaining records, so that their checks are not repeated for every reader.
+    """
+    wanted = applicable(offered, strategy)
+    if target.rules is None:
+        return Imported(wanted, import_summary(offered, wanted))
+    passed, counts = _screen(offered, wanted, hub, target, mode, report, earlier)
+    if passed is wanted:
+        return Imported(wanted, _summary(counts))
+    passed = keep(passed)
+    return Imported(passed, import_summary(offered, passed))
+
+
+def _screen(
+    offered: DataFrame,
+    wanted: DataFrame,
+    hub: Hub,
+    target: Target,
+    mode: str,
+    report: Table,
+    earlier: Sequence[DataFrame],
+) -> tuple[DataFrame, dict]:
+    """The wanted records that pass, and the counts that hold if these are all of them."""
+    mode = Validation(mode)
+    checked = (validation.no_rules if mode is Validation.SKIP else target.rules)(wanted, hub)
+    contested = target.identity.contested(wanted, hub, earlier)
+    findings = {"contested": contested}
+    if mode is Validation.FAIL_FAST:
+        findings["broken"] = validation.errors_of(checked)
+    counts = _count(offered, wanted, **findings)
+    if "contested" in counts:
         checked = target.identity.with_taken_ids(checked, contested, hub.settings)
-    elif skips:
-        return records
-    return validation.enforce(records, checked, mode, report)
+    elif "broken" not in counts and mode is not Validation.FULL:
+        return wanted, counts
+    return validation.enforce(wanted, checked, mode, report), counts
 
 
 def import_summary(offered: DataFrame, applied: DataFrame) -> dict:
     """How many of the offered records are created, updated, deleted and ignored."""
-    marks = offered.selectExpr("'offered' AS mark").union(
-        applied.selectExpr("IF(existing_id IS NULL, 'created', 'updated')")
-    )
-    counts = dict(marks.groupBy("mark").count().collect())
+    return _summary(_count(offered, applied))
+
+
+def _count(offered: DataFrame, applied: DataFrame, **findings: DataFrame) -> dict:
+    """The number of rows under each mark that has any. Spark scans the frames side by side."""
+    named = {"offered": offered, **findings}
+    marks = [rows.selectExpr(f"'{name}' AS mark") for name, rows in named.items()]
+    marks.append(applied.selectExpr("IF(existing_id IS NULL, 'created', 'updated') AS mark"))
+    return dict(stack(marks).groupBy("mark").count().collect())
+
+
+def _summary(counts: dict) -> dict:
     created, updated = counts.get("created", 0), counts.get("updated", 0)
     return {
         "created": created,
@@ -234,7 +287,6 @@ def import_records(
 ) -> Imported:
     """Import records into the store as it is now, checking nothing but their ids."""
     hub, rejects = store.hub(), store.rejects(target.table)
-    applied = admitted(applicable(records, strategy), hub, target, Validation.SKIP, rejects)
-    imported = Imported(applied, import_summary(records, applied))
+    imported = check_import(records, hub, target, rejects, strategy=strategy)
     commit_import(store, hub, target, imported, now_text())
     return imported

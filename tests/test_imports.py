@@ -63,6 +63,22 @@ def test_validation_modes(spark, hub, tmp_path, target, rules):
     assert rows_of(report.read()) == [("bad", rule, "Nowhere") for rule in rules]
 
 
+def test_an_import_that_refuses_nothing_is_checked_and_counted_by_one_query(
+    spark, hub, tmp_path, monkeypatch
+):
+    offered, queries_run = records(spark, new={}, known={"existing_id": "known"}), []
+    collect = type(offered).collect
+    monkeypatch.setattr(type(offered), "collect", lambda f: queries_run.append(f) or collect(f))
+    monkeypatch.setattr(type(offered), "isEmpty", lambda _: pytest.fail("A second query ran."))
+    report = Table(spark, str(tmp_path))
+    applied, summary = imports.check_import(
+        offered, hub, imports.EVENT_TARGET, report, strategy="CREATE", mode="FAIL_FAST"
+    )
+    assert len(queries_run) == 1 and report.location() is None
+    assert summary == {"created": 1, "updated": 0, "deleted": 0, "ignored": 1, "skipped": False}
+    assert rows_of(applied.select("record_id")) == [("new",)]
+
+
 def test_an_entity_that_was_given_to_another_user_is_not_taken_back(spark, export, tmp_path):
     tables = clinic_tables()
     tables["tracked_entities"][0]["tracked_entity"] = "Y0000000001"
