@@ -123,7 +123,8 @@ def value_upsert(
     folder = output_dir or scratch_path(spark, "transfer")
     sent = stage(values.values_to_send(_recent(spark, data_dir, run_date)), "sent")
     store = HubStore(spark, f"{folder}/hub", open_hub(spark, data_dir))
-    merged = import_values(store, sent, Table(spark, f"{folder}/import_counts"))
+    periods = values.transfer_months(values.DEFAULT_START, run_date).periods()
+    merged = import_values(store, sent, Table(spark, f"{folder}/import_counts"), periods)
     return merged.selectExpr(*VALUE_KEY, "value", "previous_value", "action")
 
 
