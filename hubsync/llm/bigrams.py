@@ -51,7 +51,8 @@ def count_bigrams(
 
     prepare_workers(rows.sparkSession)
     dealt = rows.mapInArrow(deal_out, PIECES)
-    return stage_phase(dealt.groupBy("key").applyInArrow(add_up, PIECES), "bigrams")
+    bundles = dealt.groupBy("key").applyInArrow(add_up, PIECES)
+    return stage_phase(bundles.coalesce(n_bundles), "bigrams")
 
 
 def pieces(keys: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:

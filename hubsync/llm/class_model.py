@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 
 from hubsync.llm.bigrams import count_bigrams
 from hubsync.llm.exchange import exchange_classes
-from hubsync.llm.workers import byte_strings, flat_bytes, offsets_of, prepare_workers, scramble
+from hubsync.llm.workers import (
+    byte_strings,
+    flat_bytes,
+    in_few_tasks,
+    offsets_of,
+    prepare_workers,
+    scramble,
+)
 from hubsync.operators.grouping import stack, summarize
 from hubsync.session import stage, stage_phase
 from hubsync.sinks.files import read_note, write_note
@@ -139,20 +146,22 @@ def train_class_model(
     counted = stage_phase(summarize(partial_counts, ["word"], "sum(n) AS n"), "words")
     n_tokens, n_types = summarize(counted, [], "coalesce(sum(n), 0)", "count(*)").first()
     pooled = counted.where(f"n < {min_count}")
-    singles = stage_phase(_with_units(counted.where(f"n >= {min_count}"), n_types), "units")
+    numbered = _with_units(counted.where(f"n >= {min_count}"), n_types)
+    singles = stage_phase(in_few_tasks(numbered, n_types), "units")
     n_units = summarize(singles, [], f"coalesce(max(unit) + 1, {ENDING_POOLS})").first()[0]
 
     units = _commonest(stack([singles, pooled]), broadcast_words, "unit", range(ENDING_POOLS))
-    bigrams = count_bigrams(_runs_of_units(texts, singles, units), _resolved, n_tokens)
+    runs = in_few_tasks(_runs_of_units(texts, singles, units, n_tokens), n_tokens)
+    bigrams = count_bigrams(runs, _resolved, n_tokens)
     units.destroy()
     classes, counts = exchange_classes(bigrams, n_units, n_classes, max_steps)
 
     placed = singles.join(classes.toDF("unit", "class").hint("shuffle_hash"), "unit").drop("unit")
-    vocabulary = stack([stage_phase(placed, "vocabulary"), pooled])
+    vocabulary = stack([stage_phase(in_few_tasks(placed, n_types), "vocabulary"), pooled])
     pools = [own for _, own in sorted(classes.where(f"word < {ENDING_POOLS}").collect())]
     lexicon = _commonest(vocabulary, broadcast_words, "class", pools)
     types = vocabulary.mapInArrow(partial(_count_types, pools=pools), "class long, n long")
-    by_class = dict(summarize(types, ["class"], "sum(n)").collect())
+    by_class = dict(in_few_tasks(summarize(types, ["class"], "sum(n)")).collect())
     class_types = np.array([by_class.get(number, 0) for number in range(n_classes)])
     return ClassModel(vocabulary, n_tokens, n_types, lexicon, counts, class_types)
 
@@ -221,7 +230,9 @@ def _pools(words: pa.Array) -> np.ndarray:
     return (scramble(endings) % ENDING_POOLS).astype(np.int64)
 
 
-def _runs_of_units(texts: DataFrame, singles: DataFrame, lexicon: Broadcast) -> DataFrame:
+def _runs_of_units(
+    texts: DataFrame, singles: DataFrame, lexicon: Broadcast, n_tokens: int
+) -> DataFrame:
     """A row per batch of texts: its tokens as ``units``, negative for words that the lexicon lacks.
 
     Each of those has an entry in ``pools``, and another in ``placed`` if it has a unit of its own.
@@ -233,7 +244,8 @@ def _runs_of_units(texts: DataFrame, singles: DataFrame, lexicon: Broadcast) ->
     rare = runs.selectExpr("run", "posexplode(rare) AS (at, word)")
     found = rare.join(singles.hint("shuffle_hash"), "word")
     placed = summarize(found, ["run"], "collect_list(shiftleft(bigint(at), 32) | unit) AS placed")
-    joined = runs.join(stage_phase(placed, "placed").hint("shuffle_hash"), "run", "left")
+    placed = stage_phase(in_few_tasks(placed, n_tokens), "placed")
+    joined = runs.join(placed.hint("shuffle_hash"), "run", "left")
     return joined.selectExpr("units", "pools", "coalesce(placed, array()) AS placed")
 
 
@@ -244,9 +256,9 @@ def _commonest(vocabulary: DataFrame, size: int, label: str, pools: Sequence[int
     fewer than the root of 2 N. So no task has to sort the vocabulary.
     """
     short = F.octet_length("word").between(1, BROADCAST_WORD_BYTES)
-    levels = summarize(vocabulary.where(short), ["n"], "count(*) AS words")
+    levels = in_few_tasks(summarize(vocabulary.where(short), ["n"], "count(*) AS words"))
     reached = levels.selectExpr("n", "sum(words) OVER (PARTITION BY 0 ORDER BY n DESC) AS words")
-    too_low = reached.where(f"words > {size}").agg(F.max("n")).first()[0] or 0
+    too_low = reached.where(f"words > {size}").coalesce(1).agg(F.max("n")).first()[0] or 0
     top = vocabulary.where((F.col("word") == END) | short & (F.col("n") > too_low))
     order = [("is_word", "ascending"), ("n", "descending"), ("word", "ascending")]
     top = top.withColumn("is_word", F.col("word") != END).toArrow().sort_by(order)

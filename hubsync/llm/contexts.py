@@ -55,6 +55,7 @@ class Contexts:
     n_words: int
     n_blocks: int
     n_tasks: int
+    has_large_blocks: bool
     shared: Broadcast | None = None
 
     @classmethod
@@ -62,9 +63,12 @@ class Contexts:
         """Deal the bundles of ``count_bigrams`` out to blocks. Every block gets a row."""
         n_bigrams = summarize(bigrams, [], "coalesce(sum(size), 0)").first()[0]
         n_blocks = min(max(n_bigrams, n_words * n_classes) // BLOCK_SIZE + 1, n_words)
+        # The rows are read dozens of times, so a task should be worth its start, or fill a core.
+        cores = bigrams.sparkSession.sparkContext.defaultParallelism
+        tasks = max(n_blocks // _BLOCKS_PER_TASK, cores)
         sizes = bigrams.drop("n").mapInArrow(partial(_measure, n_blocks), "key long, size long")
         parts = summarize(sizes, ["key"], f"sum(size) DIV {2 * BLOCK_SIZE} AS parts")
-        large = stage(parts.where("parts > 1"), "large-blocks")
+        large = stage(parts.where("parts > 1").coalesce(tasks), "large-blocks")
 
         schema = f"{PIECES}, side long, bundle long"
         dealt = bigrams.mapInArrow(partial(_deal_out, n_blocks), schema)
@@ -75,9 +79,8 @@ class Contexts:
             lambda table: _pack(n_words, n_blocks, table),
             "block long, part long, is_whole boolean, after binary, before binary",
         )
-        # The rows are read dozens of times, so a task should be worth its start, or fill a core.
-        tasks = max(n_blocks // _BLOCKS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-        return cls(stage_phase(rows, "contexts").coalesce(tasks), n_words, n_blocks, tasks)
+        stored = stage_phase(rows.coalesce(max(n_blocks, cores)), "contexts")
+        return cls(stored.coalesce(tasks), n_words, n_blocks, tasks, not large.isEmpty())
 
     def dealt_in_turn(self, n_classes: int) -> DataFrame:
         """A table of classes in which the words take them in turn."""

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hubsync.llm.contexts import Contexts, Part
-from hubsync.llm.workers import flat_bytes, scramble
+from hubsync.llm.workers import ROWS_PER_TASK, flat_bytes, scramble
 from hubsync.operators.grouping import summarize
 from hubsync.session import stage
 
@@ -125,7 +125,9 @@ def _class_counts(contexts: Contexts, n_classes: int) -> np.ndarray:
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     per_task = contexts.map_parts(add_up, "cell long, n double", sides=["after"])
-    cells = summarize(per_task, ["cell"], "sum(n) AS n").toArrow()
+    # A task yields a row per cell at most, so one more task can add up those of hundreds.
+    adders = contexts.n_tasks * n_classes**2 // ROWS_PER_TASK + 1
+    cells = summarize(per_task.repartition(adders), ["cell"], "sum(n) AS n").toArrow()
     counts = np.zeros((n_classes, n_classes))
     counts.put(cells["cell"], cells["n"])
     return counts
@@ -162,6 +164,8 @@ def _best_classes(contexts: Contexts, counts: np.ndarray, step: int) -> DataFram
         yield _row_of(block, own)
 
     found = contexts.map_parts(search, f"{_CLASSES}, filled binary")
+    if not contexts.has_large_blocks:
+        return found.drop("filled")
     return found.groupBy("block").applyInArrow(settle, _CLASSES).coalesce(contexts.n_tasks)
 
 

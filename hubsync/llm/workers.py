@@ -12,7 +12,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsync.session import apply_defaults, shared_folder
@@ -20,6 +20,9 @@ from hubsync.sinks.files import hadoop_path, new_run_id
 
 ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
+# A task is worth its start, and the file that it writes, from about so many short rows on.
+ROWS_PER_TASK = 2**18
+
 _prepared = WeakSet()
 
 
@@ -53,6 +56,15 @@ def _sources(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
+def in_few_tasks(rows: DataFrame, n_rows: int = 0) -> DataFrame:
+    """Finish a shuffle with a task per core, or with more if ``n_rows`` short rows need them.
+
+    The number of shuffle partitions suits the texts. Most tables derived from them are far smaller.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, n_rows // ROWS_PER_TASK))
+
+
 def column_function(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result: str, slice_bytes: int
 ) -> Callable[[Column], Column]:
