@@ -19,6 +19,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubsync.functions.sql import first_label
 from hubsync.operators.grouping import stack, summarize
 from hubsync.operators.joins import lookup, with_flag
 from hubsync.operators.numbering import number_rows
@@ -135,6 +136,30 @@ def unlisted_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     return lookup(shown, manifest.leaves.select("digest").distinct(), ["digest"], "left_anti")
 
 
+def compare_manifests(before: Manifest, after: Manifest) -> DataFrame:
+    """``source``, ``doc_id`` and ``change`` of the documents in which two releases differ.
+
+    No text is read, and the leaves of a source are compared only if its subroots differ. A change
+    is 'added' if the id only gained leaves in that source, 'removed' if it only lost some, and else
+    'changed'. So a further copy of a row is 'added', and a move to another source gives two rows.
+    Null counts as one id and as one source. Either manifest may be empty.
+    """
+    if list(before.fields) != list(after.fields):
+        raise ValueError("Manifests of different fields can't be compared.")
+    signs = ((before, -1), (after, 1))
+    subroots = stack(m.subroots.selectExpr("crown.tree", "digest", f"{s} AS n") for m, s in signs)
+    trees = stage(_unmatched(subroots, "tree").select("tree").distinct(), "changed-trees")
+    leaves = stack(m.leaves.withColumn("n", F.lit(s)) for m, s in signs)
+    unmatched = _unmatched(lookup(leaves, trees, ["tree"], "left_semi"), "tree", "doc_id")
+    change = first_label({"added": "min(n) > 0", "removed": "max(n) < 0"}, "changed")
+    changes = summarize(unmatched, ["tree", "doc_id"], f"{change} AS change")
+    return changes.select("tree.source", "doc_id", "change")
+
+
+def _unmatched(nodes: DataFrame, *keys: str) -> DataFrame:
+    return summarize(nodes, [*keys, "digest"], "sum(n) AS n").where("n <> 0")
+
+
 def _ranked(rows: DataFrame, *order: str) -> DataFrame:
     return number_rows(rows, ["tree"], order, "low").selectExpr("*", "low + 1 AS high")
 

@@ -12,6 +12,7 @@ from hubsync.llm.manifest import (
     FIELDS,
     Manifest,
     build_manifest,
+    compare_manifests,
     inclusion_proofs,
     unlisted_documents,
     verify_documents,
@@ -99,6 +100,30 @@ def test_a_saved_manifest_tells_changed_missing_and_added_documents(spark, corpu
     assert sorted(row.doc_id for row in unlisted_documents(delivered, manifest).collect()) == [1, 5]
 
 
+def test_two_releases_are_compared_by_their_manifests(corpus):
+    def release(*rows: tuple, **options) -> Manifest:
+        docs = (dict(zip(("source", "doc_id", "text"), row)) for row in rows)
+        return build_manifest(corpus(*docs), **options)
+
+    def changes(*manifests: Manifest) -> Counter:
+        return Counter(map(tuple, compare_manifests(*manifests).collect()))
+
+    kept = [("same", 1, "a"), ("web", 2, "b"), ("web", 3, "c")]
+    before = release(*kept, (None, 4, None), ("web", 5, "moves"), ("gone", None, "d"))
+    after = release(*kept, kept[2], (None, 4, ""), ("new", 5, "moves"))
+    assert changes(before, after) == {
+        ("web", 3, "added"): 1,
+        (None, 4, "changed"): 1,
+        ("web", 5, "removed"): 1,
+        ("new", 5, "added"): 1,
+        ("gone", None, "removed"): 1,
+    }
+    assert not changes(after, after)
+    assert [change for *_, change in changes(before, release())] == ["removed"] * 6
+    with pytest.raises(ValueError, match="fields"):
+        compare_manifests(before, release(fields=["text"]))
+
+
 def test_a_lone_leaf_is_its_own_root(corpus):
     leaf = leaf_of({"doc_id": 0, "text": "alone"})
     found = manifest_audit(corpus("alone"), corpus("alone")).collect()
