@@ -271,15 +271,16 @@ def _summary(counts: dict) -> dict:
     }
 
 
-def commit_import(
-    store: HubStore, hub: Hub, target: Target, imported: Imported, imported_at: str
+def commit_imports(
+    store: HubStore, hub: Hub, target: Target, batch: Sequence[Imported], imported_at: str
 ) -> None:
-    """Commit what merging the applied records into ``hub`` gives, unless there are none."""
-    if imported.summary["skipped"]:
-        log.info("Nothing to import into %s", target.table)
+    """Merge the imports' records into ``hub`` in one pass and one commit, unless there are none."""
+    applied = [imported.applied for imported in batch if not imported.summary["skipped"]]
+    if applied:
+        store.commit(target.table, target.merge(hub, stack(applied), imported_at))
+        log.info("Imported into %s: %s", target.table, [imported.summary for imported in batch])
     else:
-        store.commit(target.table, target.merge(hub, imported.applied, imported_at))
-        log.info("Imported into %s: %s", target.table, imported.summary)
+        log.info("Nothing to import into %s", target.table)
 
 
 def import_records(
@@ -288,5 +289,5 @@ def import_records(
     """Import records into the store as it is now, checking nothing but their ids."""
     hub, rejects = store.hub(), store.rejects(target.table)
     imported = check_import(records, hub, target, rejects, strategy=strategy)
-    commit_import(store, hub, target, imported, now_text())
+    commit_imports(store, hub, target, [imported], now_text())
     return imported

@@ -14,7 +14,7 @@ from hubsync.plans.hub.events import course_events, learning_events
 from hubsync.plans.hub.store import HubStore
 from hubsync.plans.sync import imports, queries, users
 from hubsync.plans.sync.bundles import write_bundles
-from hubsync.plans.sync.job import run_sync
+from hubsync.plans.sync.job import SyncRun, run_sync
 from hubsync.plans.sync.validation import ImportFailed
 from hubsync.settings import Settings
 from hubsync.sinks import files
@@ -246,6 +246,23 @@ def test_a_refused_payload_ends_the_run_and_imports_none_of_it(spark, tmp_path):
     assert (hub.enrollments.count(), hub.events.count()) == (3, 1)
 
 
+def test_both_kinds_of_event_share_one_commit(spark, unbroken):
+    (commit,) = unbroken.glob("hub/tracker_events/changes/*")
+    programs = rows_of(spark.read.parquet(str(commit)).groupBy("program").count())
+    assert programs == [("PrgCourses1", 1), ("PrgLearning", 2)]
+
+
+def test_refused_course_events_leave_the_grades_committed(spark, tmp_path):
+    tables = clinic_tables()
+    tables["lms_memberships"][-1]["timecreated"] = 10**12
+    clinic = Clinic(spark, tmp_path, tables)
+    with pytest.raises(ImportFailed, match="bad_date"):
+        clinic.sync(tmp_path)
+    hub, done = clinic.store(tmp_path).hub(), counts(SyncRun(spark, f"{tmp_path}/run"))
+    assert (learning_events(hub).count(), course_events(hub).count()) == (2, 0)
+    assert done["grade_events"] == (1, 1, 0) and "course_events" not in done
+
+
 def test_transferred_users_can_be_left_alone_and_empty_imports_are_skipped(spark, clinic, tmp_path):
     snapshot = Table(spark, f"{clinic.snapshots}/users/parquet").read().where("user_id = 3")
     triaged = users.triage_users(snapshot, clinic.seed)
