@@ -55,7 +55,8 @@ def with_nearest_before(
             first(opening, true) OVER ({by_day} UNBOUNDED FOLLOWING)) AS carried""",
     )
     today = f"last(mark, true) OVER (PARTITION BY {key}, day ORDER BY {time})"
-    answers = seconds.join(carried, [key, "day"]).selectExpr(
+    answers = seconds.join(carried.hint("merge"), [key, "day"]).selectExpr(
         key, time, f"coalesce({today}, carried) AS {value}"
     )
-    return lookup(probes, answers, [key, time])
+    # Both sides are about as long, however small the files are that the probes were unfolded from.
+    return lookup(probes, answers.hint("merge"), [key, time])

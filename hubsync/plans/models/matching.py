@@ -134,6 +134,15 @@ def _shortened_names(named: DataFrame, label: str) -> DataFrame:
     return names.selectExpr(label, key)
 
 
+def _joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """An inner join that broadcasts neither side.
+
+    Spark sizes unfolded names by the small files that they came from, and would collect them on
+    the driver although there are dozens per person.
+    """
+    return left.join(right.hint("merge"), list(keys))
+
+
 def _candidates(entities: DataFrame, accounts: DataFrame) -> DataFrame:
     seekers, offers = (
         people.selectExpr("*", "explode_outer(units) AS unit") for people in (entities, accounts)
@@ -141,12 +150,11 @@ def _candidates(entities: DataFrame, accounts: DataFrame) -> DataFrame:
     spelled = _by_place(entities, partner="account")
     grouped = _by_place(accounts, partner="entity").selectExpr("*", _GROUP)
     grouped = grouped.withColumnRenamed("spelling", "offered")
-    alike = _shortened_names(spelled, "spelling").join(
-        _shortened_names(grouped, "offered"), "shortened"
-    )
-    namesakes = spelled.join(alike.select("spelling", "offered").distinct(), "spelling").join(
-        grouped.select("offered", "place", "group").distinct(), ["offered", "place"]
-    )
+    sought, held = _shortened_names(spelled, "spelling"), _shortened_names(grouped, "offered")
+    alike = _joined(sought, held, "shortened").select("spelling", "offered").distinct()
+    groups = grouped.select("offered", "place", "group").distinct()
+    namesakes = _joined(_joined(spelled, alike, "spelling"), groups, "offered", "place")
+    namesakes = stage(namesakes.select("tracked_entity", "made", "group"), "namesakes")
     nominated = with_nearest_before(
         stack([_by_some_clues(seekers, "tracked_entity"), _by_group(namesakes, "tracked_entity")]),
         stack([_by_some_clues(offers, "candidate"), _by_group(grouped, "candidate")]),
@@ -157,12 +165,9 @@ def _candidates(entities: DataFrame, accounts: DataFrame) -> DataFrame:
     described = entities.selectExpr(
         "tracked_entity", "stated_user_id", "teaches", f"{_TRAITS} AS entity"
     )
-    pairs = (
-        nominated.select("tracked_entity", "candidate")
-        .distinct()
-        .join(described, "tracked_entity")
-        .join(accounts.selectExpr("candidate", f"{_TRAITS} AS account"), "candidate")
-    )
+    pairs = nominated.select("tracked_entity", "candidate").distinct()
+    pairs = _joined(pairs, described, "tracked_entity")
+    pairs = _joined(pairs, accounts.selectExpr("candidate", f"{_TRAITS} AS account"), "candidate")
     return pairs.selectExpr(
         "tracked_entity",
         "candidate",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import DataFrame
@@ -80,6 +81,26 @@ def test_large_tables_are_scanned_no_more_often_than_need_be(
         assert sum(plan_of(rows).count(f"{table}.parquet") for rows in frames) == scans
 
 
+def inputs_of(plan: str, operator: str) -> list[str]:
+    """For each use of an operator, the lines of the plan that feed it."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    return [
+        "\n".join(text for _, text in takewhile(lambda below: below[0] > depth, lines[at + 1 :]))
+        for at, (depth, line) in enumerate(lines)
+        if line[depth:].startswith(operator)
+    ]
+
+
+def test_unfolded_names_are_never_broadcast(spark, untidy_dir, monkeypatch):
+    frames, kind = [], type(spark.range(0))
+    write = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: frames.append(rows) or write(rows)))
+    QUERIES["entity_user_matching"](spark, untidy_dir)
+    plans = "\n".join(map(plan_of, frames))
+    assert "Generate explode" in plans
+    assert not any("Generate explode" in side for side in inputs_of(plans, "BroadcastExchange"))
+
+
 @pytest.mark.parametrize("name", ["sync_grade_changes", "value_transfer_run", "bi_dataset_tables"])
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, untidy_dir, name):
     with options(spark, NO_BROADCASTS):
