@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -91,6 +93,14 @@ def json_lines(folder: Path) -> list[dict]:
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
+def shuffled_rows(rows: DataFrame) -> list[float]:
+    """Run a query, and say to three digits how many rows each of its shuffles moved."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return list(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^,)]+)", plan.getvalue())))
+
+
 @contextmanager
 def options(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session options for the duration of a block."""
