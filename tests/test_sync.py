@@ -22,7 +22,7 @@ from hubsync.sinks.tables import Table
 from hubsync.sources.hub import open_hub
 from hubsync.sources.learning import open_learning
 from tests.clinic import EPOCH, clinic_tables
-from tests.support import assert_same, json_lines, rows_of, run_sql, write_export
+from tests.support import assert_same, json_lines, options, rows_of, run_sql, write_export
 
 
 class Clinic:
@@ -214,6 +214,13 @@ def test_every_record_is_in_exactly_one_bundle(clinic, unbroken):
         assert sorted(records, key=str) == sorted(sent, key=str)
 
 
+def test_the_bodies_of_bundles_are_neither_shuffled_nor_broadcast(spark, clinic, unbroken):
+    bundles = write_bundles(clinic.sync(unbroken), Settings(stored_by="x" * 20_000), size=2)
+    with options(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = bundles._jdf.queryExecution().executedPlan().toString()
+    assert "BuildLeft" in plan and "hashpartitioning" not in plan
+
+
 def test_a_sync_with_nothing_to_send_has_no_bundles(spark, export):
     assert queries.sync_import_bundles(spark, export()).isEmpty()
 
