@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
@@ -126,6 +127,18 @@ def test_payloads_have_the_form_of_the_web_api(unbroken):
     assert "enrollment" not in json_lines(unbroken / "run/course_events/payload")[0]
 
 
+def test_long_payloads_are_gzipped_and_hold_the_same_records(
+    clinic, unbroken, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("hubsync.plans.sync.payloads.MAX_PLAIN_RECORDS", 2)
+    clinic.sync(tmp_path)
+    parts = (tmp_path / "run/entities/payload").rglob("part-*")
+    lines = [line for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()]
+    plain = json_lines(unbroken / "run/entities/payload")
+    assert len(lines) == 3 and sorted(map(json.loads, lines), key=str) == sorted(plain, key=str)
+    assert len(json_lines(tmp_path / "run/grade_events/payload")) == 2
+
+
 def test_a_run_cut_short_after_a_commit_ends_like_an_unbroken_one(
     clinic, unbroken, tmp_path, monkeypatch
 ):
