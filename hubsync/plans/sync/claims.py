@@ -17,6 +17,7 @@ from hubsync.functions.keyvalue import DATA_VALUE_LIST
 from hubsync.functions.sql import all_labels, literal
 from hubsync.operators.grouping import stack, summarize
 from hubsync.operators.joins import lookup
+from hubsync.operators.sieve import Sieve
 from hubsync.plans.hub.entities import stated_user
 from hubsync.settings import Settings
 from hubsync.sources.hub import ENROLLMENTS, ENTITIES, EVENTS, Hub
@@ -34,8 +35,9 @@ class Identity:
         """The new ids that stand for more than one subject, each with its rightful ``owner``."""
         subject = f"{self._subject(hub.settings)} AS subject"
         new = records.where("existing_id IS NULL")
+        new_ids = Sieve.of(new, "record_id")
         holders = (
-            rows.join(new.select("record_id"), "record_id", "left_semi")
+            new_ids.caught(rows, "record_id")
             for rows in (hub.table(self.table).withColumnRenamed(self.key, "record_id"), *sent)
         )
         held = (rows.selectExpr("record_id", subject, "true AS held") for rows in holders)
@@ -43,7 +45,7 @@ class Identity:
             stack([new.selectExpr("record_id", subject), *held]),
             ["record_id"],
             "coalesce(min(subject) FILTER (WHERE held), min(subject)) AS owner",
-            "min(subject) <> max(subject) AS contested",
+            "bool_or(held IS NULL) AND min(subject) <> max(subject) AS contested",
         )
         return claims.where("contested").drop("contested")
 

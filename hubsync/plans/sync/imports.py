@@ -20,6 +20,7 @@ from hubsync.functions.keyvalue import ATTRIBUTE_LIST, DATA_VALUE_LIST
 from hubsync.functions.sql import literal
 from hubsync.functions.times import later_text, now_text
 from hubsync.operators.grouping import latest, stack, summarize
+from hubsync.operators.sieve import Sieve
 from hubsync.operators.upsert import changed_part, touched_rows, upsert
 from hubsync.plans.hub.metadata import names
 from hubsync.plans.hub.store import HubStore, current_copies
@@ -131,8 +132,7 @@ def incoming_events(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame
 
 def merge_events(hub: Hub, records: DataFrame, imported_at: str) -> DataFrame:
     """The new current copy of each event that the records touch; the others are only scanned."""
-    touched = records.selectExpr("record_id AS event").distinct()
-    copies = hub.events.join(touched, "event", "left_semi")
+    copies = Sieve.of(records, "record_id").caught(hub.events, "event")
     held = copies if hub.events_are_current else current_copies(copies)
     return touched_rows(held, incoming_events(hub, records, imported_at), "event", EVENT_UPDATES)
 
